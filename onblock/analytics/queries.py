@@ -12,6 +12,7 @@ from onblock.analytics.identity import identity_groups
 from onblock.analytics.restatements import figures_as_of_month_ends
 from onblock.operators.cleaning import to_facts
 from onblock.operators.reshape import to_long_form
+from onblock.plans.dashboards import publish_dashboards
 from onblock.schemas import AIRPORT, CARRIER, MONTH, REPORT_COLUMNS, TEXT_COLUMNS
 from onblock.sources.layers import scratch_lakehouse
 
@@ -92,8 +93,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six gold tables behind the on-time and delay-trend dashboard pages, in long form."""
     gold = inputs.built_star(spark, data_dir)
-    pages = dashboards.page_extracts(gold)
-    gold.publish({table: rows for page in pages.values() for table, rows in page.items()})
+    pages = publish_dashboards(gold)
     extracts = [
         to_long_form(gold.read(table), _EXTRACT_KEYS).select(
             F.lit(page).alias("page"), F.lit(table).alias("data_set"), "*"

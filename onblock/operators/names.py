@@ -4,12 +4,17 @@ Lookups repeat codes, at times under different names. They are reduced to the sm
 code before any join, so a report is never multiplied. All functions take cleaned lookups.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.operators.skew import lookup_join
 from onblock.schemas import AIRPORT, CARRIER, Dimension
 
+# The cleaned lookup of each dimension.
+Lookups = Mapping[Dimension, DataFrame]
+
 
 def lookup_entries(lookup: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per listed code: its `standard_name` and the smallest value of any other column."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from onblock.operators.names import named_codes
 from onblock.operators.numbering import greatest_id
 from onblock.operators.star import Members, new_members, to_fact_rows, with_codes, with_flight_ids
+from onblock.plans.silver import stored_lookups
 from onblock.schemas import CLEANED_TABLE, DIMENSIONS, FACT_TABLE, Dimension
 from onblock.session import concurrently
 from onblock.sources.folder import TableSource
@@ -29,9 +30,8 @@ def build_dimensions(silver: TableSource, gold: Layer) -> None:
     Members that are already stored keep their ids and are never dropped, so the fact table of
     the previous build stays valid until its successor is complete.
     """
-    members = stored_members(gold)
+    members, lookups = stored_members(gold), stored_lookups(silver)
     reports = silver.read(CLEANED_TABLE)
-    lookups = {dimension: silver.read(dimension.cleaned_lookup) for dimension in DIMENSIONS}
 
     def rebuild(dimension: Dimension) -> tuple[str, DataFrame]:
         stored = members[dimension]

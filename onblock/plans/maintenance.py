@@ -4,13 +4,11 @@
 several times, so they should come from a stored table.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.operators.cleaning import dated, has_route
-from onblock.operators.names import named_codes, with_standard_name
+from onblock.operators.names import Lookups, named_codes, with_standard_name
 from onblock.operators.numbering import greatest_id
 from onblock.operators.skew import without_keys
 from onblock.operators.star import (
@@ -29,8 +27,6 @@ from onblock.session import concurrently
 from onblock.sources.layers import Layer
 from onblock.sources.scratch import materialize
 
-Lookups = Mapping[Dimension, DataFrame]
-
 
 def adopt_star(gold: Layer, members: Members, facts: DataFrame | None = None) -> None:
     """Start a gold layer from the tables that another load left behind, faults and all."""

@@ -2,13 +2,15 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from onblock.operators.cleaning import (
     clean_reports,
     clean_reports_strictly,
     rejected_reports,
     standardize_text,
 )
-from onblock.schemas import CLEANED_TABLE, DIMENSIONS, RAW_TABLE
+from onblock.schemas import CLEANED_TABLE, DIMENSIONS, RAW_TABLE, Dimension
 from onblock.sources.folder import TableSource
 from onblock.sources.layers import Layer
 
@@ -17,6 +19,11 @@ log = logging.getLogger(__name__)
 REJECTS_TABLE = "rejected_reports"
 
 
+def stored_lookups(silver: TableSource) -> dict[Dimension, DataFrame]:
+    """Both cleaned lookups as stored."""
+    return {dimension: silver.read(dimension.cleaned_lookup) for dimension in DIMENSIONS}
+
+
 def clean(bronze: TableSource, silver: Layer, strict: bool = False) -> int:
     """Publish the cleaned reports and lookups, and return the number of cleaned reports."""
     cleaning = clean_reports_strictly if strict else clean_reports

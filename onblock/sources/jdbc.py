@@ -89,7 +89,8 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """A whole table, scanned in parallel ranges of its slice column or else its leading id.
 
-        Filters and column selections on the result are passed on to the database.
+        Column selections and filters on numbers and dates are passed on to the database. Filters
+        on text aren't, as a database may ignore case and trailing spaces or refuse long text.
         """
         reader = self._reader(table)
         columns = reader.load().columns
@@ -102,7 +103,10 @@ class Database:
                 upperBound=high,
                 numPartitions=min(self.connections, high - low),
             )
-        return reader.load().drop(_SLICE_COLUMN)
+        rows = reader.load().drop(_SLICE_COLUMN)
+        # Spark only passes on filters on bare columns.
+        text = [name for name, data_type in rows.dtypes if data_type == "string"]
+        return rows.withColumns({name: F.concat(name, F.lit("")) for name in text})
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table by stored rows, which are read more than once.

@@ -6,14 +6,13 @@ keeps withdrawals, so neither a repeated batch nor a late old version can do har
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
-from onblock.operators.names import named_codes
+from onblock.operators.names import Lookups, named_codes
 from onblock.operators.numbering import greatest_id
 from onblock.operators.star import Members, new_members, to_fact_rows, with_codes
 from onblock.operators.summary import CARRIER_MONTHS, summarize_carrier_months
@@ -82,11 +81,9 @@ class MonthlyPunctuality(CurrentVersionsJob):
 
 
 class LiveStar(CurrentVersionsJob):
-    """Keeps a star with one fact per live report. `lookups` are the cleaned lookups."""
+    """Keeps a star with one fact per live report."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lookups: Mapping[Dimension, DataFrame]
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
         super().__init__(spark, folder, MEASURES)
         self.lookups = lookups
         self.facts = MonthlyTable(spark, f"{folder}/{FACT_TABLE}", _LIVE_FACTS)

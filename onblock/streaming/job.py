@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, saved progress and the two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -52,7 +54,7 @@ class StreamingJob(ABC):
         """Look for new input at an interval such as "5 minutes", or else run until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/progress")
-        with _state_store_defaults(self.spark):
+        with _STARTING, _state_store_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> None:

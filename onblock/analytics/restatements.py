@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblock.functions.measures import delay_percentage, or_zero, sums
+from onblock.functions.measures import delay_percentage, sums
 from onblock.functions.months import utc_day
-from onblock.operators.versions import VERSION_ORDER, is_live, keyed_deliveries
+from onblock.operators.versions import TOTALS, contribution, differences, keyed_deliveries
 from onblock.schemas import MONTH, REPORT_KEY
 
 
@@ -16,33 +16,25 @@ def figures_as_of_month_ends(feed: DataFrame) -> DataFrame:
     current version, which are summed per reported month; only those small sums are carried on to
     the later cut-offs.
     """
-    figures = {"reports": F.lit(1), "total_flights": "arr_flights", "delayed_flights": "arr_del15"}
-    contributions = [
-        F.when(is_live(), or_zero(value)).otherwise(0).cast("bigint").alias(name)
-        for name, value in figures.items()
-    ]
     month_end = F.last_day(utc_day("received_at"))
     report = Window.partitionBy(*REPORT_KEY).orderBy("known_from")
-    steps = [
-        (F.col("current")[name] - or_zero(F.lag("current").over(report)[name])).alias(name)
-        for name in figures
-    ]
     changes = (
         keyed_deliveries(feed)
         .groupBy(*REPORT_KEY, month_end.alias("known_from"))
-        .agg(F.max(F.struct(*VERSION_ORDER, *contributions)).alias("latest"))
+        .agg(F.max(contribution()).alias("latest"))
         .withColumn("current", F.max("latest").over(report))
-        .select(*MONTH, "known_from", *steps)
+        .select(*MONTH, "known_from", *differences(F.col("current"), F.lag("current").over(report)))
         .groupBy(*MONTH, "known_from")
-        .agg(*sums(*figures))
+        .agg(*sums(*TOTALS))
     )
+    # There is one cut-off per calendar month at most, so the list stays short.
     cut_offs = feed.agg(F.collect_set(month_end)).scalar()
     return (
         changes.withColumn("cut_offs", cut_offs)
         .withColumn("as_of", F.explode("cut_offs"))
         .where(F.col("as_of") >= F.col("known_from"))
         .groupBy("as_of", *MONTH)
-        .agg(*sums(*figures))
+        .agg(*sums(*TOTALS))
         .where(F.col("reports") > 0)
         .select("*", delay_percentage())
     )

@@ -3,6 +3,9 @@
 A file's lowest `line_no` is its header and every other non-empty line is one record.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,14 @@ from onblock.functions.fields import (
     unquoted,
 )
 from onblock.functions.measures import or_zero
-from onblock.schemas import MINUTE_COLUMNS, REPORT_COLUMNS, REPORTS, TEXT_COLUMNS
+from onblock.schemas import (
+    LANDED_REPORTS,
+    MINUTE_COLUMNS,
+    QUARANTINED_LINES,
+    REPORT_COLUMNS,
+    REPORTS,
+    TEXT_COLUMNS,
+)
 from onblock.sources.scratch import materialize
 
 # Lines meet their header block by block, so that a huge file is spread over many tasks.
@@ -108,12 +118,8 @@ def _number_fault(column: str) -> Column:
     return F.when(~F.col(column).rlike(number_format), f"bad_number:{column}")
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Every record with its line, its typed report columns and the `reason` to reject it, if any.
-
-    Store or persist the result before filtering on it. Spark would otherwise move the filter
-    below the parsing and split each line once per column.
-    """
+def _parse_records(lines: DataFrame) -> DataFrame:
+    """Every record with its typed report columns and, if it is unreadable, its text and why."""
 
     def value(index: int) -> Column:
         return unquoted(F.try_element_at("fields", F.col("places")[index]))
@@ -129,18 +135,25 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .withColumns({column: value(index) for index, column in enumerate(REPORT_COLUMNS)})
         .withColumns({column: F.nullif(column, F.lit("")) for column in REPORT_COLUMNS})
         .select("file_name", "line_no", "line_text", reason.alias("reason"), *typed_columns)
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
     )
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The typed reports among parsed records."""
-    return records.where(F.col("reason").isNull()).select("file_name", *REPORT_COLUMNS)
+@contextmanager
+def sifted_records(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The readable records as typed reports, and the other lines with the `reason` against them.
 
-
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The unreadable lines among parsed records."""
-    rejected = records.where(F.col("reason").isNotNull())
-    return rejected.select("file_name", "line_no", "line_text", "reason")
+    The parsed records are cached for the block. Otherwise Spark would parse them for each of the
+    two, and move the filters below the parsing, where they split each line once per column.
+    """
+    records, is_readable = _parse_records(lines).persist(), F.col("reason").isNull()
+    try:
+        yield (
+            records.where(is_readable).select(*LANDED_REPORTS.names),
+            records.where(~is_readable).select(*QUARANTINED_LINES.names),
+        )
+    finally:
+        records.unpersist()
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

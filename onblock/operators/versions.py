@@ -10,14 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.measures import is_usable
+from onblock.functions.measures import is_usable, or_zero
 from onblock.functions.text import standardized
 from onblock.operators.cleaning import has_route
-from onblock.operators.skew import without_keys
-from onblock.schemas import MONTH, REPORT_COLUMNS
+from onblock.operators.skew import lookup_join, without_keys
+from onblock.schemas import MONTH, REPORT_COLUMNS, REPORT_KEY
 
 VERSION_ORDER = ["filed_at", "delivery_id"]
 
+# The totals that a live version counts towards.
+TOTALS = ["reports", "total_flights", "delayed_flights"]
+
 _STANDARD_KEY = [*MONTH, "_standard_carrier", "airport"]
 
 
@@ -36,8 +39,8 @@ def keyed_deliveries(feed: DataFrame) -> DataFrame:
     return feed.where(has_key()).withColumn("carrier", standardized("carrier"))
 
 
-def latest_versions(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The last-filed delivery per key; of those filed at the same time, the one received last.
+def latest_versions(deliveries: DataFrame, key: Sequence[str] = tuple(REPORT_KEY)) -> DataFrame:
+    """The last-filed delivery per key; of those filed at once, the one with the greatest id.
 
     Each task keeps only its own winner per key, so a much-corrected report stays cheap.
     """
@@ -46,6 +49,29 @@ def latest_versions(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
     return deliveries.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
+def contribution() -> Column:
+    """What a version adds to each of the `TOTALS`, as a struct that is greater for later ones."""
+    amounts = zip(TOTALS, (F.lit(1), or_zero("arr_flights"), or_zero("arr_del15")), strict=True)
+    added = [F.when(is_live(), n).otherwise(0).cast("bigint").alias(name) for name, n in amounts]
+    return F.struct(*VERSION_ORDER, *added)
+
+
+def differences(after: Column, before: Column) -> list[Column]:
+    """How each of the `TOTALS` changes when one `contribution` replaces another, or none."""
+    return [(after[name] - or_zero(before[name])).alias(name) for name in TOTALS]
+
+
+def changes_in_totals(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per report with newly arrived versions: how these change the `TOTALS` of the known ones."""
+    rivals = lookup_join(known, arrived.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
+    versions = rivals.withColumn("_known", contribution())
+    return (
+        versions.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*REPORT_KEY)
+        .agg(*differences(F.max(contribution()), F.max("_known")))
+    )
+
+
 def apply_deliveries(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Raw reports after inserting, replacing and deleting by each report's current version.
 

@@ -1,15 +1,13 @@
 """Ingestion: typed but otherwise unchanged copies of what was delivered."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
 
-from onblock.operators.landing import accepted_records, parse_records, rejected_records
-from onblock.schemas import LANDING_LINES, REPORTS, typed
+from onblock.operators.landing import sifted_records
 from onblock.sources.folder import TableSource
 from onblock.sources.layers import Layer
 
-LANDED_REPORTS = StructType(typed(StringType(), "file_name") + REPORTS.fields)
-QUARANTINED_LINES = StructType(LANDING_LINES.fields + typed(StringType(), "reason"))
+LANDED_TABLE = "landed_reports"
+QUARANTINE_TABLE = "quarantined_lines"
 
 
 def ingest(inputs: TableSource, bronze: Layer) -> None:
@@ -20,11 +18,7 @@ def ingest(inputs: TableSource, bronze: Layer) -> None:
     bronze.publish({table: inputs.read(table) for table in bronze.declared_tables})
 
 
-def ingest_lines(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
-    """Store the readable records of delivered files as typed reports and quarantine the others."""
-    records = parse_records(lines).persist()
-    try:
-        accepted_records(records).write.mode("overwrite").parquet(reports_path)
-        rejected_records(records).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        records.unpersist()
+def ingest_lines(lines: DataFrame, bronze: Layer) -> None:
+    """Publish the readable records of delivered files as typed reports, and quarantine the rest."""
+    with sifted_records(lines) as (accepted, rejected):
+        bronze.publish({LANDED_TABLE: accepted, QUARANTINE_TABLE: rejected})

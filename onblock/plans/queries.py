@@ -78,10 +78,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of the delivered files, typed; the others go to a quarantine."""
-    folder = scratch_folder(spark, "landing")
-    lines = inputs.table(spark, data_dir, "landing_lines")
-    bronze.ingest_lines(lines, f"{folder}/reports", f"{folder}/quarantine")
-    return read_parquet(spark, f"{folder}/reports", bronze.LANDED_REPORTS)
+    layer = scratch_lakehouse(spark).bronze
+    bronze.ingest_lines(inputs.table(spark, data_dir, "landing_lines"), layer)
+    return layer.read(bronze.LANDED_TABLE)
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

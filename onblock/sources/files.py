@@ -1,10 +1,12 @@
 """Folders and small marker files on any file system that Spark can write to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,14 +28,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that doesn't exist yet, to be removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that doesn't exist yet, and return a function that removes it again.
+
+    The folder is removed when the application ends at the latest.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file."""

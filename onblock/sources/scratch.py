@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from onblock.sources.files import make_temporary_folder
 
+_STEP_REMOVALS: ContextVar[ExitStack | None] = ContextVar("step_removals", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -37,11 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    make_temporary_folder(spark, folder)
+    remove = make_temporary_folder(spark, folder)
+    if removals := _STEP_REMOVALS.get():
+        removals.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Let the tables that `materialize` writes in this block last only until its end."""
+    with ExitStack() as removals:
+        token = _STEP_REMOVALS.set(removals)
+        removals.callback(_STEP_REMOVALS.reset, token)
+        yield
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of metadata, or none, as a DataFrame that needs no Python workers to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

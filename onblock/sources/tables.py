@@ -1,6 +1,6 @@
-"""Two ways to keep a Parquet table that jobs rewrite: whole, or month by month.
+"""Three ways to keep a Parquet table: replaced whole, replaced by month, or added to by batch.
 
-Both assume one writer at a time.
+All assume one writer at a time.
 """
 
 import json
@@ -167,3 +167,21 @@ class MonthlyTable:
     @staticmethod
     def _period_of(file: str) -> int:
         return int(file.split("/")[-2].removeprefix("period="))
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table that a stream appends to. A repeated batch replaces the folder that it began."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer.parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return read_parquet(self.spark, self.path, self.schema)

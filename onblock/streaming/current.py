@@ -1,22 +1,24 @@
 """Tables of the reports' current versions, in which a correction replaces what it corrects.
 
-Each batch is added to a log of versions that is stored by reported month. The months it touched
-are then derived from the log again. A version that is logged twice changes nothing, and the log
-keeps withdrawals, so neither a repeated batch nor a late old version can do harm.
+Both jobs keep a log of versions. It includes withdrawals, so an old version that arrives late
+neither overwrites nor revives anything.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
-from onblock.operators.names import Lookups, named_codes
+from onblock.operators.names import Lookups, with_standard_name
 from onblock.operators.numbering import greatest_id
 from onblock.operators.star import Members, new_members, to_fact_rows, with_codes
-from onblock.operators.summary import CARRIER_MONTHS, summarize_carrier_months
-from onblock.operators.versions import VERSION_ORDER, is_live, keyed_deliveries, latest_versions
+from onblock.operators.summary import CARRIER_MONTHS, add_to_carrier_months
+from onblock.operators.versions import (
+    VERSION_ORDER,
+    changes_in_totals,
+    is_live,
+    keyed_deliveries,
+    latest_versions,
+)
 from onblock.schemas import (
     DIMENSIONS,
     FACT_TABLE,
@@ -30,6 +32,7 @@ from onblock.schemas import (
 from onblock.session import concurrently
 from onblock.sources.tables import MonthlyTable, SwapTable, periods_of
 from onblock.streaming.job import StreamingJob
+from onblock.streaming.state import MonthlyLog, replace_once
 
 # A live fact is known by the delivery that it came from.
 _LIVE_FACTS = StructType(
@@ -37,51 +40,42 @@ _LIVE_FACTS = StructType(
 )
 
 
-class CurrentVersionsJob(StreamingJob):
-    """Logs the versions in `feed_stream`, with the given measures, and refreshes their months."""
+class VersionsJob(StreamingJob):
+    """A job that follows the versions in `feed_stream` and needs the given measures of them."""
 
     def __init__(self, spark: SparkSession, folder: str, measures: list[str]) -> None:
         super().__init__(spark, folder)
         columns = [*REPORT_KEY, *VERSION_ORDER, "withdrawn", *measures]
         schema = StructType([FEED[column] for column in columns])
-        self.versions = MonthlyTable(spark, f"{folder}/versions", schema)
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        deliveries = keyed_deliveries(source).select(*self.versions.schema.names)
-        return deliveries.writeStream.foreachBatch(self.process)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of deliveries."""
-        periods = periods_of(batch)
-        if periods:
-            self.versions.append(latest_versions(batch, REPORT_KEY))
-            self.refresh(periods, self.versions.read(periods))
-
-    @abstractmethod
-    def refresh(self, periods: list[int], versions: DataFrame) -> None:
-        """Derive the given periods anew from all their versions."""
+        self.versions = MonthlyLog(spark, f"{folder}/versions", schema, latest_versions)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return keyed_deliveries(source).select(*self.versions.schema.names)
 
-def _live_reports(versions: DataFrame) -> DataFrame:
-    return latest_versions(versions, REPORT_KEY).where(is_live())
 
+class MonthlyPunctuality(VersionsJob):
+    """Keeps the flights and punctuality of every carrier and month.
 
-class MonthlyPunctuality(CurrentVersionsJob):
-    """Keeps the flights and punctuality of every carrier and month."""
+    A batch adds the difference that it makes to its own reports. No other report is summed again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, ["arr_flights", "arr_del15", "arr_delay"])
-        self.summary = MonthlyTable(spark, f"{folder}/summary", CARRIER_MONTHS)
+        self.summary = SwapTable(spark, f"{folder}/summary", CARRIER_MONTHS)
 
-    def refresh(self, periods: list[int], versions: DataFrame) -> None:
-        self.summary.replace(periods, summarize_carrier_months(_live_reports(versions)))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        periods = periods_of(batch)
+        changes = changes_in_totals(self.versions.read(periods), batch)
+        replace_once(self.summary, batch_id, add_to_carrier_months(self.summary.read(), changes))
+        # Logged last, because a batch makes no difference to a log that already holds it.
+        self.versions.add(batch, batch_id, periods)
 
     def read(self) -> DataFrame:
         return self.summary.read()
 
 
-class LiveStar(CurrentVersionsJob):
-    """Keeps a star with one fact per live report."""
+class LiveStar(VersionsJob):
+    """Keeps a star with one fact per live report. A batch rewrites the months that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
         super().__init__(spark, folder, MEASURES)
@@ -91,17 +85,22 @@ class LiveStar(CurrentVersionsJob):
             each: SwapTable(spark, f"{folder}/{each.table}", each.schema) for each in DIMENSIONS
         }
 
-    def refresh(self, periods: list[int], versions: DataFrame) -> None:
-        def add_members(dimension: Dimension) -> None:
-            stored = self.dimensions[dimension].read()
-            unnamed = versions.where(is_live()).withColumn(dimension.name, F.lit(None).cast("string"))
-            codes = named_codes(unnamed, self.lookups[dimension], dimension)
-            added = new_members(codes, stored, dimension, greatest_id(stored, dimension.id))
-            self.dimensions[dimension].append(added)
-
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        periods = periods_of(batch)
+        self.versions.add(batch, batch_id, periods)
         # Members are stored before the facts that refer to them.
-        concurrently(self.spark, add_members, DIMENSIONS)
-        self.facts.replace(periods, to_fact_rows(_live_reports(versions), self.members()))
+        concurrently(self.spark, lambda each: self._add_members(batch, each), DIMENSIONS)
+        live_reports = latest_versions(self.versions.read(periods)).where(is_live())
+        self.facts.replace(periods, to_fact_rows(live_reports, self.members()))
+
+    def _add_members(self, batch: DataFrame, dimension: Dimension) -> None:
+        stored = self.dimensions[dimension].read()
+        codes = batch.where(is_live()).select(dimension.code).distinct()
+        unnamed = codes.withColumn(dimension.name, F.lit(None).cast("string"))
+        named = with_standard_name(unnamed, self.lookups[dimension], dimension)
+        added = new_members(named, stored, dimension, greatest_id(stored, dimension.id))
+        if not added.isEmpty():
+            self.dimensions[dimension].append(added)
 
     def members(self) -> Members:
         """Both dimensions as stored."""

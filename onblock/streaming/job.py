@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+from onblock.sources.scratch import short_lived_steps
 
 # State is never evicted, so it is kept in RocksDB on disk, with incremental checkpoints.
 _STATE_STORE_DEFAULTS = {
@@ -42,9 +44,13 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """The job's transformations of the stream itself."""
+        return source
+
     @abstractmethod
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink for a streaming source."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch of the prepared stream to the job's tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -53,10 +59,20 @@ class StreamingJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as "5 minutes", or else run until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(source).option("checkpointLocation", f"{self.folder}/progress")
+        writer = (
+            self.prepare(source)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._run_batch)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+        )
         with _STARTING, _state_store_defaults(self.spark):
-            return writer.trigger(**trigger).start()
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all input that has arrived since the last run, then stop."""
         self.start(source).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps():
+            self.process(batch, batch_id)

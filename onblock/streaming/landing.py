@@ -1,14 +1,13 @@
 """Ingest CSV files into bronze as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType
 
 from onblock.functions.measures import total
-from onblock.plans.bronze import LANDED_REPORTS, QUARANTINED_LINES, ingest_lines
-from onblock.schemas import typed
-from onblock.sources.tables import read_parquet
+from onblock.operators.landing import sifted_records
+from onblock.schemas import LANDED_REPORTS, QUARANTINED_LINES, typed
+from onblock.sources.tables import BatchTable
 from onblock.streaming.inbox import numbered_lines
 from onblock.streaming.job import StreamingJob
 
@@ -16,39 +15,28 @@ _RECEIPTS = StructType(typed(StringType(), "file_name") + typed(LongType(), "lin
 
 
 class LandingIngest(StreamingJob):
-    """Types the records of `landing_stream`, quarantines the unreadable ones and notes each file.
+    """Types the records of `landing_stream`, quarantines unreadable ones and notes each file."""
 
-    Each batch adds one folder to each table, which a repeated batch overwrites.
-    """
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.process)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.reports = BatchTable(spark, f"{folder}/reports", LANDED_REPORTS)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED_LINES)
+        self.receipts = BatchTable(spark, f"{folder}/receipts", _RECEIPTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of files."""
-        reports, quarantine, receipts = (
-            f"{self.folder}/{table}/batch={batch_id}"
-            for table in ("reports", "quarantine", "receipts")
-        )
         lines = numbered_lines(batch)
-        ingest_lines(lines, reports, quarantine)
-        files = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
-        files.write.mode("overwrite").parquet(receipts)
-
-    def reports(self) -> DataFrame:
-        """The bronze table of accepted records."""
-        return read_parquet(self.spark, f"{self.folder}/reports", LANDED_REPORTS)
-
-    def quarantine(self) -> DataFrame:
-        """The rejected lines, with their reasons."""
-        return read_parquet(self.spark, f"{self.folder}/quarantine", QUARANTINED_LINES)
+        with sifted_records(lines) as (accepted, rejected):
+            self.reports.add(accepted, batch_id)
+            self.quarantine.add(rejected, batch_id)
+        self.receipts.add(lines.groupBy("file_name").agg(F.count("*").alias("lines")), batch_id)
 
     def read(self) -> DataFrame:
         """Per file: its stored accepted and rejected records, and the flights of the former."""
+        accepted = self.reports.read().withColumn("accepted", F.lit(1))
         return (
-            read_parquet(self.spark, f"{self.folder}/receipts", _RECEIPTS)
-            .unionByName(self.reports().withColumn("accepted", F.lit(1)), allowMissingColumns=True)
-            .unionByName(self.quarantine(), allowMissingColumns=True)
+            self.receipts.read()
+            .unionByName(accepted, allowMissingColumns=True)
+            .unionByName(self.quarantine.read(), allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
                 F.count("accepted").alias("accepted"),

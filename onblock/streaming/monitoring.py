@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
 
+from onblock.functions.measures import sums
 from onblock.functions.months import LAST_YEAR, first_day, month_number, month_number_of, utc_day
 from onblock.functions.text import standardized
 from onblock.operators.cleaning import dated, fault
@@ -13,14 +13,17 @@ from onblock.schemas import FEED, REPORT_KEY, ROUTE, typed
 from onblock.sources.scratch import local_rows
 from onblock.sources.tables import MonthlyTable, SwapTable, periods_of
 from onblock.streaming.job import StreamingJob
+from onblock.streaming.state import MonthlyLog, first_sightings, replace_once
 
 _MICROS_PER_SECOND = 1_000_000
 _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 _DAY_KEY = ["filed_on", "carrier"]
-_DAY_FIGURES = ["deliveries", "withdrawals", "unusable", "late", "max_lag_seconds"]
-_DAILY_COUNTS = StructType(
-    typed(DateType(), "filed_on") + typed(StringType(), "carrier") + typed(LongType(), *_DAY_FIGURES)
+_DAY_COUNTS = ["deliveries", "withdrawals", "unusable", "late"]
+_DAYS = StructType(
+    typed(DateType(), "filed_on")
+    + typed(StringType(), "carrier")
+    + typed(LongType(), *_DAY_COUNTS, "max_lag_seconds")
 )
 
 # A month's report is due when the second month after it begins.
@@ -35,45 +38,48 @@ _CLOCK = StructType(typed(LongType(), "month_number"))
 class FeedHealth(StreamingJob):
     """Counts the deliveries in `feed_stream` per carrier and day of filing.
 
-    Spark's state drops replays and holds the running counts, and emits the days that changed.
-    The stored table has one row per carrier and day, so it doesn't grow with the traffic.
+    Spark's state drops replays, and each batch's new deliveries are added to the stored counts.
+    These have one row per carrier and day, so they don't grow with the traffic.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = SwapTable(spark, f"{folder}/daily_counts", _DAILY_COUNTS)
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        lag_micros = F.unix_micros("received_at") - F.unix_micros("filed_at")
-        lag = F.col("lag_seconds")
-        days = (
-            source.select(
-                "delivery_id",
-                utc_day("filed_at").alias("filed_on"),
-                standardized("carrier").alias("carrier"),
-                "withdrawn",
-                (~F.col("withdrawn") & fault().isNotNull()).alias("unusable"),
-                (lag_micros / _MICROS_PER_SECOND).alias("lag_seconds"),
-            )
-            .dropDuplicates(["delivery_id"])
-            .groupBy(*_DAY_KEY)
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if("withdrawn").alias("withdrawals"),
-                F.count_if("unusable").alias("unusable"),
-                F.count_if(lag > _LATE_AFTER_SECONDS).alias("late"),
-                F.floor(F.max(lag)).alias("max_lag_seconds"),
-            )
+        self.days = SwapTable(spark, f"{folder}/daily_counts", _DAYS)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        lag = (F.unix_micros("received_at") - F.unix_micros("filed_at")) / _MICROS_PER_SECOND
+        deliveries = source.select(
+            "delivery_id",
+            utc_day("filed_at").alias("filed_on"),
+            standardized("carrier").alias("carrier"),
+            "withdrawn",
+            (~F.col("withdrawn") & fault().isNotNull()).alias("unusable"),
+            (lag > _LATE_AFTER_SECONDS).alias("late"),
+            F.floor(lag).alias("lag_seconds"),
         )
-        return days.writeStream.outputMode("update").foreachBatch(self.process)
+        return first_sightings(deliveries)
 
-    def process(self, changed_days: DataFrame, batch_id: int) -> None:
-        """Store the new totals of changed days. Every figure only grows, so the larger is newer."""
-        merged = changed_days.unionByName(self.counts.read()).groupBy(*_DAY_KEY)
-        self.counts.replace(merged.agg(*(F.max(figure).alias(figure) for figure in _DAY_FIGURES)))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*_DAY_KEY).agg(
+            F.count("*").alias("deliveries"),
+            F.count_if("withdrawn").alias("withdrawals"),
+            F.count_if("unusable").alias("unusable"),
+            F.count_if("late").alias("late"),
+            F.max("lag_seconds").alias("max_lag_seconds"),
+        )
+        totals = (
+            added.unionByName(self.days.read())
+            .groupBy(*_DAY_KEY)
+            .agg(*sums(*_DAY_COUNTS), F.max("max_lag_seconds").alias("max_lag_seconds"))
+        )
+        replace_once(self.days, batch_id, totals)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.days.read()
+
+
+def _first_receipts(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy(*REPORT_KEY).agg(F.min("first_received_at").alias("first_received_at"))
 
 
 class OverdueReports(StreamingJob):
@@ -85,31 +91,31 @@ class OverdueReports(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.receipts = MonthlyTable(spark, f"{folder}/receipts", _FIRST_RECEIPTS)
+        self.receipts = MonthlyLog(spark, f"{folder}/receipts", _FIRST_RECEIPTS, _first_receipts)
         self.alerts = MonthlyTable(spark, f"{folder}/alerts", _FIRST_RECEIPTS)
         self.clock = SwapTable(spark, f"{folder}/clock", _CLOCK)
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        deliveries = source.select(*REPORT_KEY, "withdrawn", "received_at")
-        return deliveries.writeStream.foreachBatch(self.process)
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return source.select(*REPORT_KEY, "withdrawn", "received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Log a batch's receipts and update the alerts. The clock moves last, once they are safe."""
+        """Log the receipts and update the alerts. The clock moves last, once both are safe."""
         before = self.clock.read().agg(F.max("month_number")).first()[0] or 0
         latest = batch.agg(month_number_of(utc_day(F.max("received_at")))).first()[0] or 0
         now = max(before, latest)
 
-        filed = dated(keyed_deliveries(batch)).where(
-            ~F.col("withdrawn") & (F.col("year") < LAST_YEAR)
+        receipts = (
+            dated(keyed_deliveries(batch))
+            .where(~F.col("withdrawn") & (F.col("year") < LAST_YEAR))
+            .select(*REPORT_KEY, F.col("received_at").alias("first_received_at"))
         )
-        first_receipt = F.min("received_at").alias("first_received_at")
-        self.receipts.append(filed.groupBy(*REPORT_KEY).agg(first_receipt))
+        delivered = periods_of(receipts)
+        self.receipts.add(receipts, batch_id, delivered)
 
-        delivered = set(periods_of(filed))
         expected = {month + 1 for month in self.receipts.stored_periods()}
         due = {month for month in expected if month + _MONTHS_TO_DEADLINE <= now}
         newly_due = {month for month in due if month + _MONTHS_TO_DEADLINE > before}
-        stale = newly_due | {month for month in due if delivered & {month - 1, month}}
+        stale = newly_due | {month for month in due if month in delivered or month - 1 in delivered}
         if stale:
             self.alerts.replace(stale, self._overdue(stale))
         if now > before:

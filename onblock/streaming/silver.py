@@ -1,38 +1,27 @@
 """Clean delivered reports into silver as they arrive."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
 
-from onblock.functions.text import row_digest
 from onblock.operators.cleaning import to_silver_form
 from onblock.operators.versions import is_live
-from onblock.schemas import CLEANED_REPORTS, MINUTE_COLUMNS, REPORT_COLUMNS
-from onblock.sources.tables import read_parquet
+from onblock.schemas import CLEANED_REPORTS, CLEANED_TABLE, REPORT_COLUMNS
+from onblock.sources.tables import BatchTable
 from onblock.streaming.job import StreamingJob
+from onblock.streaming.state import first_sightings
 
 
 class SilverCleaning(StreamingJob):
-    """Appends each usable report of `feed_stream` once, however far apart its repeats arrive.
-
-    The state holds one digest per report instead of the report, whose names can be very long.
-    """
-
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        # Adding zero turns -0.0 into 0.0, which is equal to it but would get another digest.
-        same_zeros = {column: F.col(column) + 0.0 for column in MINUTE_COLUMNS}
-        unseen = (
-            source.where(is_live())
-            .withColumns(same_zeros)
-            .withColumn("digest", F.unhex(row_digest(*REPORT_COLUMNS)))
-            .dropDuplicates(["digest"])
-            .select(*REPORT_COLUMNS)
-        )
-        return to_silver_form(unseen).writeStream.format("parquet").option("path", self._table)
+    """Appends each usable report of `feed_stream` once, however far apart its repeats arrive."""
 
-    def read(self) -> DataFrame:
-        return read_parquet(self.spark, self._table, CLEANED_REPORTS)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.reports = BatchTable(spark, f"{folder}/{CLEANED_TABLE}", CLEANED_REPORTS)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return to_silver_form(first_sightings(source.where(is_live()).select(*REPORT_COLUMNS)))
 
-    @property
-    def _table(self) -> str:
-        return f"{self.folder}/cleaned_reports"
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.reports.add(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.reports.read()

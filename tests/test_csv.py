@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from onblock.functions.fields import is_whole_line, split_fields, unquoted
 from onblock.operators.landing import infer_types
-from onblock.plans.bronze import ingest_lines
+from onblock.plans.bronze import LANDED_TABLE, QUARANTINE_TABLE, ingest_lines
 from onblock.schemas import CARRIER_LOOKUP, LANDING_LINES, MINUTE_COLUMNS, REPORTS
 from onblock.sources.csv_files import SchemaError, read_csv, write_csv
 from onblock.sources.scratch import local_rows
@@ -92,13 +92,13 @@ def test_every_short_line_splits_as_a_state_machine_would(spark):
     assert dict(split.collect()) == {text: _split_by_hand(text) for text in texts}
 
 
-def test_unreadable_records_are_quarantined_with_their_reason(spark, tmp_path):
+def test_unreadable_records_are_quarantined_with_their_reason(spark, lakehouse):
     header = ",".join(["carrier", "arr_flights", *MINUTE_COLUMNS])
     records = ['" a,""b",007,1.50,,,,,', "", '"cut,1,,,,,,', "AA,1", "AA,1.0,,,,,,", "AA,1,1e3,,,,,"]
     lines = file_lines("good", [header, *records]) + file_lines("bad", ["carrier", "AA"])
     for _ in range(2):
-        ingest_lines(frame(spark, lines, LANDING_LINES), f"{tmp_path}/in", f"{tmp_path}/out")
-    accepted, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("in", "out"))
+        ingest_lines(frame(spark, lines, LANDING_LINES), lakehouse.bronze)
+    accepted, rejected = map(lakehouse.bronze.read, (LANDED_TABLE, QUARANTINE_TABLE))
     assert values(accepted, "carrier", "arr_flights", "arr_delay") == [(' a,"b', 7, 1.5)]
     assert values(rejected, "file_name", "line_no", "line_text", "reason") == [
         ("bad", 2, "AA", "header_lacks_required_column"),

@@ -1,14 +1,16 @@
 """Streaming jobs between batches, and when they stop in the middle of one."""
 
 import gzip
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from onblock import inputs
 from onblock.schemas import CARRIER, FEED, MINUTE_COLUMNS
-from onblock.sources.tables import MonthlyTable, SwapTable
+from onblock.sources.tables import BatchTable, MonthlyTable, SwapTable
 from onblock.streaming.current import LiveStar, MonthlyPunctuality
 from onblock.streaming.inbox import feed_stream, landing_stream
 from onblock.streaming.job import StreamingJob
@@ -30,6 +32,8 @@ def _deliver(job: StreamingJob, deliveries) -> None:
     ("kind", "statement", "stop"),
     [
         (MonthlyPunctuality, "stream_monthly_otp", (MonthlyTable, "append")),
+        (MonthlyPunctuality, "stream_monthly_otp", (SwapTable, "stage")),
+        (SilverCleaning, "stream_silver_clean", (BatchTable, "add")),
         (LiveStar, "stream_gold_upsert_without_ids", (MonthlyTable, "replace")),
         (FeedHealth, "stream_feed_health", (SwapTable, "replace")),
         (OverdueReports, "stream_overdue_reports", (MonthlyTable, "append")),
@@ -63,6 +67,27 @@ def test_silver_drops_repeats_across_batches_of_one_run(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_a_log_is_compacted_without_losing_withdrawals_even_if_that_stops_midway(spark, tmp_path):
+    job = MonthlyPunctuality(spark, str(tmp_path))
+    job.versions = replace(job.versions, batches_per_compaction=2)
+    _deliver(job, [delivery(1, "2006-01-05"), delivery(2, "2006-01-05", airport="YYY")])
+    with stopped_at(MonthlyTable, "replace"):
+        _deliver(job, [delivery(3, "2006-01-09", withdrawn=True)])
+    job.catch_up(feed_stream(spark, f"{job.folder}/inbox"))
+    assert values(job.versions.read(), "delivery_id") == [2, 3]
+    assert len(job.versions.read().inputFiles()) == 1
+    _deliver(job, [delivery(4, "2006-01-07", arr_flights=99)])
+    assert values(job.read(), "reports", "total_flights") == [(1, 10)]
+
+
+def test_a_batch_leaves_no_working_tables_behind(spark, empty_dir, tmp_path):
+    steps = Path(spark.conf.get("spark.checkpoint.dir"), "onblock")
+    before = set(steps.glob("step-*"))
+    job = LiveStar(spark, str(tmp_path), inputs.lookups(spark, empty_dir))
+    _deliver(job, [delivery(1, "2006-01-05")])
+    assert set(steps.glob("step-*")) == before
+
+
 def test_the_star_follows_each_batch_and_keeps_its_ids(spark, empty_dir, tmp_path):
     job = LiveStar(spark, str(tmp_path), inputs.lookups(spark, empty_dir))
     _deliver(job, [delivery(1, "2006-01-05", carrier="MM")])
@@ -109,4 +134,4 @@ def test_landed_files_are_split_numbered_and_ingested_once(spark, configure, tmp
         ("large 1+1%.csv", 1000, 1, 2000),
         ("packed.csv.gz", 1, 1, 5),
     ]
-    assert values(job.quarantine(), "line_no", "line_text") == [(3, "x,,,,,,"), (703, "cut")]
+    assert values(job.quarantine.read(), "line_no", "line_text") == [(3, "x,,,,,,"), (703, "cut")]

@@ -38,6 +38,16 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def values_at(fields: Column, places: Column) -> Column:
+    """The values of the fields at the given places, counted from 1; null where there is none.
+
+    This is one loop. An expression per place would generate a method too long for the JVM to
+    compile, and parsing would take several times as long.
+    """
+    picked = F.transform(places, lambda place: F.try_element_at(fields, place))
+    return F.transform(picked, lambda field: F.when(~field.isin("", '""'), unquoted(field)))
+
+
 def narrowest_type(value: Column) -> Column:
     """The index in `FIELD_TYPES` of the narrowest type that holds a value; null if it is empty."""
     integer_type = (

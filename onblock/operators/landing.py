@@ -17,15 +17,17 @@ from onblock.functions.fields import (
     narrowest_type,
     split_fields,
     unquoted,
+    values_at,
 )
 from onblock.functions.measures import or_zero
 from onblock.schemas import (
     LANDED_REPORTS,
+    MEASURES,
     MINUTE_COLUMNS,
+    MONTH,
     QUARANTINED_LINES,
     REPORT_COLUMNS,
     REPORTS,
-    TEXT_COLUMNS,
 )
 from onblock.sources.scratch import materialize
 
@@ -113,28 +115,24 @@ def _split_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_fault(column: str) -> Column:
+def _number_fault(column: str, value: Column) -> Column:
     number_format = MINUTES_FORMAT if column in MINUTE_COLUMNS else COUNT_FORMAT
-    return F.when(~F.col(column).rlike(number_format), f"bad_number:{column}")
+    return F.when(~value.rlike(number_format), f"bad_number:{column}")
 
 
-def _parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame) -> DataFrame:
     """Every record with its typed report columns and, if it is unreadable, its text and why."""
-
-    def value(index: int) -> Column:
-        return unquoted(F.try_element_at("fields", F.col("places")[index]))
-
+    values = {column: F.get("values", index) for index, column in enumerate(REPORT_COLUMNS)}
     reason = F.coalesce(
         F.when(~F.col("header_accepted"), "header_lacks_required_column"),
         "damage",
-        *(_number_fault(column) for column in REPORT_COLUMNS if column not in TEXT_COLUMNS),
+        *(_number_fault(column, values[column]) for column in [*MONTH, *MEASURES]),
     )
-    typed_columns = [F.col(field.name).try_cast(field.dataType) for field in REPORTS]
+    typed_values = [values[each.name].try_cast(each.dataType).alias(each.name) for each in REPORTS]
     return (
         _split_records(lines)
-        .withColumns({column: value(index) for index, column in enumerate(REPORT_COLUMNS)})
-        .withColumns({column: F.nullif(column, F.lit("")) for column in REPORT_COLUMNS})
-        .select("file_name", "line_no", "line_text", reason.alias("reason"), *typed_columns)
+        .withColumn("values", values_at(F.col("fields"), F.col("places")))
+        .select("file_name", "line_no", "line_text", reason.alias("reason"), *typed_values)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
     )
 
@@ -146,7 +144,7 @@ def sifted_records(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     The parsed records are cached for the block. Otherwise Spark would parse them for each of the
     two, and move the filters below the parsing, where they split each line once per column.
     """
-    records, is_readable = _parse_records(lines).persist(), F.col("reason").isNull()
+    records, is_readable = parse_records(lines).persist(), F.col("reason").isNull()
     try:
         yield (
             records.where(is_readable).select(*LANDED_REPORTS.names),

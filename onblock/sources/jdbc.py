@@ -29,16 +29,27 @@ _DERBY_DROPPED_STATE = "08006"
 
 @dataclass(frozen=True)
 class Dialect:
-    """The pieces of SQL that differ between the supported databases."""
+    """What differs between the supported databases: the connector class and pieces of SQL."""
 
+    connector: str
     quote: str
     generated_key: str
     long_text: str
 
 
 DIALECTS = {
-    "mysql": Dialect("`", "BIGINT NOT NULL AUTO_INCREMENT", "LONGTEXT"),
-    "derby": Dialect('"', "BIGINT NOT NULL GENERATED ALWAYS AS IDENTITY", "CLOB"),
+    "mysql": Dialect(
+        connector="com.mysql.cj.jdbc.Driver",
+        quote="`",
+        generated_key="BIGINT NOT NULL AUTO_INCREMENT",
+        long_text="LONGTEXT",
+    ),
+    "derby": Dialect(
+        connector="org.apache.derby.jdbc.EmbeddedDriver",
+        quote='"',
+        generated_key="BIGINT NOT NULL GENERATED ALWAYS AS IDENTITY",
+        long_text="CLOB",
+    ),
 }
 
 
@@ -133,7 +144,8 @@ class Database:
         next attempt inserts whatever is still missing.
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
-            rows = missing_rows(self.read(table))
+            # The shuffle keeps the search for the rows from being confined to the few writers.
+            rows = missing_rows(self.read(table)).repartition(self.connections)
             try:
                 self._write(table, rows, "append")
                 return
@@ -143,8 +155,8 @@ class Database:
                 log.warning("Appending to %s failed; trying the remaining rows", table)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.repartition(self.connections).write.format("jdbc").mode(mode)
-        writer.options(**self._options(table), batchsize=_INSERT_BATCH_ROWS).save()
+        writer = rows.write.format("jdbc").mode(mode).options(**self._options(table))
+        writer.options(numPartitions=self.connections, batchsize=_INSERT_BATCH_ROWS).save()
 
     def _one_row(self, query: str) -> Row:
         return self._reader(f"({query}) answer").load().first()
@@ -152,13 +164,20 @@ class Database:
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options(table), fetchsize=10_000)
 
+    def _credentials(self) -> dict[str, str]:
+        given = {"user": self.user, "password": self.password}
+        return {key: value for key, value in given.items() if value is not None}
+
     def _options(self, table: str) -> dict[str, str]:
-        options = {"url": self.url, "dbtable": table, "user": self.user, "password": self.password}
-        return {key: value for key, value in options.items() if value is not None}
+        target = {"url": self.url, "driver": self.dialect.connector, "dbtable": table}
+        return target | self._credentials()
 
     def _connect(self) -> closing:
-        manager = self.spark._jvm.java.sql.DriverManager
-        return closing(manager.getConnection(self.url, self.user, self.password))
+        # The connector is loaded by name, because Java's own lookup misses jars from `--jars`.
+        connector = getattr(self.spark._jvm, self.dialect.connector)()
+        properties = self.spark._jvm.java.util.Properties()
+        properties.update(self._credentials())
+        return closing(connector.connect(self.url, properties))
 
 
 @contextmanager
@@ -167,6 +186,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It needs no server, and only this process sees it, so it serves local sessions alone.
     """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Executors can't reach an embedded database; give a JDBC address.")
     address = f"jdbc:derby:memory:onblock_{uuid.uuid4().hex}"
     Database(spark, f"{address};create=true").execute()
     try:

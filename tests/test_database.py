@@ -1,6 +1,7 @@
 """JDBC sources and sinks, against a database inside the test's own process."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -105,3 +106,9 @@ def test_credentials_are_not_printed(spark):
     database = Database(spark, "jdbc:mysql://db.invalid/gold?password=sesame", "user", "sesame")
     assert "sesame" not in repr(database)
     assert database.quoted("year") == "`year`"
+
+
+def test_an_embedded_database_is_refused_where_executors_cant_reach_it():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="JDBC address"), embedded_database(cluster):
+        pass

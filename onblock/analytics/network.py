@@ -1,12 +1,12 @@
 """Iterative computations on the network in which routes link carriers and airports."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.measures import sums, traffic
+from onblock.operators.reshape import labelled, union_all
 from onblock.schemas import ROUTE
 from onblock.sources.scratch import materialize
 
@@ -49,11 +49,8 @@ class RouteNetwork:
 
 
 def _as_nodes(sides: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = [
-        nodes.withColumnRenamed(side, "code").select(F.lit(side).alias("kind"), "*")
-        for side, nodes in sides.items()
-    ]
-    return materialize(reduce(DataFrame.unionByName, labelled))
+    coded = {side: nodes.withColumnRenamed(side, "code") for side, nodes in sides.items()}
+    return materialize(union_all(labelled(nodes, kind=side) for side, nodes in coded.items()))
 
 
 def fit_delay_factors(

@@ -1,7 +1,5 @@
 """Ready-made analytics on a data folder."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from onblock.analytics.head_to_head import head_to_head
 from onblock.analytics.identity import identity_groups
 from onblock.analytics.restatements import figures_as_of_month_ends
 from onblock.operators.cleaning import to_facts
-from onblock.operators.reshape import to_long_form
+from onblock.operators.reshape import labelled, to_long_form, union_all
 from onblock.plans.dashboards import publish_dashboards
 from onblock.schemas import AIRPORT, CARRIER, MONTH, REPORT_COLUMNS, TEXT_COLUMNS
 from onblock.sources.layers import scratch_lakehouse
@@ -93,15 +91,11 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six gold tables behind the on-time and delay-trend dashboard pages, in long form."""
     gold = inputs.built_star(spark, data_dir)
-    pages = publish_dashboards(gold)
-    extracts = [
-        to_long_form(gold.read(table), _EXTRACT_KEYS).select(
-            F.lit(page).alias("page"), F.lit(table).alias("data_set"), "*"
-        )
-        for page, tables in pages.items()
+    return union_all(
+        labelled(to_long_form(gold.read(table), _EXTRACT_KEYS), page=page, data_set=table)
+        for page, tables in publish_dashboards(gold).items()
         for table in tables
-    ]
-    return reduce(DataFrame.unionByName, extracts)
+    )
 
 
 def cause_mix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,14 +91,14 @@ def train(features: DataFrame, first_test_year: int, model_path: str) -> None:
         weight=F.col("total_flights"),
         prior=[(vector, math.log(rate)) for vector in no_effects],
     )
-    model.write().overwrite().save(model_path)
+    model.write().overwrite().save(f"{model_path}/regression")
 
 
 class Forecaster:
     """A stored model. Being linear, it is applied as a plain column expression."""
 
     def __init__(self, model_path: str) -> None:
-        model = LinearRegressionModel.load(model_path)
+        model = LinearRegressionModel.load(f"{model_path}/regression")
         weights = dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))
         self._base = min(100.0, 100 * math.exp(model.intercept))
         self._effects = {

@@ -8,6 +8,7 @@ from onblock.operators.cleaning import clean_reports_strictly, with_delay_fields
 from onblock.operators.landing import check_headers, infer_types
 from onblock.operators.names import named_codes, with_standard_names
 from onblock.operators.numbering import with_sequence
+from onblock.operators.reshape import for_both_dimensions
 from onblock.operators.star import FACT_ORDER, with_stable_flight_ids
 from onblock.schemas import AIRPORT, CARRIER, DIMENSIONS, MONTH, REPORT_KEY, TEXT_COLUMNS, Dimension
 from onblock.session import concurrently
@@ -34,7 +35,7 @@ def silver_lookups_clean(spark: SparkSession, data_dir: str) -> DataFrame:
             country.alias("iso_country"),
         )
 
-    return inputs.for_both_dimensions("lookup", entries)
+    return for_both_dimensions("lookup", entries)
 
 
 def silver_clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         return dimension, numbered.select("code", "member_id", "name")
 
     built = dict(concurrently(spark, members, DIMENSIONS))
-    return inputs.for_both_dimensions("dimension", built.get)
+    return for_both_dimensions("dimension", built.get)
 
 
 def fact_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,28 @@
 """Bring results of different shapes into one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onblock.schemas import DIMENSIONS, Dimension
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, whose columns are matched by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows with constant leading columns that say where they came from."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def for_both_dimensions(label: str, rows_of: Callable[[Dimension], DataFrame]) -> DataFrame:
+    """The rows for carriers and for airports, told apart by a leading column."""
+    return union_all(labelled(rows_of(each), **{label: each.code}) for each in DIMENSIONS)
+
 
 def to_long_form(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """One row per input row and `measure`, which is every column that isn't a key.

@@ -1,11 +1,10 @@
 """Create the layers in the catalog, and describe and measure what they hold."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from onblock.operators.reshape import union_all
 from onblock.schemas import typed
 from onblock.sources.layers import Lakehouse, Layer
 from onblock.sources.scratch import local_rows
@@ -48,5 +47,6 @@ def _measure(layer: Layer, table: str) -> DataFrame:
 
 def measure_tables(lakehouse: Lakehouse) -> DataFrame:
     """Control totals of each stored table: its rows and, for reports, flights and minutes."""
-    totals = [_measure(layer, table) for layer in lakehouse for table in layer.declared_tables]
-    return reduce(DataFrame.unionByName, totals)
+    return union_all(
+        _measure(layer, table) for layer in lakehouse for table in layer.declared_tables
+    )

@@ -23,7 +23,7 @@ from onblock.operators.versions import (
     latest_versions,
 )
 from onblock.schemas import REPORT_KEY, REPORTS, typed
-from onblock.sources.tables import MonthlyTable, period, periods_of
+from onblock.sources.tables import MonthlyTable, SwapTable, period, periods_of
 
 MERGED_REPORTS = StructType(REPORTS.fields + typed(LongType(), "delivery_id"))
 
@@ -43,10 +43,10 @@ def store_reports(raw: DataFrame, path: str) -> MonthlyTable:
 
 
 def merge_feed(
-    target: MonthlyTable, feed: DataFrame, quarantine_path: str, since: datetime | None = None
+    target: MonthlyTable, feed: DataFrame, quarantine: SwapTable, since: datetime | None = None
 ) -> None:
     """Insert, replace and delete stored reports. Deliveries without a full key are quarantined."""
-    feed.where(~has_key()).distinct().write.mode("overwrite").parquet(quarantine_path)
+    quarantine.replace(feed.where(~has_key()).distinct())
     keyed = feed.where(has_key())
     periods = _touched_periods(keyed, since)
     deliveries = keyed.where(period().isin(periods))

@@ -26,6 +26,7 @@ from onblock.schemas import DIMENSIONS, FACT_TABLE, FACTS, REPORT_KEY, Dimension
 from onblock.session import concurrently
 from onblock.sources.layers import Layer
 from onblock.sources.scratch import materialize
+from onblock.sources.tables import period, periods_of
 
 
 def adopt_star(gold: Layer, members: Members, facts: DataFrame | None = None) -> None:
@@ -71,9 +72,12 @@ def append_facts(gold: Layer, reports: DataFrame, lookups: Lookups) -> int:
     add_members(gold, reports, lookups)
     members, stored = stored_members(gold), gold.read(FACT_TABLE)
     last_id = greatest_id(stored, "flight_id")
-    loaded_keys = with_codes(stored.where(in_years_of(reports)), members).select(*REPORT_KEY)
-    fresh = to_fact_rows(without_keys(reports, loaded_keys), members)
-    gold.append(FACT_TABLE, with_flight_ids(fresh, last_id))
+    rivals = stored.where(in_years_of(reports))
+    loaded_keys = with_codes(rivals, members).select(*REPORT_KEY)
+    # Reports of months without any stored fact, which are usually most, bypass the comparison.
+    is_begun = period().isin(periods_of(rivals))
+    fresh = reports.where(~is_begun).unionByName(without_keys(reports.where(is_begun), loaded_keys))
+    gold.append(FACT_TABLE, with_flight_ids(to_fact_rows(fresh, members), last_id))
     return last_id
 
 

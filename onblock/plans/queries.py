@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from onblock import inputs
 from onblock.functions.measures import sums, total
 from onblock.operators.numbering import greatest_id
+from onblock.operators.reshape import for_both_dimensions
 from onblock.operators.star import with_codes
 from onblock.plans import bronze, catalog, corrections, gold, load, maintenance, reports, silver
 from onblock.plans.database import append_to_star
@@ -20,6 +21,7 @@ from onblock.schemas import (
     BARE_FACTS,
     CLEANED_TABLE,
     FACT_TABLE,
+    FEED,
     MONTH,
     RAW_TABLE,
     REPORT_COLUMNS,
@@ -32,7 +34,7 @@ from onblock.sources.folder import DataFolder
 from onblock.sources.jdbc import Database, embedded_database
 from onblock.sources.layers import Layer, scratch_lakehouse
 from onblock.sources.scratch import materialize, scratch_folder
-from onblock.sources.tables import SwapTable, read_parquet
+from onblock.sources.tables import SwapTable
 
 
 def _prior_star(spark: SparkSession, data_dir: str, with_facts: bool = True) -> Layer:
@@ -185,7 +187,7 @@ def dim_incremental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = star.read(dimension.table).toDF("member_id", "code", "name")
         return stored.withColumn("is_new", is_new)
 
-    return inputs.for_both_dimensions("dimension", members)
+    return for_both_dimensions("dimension", members)
 
 
 def dim_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def dim_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         changed = ~F.col("name").eqNullSafe(F.col("old_name"))
         return before.join(after, "member_id").withColumn("changed", changed)
 
-    return inputs.for_both_dimensions("dimension", members)
+    return for_both_dimensions("dimension", members)
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +237,7 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "upsert")
     target = corrections.store_reports(inputs.raw_reports(spark, data_dir), f"{folder}/reports")
     feed = inputs.table(spark, data_dir, "report_feed")
-    corrections.merge_feed(target, feed, f"{folder}/quarantine")
+    corrections.merge_feed(target, feed, SwapTable(spark, f"{folder}/quarantine", FEED))
     return target.read()
 
 

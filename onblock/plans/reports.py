@@ -5,12 +5,10 @@ named parameters such as `:carrier`.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from onblock.operators.reshape import to_long_form
+from onblock.operators.reshape import labelled, to_long_form, union_all
 from onblock.schemas import AIRPORT, CARRIER, CAUSES, LAYER_TABLES, Dimension
 from onblock.sources.folder import TableSource
 
@@ -115,6 +113,6 @@ def in_long_form(answers: Mapping[str, DataFrame]) -> DataFrame:
 
     def lengthen(question: str) -> DataFrame:
         rows = answers[question].withColumnsRenamed({CARRIER.name: "name", AIRPORT.name: "name"})
-        return to_long_form(rows, _ANSWER_KEYS).select(F.lit(question).alias("question"), "*")
+        return labelled(to_long_form(rows, _ANSWER_KEYS), question=question)
 
-    return reduce(DataFrame.unionByName, map(lengthen, answers))
+    return union_all(map(lengthen, answers))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.text import standardized
+from onblock.operators.names import Lookups
+from onblock.operators.reshape import for_both_dimensions
 from onblock.operators.skew import count_copies, lookup_join
-from onblock.schemas import Dimension
+from onblock.schemas import DIMENSIONS, Dimension
 
 
 def _named_entries(lookup: DataFrame, dimension: Dimension) -> DataFrame:
@@ -34,20 +36,32 @@ def conflicts(lookup: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def unmatched_codes(reports: DataFrame, lookup: DataFrame, dimension: Dimension) -> DataFrame:
-    """The codes in silver reports that get no standard name, with the traffic they carry."""
-    named = _named_entries(lookup, dimension).select("code").distinct()
-    cleanable = named.select(F.col("code").alias("cleaned"), F.lit(True).alias("matches_if_cleaned"))
-    unmatched = (
-        reports.where(F.col(dimension.code).isNotNull())
-        .groupBy(F.col(dimension.code).alias("code"))
+def unmatched_codes(reports: DataFrame, lookups: Lookups) -> DataFrame:
+    """The codes in silver reports that get no standard name, with the traffic they carry.
+
+    Each report is counted for both its codes at once, so the reports are computed only once.
+    """
+    own_codes = [
+        F.struct(F.lit(each.code).alias("dimension"), F.col(each.code).alias("code"))
+        for each in DIMENSIONS
+    ]
+    reported = (
+        reports.select(F.inline(F.array(*own_codes)), "arr_flights")
+        .where(F.col("code").isNotNull())
+        .groupBy("dimension", "code")
         .agg(F.count("*").alias("silver_rows"), F.sum("arr_flights").alias("total_flights"))
         .withColumn("cleaned", standardized("code"))
     )
+    named = (
+        for_both_dimensions("dimension", lambda each: _named_entries(lookups[each], each))
+        .select("dimension", F.col("code").alias("cleaned"))
+        .distinct()
+        .withColumn("matches_if_cleaned", F.lit(True))
+    )
     # Lookup codes are standardised, so a code is listed only if it equals its cleaned form.
     is_listed = F.col("matches_if_cleaned") & (F.col("code") == F.col("cleaned"))
     return (
-        lookup_join(unmatched, cleanable, "cleaned", "left")
+        lookup_join(reported, named, ["dimension", "cleaned"], "left")
         .fillna({"matches_if_cleaned": False})
         .where(~is_listed)
         .drop("cleaned")

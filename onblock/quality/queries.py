@@ -5,18 +5,18 @@ Checks write their violations to `violations_path`, by default under `spark.chec
 
 import logging
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock import inputs
+from onblock.operators.reshape import for_both_dimensions, labelled, union_all
 from onblock.operators.star import with_codes
 from onblock.quality import keys, lookups, profile, reconciliation, values
 from onblock.schemas import RAW_TABLE
 from onblock.sources.folder import DataFolder
 from onblock.sources.scratch import scratch_folder
-from onblock.sources.tables import read_parquet
+from onblock.sources.tables import SwapTable
 
 log = logging.getLogger(__name__)
 
@@ -29,16 +29,13 @@ _UNIQUE_COLUMNS = [
 ]
 
 
-def _labelled(rows: DataFrame, **labels: str) -> DataFrame:
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
-
-
 def _store_violations(parts: Iterable[DataFrame], path: str | None) -> DataFrame:
-    violations = reduce(DataFrame.unionByName, parts)
-    path = path or scratch_folder(violations.sparkSession, "violations")
-    violations.write.mode("overwrite").parquet(path)
-    log.info("Violations are in %s", path)
-    return read_parquet(violations.sparkSession, path, violations.schema)
+    violations = union_all(parts)
+    spark = violations.sparkSession
+    table = SwapTable(spark, path or scratch_folder(spark, "violations"), violations.schema)
+    table.replace(violations)
+    log.info("Violations are in %s", table.live_folder())
+    return table.read()
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def check_unique_keys(
     folder = DataFolder(spark, data_dir)
     repeated = _store_violations(
         (
-            _labelled(
+            labelled(
                 keys.repeated_values(folder.read(table), column),
                 table_name=table,
                 column_name=column,
@@ -72,9 +69,9 @@ def check_unique_keys(
     def verdict(table: str, column: str) -> DataFrame:
         own = repeated.where((F.col("table_name") == table) & (F.col("column_name") == column))
         summary = keys.uniqueness_verdict(folder.read(table), column, own)
-        return _labelled(summary, table_name=table, column_name=column)
+        return labelled(summary, table_name=table, column_name=column)
 
-    return reduce(DataFrame.unionByName, (verdict(*rule) for rule in _UNIQUE_COLUMNS))
+    return union_all(verdict(*rule) for rule in _UNIQUE_COLUMNS)
 
 
 def check_fk_orphans(
@@ -86,17 +83,17 @@ def check_fk_orphans(
     orphans = (keys.orphaned_facts(facts, rows, dimension) for dimension, rows in members)
     _store_violations(orphans, violations_path)
     verdicts = (keys.foreign_key_verdict(facts, rows, dimension) for dimension, rows in members)
-    return reduce(DataFrame.unionByName, verdicts)
+    return union_all(verdicts)
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many text values exceed the widths that a database would declare for them."""
     folder = DataFolder(spark, data_dir)
     checks = (
-        _labelled(values.check_widths(folder.read(table), widths), table_name=table)
+        labelled(values.check_widths(folder.read(table), widths), table_name=table)
         for table, widths in values.TEXT_WIDTHS.items()
     )
-    return reduce(DataFrame.unionByName, checks)
+    return union_all(checks)
 
 
 def check_value_rules(
@@ -116,15 +113,13 @@ def check_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup codes with several names, and names with several codes."""
     cleaned = inputs.lookups(spark, data_dir)
-    return inputs.for_both_dimensions("lookup", lambda each: lookups.conflicts(cleaned[each], each))
+    return for_both_dimensions("lookup", lambda each: lookups.conflicts(cleaned[each], each))
 
 
 def lookup_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported codes that the lookups give no name, with the traffic they carry."""
-    reports, cleaned = inputs.silver_reports(spark, data_dir), inputs.lookups(spark, data_dir)
-    return inputs.for_both_dimensions(
-        "dimension", lambda each: lookups.unmatched_codes(reports, cleaned[each], each)
-    )
+    reports = inputs.silver_reports(spark, data_dir)
+    return lookups.unmatched_codes(reports, inputs.lookups(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from onblock.functions.fields import lenient_cast
+from onblock.operators.skew import spread
 from onblock.schemas import DIMENSIONS, LAYER_TABLES, MINUTE_COLUMNS, RAW_TABLE
 from onblock.session import concurrently
 from onblock.sources.folder import TableSource
@@ -20,6 +21,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file may have to be read by a single task, so none grows beyond about 130 MB of reports.
+_ROWS_PER_FILE = 1_000_000
+
 # An input is refused without these columns. Any other declared column is null where absent.
 REQUIRED_COLUMNS = {
     RAW_TABLE: MINUTE_COLUMNS,
@@ -32,8 +36,8 @@ class SchemaError(ValueError):
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export rows as a folder of CSV files. Null and empty text both become an empty field."""
-    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
+    """Export rows as a new folder of CSV files. Null and empty text both become an empty field."""
+    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -84,10 +88,11 @@ class CsvFolder:
         return read_csv(self.spark, self._location(table), schema, required, self.multi_line)
 
     def export(self, source: TableSource, tables: Iterable[str]) -> None:
-        """Write tables of another source here, in evenly sized files that read in parallel."""
+        """Write tables of another source here, in enough files to be read in parallel."""
 
         def write(table: str) -> None:
-            write_csv(source.read(table).hint("rebalance"), self._location(table))
+            rows = source.read(table)
+            write_csv(spread(rows) if table == RAW_TABLE else rows, self._location(table))
 
         concurrently(self.spark, write, tables)
 

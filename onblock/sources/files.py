@@ -1,6 +1,6 @@
 """Folders and small marker files on any file system that Spark can write to."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files and folders directly in a folder; none if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            yield entry.getPath().getName()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _resolve(spark, path)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from onblock.functions.months import is_real_month, month_number
 from onblock.sources import files
@@ -105,23 +105,23 @@ def periods_of(rows: DataFrame) -> list[int]:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table with one folder per reported month, so that a change costs only the months it hits."""
+    """A table with a folder per reported month, so that a change costs only the months it hits."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given periods, or all rows."""
-        schema = StructType([*self.schema.fields, StructField("period", LongType())])
-        rows = read_parquet(self.spark, self.path, schema)
-        if periods is not None:
-            rows = rows.where(F.col("period").isin(*periods))
-        return rows.drop("period")
+        """All rows, or those of the given periods. No other period's files are even listed."""
+        if periods is None:
+            return read_parquet(self.spark, self.path, self.schema)
+        folders = map(self._folder, sorted(self.stored_periods().intersection(periods)))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def stored_periods(self) -> set[int]:
-        """The periods that have files."""
-        return {self._period_of(file) for file in self.read().inputFiles()}
+        """The periods that have a folder."""
+        names = (name.partition("=") for name in files.names_in(self.spark, self.path))
+        return {int(number) for label, _, number in names if label == "period"}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -132,12 +132,16 @@ class MonthlyTable:
 
         The rows must not be read from this table, so that an interrupted call can be repeated.
         """
-        earlier_files = set(self.read().inputFiles())
+        # Spark replaces only the periods that get rows. In any other, an old file is still there.
+        old_files = {
+            each: f"{self._folder(each)}/{name}"
+            for each in self.stored_periods().intersection(periods)
+            if (name := self._any_file_of(each))
+        }
         _partition_overwrite(self._by_period(rows)).partitionBy("period").parquet(self.path)
-        surviving_files = earlier_files.intersection(self.read().inputFiles())
-        for emptied in {self._period_of(file) for file in surviving_files}.intersection(periods):
-            nothing = rows.select(*self.schema.names).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/period={emptied}")
+        for each, file in old_files.items():
+            if files.exists(self.spark, file):
+                rows.select(*self.schema.names).limit(0).write.parquet(self._folder(each), "overwrite")
 
     def rewrite(self, periods: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the given periods by a function of themselves.
@@ -158,16 +162,20 @@ class MonthlyTable:
 
     @property
     def _pending(self) -> str:
-        return f"{self.path.rstrip('/')}.pending"
+        # Spark's readers pass over folders whose name starts with an underscore.
+        return f"{self.path}/_pending/rows"
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/period={number}"
+
+    def _any_file_of(self, number: int) -> str | None:
+        names = files.names_in(self.spark, self._folder(number))
+        return next((name for name in names if name.endswith(".parquet")), None)
 
     def _by_period(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
         return rows.select(*self.schema.names, period().alias("period")).hint("rebalance", "period")
 
-    @staticmethod
-    def _period_of(file: str) -> int:
-        return int(file.split("/")[-2].removeprefix("period="))
-
 
 @dataclass(frozen=True)
 class BatchTable:

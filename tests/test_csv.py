@@ -23,7 +23,7 @@ TRICKY_TEXT = st.none() | st.text('a ,"\\\n\r\t#\'é\0\U0001f6eb', max_size=8)
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60, max_size=120))
 def test_any_text_survives_export_and_reading(spark, tmp_path_factory, rows):
-    path = str(tmp_path_factory.mktemp("csv"))
+    path = str(tmp_path_factory.mktemp("csv") / "export")
     write_csv(local_rows(spark, rows, CARRIER_LOOKUP), path)
     without_empty_text = [[text or None for text in row] for row in rows]
     assert_same_rows(

@@ -11,7 +11,7 @@ from onblock.analytics import questions
 from onblock.operators.star import with_flight_ids
 from onblock.plans import catalog, gold, load, reports, silver
 from onblock.quality.schema import require_schema
-from onblock.schemas import CARRIER, CARRIER_LOOKUP, FACT_TABLE, RAW_TABLE
+from onblock.schemas import CARRIER, CARRIER_LOOKUP, DIMENSIONS, FACT_TABLE, RAW_TABLE
 from onblock.sources.csv_files import SchemaError, write_csv
 from onblock.sources.folder import DataFolder
 from onblock.sources.layers import Layer
@@ -49,7 +49,7 @@ def test_a_second_load_stores_the_same(spark, lakehouse, small_dir):
 
 
 def test_a_report_file_without_a_minute_column_stops_the_load_early(spark, lakehouse, small_dir):
-    csv_folder = inputs.as_csv(spark, small_dir)
+    csv_folder = inputs.as_csv(spark, small_dir, [each.lookup for each in DIMENSIONS])
     incomplete = inputs.raw_reports(spark, small_dir).drop("nas_delay")
     write_csv(incomplete, f"{csv_folder.path}/raw_dataset.csv")
     with pytest.raises(SchemaError, match="nas_delay"):

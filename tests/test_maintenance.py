@@ -92,7 +92,7 @@ def test_merging_a_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
     target = corrections.store_reports(inputs.raw_reports(spark, awkward_dir), f"{tmp_path}/reports")
     feed = inputs.table(spark, awkward_dir, "report_feed")
     for _ in range(2):
-        corrections.merge_feed(target, feed, f"{tmp_path}/quarantine")
+        corrections.merge_feed(target, feed, SwapTable(spark, f"{tmp_path}/quarantine", FEED))
     assert_same_rows(target.read(), expected("report_upsert", awkward_dir))
 
 
@@ -100,11 +100,12 @@ def test_a_late_old_version_revives_nothing_in_a_later_merge(spark, tmp_path):
     target = corrections.store_reports(frame(spark, [report(), report(month=2)]), f"{tmp_path}/in")
     early = [delivery(1, "2006-01-09", withdrawn=True), delivery(2, "2006-01-09", airport=None)]
     late = [delivery(3, "2006-01-02", "2006-02-01", carrier="aa ")]
-    corrections.merge_feed(target, frame(spark, early, FEED), f"{tmp_path}/out")
+    quarantine = SwapTable(spark, f"{tmp_path}/out", FEED)
+    corrections.merge_feed(target, frame(spark, early, FEED), quarantine)
     feed = frame(spark, early + late, FEED)
-    corrections.merge_feed(target, feed, f"{tmp_path}/out", since=at("2006-02-01"))
+    corrections.merge_feed(target, feed, quarantine, since=at("2006-02-01"))
     assert values(target.read(), "month") == [2]
-    assert values(spark.read.parquet(f"{tmp_path}/out"), "delivery_id") == [2]
+    assert values(quarantine.read(), "delivery_id") == [2]
 
 
 def test_a_refresh_drops_emptied_groups_and_spares_other_months(spark, tmp_path):

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from onblock import inputs
 from onblock.analytics import queries
+from onblock.operators.landing import parse_records
 from onblock.operators.names import named_codes, with_standard_name
 from onblock.operators.numbering import GlobalOrder
 from onblock.operators.skew import expand_copies, without_keys
 from onblock.operators.star import to_fact_rows, with_flight_ids, with_stable_flight_ids
 from onblock.plans import reports
+from onblock.quality.lookups import unmatched_codes
 from onblock.schemas import CARRIER
 from onblock.sources.scratch import materialize
 from tests.rows import report, values
 
 ROWS = 60_000
 
+# In bytes. The JVM leaves longer methods to its interpreter.
+LONGEST_COMPILED_METHOD = 8000
+
 
 def _final_plan(rows: DataFrame) -> str:
     rows.toArrow()
@@ -120,3 +125,16 @@ def test_questions_skip_the_years_they_dont_ask_about(spark, small_dir):
     answers = reports.answer(inputs.built_star(spark, small_dir), reports.QUESTIONS)
     plan = _final_plan(answers["yearly_delay_trend_null_safe"])
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2000", plan)
+
+
+def test_parsing_lines_generates_no_method_too_long_to_compile(spark, small_dir, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": False})
+    parse_records(inputs.table(spark, small_dir, "landing_lines")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_unmatched_codes_of_both_dimensions_need_one_scan(spark, small_dir):
+    reports, lookups = inputs.silver_reports(spark, small_dir), inputs.lookups(spark, small_dir)
+    plan = _final_plan(unmatched_codes(reports, lookups))
+    assert len(re.findall(r"FileScan parquet \[year#", plan)) == 1

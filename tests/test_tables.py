@@ -56,6 +56,11 @@ def test_impossible_months_share_one_period(months):
     assert months.read([]).isEmpty()
 
 
+def test_reading_some_months_lists_no_others(months):
+    folders = {Path(file).parent.name for file in months.read([MARCH, MARCH + 1]).inputFiles()}
+    assert folders == {f"period={MARCH}"}
+
+
 def test_replacing_months_empties_those_without_rows_and_spares_the_rest(spark, months):
     march = Path(months.path, f"period={MARCH}")
     march_files = sorted(march.iterdir())

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock import inputs
-from onblock.analytics import causes, dashboards, estimates, network, questions, rankings, series
+from onblock.analytics import (
+    causes,
+    dashboards,
+    estimates,
+    markets,
+    network,
+    questions,
+    rankings,
+    restatements,
+    series,
+)
 from onblock.analytics.head_to_head import head_to_head
 from onblock.analytics.identity import identity_groups
-from onblock.analytics.restatements import figures_as_of_month_ends
 from onblock.operators.cleaning import to_facts
 from onblock.operators.reshape import labelled, to_long_form, union_all
 from onblock.plans.dashboards import publish_dashboards
@@ -130,6 +139,16 @@ def carrier_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_to_head(inputs.facts(spark, data_dir))
 
 
+def delay_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each carrier's yearly change came from flying better, or from flying elsewhere."""
+    return markets.explain_yearly_change(inputs.facts(spark, data_dir))
+
+
+def airport_hub_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far one carrier dominates each airport, and whether it is more punctual there."""
+    return markets.hub_dominance(inputs.facts(spark, data_dir))
+
+
 def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes by late flights with a running share, marking those behind 80% of them."""
     return rankings.route_pareto(inputs.facts(spark, data_dir))
@@ -177,7 +196,12 @@ def airport_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's figures as the feed had them at every month end."""
-    return figures_as_of_month_ends(inputs.table(spark, data_dir, "report_feed"))
+    return restatements.figures_as_of_month_ends(inputs.table(spark, data_dir, "report_feed"))
+
+
+def feed_correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how late and by how much each carrier corrects its first filings."""
+    return restatements.correction_profile(inputs.table(spark, data_dir, "report_feed"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

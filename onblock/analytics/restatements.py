@@ -1,11 +1,17 @@
 """How corrections in the feed restate each month's figures over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onblock.functions.measures import delay_percentage, sums
-from onblock.functions.months import utc_day
-from onblock.operators.versions import TOTALS, contribution, differences, keyed_deliveries
+from onblock.functions.measures import delay_percentage, percentage, sums
+from onblock.functions.months import SECONDS_PER_DAY, seconds_between, utc_day
+from onblock.operators.versions import (
+    TOTALS,
+    VERSION_ORDER,
+    contribution,
+    differences,
+    keyed_deliveries,
+)
 from onblock.schemas import MONTH, REPORT_KEY
 
 
@@ -38,3 +44,36 @@ def figures_as_of_month_ends(feed: DataFrame) -> DataFrame:
         .where(F.col("reports") > 0)
         .select("*", delay_percentage())
     )
+
+
+def correction_profile(feed: DataFrame) -> DataFrame:
+    """How far each carrier's first filings can be trusted, from the reports that began as live.
+
+    A report is `restated` if its current version has other flights or late flights than its
+    first, and `taken_back` if it is no longer live. `days_to_settle` is the mean time between
+    the two versions of such reports.
+    """
+    first, current = F.col("first"), F.col("current")
+    is_taken_back = current["reports"] == 0
+    is_changed = first.dropFields(*VERSION_ORDER) != current.dropFields(*VERSION_ORDER)
+    days = seconds_between(first["filed_at"], current["filed_at"]) / SECONDS_PER_DAY
+
+    def late_share(version: Column) -> Column:
+        return percentage(F.sum(version["delayed_flights"]), F.sum(version["total_flights"]))
+
+    return (
+        keyed_deliveries(feed)
+        .groupBy(*REPORT_KEY)
+        .agg(F.min(contribution()).alias("first"), F.max(contribution()).alias("current"))
+        .where(first["reports"] == 1)
+        .groupBy("carrier")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(is_changed & ~is_taken_back).alias("restated"),
+            F.count_if(is_taken_back).alias("taken_back"),
+            F.avg(F.when(is_changed, days)).alias("days_to_settle"),
+            late_share(first).alias("first_percentage"),
+            late_share(current).alias("current_percentage"),
+            (late_share(current) - late_share(first)).alias("change_points"),
+        )
+    )

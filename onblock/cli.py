@@ -4,18 +4,33 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from onblock.plans import bronze, catalog, database, gold, load, maintenance, reports, silver
+from onblock.operators.reshape import union_all
+from onblock.plans import (
+    bronze,
+    catalog,
+    corrections,
+    database,
+    gold,
+    load,
+    maintenance,
+    reports,
+    silver,
+)
 from onblock.plans.dashboards import publish_dashboards
+from onblock.quality import audit
 from onblock.quality.profile import profile_columns
 from onblock.registry import all_queries
-from onblock.schemas import CLEANED_TABLE, RAW_TABLE
+from onblock.schemas import CLEANED_TABLE, FACT_TABLE, FEED, RAW_TABLE
 from onblock.session import create_session
 from onblock.settings import Settings, SettingsError
 from onblock.sources.csv_files import SchemaError
+from onblock.sources.folder import TableSource
+from onblock.sources.scratch import materialize
 from onblock.streaming.current import LiveStar, MonthlyPunctuality
 from onblock.streaming.inbox import feed_stream, landing_stream
 from onblock.streaming.landing import LandingIngest
@@ -35,6 +50,15 @@ _STREAMING_JOBS = {
 }
 
 
+def _source(settings: Settings, options: Options, layer: str) -> TableSource:
+    return settings.mirror(layer) if options.from_mirror else settings.layer(layer)
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _load(settings: Settings, options: Options) -> Results:
     """Run all stages from the CSV input to the gold star."""
     lakehouse = settings.lakehouse
@@ -60,7 +84,7 @@ def _ingest(settings: Settings, options: Options) -> None:
 
 def _clean(settings: Settings, options: Options) -> None:
     """Clean bronze into silver."""
-    silver.clean(settings.layer("bronze"), settings.layer("silver"), options.strict)
+    silver.clean(_source(settings, options, "bronze"), settings.layer("silver"), options.strict)
 
 
 def _rejects(settings: Settings, options: Options) -> None:
@@ -70,7 +94,7 @@ def _rejects(settings: Settings, options: Options) -> None:
 
 def _transform(settings: Settings, options: Options) -> None:
     """Build the gold star from silver, or change only part of it."""
-    source, star = settings.layer("silver"), settings.layer("gold")
+    source, star = _source(settings, options, "silver"), settings.layer("gold")
     cleaned, lookups = source.read(CLEANED_TABLE), silver.stored_lookups(source)
     match options.mode:
         case "rebuild":
@@ -88,6 +112,24 @@ def _repair(settings: Settings, options: Options) -> None:
     maintenance.repair_facts(settings.layer("gold"), options.quarantine)
 
 
+def _audit(settings: Settings, options: Options) -> Results:
+    """Check the star's keys, its agreement with silver and every mirror; fail on any violation."""
+    _, cleaned, star = lakehouse = settings.lakehouse
+    facts, members = star.read(FACT_TABLE), gold.stored_members(star)
+    on_star = audit.audit_star(facts, members, cleaned.read(CLEANED_TABLE))
+    on_mirrors = [audit.audit_mirror(layer) for layer in lakehouse if layer.mirror]
+    findings = materialize(union_all([on_star, *on_mirrors]))
+    audit.require_passed(findings)
+    return {"findings": findings}
+
+
+def _merge(settings: Settings, options: Options) -> Results:
+    """Apply a feed of corrections to a copy of the bronze reports and to their monthly summary."""
+    raw = settings.layer("bronze").read(RAW_TABLE)
+    feed = settings.spark.read.schema(FEED).parquet(options.feed)
+    return {"summary": corrections.apply_feed(raw, feed, options.folder, options.since).read()}
+
+
 def _export(settings: Settings, options: Options) -> None:
     """Append silver to the star in the warehouse database."""
     source = settings.layer("silver")
@@ -98,9 +140,11 @@ def _export(settings: Settings, options: Options) -> None:
 def _report(settings: Settings, options: Options) -> Results:
     """Answer the nine standard questions, or your own, in SQL from the star."""
     star = settings.warehouse if options.warehouse else settings.layer("gold")
-    questions = {file.stem: file.read_text("utf-8") for file in options.sql} or reports.QUESTIONS
+    questions = {}
+    for file in options.sql:
+        questions |= reports.questions_in(file.read_text("utf-8"), file.stem)
     parameters = {"carrier": options.carrier, "first_year": options.first_year}
-    return reports.answer(star, questions, parameters)
+    return reports.answer(star, questions if options.sql else reports.QUESTIONS, parameters)
 
 
 def _dashboards(settings: Settings, options: Options) -> None:
@@ -117,6 +161,12 @@ def _stream(settings: Settings, options: Options) -> Results:
     return {options.job: job.read()}
 
 
+def _queries(settings: Settings, options: Options) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
 def _query(settings: Settings, options: Options) -> Results:
     """Run a ready-made query on a folder of Parquet tables."""
     query = all_queries()[options.name]
@@ -148,17 +198,27 @@ def _parser() -> argparse.ArgumentParser:
     add("catalog", _catalog)
     add("profile", _profile)
     add("ingest", _ingest)
-    for command in (whole_load, add("clean", _clean)):
-        command.add_argument("--strict", action="store_true", help="clean by the stricter rules")
+    cleaning = add("clean", _clean)
     add("rejects", _rejects)
+    transform = add("transform", _transform)
     modes = ["rebuild", "append", "reload-years", "refresh-names"]
-    add("transform", _transform).add_argument("--mode", choices=modes, default="rebuild")
+    transform.add_argument("--mode", choices=modes, default="rebuild")
+    for command in (whole_load, cleaning):
+        command.add_argument("--strict", action="store_true", help="clean by the stricter rules")
+    for command in (cleaning, transform):
+        command.add_argument("--from-mirror", action="store_true", help="read the database copy")
+    add("audit", _audit)
     add("repair", _repair).add_argument("quarantine", help="folder for the orphaned facts")
     add("export", _export)
     add("dashboards", _dashboards)
 
+    merge = add("merge", _merge)
+    merge.add_argument("feed", help="Parquet folder with all deliveries so far")
+    merge.add_argument("folder", help="folder for the merged reports, summary and quarantine")
+    merge.add_argument("--since", type=_instant, help="when the last merge began; UTC by default")
+
     report = add("report", _report)
-    report.add_argument("sql", nargs="*", type=Path, help="files with one statement each")
+    report.add_argument("sql", nargs="*", type=Path, help="SQL scripts")
     report.add_argument("--warehouse", action="store_true", help="read the warehouse, not gold")
     report.add_argument("--carrier")
     report.add_argument("--first-year", type=int)
@@ -170,8 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="folder for the job's tables and progress")
     stream.add_argument("--interval", help='keep running, with batches every "5 minutes" or so')
 
+    add("queries", _queries)
     query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `queries`")
     query.add_argument("data_dir")
     query.add_argument("parameters", nargs="*", metavar="PARAMETER=VALUE")
     return parser
@@ -184,10 +245,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("onblock").setLevel(logging.INFO)
     spark = create_session("onblock")
-    settings = Settings.from_file(spark, options.settings) if options.settings else Settings(spark, {})
+    file = options.settings
+    settings = Settings.from_file(spark, file) if file else Settings(spark, {})
     try:
         results = options.action(settings, options) or {}
-    except (SettingsError, SchemaError) as problem:
+    except (SettingsError, SchemaError, audit.AuditError) as problem:
         parser.exit(1, f"onblock: {problem}\n")
     for name, rows in results.items():
         if options.output:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 FIRST_YEAR = 1000
 LAST_YEAR = 9999
 
-_SECONDS_PER_DAY = 86_400
+SECONDS_PER_DAY = 86_400
+_MICROS_PER_SECOND = 1_000_000
 
 
 def is_real_month() -> Column:
@@ -40,4 +41,9 @@ def first_day(number: Column) -> Column:
 
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one timestamp to another in seconds, with their fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_SECOND

@@ -22,7 +22,7 @@ from onblock.operators.versions import (
     keyed_deliveries,
     latest_versions,
 )
-from onblock.schemas import REPORT_KEY, REPORTS, typed
+from onblock.schemas import FEED, REPORT_KEY, REPORTS, typed
 from onblock.sources.tables import MonthlyTable, SwapTable, period, periods_of
 
 MERGED_REPORTS = StructType(REPORTS.fields + typed(LongType(), "delivery_id"))
@@ -73,3 +73,22 @@ def refresh_summary(
     delivered = latest_versions(deliveries, REPORT_KEY).where("live")
     reports = standing.select(*figures).unionByName(delivered.select(*figures))
     summary.replace(periods, summarize_carrier_months(reports))
+
+
+def apply_feed(
+    raw: DataFrame, feed: DataFrame, folder: str, since: datetime | None = None
+) -> MonthlyTable:
+    """Keep the merged `reports`, their `summary` and a `quarantine` in one folder.
+
+    In a new folder or without `since`, they start afresh from the raw reports. Returns the summary.
+    """
+    spark = raw.sparkSession
+    reports = MonthlyTable(spark, f"{folder}/reports", MERGED_REPORTS)
+    summary = MonthlyTable(spark, f"{folder}/summary", CARRIER_MONTHS)
+    if since is None or not summary.stored_periods():
+        store_reports(raw, reports.path)
+        store_summary(raw, summary.path)
+        since = None
+    merge_feed(reports, feed, SwapTable(spark, f"{folder}/quarantine", FEED), since)
+    refresh_summary(summary, raw, feed, since)
+    return summary

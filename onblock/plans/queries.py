@@ -16,6 +16,7 @@ from onblock.operators.reshape import for_both_dimensions
 from onblock.operators.star import with_codes
 from onblock.plans import bronze, catalog, corrections, gold, load, maintenance, reports, silver
 from onblock.plans.database import append_to_star
+from onblock.quality.audit import audit_star
 from onblock.quality.schema import require_schema
 from onblock.schemas import (
     BARE_FACTS,
@@ -215,6 +216,14 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("flight_id", stored_id, *REPORT_KEY, "arr_flights", "arr_delay")
 
 
+def gold_star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that the prior star still breaks after the reports that it lacked were appended."""
+    star = _prior_star(spark, data_dir)
+    cleaned = materialize(inputs.silver_reports(spark, data_dir))
+    maintenance.append_facts(star, cleaned, inputs.lookups(spark, data_dir))
+    return audit_star(star.read(FACT_TABLE), gold.stored_members(star), cleaned)
+
+
 def fact_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the prior fact table after every reported year was reloaded."""
     star = _prior_star(spark, data_dir)

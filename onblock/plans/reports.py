@@ -4,6 +4,7 @@ A question sees the views `fact_flight_performance`, `dim_carrier` and `dim_airp
 named parameters such as `:carrier`.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -96,6 +97,24 @@ QUESTIONS = {
 
 _ANSWER_KEYS = {"name": "string", "carrier": "string", "year": "int", "month": "int"}
 
+# Semicolons and comment marks mean nothing between quotes. A comment that starts with + is a hint.
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_QUOTED_OR_COMMENT = re.compile(rf"(?P<quoted>{_QUOTED})|--[^\n]*|/\*(?!\+).*?\*/", re.DOTALL)
+_STATEMENT = re.compile(rf"(?:{_QUOTED}|[^;])+", re.DOTALL)
+
+
+def questions_in(script: str, name: str) -> dict[str, str]:
+    """The statements of a SQL script as NAME_1, NAME_2 and so on, or a single one as NAME.
+
+    `USE` statements are left out, because questions see the star under bare names anyway.
+    """
+    uncommented = _QUOTED_OR_COMMENT.sub(lambda piece: piece["quoted"] or " ", script)
+    statements = [text.strip() for text in _STATEMENT.findall(uncommented) if text.strip()]
+    asked = [text for text in statements if text.split()[0].upper() != "USE"]
+    if len(asked) == 1:
+        return {name: asked[0]}
+    return {f"{name}_{number}": text for number, text in enumerate(asked, 1)}
+
 
 def answer(
     gold: TableSource, questions: Mapping[str, str], parameters: Mapping[str, object] | None = None

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.measures import total
+from onblock.functions.measures import sums, total
 from onblock.operators.cleaning import dated, fault, has_route
 from onblock.operators.skew import count_copies
 from onblock.schemas import MEASURES, MONTH, REPORT_KEY
@@ -53,6 +53,16 @@ def grain_conflicts(facts: DataFrame) -> DataFrame:
     )
 
 
+def row_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """The distinct rows that the two hold unequally often, with the `surplus` of actual ones.
+
+    Null equals null. One shuffle finds both the extra and the missing rows.
+    """
+    extra, missing = actual.withColumn("surplus", F.lit(1)), expected.withColumn("surplus", F.lit(-1))
+    balance = extra.unionByName(missing).groupBy(*expected.columns).agg(*sums("surplus"))
+    return balance.where(F.col("surplus") != 0)
+
+
 def load_differences(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     """The months and routes that a reload would add, remove or change.
 

@@ -48,15 +48,18 @@ class Settings:
 
     def layer(self, name: str) -> Layer:
         """The bronze, silver or gold layer."""
-        mirror_url = self._optional(name, "mirror_jdbc_url")
         return Layer(
             self.spark,
             name,
             self._required(name, "location"),
             self._optional(name, "database", name),
-            self._database(mirror_url) if mirror_url else None,
+            self.mirror(name) if self._optional(name, "mirror_jdbc_url") else None,
         )
 
+    def mirror(self, layer: str) -> Database:
+        """The database that holds a copy of a layer."""
+        return self._database(self._required(layer, "mirror_jdbc_url"))
+
     def _database(self, url: str) -> Database:
         variable = self._optional("jdbc", "password_variable")
         if variable and variable not in os.environ:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
 
 from onblock.functions.measures import sums
-from onblock.functions.months import LAST_YEAR, first_day, month_number, month_number_of, utc_day
+from onblock.functions.months import (
+    LAST_YEAR,
+    first_day,
+    month_number,
+    month_number_of,
+    seconds_between,
+    utc_day,
+)
 from onblock.functions.text import standardized
 from onblock.operators.cleaning import dated, fault
 from onblock.operators.versions import keyed_deliveries
@@ -15,7 +22,6 @@ from onblock.sources.tables import MonthlyTable, SwapTable, periods_of
 from onblock.streaming.job import StreamingJob
 from onblock.streaming.state import MonthlyLog, first_sightings, replace_once
 
-_MICROS_PER_SECOND = 1_000_000
 _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 _DAY_KEY = ["filed_on", "carrier"]
@@ -47,7 +53,7 @@ class FeedHealth(StreamingJob):
         self.days = SwapTable(spark, f"{folder}/daily_counts", _DAYS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        lag = (F.unix_micros("received_at") - F.unix_micros("filed_at")) / _MICROS_PER_SECOND
+        lag = seconds_between("filed_at", "received_at")
         deliveries = source.select(
             "delivery_id",
             utc_day("filed_at").alias("filed_on"),

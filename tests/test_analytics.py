@@ -6,21 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from onblock import inputs
-from onblock.analytics import queries, questions
+from onblock.analytics import markets, queries, questions
 from onblock.analytics.causes import disruption_correlations
 from onblock.analytics.estimates import sample_per_carrier
 from onblock.analytics.head_to_head import head_to_head
 from onblock.analytics.identity import identity_groups
+from onblock.analytics.restatements import correction_profile
 from onblock.models import forecast, on_time
 from onblock.models.airport_types import cluster_airports
 from onblock.models.imputation import estimate_minutes
 from onblock.models.new_routes import estimate_new_routes
 from onblock.operators.cleaning import dated
 from onblock.quality.profile import estimate_distinct_values
-from onblock.schemas import CAUSE_MINUTES
+from onblock.schemas import CAUSE_MINUTES, FEED
 from tests import open_results
 from tests.comparison import assert_same_rows, expected
-from tests.rows import frame, report, values
+from tests.rows import delivery, frame, report, values
 
 
 def test_the_two_yearly_averages_differ_where_a_cause_is_missing(spark):
@@ -42,6 +43,42 @@ def test_a_constant_quotient_has_no_correlation(spark):
     ]
 
 
+def test_a_carrier_can_improve_on_every_route_and_still_get_worse(spark):
+    def route_year(year: int, airport: str, flights: int, late: int) -> dict:
+        return report(year=year, airport=airport, arr_flights=flights, arr_del15=late)
+
+    calm = [route_year(2001, "CALM", 900, 90), route_year(2002, "CALM", 100, 5)]
+    busy = [route_year(2001, "BUSY", 100, 50), route_year(2002, "BUSY", 900, 405)]
+    moved_on = [route_year(2003, "NEW", 100, 21), route_year(2005, "NEW", 100, 0)]
+    change = markets.explain_yearly_change(frame(spark, calm + busy + moved_on))
+    points = [column for column in change.columns if column.endswith("_points")]
+    assert values(change, "year", *points) == [
+        pytest.approx((2002, 27, -5, 32, 0, 0)),
+        pytest.approx((2003, -20, 0, 0, -10, -10)),
+    ]
+
+
+def test_an_airport_with_one_carrier_has_no_others_to_compare(spark):
+    shared = [report(carrier="BB", arr_del15=1), report(arr_del15=3)]
+    rows = [*shared, report(airport="YYY"), report(airport="YYY", carrier="BB", arr_flights=0)]
+    columns = ["concentration", "leading_carrier", "leader_percentage", "others_percentage"]
+    assert values(markets.hub_dominance(frame(spark, rows)), "airport", *columns) == [
+        ("XXX", 0.5, "AA", 30, 10),
+        ("YYY", 1, "AA", 0, None),
+    ]
+
+
+def test_a_report_that_is_merely_sent_again_is_not_restated(spark):
+    feed = [
+        *(delivery(month, "2006-01-01", month=month, arr_del15=1) for month in (1, 2, 3)),
+        delivery(4, "2006-03-01", month=1, arr_del15=1, carrier=" aa"),
+        delivery(5, "2006-01-03", month=2, arr_del15=5),
+        delivery(6, "2006-01-05", month=3, withdrawn=True),
+    ]
+    (profile,) = correction_profile(frame(spark, feed * 2, FEED)).collect()
+    assert tuple(profile) == ("AA", 3, 1, 1, 3.0, 10.0, 30.0, 20.0)
+
+
 def test_head_to_head_is_the_same_in_small_blocks(spark, awkward_dir):
     facts = inputs.facts(spark, awkward_dir)
     in_blocks = head_to_head(facts, airports_per_group=4, carriers_per_block=3)

@@ -7,32 +7,42 @@ import pytest
 
 from onblock import inputs
 from onblock.cli import main
+from onblock.schemas import FACT_TABLE, FEED, LAYER_TABLES, RAW_TABLE
 from onblock.settings import Settings, SettingsError
 from onblock.sources.jdbc import embedded_database
 from tests.comparison import assert_same_rows, expected
-from tests.rows import values
+from tests.rows import delivery, frame, report, values
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "settings.example.toml"
 
 
+def _write_settings(folder: Path, sections: dict[str, dict[str, str]]) -> str:
+    """Write the sections, and three layers under the folder, as a settings file."""
+    for layer in ("bronze", "silver", "gold"):
+        place = {"location": str(folder / layer), "database": f"db_{uuid.uuid4().hex}"}
+        sections = {**sections, layer: place | sections.get(layer, {})}
+    lines = [
+        f'{name}.{key} = "{value}"'
+        for name, section in sections.items()
+        for key, value in section.items()
+    ]
+    (folder / "settings.toml").write_text("\n".join(lines))
+    return str(folder / "settings.toml")
+
+
 @pytest.fixture(scope="module")
 def run(spark, small_dir, tmp_path_factory):
     """Run a command on layers that are already loaded, and read back one of its results."""
-    folder = tmp_path_factory.mktemp("cli")
     with embedded_database(spark) as warehouse:
-        sections = [
-            f'[input]\npath = "{inputs.as_csv(spark, small_dir).path}"',
-            f'[warehouse]\njdbc_url = "{warehouse.url}"',
-            *(
-                f'[{layer}]\nlocation = "{folder / layer}"\ndatabase = "db_{uuid.uuid4().hex}"'
-                for layer in ("bronze", "silver", "gold")
-            ),
-        ]
-        (folder / "settings.toml").write_text("\n".join(sections))
+        sections = {
+            "input": {"path": inputs.as_csv(spark, small_dir).path},
+            "warehouse": {"jdbc_url": warehouse.url},
+        }
+        settings = _write_settings(tmp_path_factory.mktemp("cli"), sections)
 
         def run_command(*arguments: str, result: str | None = None):
             output = tmp_path_factory.mktemp("output")
-            main(["--settings", f"{folder}/settings.toml", "--output", str(output), *arguments])
+            main(["--settings", settings, "--output", str(output), *arguments])
             return result and spark.read.parquet(f"{output}/{result}")
 
         run_command("load", "--run-id", "first")
@@ -53,6 +63,38 @@ def test_single_stages_can_be_repeated(run, small_dir):
     assert_same_rows(tables, expected("layers_full_run", small_dir))
 
 
+def test_a_loaded_star_passes_its_audit(run):
+    assert set(values(run("audit", result="findings"), "violations")) == {0}
+
+
+def test_stages_can_start_from_a_database_and_a_stale_star_fails_its_audit(spark, tmp_path, capsys):
+    with embedded_database(spark) as database:
+        mirrored = dict.fromkeys(["bronze", "silver"], {"mirror_jdbc_url": database.url})
+        settings = ["--settings", _write_settings(tmp_path, mirrored)]
+        for table, schema in LAYER_TABLES["bronze"].items():
+            database.replace(table, frame(spark, [report(arr_flights=7)], schema))
+        main([*settings, "clean", "--from-mirror"])
+        main([*settings, "transform", "--from-mirror"])
+        star = Settings.from_file(spark, settings[1]).layer("gold")
+        assert values(star.read(FACT_TABLE), "arr_flights") == [7]
+
+        database.replace(RAW_TABLE, frame(spark, [report(arr_flights=8)]))
+        main([*settings, "clean", "--from-mirror"])
+        with pytest.raises(SystemExit) as stop:
+            main([*settings, "audit"])
+    assert stop.value.code == 1
+    assert f"{FACT_TABLE} breaks no_row_missing" in capsys.readouterr().err
+
+
+def test_a_feed_is_merged_into_the_bronze_reports(spark, run, tmp_path):
+    feed = [delivery(1, "2006-02-01", year=2006, arr_flights=7)]
+    frame(spark, feed, FEED).write.parquet(f"{tmp_path}/feed")
+    arguments = [f"{tmp_path}/feed", f"{tmp_path}/merged", "--since", "2006-01-01"]
+    summary = run("merge", *arguments, result="summary")
+    assert values(summary.where("year = 2006"), "total_flights") == [7]
+    assert not summary.where("year = 2005").isEmpty()
+
+
 def test_the_report_file_is_profiled(run, small_dir):
     assert_same_rows(run("profile", result="profile"), expected("raw_profile", small_dir))
 
@@ -88,6 +130,12 @@ def test_results_are_printed_without_an_output_folder(small_dir, capsys):
     assert "delayed_flight_percentage" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    assert "otp_by_carrier: On-time performance" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_missing_setting_is_named(capsys):
     with pytest.raises(SystemExit) as stop:

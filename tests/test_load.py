@@ -118,3 +118,17 @@ def test_sql_and_dataframe_questions_agree_on_a_stored_star(spark, awkward_dir):
         answers["yearly_delay_trend_null_safe"],
         questions.yearly_trend(facts, 2004, keep_known_causes=True),
     )
+
+
+def test_a_script_is_split_only_at_semicolons_outside_quotes_and_comments():
+    script = r"""
+        -- The carriers' figures; all years
+        use GOLD;
+        SELECT 'a;\'--', "b;" /* it's; */AS `c;`;;
+        SELECT /*+ REBALANCE */ 2 -- done;
+    """
+    assert reports.questions_in(script, "own") == {
+        "own_1": r"""SELECT 'a;\'--', "b;"  AS `c;`""",
+        "own_2": "SELECT /*+ REBALANCE */ 2",
+    }
+    assert reports.questions_in("SELECT 1;", "own") == {"own": "SELECT 1"}

@@ -121,3 +121,15 @@ def test_a_refresh_drops_emptied_groups_and_spares_other_months(spark, tmp_path)
     corrections.refresh_summary(summary, raw, frame(spark, feed, FEED))
     assert values(summary.read(), "month", "carrier", "total_flights") == [(1, "AA", 25), (3, "AA", 10)]
     assert _files(summary.path, march) == untouched
+
+
+def test_a_later_feed_run_touches_only_the_months_delivered_since(spark, tmp_path):
+    raw = frame(spark, [report(month=month) for month in (1, 2)])
+    early = [delivery(1, "2006-01-09", month=1, arr_flights=11)]
+    late = [delivery(2, "2006-02-09", month=2, arr_flights=12)]
+    since = at("2006-02-01")
+    summary = corrections.apply_feed(raw, frame(spark, early, FEED), str(tmp_path), since)
+    january = _files(f"{tmp_path}/reports", f"period={2001 * 12}")
+    corrections.apply_feed(raw, frame(spark, early + late, FEED), str(tmp_path), since)
+    assert values(summary.read(), "month", "total_flights") == [(1, 11), (2, 12)]
+    assert _files(f"{tmp_path}/reports", f"period={2001 * 12}") == january

@@ -48,7 +48,7 @@ def disruption_correlations(facts: DataFrame) -> DataFrame:
     a, b = F.col("values.a"), F.col("values.b")
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    values = [F.struct(F.col(first).alias("a"), F.col(second).alias("b")) for first, second in pairs]
+    values = [F.struct(F.col(one).alias("a"), F.col(other).alias("b")) for one, other in pairs]
     measured = (
         facts.where(F.col("arr_flights") > 0)
         .select(*(F.try_divide(column, "arr_flights").alias(column) for column in _DISRUPTIONS))

@@ -65,7 +65,8 @@ def _disruptions(totals: DataFrame, *keys: str) -> DataFrame:
         total("arr_cancelled").alias("cancelled_flights"),
         total("arr_diverted").alias("diverted_flights"),
     )
-    return figures.withColumn("minutes_per_flight", F.try_divide("delay_minutes", "delayed_flights"))
+    per_flight = F.try_divide("delay_minutes", "delayed_flights")
+    return figures.withColumn("minutes_per_flight", per_flight)
 
 
 def page_extracts(gold: TableSource) -> dict[str, dict[str, DataFrame]]:

@@ -140,7 +140,7 @@ def carrier_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each carrier's yearly change came from flying better, or from flying elsewhere."""
+    """How much of a carrier's yearly change came from flying better, or from flying elsewhere."""
     return markets.explain_yearly_change(inputs.facts(spark, data_dir))
 
 

@@ -104,7 +104,8 @@ def yearly_trend(facts: DataFrame, first_year: int, keep_known_causes: bool) ->
 
 def cancellations(reports: DataFrame, carrier_lookup: DataFrame) -> DataFrame:
     """Cancelled and diverted flights per carrier code and year."""
-    totals = _named_totals(reports, carrier_lookup, CARRIER, ["arr_cancelled", "arr_diverted"], "year")
+    measures = ["arr_cancelled", "arr_diverted"]
+    totals = _named_totals(reports, carrier_lookup, CARRIER, measures, "year")
     return totals.select(
         "carrier",
         "carrier_name",

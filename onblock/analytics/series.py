@@ -69,7 +69,8 @@ def year_over_year(facts: DataFrame) -> DataFrame:
 def seasonality(facts: DataFrame) -> DataFrame:
     """Each airport's delay share per month of the year, and its ratio to the all-year share."""
     airport = Window.partitionBy("airport")
-    all_year = percentage(F.sum("delayed_flights").over(airport), F.sum("total_flights").over(airport))
+    flights, delayed = (F.sum(column).over(airport) for column in _TRAFFIC)
+    all_year = percentage(delayed, flights)
     return (
         monthly_traffic(facts, "airport", "month")
         .repartition("airport")

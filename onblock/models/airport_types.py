@@ -31,7 +31,8 @@ def _fit_centres(points: DataFrame, types: int, seed: int) -> KMeansModel:
     k_means = KMeans(k=types, weightCol="copies", predictionCol="cluster", maxIter=100, tol=1e-3)
     for start in range(_STARTS):
         # The usual seeding favours distant points and can find too few; even draws can't.
-        model = k_means.setSeed(seed + start).setInitMode("random" if start else "k-means||").fit(points)
+        seeding = "random" if start else "k-means||"
+        model = k_means.setSeed(seed + start).setInitMode(seeding).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             return model
     raise RuntimeError(f"K-means did not find {possible} types of airport in {_STARTS} starts.")

@@ -19,7 +19,9 @@ def _trained_forecaster(features: DataFrame, first_test_year: int) -> forecast.F
     return forecast.Forecaster(model_path)
 
 
-def delay_rate_forecast(spark: SparkSession, data_dir: str, first_test_year: int = 2005) -> DataFrame:
+def delay_rate_forecast(
+    spark: SparkSession, data_dir: str, first_test_year: int = 2005
+) -> DataFrame:
     """Each route's delay share as forecast a month ahead, beside the actual one."""
     features = forecast.route_features(inputs.facts(spark, data_dir), first_test_year)
     return _trained_forecaster(features, first_test_year).predict(features, first_test_year)
@@ -33,7 +35,9 @@ def delay_driver_attribution(
     return _trained_forecaster(features, first_test_year).explain(features, first_test_year)
 
 
-def on_time_classifier(spark: SparkSession, data_dir: str, first_test_year: int = 2005) -> DataFrame:
+def on_time_classifier(
+    spark: SparkSession, data_dir: str, first_test_year: int = 2005
+) -> DataFrame:
     """Each later report's predicted chance of the on-time flag, beside its true flag."""
     columns = [*REPORT_KEY, "arr_flights", "arr_del15", "arr_delay"]
     facts = materialize(dated(inputs.facts(spark, data_dir)).select(*columns))

@@ -28,7 +28,7 @@ def lookup_entries(lookup: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def with_standard_name(rows: DataFrame, lookup: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replace each row's name by the standard one, if there is one, and add the lookup's details."""
+    """Replace each row's name by the standard one, if any, and add the lookup's other columns."""
     return (
         lookup_join(rows, lookup_entries(lookup, dimension), dimension.code, "left")
         .withColumn(dimension.name, F.coalesce("standard_name", dimension.name))

@@ -10,7 +10,8 @@ SELECT
     END AS status,
     file_accepted
 FROM (
-    SELECT DISTINCT *, unnest(names || (SELECT list(column_name) FROM report_columns)) AS column_name
+    SELECT DISTINCT
+        *, unnest(names || (SELECT list(column_name) FROM report_columns)) AS column_name
     FROM headers
 )
 LEFT JOIN report_columns USING (column_name)

@@ -102,13 +102,15 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a freshly built star, joined to its dimensions."""
-    ids, derived = ["flight_id", "carrier_id", "airport_id"], ["on_time_flag", "total_delay", "date"]
-    return gold.stored_facts(inputs.built_star(spark, data_dir)).select(*ids, *REPORT_COLUMNS, *derived)
+    facts = gold.stored_facts(inputs.built_star(spark, data_dir))
+    ids = ["flight_id", "carrier_id", "airport_id"]
+    return facts.select(*ids, *REPORT_COLUMNS, "on_time_flag", "total_delay", "date")
 
 
 def gold_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the nine punctuality questions, in SQL from a stored star, in long form."""
-    return reports.in_long_form(reports.answer(inputs.built_star(spark, data_dir), reports.QUESTIONS))
+    star = inputs.built_star(spark, data_dir)
+    return reports.in_long_form(reports.answer(star, reports.QUESTIONS))
 
 
 def layers_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ WITH totals AS (
         FROM named_facts fact
         WHERE carrier = 'AA'
         UNION ALL BY NAME
-        SELECT 'cancellations_by_carrier_year' AS question, carrier_name AS name, carrier, year, fact
+        SELECT
+            'cancellations_by_carrier_year' AS question, carrier_name AS name, carrier, year, fact
         FROM named_facts fact
     )
     GROUP BY ALL

@@ -58,7 +58,8 @@ def row_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
     Null equals null. One shuffle finds both the extra and the missing rows.
     """
-    extra, missing = actual.withColumn("surplus", F.lit(1)), expected.withColumn("surplus", F.lit(-1))
+    extra = actual.withColumn("surplus", F.lit(1))
+    missing = expected.withColumn("surplus", F.lit(-1))
     balance = extra.unionByName(missing).groupBy(*expected.columns).agg(*sums("surplus"))
     return balance.where(F.col("surplus") != 0)
 

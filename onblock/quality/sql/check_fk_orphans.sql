@@ -12,7 +12,8 @@ findings AS (
     FROM uses ANTI JOIN prior_members USING (dimension, member_id)
     WHERE member_id IS NOT NULL
     UNION ALL BY NAME
-    SELECT 'unused' AS kind, dimension FROM prior_members ANTI JOIN uses USING (dimension, member_id)
+    SELECT 'unused' AS kind, dimension
+    FROM prior_members ANTI JOIN uses USING (dimension, member_id)
 )
 SELECT
     dimension || '_id' AS foreign_key,

@@ -93,7 +93,8 @@ class Database:
             metadata = connection.getMetaData()
             name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
             pattern = name.replace("_", f"{metadata.getSearchStringEscape()}_")
-            found = metadata.getTables(connection.getCatalog(), connection.getSchema(), pattern, None)
+            catalog, schema = connection.getCatalog(), connection.getSchema()
+            found = metadata.getTables(catalog, schema, pattern, None)
             with closing(found):
                 return found.next()
 

@@ -141,7 +141,8 @@ class MonthlyTable:
         _partition_overwrite(self._by_period(rows)).partitionBy("period").parquet(self.path)
         for each, file in old_files.items():
             if files.exists(self.spark, file):
-                rows.select(*self.schema.names).limit(0).write.parquet(self._folder(each), "overwrite")
+                nothing = rows.select(*self.schema.names).limit(0)
+                nothing.write.mode("overwrite").parquet(self._folder(each))
 
     def rewrite(self, periods: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the given periods by a function of themselves.

@@ -40,7 +40,8 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str, batches: int = 3) ->
     job = LiveStar(spark, scratch_folder(spark, "star-stream"), inputs.lookups(spark, data_dir))
     members = ["carrier_id", "airport_id", "carrier_name", "airport_name"]
     figures = ["arr_flights", "arr_del15", "arr_delay", "on_time_flag", "total_delay"]
-    return _after_feed(job, data_dir, batches).select(*REPORT_KEY, *members, "delivery_id", *figures)
+    facts = _after_feed(job, data_dir, batches)
+    return facts.select(*REPORT_KEY, *members, "delivery_id", *figures)
 
 
 def stream_monthly_otp(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

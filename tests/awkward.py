@@ -161,7 +161,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
     return {
         "raw_dataset": raw,
         "carrier_lookup": [
-            {"carrier": pick.choice(CARRIERS), "carrier_name": pick.choice(NAMES)} for _ in range(10)
+            {"carrier": pick.choice(CARRIERS), "carrier_name": pick.choice(NAMES)}
+            for _ in range(10)
         ],
         "airport_lookup": [
             {

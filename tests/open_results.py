@@ -84,7 +84,8 @@ def dashboard_page_extracts(result: pa.Table, data_dir: str) -> None:
         "diverted_flights": ["arr_diverted"],
     }
     assert facts.empty or (rows.page.nunique(), rows.data_set.nunique()) == (2, 6)
-    for (data_set, measure), cells in rows[rows.measure.isin(sources)].groupby(["data_set", "measure"]):
+    additive = rows[rows.measure.isin(sources)]
+    for (data_set, measure), cells in additive.groupby(["data_set", "measure"]):
         by_cause = data_set == "causes_by_year" and measure == "delayed_flights"
         amounts = facts[CAUSE_COUNTS if by_cause else sources[measure]].astype(float).sum(axis=1)
         assert cells.value.sum() == pytest.approx(amounts.sum())
@@ -137,7 +138,9 @@ def stratified_fact_sample(result: pa.Table, data_dir: str) -> None:
         assert sample.weight.sum() == pytest.approx(len(facts))
         for column in ("year", "month", "arr_flights"):
             limits = facts[column].dropna().unique()
-            shares = [(rows[column].to_numpy()[:, None] <= limits).mean(0) for rows in (sample, facts)]
+            shares = [
+                (rows[column].to_numpy()[:, None] <= limits).mean(0) for rows in (sample, facts)
+            ]
             assert (abs(shares[0] - shares[1]) <= 0.2).all()
 
 
@@ -196,7 +199,9 @@ def on_time_classifier(result: pa.Table, data_dir: str) -> None:
     assert rows.probability.between(0, 1).all()
     if len(rows) >= 1000:
         past_share = _dated_facts(data_dir).query("year < 2005").on_time_flag.mean()
-        error, baseline = (((p - rows.on_time_flag) ** 2).mean() for p in (rows.probability, past_share))
+        error, baseline = (
+            ((guess - rows.on_time_flag) ** 2).mean() for guess in (rows.probability, past_share)
+        )
         assert error <= 0.85 * baseline
 
 

@@ -112,7 +112,8 @@ def test_exactly_the_requested_iterations_are_run(spark, awkward_dir, name, iter
 
 
 def test_distinct_estimates_hold_far_beyond_the_sketch_size(spark):
-    rows = spark.range(600_000).selectExpr("id", "id % 50000 / 7 AS fraction", "string(id % 3) AS text")
+    columns = ["id", "id % 50000 / 7 AS fraction", "string(id % 3) AS text"]
+    rows = spark.range(600_000).selectExpr(*columns)
     assert values(estimate_distinct_values(rows), "column_name", "distinct_estimate") == [
         ("fraction", pytest.approx(50_000, rel=0.03)),
         ("id", pytest.approx(600_000, rel=0.03)),
@@ -127,19 +128,24 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
         return values(sample_per_carrier(rows, F.col("id"), ["id"], 50, seed), "draw", "id")
 
     assert len(drawn(facts, 1)) == 55
-    assert drawn(facts, 1) == drawn(facts.orderBy(F.desc("id")).repartition(3), 1) != drawn(facts, 2)
+    reordered = facts.orderBy(F.desc("id")).repartition(3)
+    assert drawn(facts, 1) == drawn(reordered, 1) != drawn(facts, 2)
 
 
 def test_rare_airport_types_are_found_beside_a_common_one(spark):
     common = [report(airport=f"A{number}", carrier_delay=10) for number in range(300)]
     rare = [report(airport=column, **{column: 10}) for column in CAUSE_MINUTES[1:4]]
-    sizes = cluster_airports(frame(spark, common + rare), types=4, seed=0).groupBy("cluster").count()
+    airports = cluster_airports(frame(spark, common + rare), types=4, seed=0)
+    sizes = airports.groupBy("cluster").count()
     assert values(sizes, "count") == [1, 1, 1, 300]
 
 
 def _without_delays(rows, condition: str):
     """The rows with other outcomes where the condition holds; a forecast must not notice."""
-    outcomes = {"arr_del15": F.least("arr_del15", F.lit(0)), "arr_delay": F.col("arr_delay") * 0.001}
+    outcomes = {
+        "arr_del15": F.least("arr_del15", F.lit(0)),
+        "arr_delay": F.col("arr_delay") * 0.001,
+    }
     is_changed = F.expr(condition) & F.col("arr_del15").between(0, F.col("arr_flights"))
     return rows.withColumns(
         {name: F.when(is_changed, other).otherwise(F.col(name)) for name, other in outcomes.items()}

@@ -54,7 +54,8 @@ def test_repeats_are_judged_before_spelling_unless_cleaning_is_strict(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_impossible_months_stay_without_a_date(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    raw = frame(spark, [report(month=month) for month in (None, 0, 12, 13, 123)] + [report(year=98)])
+    rows = [report(month=month) for month in (None, 0, 12, 13, 123)]
+    raw = frame(spark, [*rows, report(year=98)])
     assert values(cleaning.clean_reports(raw), "date") == [None] * 5 + [date(2001, 12, 1)]
 
 

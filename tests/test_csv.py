@@ -94,7 +94,8 @@ def test_every_short_line_splits_as_a_state_machine_would(spark):
 
 def test_unreadable_records_are_quarantined_with_their_reason(spark, lakehouse):
     header = ",".join(["carrier", "arr_flights", *MINUTE_COLUMNS])
-    records = ['" a,""b",007,1.50,,,,,', "", '"cut,1,,,,,,', "AA,1", "AA,1.0,,,,,,", "AA,1,1e3,,,,,"]
+    records = ['" a,""b",007,1.50,,,,,', "", '"cut,1,,,,,,', "AA,1"]
+    records += ["AA,1.0,,,,,,", "AA,1,1e3,,,,,"]
     lines = file_lines("good", [header, *records]) + file_lines("bad", ["carrier", "AA"])
     for _ in range(2):
         ingest_lines(frame(spark, lines, LANDING_LINES), lakehouse.bronze)

@@ -55,7 +55,8 @@ def test_every_value_survives_in_a_layers_mirror(spark, lakehouse, database, awk
 
 def test_a_scan_is_split_evenly_however_skewed_the_rows_are(spark, database):
     database.replace("copies", frame(spark, [report()] * 800))
-    sizes = database.read("copies").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    tasks = database.read("copies").selectExpr("spark_partition_id() AS task")
+    sizes = tasks.groupBy("task").count()
     assert len(values(sizes, "count")) == database.connections
     assert max(values(sizes, "count")) < 200
 
@@ -84,7 +85,8 @@ def test_a_repeated_task_doubles_no_appended_fact(spark, database, repeat_a_task
 def test_the_database_keeps_spellings_apart_and_enforces_the_keys(spark, database):
     append_to_star(database, frame(spark, [report()]))
     (first_member,) = values(database.read(AIRPORT.table), "airport", "airport_id")
-    append_to_star(database, frame(spark, [report(airport=code) for code in ("xxx", "XXX ", "XXX")]))
+    spellings = [report(airport=code) for code in ("xxx", "XXX ", "XXX")]
+    append_to_star(database, frame(spark, spellings))
     assert values(stored_facts(database), "airport") == ["XXX", "XXX ", "xxx"]
     assert first_member in values(database.read(AIRPORT.table), "airport", "airport_id")
     with pytest.raises(Py4JJavaError, match="foreign key"):

@@ -1,5 +1,6 @@
 """Jobs that change stored tables: what a second run does, and which files they leave alone."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -50,7 +51,8 @@ def _files(folder: str, partition: str) -> list[Path]:
 
 
 def test_a_second_append_adds_no_member_and_no_fact(star, reports, lookups):
-    _assert_second_run_changes_nothing(star, lambda: maintenance.append_facts(star, reports, lookups))
+    append = partial(maintenance.append_facts, star, reports, lookups)
+    _assert_second_run_changes_nothing(star, append)
 
 
 def test_a_second_name_refresh_changes_nothing(star, lookups):
@@ -67,9 +69,8 @@ def test_a_reload_spares_other_years_and_uses_fresh_ids(star, reports, lookups):
     folder = star.storage(FACT_TABLE).live_folder()
     other_year, old_ids = _files(folder, "year=2000"), values(star.read(FACT_TABLE), "flight_id")
     is_reloaded = F.col("year") == 2005
-    _assert_second_run_changes_nothing(
-        star, lambda: maintenance.reload_years(star, reports.where(is_reloaded), lookups), "flight_id"
-    )
+    reload = partial(maintenance.reload_years, star, reports.where(is_reloaded), lookups)
+    _assert_second_run_changes_nothing(star, reload, ignoring="flight_id")
     new_ids = values(star.read(FACT_TABLE).where(is_reloaded), "flight_id")
     assert _files(folder, "year=2000") == other_year
     assert len(set(new_ids)) == len(new_ids) and min(new_ids) > max(old_ids)
@@ -89,7 +90,8 @@ def test_a_repair_that_stops_or_is_repeated_loses_no_fact(spark, star, awkward_d
 
 
 def test_merging_a_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
-    target = corrections.store_reports(inputs.raw_reports(spark, awkward_dir), f"{tmp_path}/reports")
+    raw = inputs.raw_reports(spark, awkward_dir)
+    target = corrections.store_reports(raw, f"{tmp_path}/reports")
     feed = inputs.table(spark, awkward_dir, "report_feed")
     for _ in range(2):
         corrections.merge_feed(target, feed, SwapTable(spark, f"{tmp_path}/quarantine", FEED))
@@ -119,7 +121,8 @@ def test_a_refresh_drops_emptied_groups_and_spares_other_months(spark, tmp_path)
         delivery(3, "2006-01-01", month=2, withdrawn=True),
     ]
     corrections.refresh_summary(summary, raw, frame(spark, feed, FEED))
-    assert values(summary.read(), "month", "carrier", "total_flights") == [(1, "AA", 25), (3, "AA", 10)]
+    totals = values(summary.read(), "month", "carrier", "total_flights")
+    assert totals == [(1, "AA", 25), (3, "AA", 10)]
     assert _files(summary.path, march) == untouched
 
 

@@ -99,7 +99,7 @@ def test_one_large_year_is_written_by_many_tasks_under_unique_ids(skewed_reports
 
 
 def test_a_huge_group_of_copies_is_produced_by_many_tasks(spark):
-    groups = spark.range(3).withColumn("copies", F.element_at(F.lit([0, 1, 10_001]), F.expr("int(id + 1)")))
+    groups = spark.range(3).withColumn("copies", F.get(F.lit([0, 1, 10_001]), F.expr("int(id)")))
     copies = expand_copies(groups, chunk_size=100)
     assert values(copies, "id", "copy") == [(1, 1)] + [(2, copy) for copy in range(1, 10_002)]
     assert _largest_share(copies) < 0.3
@@ -117,7 +117,8 @@ def test_filters_reach_the_scan_through_the_deduplication(spark, small_dir, conf
 
 
 def test_listing_codes_needs_no_deduplication_of_whole_reports(spark, small_dir):
-    reports, lookup = inputs.silver_reports(spark, small_dir), inputs.lookup(spark, small_dir, CARRIER)
+    reports = inputs.silver_reports(spark, small_dir)
+    lookup = inputs.lookup(spark, small_dir, CARRIER)
     assert "weather_ct" not in _final_plan(named_codes(reports, lookup, CARRIER))
 
 

@@ -94,7 +94,8 @@ def test_the_star_follows_each_batch_and_keeps_its_ids(spark, empty_dir, tmp_pat
     assert values(job.read(), "carrier", "carrier_id", "arr_flights") == [("MM", 1, 10)]
     _deliver(job, [delivery(2, "2006-01-09", carrier="mm", withdrawn=True)])
     assert job.read().isEmpty()
-    _deliver(job, [delivery(3, "2006-01-07", carrier="MM"), delivery(4, "2006-01-07", arr_flights=3)])
+    outdated = delivery(3, "2006-01-07", carrier="MM")
+    _deliver(job, [outdated, delivery(4, "2006-01-07", arr_flights=3)])
     assert values(job.read(), "carrier", "carrier_id", "arr_flights") == [("AA", 2, 3)]
     assert values(job.members()[CARRIER], "carrier_id", "carrier") == [(1, "MM"), (2, "AA")]
 

@@ -34,7 +34,7 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert values(table.read(), "month") == [1]
 
 
-def test_no_old_partition_survives_in_a_session_that_overwrites_dynamically(spark, tmp_path, configure):
+def test_no_old_partition_survives_where_overwrites_are_dynamic(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table = SwapTable(spark, str(tmp_path), REPORTS, ["year"])
     for year in (2001, 2002, None):

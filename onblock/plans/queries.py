@@ -127,20 +127,13 @@ def layers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     load.run_stages(stages, lakehouse, run_id="first", stop_after="dimensions")
     load.run_stages(stages, lakehouse, run_id="first")
     load.run_stages(stages, lakehouse, run_id="second")
-    route_years = (
-        gold.stored_facts(lakehouse.gold)
-        .groupBy(*ROUTE, "year")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("flight_id").alias("flight_ids"),
-            F.sum("arr_flights").alias("total_flights"),
-            *sums("total_delay"),
-        )
-    )
-    return route_years.groupBy("carrier", "year").agg(
-        *sums("fact_rows", "flight_ids"),
-        F.count("*").alias("airports"),
-        *sums("total_flights", "total_delay"),
+    carrier_years = gold.stored_facts(lakehouse.gold).groupBy("carrier", "year")
+    return carrier_years.agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("flight_id").alias("flight_ids"),
+        F.count_distinct("airport").alias("airports"),
+        F.sum("arr_flights").alias("total_flights"),
+        *sums("total_delay"),
     )
 
 

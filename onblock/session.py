@@ -21,6 +21,12 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let iterations and streaming batches reuse the code that earlier ones compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation claims a whole page, by default of up to 64 MB, for its first row.
+    "spark.buffer.pageSize": "4m",
 }
 
 _MAX_CONCURRENT_JOBS = 8

@@ -33,12 +33,15 @@ def _named_totals(
     """Sums of facts per code and key, with the code's name.
 
     A silver report that is no fact can still supply its code's name, so such reports are carried
-    along as a group of their own instead of being read in a second pass.
+    along as a group of their own instead of being read in a second pass. Reports are summed per
+    reported name first, because taking the smallest text makes Spark sort what it aggregates.
     """
     code, name = dimension.code, dimension.name
     totals = (
         reports.where(F.col(code).isNotNull())
-        .groupBy(code, *keys, has_route().alias("is_fact"))
+        .groupBy(code, *keys, has_route().alias("is_fact"), name)
+        .agg(*sums(*measures))
+        .groupBy(code, *keys, "is_fact")
         .agg(F.min(name).alias(name), *sums(*measures))
         .withColumn(name, F.min(name).over(Window.partitionBy(code)))
         .where("is_fact")

@@ -5,6 +5,7 @@ Each run writes to a folder of its own under `spark.checkpoint.dir`.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ from onblock.schemas import (
     RAW_TABLE,
     REPORT_COLUMNS,
     REPORT_KEY,
-    REPORTS,
     ROUTE,
     Dimension,
 )
@@ -139,13 +139,12 @@ def layers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_overwrite_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the cleaned reports, read from a database that they were put in twice."""
-    reports_folder = SwapTable(spark, scratch_folder(spark, CLEANED_TABLE), REPORTS)
     cleaned = inputs.silver_reports(spark, data_dir)
     table = spark.conf.get("spark.onblock.jdbc.table", CLEANED_TABLE)
     with _session_database(spark) as database:
+        layer = replace(scratch_lakehouse(spark).silver, mirror=database)
         for _ in range(2):
-            reports_folder.replace(cleaned)
-            database.replace(table, reports_folder.read())
+            layer.publish({table: cleaned})
         totals = (
             database.read(table)
             .groupBy(*MONTH)

@@ -107,7 +107,7 @@ def check_value_rules(
 
 def check_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and routes that still have several facts after cleaning."""
-    return reconciliation.grain_conflicts(inputs.facts(spark, data_dir))
+    return reconciliation.grain_conflicts(inputs.raw_reports(spark, data_dir))
 
 
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

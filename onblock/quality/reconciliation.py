@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onblock.functions.measures import sums, total
-from onblock.operators.cleaning import dated, fault, has_route
+from onblock.functions.measures import is_usable, sums, total
+from onblock.functions.text import standardized
+from onblock.operators.cleaning import dated, fault, has_route, to_facts
 from onblock.operators.skew import count_copies
 from onblock.schemas import MEASURES, MONTH, REPORT_KEY
+from onblock.sources.scratch import materialize
 from onblock.sources.tables import period, periods_of
 
 
@@ -36,8 +38,21 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     )
 
 
-def grain_conflicts(facts: DataFrame) -> DataFrame:
-    """The months and routes with several facts, which every total counts more than once."""
+def _possible_conflicts(raw: DataFrame) -> DataFrame:
+    """The raw reports whose month and route occur more than once, and perhaps a few others."""
+    reports = raw.where(is_usable() & has_route())
+    hashed = reports.withColumn("key_hash", F.xxhash64(*MONTH, standardized("carrier"), "airport"))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(materialize(repeated), "key_hash", "left_semi").drop("key_hash")
+
+
+def grain_conflicts(raw: DataFrame) -> DataFrame:
+    """The months and routes with several facts, which every total counts more than once.
+
+    Conflicts are rare, so a pass over hashes of the keys picks the reports that are compared in
+    full. A collision of hashes only adds to these and can't change the result.
+    """
+    facts = to_facts(_possible_conflicts(raw))
     flights, copies = F.col("arr_flights"), F.col("copies")
     return (
         count_copies(facts.select(*REPORT_KEY, *MEASURES))

@@ -139,3 +139,9 @@ def test_unmatched_codes_of_both_dimensions_need_one_scan(spark, small_dir):
     reports, lookups = inputs.silver_reports(spark, small_dir), inputs.lookups(spark, small_dir)
     plan = _final_plan(unmatched_codes(reports, lookups))
     assert len(re.findall(r"FileScan parquet \[year#", plan)) == 1
+
+
+def test_reports_are_summed_before_any_are_sorted_for_their_names(spark, small_dir):
+    plan = _final_plan(queries.otp_by_carrier(spark, small_dir))
+    steps = re.findall(r"Exchange|SortAggregate", plan.partition("FileScan parquet [year#")[0])
+    assert steps[-2:] == ["Exchange", "Exchange"]

@@ -1,4 +1,4 @@
-"""Ready-made analytics on a data folder."""
+"""Ready-made analyses of punctuality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from onblock.analytics import (
 )
 from onblock.analytics.head_to_head import head_to_head
 from onblock.analytics.identity import identity_groups
+from onblock.inputs import Source
 from onblock.operators.cleaning import to_facts
 from onblock.operators.reshape import labelled, to_long_form, union_all
 from onblock.plans.dashboards import publish_dashboards
@@ -33,73 +34,73 @@ def _published(table: str, rows: DataFrame) -> DataFrame:
     return gold.read(table)
 
 
-def delayed_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+def delayed_pct(spark: SparkSession, source: Source) -> DataFrame:
     """The share of all arrivals that were 15 minutes late or more."""
-    return questions.delayed_share(inputs.facts(spark, data_dir))
+    return questions.delayed_share(inputs.facts(spark, source))
 
 
-def otp_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def otp_by_carrier(spark: SparkSession, source: Source) -> DataFrame:
     """On-time performance per standard carrier name, worst first."""
-    lookup = inputs.lookup(spark, data_dir, CARRIER)
-    return questions.punctuality_by_name(inputs.silver_reports(spark, data_dir), lookup, CARRIER)
+    lookup = inputs.lookup(spark, source, CARRIER)
+    return questions.punctuality_by_name(inputs.silver_reports(spark, source), lookup, CARRIER)
 
 
-def otp_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+def otp_by_airport(spark: SparkSession, source: Source) -> DataFrame:
     """On-time performance per standard airport name, worst first."""
-    lookup = inputs.lookup(spark, data_dir, AIRPORT)
-    return questions.punctuality_by_name(inputs.silver_reports(spark, data_dir), lookup, AIRPORT)
+    lookup = inputs.lookup(spark, source, AIRPORT)
+    return questions.punctuality_by_name(inputs.silver_reports(spark, source), lookup, AIRPORT)
 
 
-def monthly_for_carrier(spark: SparkSession, data_dir: str, carrier: str = "AA") -> DataFrame:
+def monthly_for_carrier(spark: SparkSession, source: Source, carrier: str = "AA") -> DataFrame:
     """One carrier's on-time performance month by month."""
-    return questions.carrier_by_month(inputs.facts(spark, data_dir), carrier)
+    return questions.carrier_by_month(inputs.facts(spark, source), carrier)
 
 
-def delay_count_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_count_by_cause(spark: SparkSession, source: Source) -> DataFrame:
     """The late flights put down to each cause."""
-    return questions.flights_by_cause(inputs.facts(spark, data_dir))
+    return questions.flights_by_cause(inputs.facts(spark, source))
 
 
-def delay_minutes_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_minutes_by_cause(spark: SparkSession, source: Source) -> DataFrame:
     """The delay minutes put down to each cause."""
-    return questions.minutes_by_cause(inputs.facts(spark, data_dir))
+    return questions.minutes_by_cause(inputs.facts(spark, source))
 
 
-def avg_delay_per_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_delay_per_delayed(spark: SparkSession, source: Source) -> DataFrame:
     """The average delay minutes of a late flight."""
-    return questions.minutes_per_delayed_flight(inputs.facts(spark, data_dir))
+    return questions.minutes_per_delayed_flight(inputs.facts(spark, source))
 
 
-def yearly_delay_trend(spark: SparkSession, data_dir: str, first_year: int = 2000) -> DataFrame:
+def yearly_delay_trend(spark: SparkSession, source: Source, first_year: int = 2000) -> DataFrame:
     """Yearly delay totals and averages, from reports that give all five causes."""
-    facts = inputs.facts(spark, data_dir)
+    facts = inputs.facts(spark, source)
     return questions.yearly_trend(facts, first_year, keep_known_causes=False)
 
 
 def yearly_delay_trend_null_safe(
-    spark: SparkSession, data_dir: str, first_year: int = 2000
+    spark: SparkSession, source: Source, first_year: int = 2000
 ) -> DataFrame:
     """Yearly delay totals, with averages that use every known cause."""
-    facts = inputs.facts(spark, data_dir)
+    facts = inputs.facts(spark, source)
     return questions.yearly_trend(facts, first_year, keep_known_causes=True)
 
 
-def cancellations_by_carrier_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_by_carrier_year(spark: SparkSession, source: Source) -> DataFrame:
     """Cancelled and diverted flights per carrier and year."""
-    lookup = inputs.lookup(spark, data_dir, CARRIER)
-    return questions.cancellations(inputs.silver_reports(spark, data_dir), lookup)
+    lookup = inputs.lookup(spark, source, CARRIER)
+    return questions.cancellations(inputs.silver_reports(spark, source), lookup)
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The gold table of totals per year, carrier and country, with all subtotals."""
-    lookup = inputs.lookup(spark, data_dir, AIRPORT)
-    cube = dashboards.punctuality_cube(inputs.facts(spark, data_dir), lookup)
+    lookup = inputs.lookup(spark, source, AIRPORT)
+    cube = dashboards.punctuality_cube(inputs.facts(spark, source), lookup)
     return _published(dashboards.CUBE_TABLE, cube)
 
 
-def dashboard_page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_page_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """The six gold tables behind the on-time and delay-trend dashboard pages, in long form."""
-    gold = inputs.built_star(spark, data_dir)
+    gold = inputs.built_star(spark, source)
     return union_all(
         labelled(to_long_form(gold.read(table), _EXTRACT_KEYS), page=page, data_set=table)
         for page, tables in publish_dashboards(gold).items()
@@ -107,135 +108,135 @@ def dashboard_page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cause_mix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_mix_by_carrier(spark: SparkSession, source: Source) -> DataFrame:
     """Each carrier's yearly delay by cause, with shares and the leading cause."""
-    return causes.cause_mix(inputs.facts(spark, data_dir), "carrier", "year")
+    return causes.cause_mix(inputs.facts(spark, source), "carrier", "year")
 
 
-def cause_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How the five causes, cancellations and diversions move together."""
-    return causes.disruption_correlations(inputs.facts(spark, data_dir))
+    return causes.disruption_correlations(inputs.facts(spark, source))
 
 
 def worst_airports_by_year(
-    spark: SparkSession, data_dir: str, min_flights: int = 1000, places: int = 10
+    spark: SparkSession, source: Source, min_flights: int = 1000, places: int = 10
 ) -> DataFrame:
     """Each year's least punctual busy airports."""
-    return rankings.worst_airports(inputs.facts(spark, data_dir), min_flights, places)
+    return rankings.worst_airports(inputs.facts(spark, source), min_flights, places)
 
 
-def carrier_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_monthly_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly league table of carriers, with each one's place the month before."""
-    return rankings.carrier_league(inputs.facts(spark, data_dir))
+    return rankings.carrier_league(inputs.facts(spark, source))
 
 
-def carrier_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_mix_adjusted(spark: SparkSession, source: Source) -> DataFrame:
     """Each carrier's delays against those of the others at the same airports and times."""
-    return rankings.mix_adjusted_delays(inputs.facts(spark, data_dir))
+    return rankings.mix_adjusted_delays(inputs.facts(spark, source))
 
 
-def carrier_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_head_to_head(spark: SparkSession, source: Source) -> DataFrame:
     """Wins, losses and draws in punctuality for every two carriers that share airports."""
-    return head_to_head(inputs.facts(spark, data_dir))
+    return head_to_head(inputs.facts(spark, source))
 
 
-def delay_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_change_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     """How much of a carrier's yearly change came from flying better, or from flying elsewhere."""
-    return markets.explain_yearly_change(inputs.facts(spark, data_dir))
+    return markets.explain_yearly_change(inputs.facts(spark, source))
 
 
-def airport_hub_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_hub_dominance(spark: SparkSession, source: Source) -> DataFrame:
     """How far one carrier dominates each airport, and whether it is more punctual there."""
-    return markets.hub_dominance(inputs.facts(spark, data_dir))
+    return markets.hub_dominance(inputs.facts(spark, source))
 
 
-def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """All routes by late flights with a running share, marking those behind 80% of them."""
-    return rankings.route_pareto(inputs.facts(spark, data_dir))
+    return rankings.route_pareto(inputs.facts(spark, source))
 
 
-def route_rolling_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_rolling_year(spark: SparkSession, source: Source) -> DataFrame:
     """Every route's punctuality over the trailing twelve months."""
-    return series.rolling_year(inputs.facts(spark, data_dir))
+    return series.rolling_year(inputs.facts(spark, source))
 
 
-def airport_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Every airport's months beside the same months a year earlier."""
-    return series.year_over_year(inputs.facts(spark, data_dir))
+    return series.year_over_year(inputs.facts(spark, source))
 
 
-def airport_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """How each month of the year compares with an airport's all-year delay share."""
-    return series.seasonality(inputs.facts(spark, data_dir))
+    return series.seasonality(inputs.facts(spark, source))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a route stopped reporting and later resumed."""
-    return series.reporting_gaps(inputs.facts(spark, data_dir))
+    return series.reporting_gaps(inputs.facts(spark, source))
 
 
-def chronic_delay_streaks(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+def chronic_delay_streaks(spark: SparkSession, source: Source, min_months: int = 3) -> DataFrame:
     """The stretches in which a route stayed less punctual than the network."""
-    return series.delay_streaks(inputs.facts(spark, data_dir), min_months)
+    return series.delay_streaks(inputs.facts(spark, source), min_months)
 
 
-def route_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_outlier_months(spark: SparkSession, source: Source) -> DataFrame:
     """The months in which a route was far from its usual delay share."""
-    return series.outlier_months(inputs.facts(spark, data_dir))
+    return series.outlier_months(inputs.facts(spark, source))
 
 
-def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_trend(spark: SparkSession, source: Source) -> DataFrame:
     """By how many points a year each route's delay share rises or falls."""
-    return series.delay_trends(inputs.facts(spark, data_dir))
+    return series.delay_trends(inputs.facts(spark, source))
 
 
-def airport_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's reported names as versions with validity dates."""
-    return series.airport_name_versions(inputs.silver_reports(spark, data_dir))
+    return series.airport_name_versions(inputs.silver_reports(spark, source))
 
 
-def feed_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_as_of_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's figures as the feed had them at every month end."""
-    return restatements.figures_as_of_month_ends(inputs.table(spark, data_dir, "report_feed"))
+    return restatements.figures_as_of_month_ends(inputs.table(spark, source, "report_feed"))
 
 
-def feed_correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_correction_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How often, how late and by how much each carrier corrects its first filings."""
-    return restatements.correction_profile(inputs.table(spark, data_dir, "report_feed"))
+    return restatements.correction_profile(inputs.table(spark, source, "report_feed"))
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and tail of minutes per late flight, per carrier and overall."""
-    return estimates.delay_quantiles(inputs.facts(spark, data_dir))
+    return estimates.delay_quantiles(inputs.facts(spark, source))
 
 
-def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_route_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Routes and airports served per quarter, year and in all, from stored monthly sketches."""
-    months = estimates.monthly_coverage(inputs.facts(spark, data_dir))
+    months = estimates.monthly_coverage(inputs.facts(spark, source))
     return estimates.coverage_by_period(_published("monthly_coverage", months))
 
 
 def stratified_fact_sample(
-    spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0
+    spark: SparkSession, source: Source, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """A repeatable, weighted sample of facts that covers every carrier."""
     # Hashed before cleaning, which can make reports equal that are still separate facts.
     as_written = F.xxhash64(*REPORT_COLUMNS)
-    facts = to_facts(inputs.raw_reports(spark, data_dir).withColumn("as_written", as_written))
+    facts = to_facts(inputs.raw_reports(spark, source).withColumn("as_written", as_written))
     columns = [*MONTH, "airport", "arr_flights", "arr_delay"]
     return estimates.sample_per_carrier(facts, F.col("as_written"), columns, size, seed)
 
 
-def airport_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of airport codes that shared names show to be one airport."""
-    return identity_groups(inputs.raw_reports(spark, data_dir))
+    return identity_groups(inputs.raw_reports(spark, source))
 
 
-def carrier_airport_effects(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+def carrier_airport_effects(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
     """The factor by which each carrier and each airport itself raises or lowers delays."""
-    return network.delay_effects(inputs.facts(spark, data_dir), iterations)
+    return network.delay_effects(inputs.facts(spark, source), iterations)
 
 
-def network_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def network_centrality(spark: SparkSession, source: Source, iterations: int = 20) -> DataFrame:
     """How central each carrier and airport is in the network of who flies where."""
-    return network.centrality(inputs.facts(spark, data_dir), iterations)
+    return network.centrality(inputs.facts(spark, source), iterations)

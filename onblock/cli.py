@@ -156,8 +156,11 @@ def _stream(settings: Settings, options: Options) -> Results:
     """Run or resume a streaming job."""
     needs = [silver.stored_lookups(settings.layer("silver"))] if options.job == "star" else []
     job = _STREAMING_JOBS[options.job](settings.spark, options.folder, *needs)
-    source = landing_stream if options.job == "landing" else feed_stream
-    job.start(source(settings.spark, options.inbox), options.interval).awaitTermination()
+    if options.job == "landing":
+        source = landing_stream(settings.spark, options.inbox)
+    else:
+        source = feed_stream(settings.spark, options.inbox, options.files_per_batch)
+    job.start(source, options.interval).awaitTermination()
     return {options.job: job.read()}
 
 
@@ -168,7 +171,7 @@ def _queries(settings: Settings, options: Options) -> None:
 
 
 def _query(settings: Settings, options: Options) -> Results:
-    """Run a ready-made query on a folder of Parquet tables."""
+    """Run a ready-made query on the stored layers, or on a folder of Parquet tables."""
     query = all_queries()[options.name]
     declared = dict(list(inspect.signature(query).parameters.items())[2:])
     arguments = {}
@@ -177,7 +180,7 @@ def _query(settings: Settings, options: Options) -> Results:
         if name not in declared:
             raise SettingsError(f"{options.name} takes {', '.join(declared) or 'no parameters'}.")
         arguments[name] = int(text) if declared[name].annotation is int else text
-    return {options.name: query(settings.spark, options.data_dir, **arguments)}
+    return {options.name: query(settings.spark, options.folder or settings.lakehouse, **arguments)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -229,11 +232,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="folder that the input arrives in")
     stream.add_argument("folder", help="folder for the job's tables and progress")
     stream.add_argument("--interval", help='keep running, with batches every "5 minutes" or so')
+    stream.add_argument("--files-per-batch", type=int, help="work off a feed's backlog in steps")
 
     add("queries", _queries)
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `queries`")
-    query.add_argument("data_dir")
+    query.add_argument("--folder", help="read this data folder instead of the layers")
     query.add_argument("parameters", nargs="*", metavar="PARAMETER=VALUE")
     return parser
 

@@ -1,64 +1,109 @@
-"""What the ready-made queries start from: the tables of a data folder, cleaned on the fly."""
+"""What the ready-made queries start from: a data folder, or layers that are already loaded.
+
+A data folder's reports are cleaned on the fly. Layers save that work: their silver rows are read
+as stored, and only in the columns that a query needs. Neither kind of source is ever written to.
+"""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onblock.operators.cleaning import clean_reports, standardize_text, to_facts
+from onblock.operators.cleaning import clean_reports, has_route, standardize_text, to_facts
 from onblock.plans.gold import build_star
 from onblock.plans.silver import clean
-from onblock.schemas import DIMENSIONS, LAYER_TABLES, RAW_TABLE, Dimension
-from onblock.sources.csv_files import CsvFolder
-from onblock.sources.folder import DataFolder
-from onblock.sources.layers import Layer, scratch_lakehouse
+from onblock.schemas import (
+    CLEANED_TABLE,
+    DIMENSIONS,
+    FACT_TABLE,
+    FOLDER_TABLES,
+    LAYER_TABLES,
+    RAW_TABLE,
+    Dimension,
+)
+from onblock.sources.csv_files import CsvFolder, SchemaError
+from onblock.sources.folder import DataFolder, TableSource
+from onblock.sources.layers import Lakehouse, Layer, scratch_lakehouse
 from onblock.sources.scratch import scratch_folder
 
+# The path of a data folder, or loaded layers.
+Source = str | Lakehouse
+
+_PRIOR_TABLES = {
+    "prior_fact": FACT_TABLE,
+    **{f"prior_{each.table}": each.table for each in DIMENSIONS},
+}
+
+
+@dataclass(frozen=True)
+class _StoredTables:
+    """Layers in the place of a data folder: bronze holds the inputs and gold is the prior star."""
+
+    lakehouse: Lakehouse
+
+    def read(self, table: str) -> DataFrame:
+        bronze, _, gold = self.lakehouse
+        if table in bronze.declared_tables:
+            return bronze.read(table)
+        if table in _PRIOR_TABLES:
+            return gold.read(_PRIOR_TABLES[table]).select(*FOLDER_TABLES[table].names)
+        raise SchemaError(f"The layers hold no {table}, so this query needs a data folder.")
+
+
+def tables(spark: SparkSession, source: Source) -> TableSource:
+    """The source's tables, under the names that they have in a data folder."""
+    return _StoredTables(source) if isinstance(source, Lakehouse) else DataFolder(spark, source)
+
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return DataFolder(spark, data_dir).read(name)
+def table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table of the source."""
+    return tables(spark, source).read(name)
 
 
-def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_reports(spark: SparkSession, source: Source) -> DataFrame:
     """The reports as they were loaded."""
-    return table(spark, data_dir, RAW_TABLE)
+    return table(spark, source, RAW_TABLE)
 
 
-def silver_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_reports(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned reports."""
-    return clean_reports(raw_reports(spark, data_dir))
+    if isinstance(source, Lakehouse):
+        return source.silver.read(CLEANED_TABLE)
+    return clean_reports(raw_reports(spark, source))
 
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned reports that name a carrier and an airport."""
-    return to_facts(raw_reports(spark, data_dir))
+    if isinstance(source, Lakehouse):
+        return silver_reports(spark, source).where(has_route())
+    return to_facts(raw_reports(spark, source))
 
 
-def lookup(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+def lookup(spark: SparkSession, source: Source, dimension: Dimension) -> DataFrame:
     """A dimension's cleaned lookup."""
-    return standardize_text(table(spark, data_dir, dimension.lookup))
+    return standardize_text(table(spark, source, dimension.lookup))
 
 
-def lookups(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
+def lookups(spark: SparkSession, source: Source) -> dict[Dimension, DataFrame]:
     """Both cleaned lookups."""
-    return {dimension: lookup(spark, data_dir, dimension) for dimension in DIMENSIONS}
+    return {dimension: lookup(spark, source, dimension) for dimension in DIMENSIONS}
 
 
-def prior_members(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
+def prior_members(spark: SparkSession, source: Source) -> dict[Dimension, DataFrame]:
     """Both dimensions as an earlier load left them."""
-    return {each: table(spark, data_dir, f"prior_{each.table}") for each in DIMENSIONS}
+    return {each: table(spark, source, f"prior_{each.table}") for each in DIMENSIONS}
 
 
-def as_csv(spark: SparkSession, data_dir: str, tables: Iterable[str] | None = None) -> CsvFolder:
-    """The given tables, or else the reports and both lookups, exported as CSV input files."""
+def as_csv(spark: SparkSession, source: Source, names: Iterable[str] | None = None) -> CsvFolder:
+    """The named tables, or else the reports and both lookups, exported as CSV input files."""
     csv_folder = CsvFolder(spark, scratch_folder(spark, "input"))
-    csv_folder.export(DataFolder(spark, data_dir), tables or LAYER_TABLES["bronze"])
+    csv_folder.export(tables(spark, source), names or LAYER_TABLES["bronze"])
     return csv_folder
 
 
-def built_star(spark: SparkSession, data_dir: str) -> Layer:
-    """A gold layer built from the folder's reports and lookups, which stand for bronze."""
+def built_star(spark: SparkSession, source: Source) -> Layer:
+    """A new gold layer, built from the source's raw reports and lookups."""
     lakehouse = scratch_lakehouse(spark)
-    clean(DataFolder(spark, data_dir), lakehouse.silver)
+    clean(tables(spark, source), lakehouse.silver)
     build_star(lakehouse.silver, lakehouse.gold)
     return lakehouse.gold

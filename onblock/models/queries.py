@@ -1,9 +1,10 @@
-"""Ready-made queries that train a model on a data folder's earlier years and apply it."""
+"""Ready-made queries that train a model on a source's earlier years and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock import inputs
+from onblock.inputs import Source
 from onblock.models import forecast, on_time
 from onblock.models.airport_types import cluster_airports
 from onblock.models.imputation import estimate_minutes
@@ -20,48 +21,48 @@ def _trained_forecaster(features: DataFrame, first_test_year: int) -> forecast.F
 
 
 def delay_rate_forecast(
-    spark: SparkSession, data_dir: str, first_test_year: int = 2005
+    spark: SparkSession, source: Source, first_test_year: int = 2005
 ) -> DataFrame:
     """Each route's delay share as forecast a month ahead, beside the actual one."""
-    features = forecast.route_features(inputs.facts(spark, data_dir), first_test_year)
+    features = forecast.route_features(inputs.facts(spark, source), first_test_year)
     return _trained_forecaster(features, first_test_year).predict(features, first_test_year)
 
 
 def delay_driver_attribution(
-    spark: SparkSession, data_dir: str, first_test_year: int = 2005
+    spark: SparkSession, source: Source, first_test_year: int = 2005
 ) -> DataFrame:
     """The points that carrier, airport, season and recent history add to each route's forecast."""
-    features = forecast.route_features(inputs.facts(spark, data_dir), first_test_year)
+    features = forecast.route_features(inputs.facts(spark, source), first_test_year)
     return _trained_forecaster(features, first_test_year).explain(features, first_test_year)
 
 
 def on_time_classifier(
-    spark: SparkSession, data_dir: str, first_test_year: int = 2005
+    spark: SparkSession, source: Source, first_test_year: int = 2005
 ) -> DataFrame:
     """Each later report's predicted chance of the on-time flag, beside its true flag."""
     columns = [*REPORT_KEY, "arr_flights", "arr_del15", "arr_delay"]
-    facts = materialize(dated(inputs.facts(spark, data_dir)).select(*columns))
+    facts = materialize(dated(inputs.facts(spark, source)).select(*columns))
     model_path = scratch_folder(spark, "on-time-model")
     on_time.train(facts.where(F.col("year") < first_test_year), model_path)
     return on_time.predict(facts.where(F.col("year") >= first_test_year), model_path)
 
 
 def new_route_delay_estimate(
-    spark: SparkSession, data_dir: str, first_test_year: int = 2004
+    spark: SparkSession, source: Source, first_test_year: int = 2004
 ) -> DataFrame:
     """The delay share of newly opened routes, as estimated before they flew and as it was."""
-    return estimate_new_routes(inputs.facts(spark, data_dir), first_test_year)
+    return estimate_new_routes(inputs.facts(spark, source), first_test_year)
 
 
 def impute_missing_minutes(
-    spark: SparkSession, data_dir: str, first_test_year: int = 2005
+    spark: SparkSession, source: Source, first_test_year: int = 2005
 ) -> DataFrame:
     """Estimated delay minutes for the reports that lack them, and for held-out ones that don't."""
-    return estimate_minutes(inputs.raw_reports(spark, data_dir), first_test_year)
+    return estimate_minutes(inputs.raw_reports(spark, source), first_test_year)
 
 
 def airport_cause_clusters(
-    spark: SparkSession, data_dir: str, types: int = 4, seed: int = 0
+    spark: SparkSession, source: Source, types: int = 4, seed: int = 0
 ) -> DataFrame:
     """Airports grouped into types by the mix of causes behind their delays."""
-    return cluster_airports(inputs.facts(spark, data_dir), types, seed)
+    return cluster_airports(inputs.facts(spark, source), types, seed)

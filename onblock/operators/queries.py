@@ -1,9 +1,10 @@
-"""Ready-made queries that show single operators on a data folder."""
+"""Ready-made queries that show single operators at work."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock import inputs
+from onblock.inputs import Source
 from onblock.operators.cleaning import clean_reports_strictly, with_delay_fields
 from onblock.operators.landing import check_headers, infer_types
 from onblock.operators.names import named_codes, with_standard_names
@@ -14,22 +15,22 @@ from onblock.schemas import AIRPORT, CARRIER, DIMENSIONS, MONTH, REPORT_KEY, TEX
 from onblock.session import concurrently
 
 
-def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_header_check(spark: SparkSession, source: Source) -> DataFrame:
     """Which columns each delivered file has in place, has moved, lacks or adds."""
-    return check_headers(inputs.table(spark, data_dir, "landing_lines"))
+    return check_headers(inputs.table(spark, source, "landing_lines"))
 
 
-def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_type_inference(spark: SparkSession, source: Source) -> DataFrame:
     """The type that the data of each delivered file implies for each of its columns."""
-    return infer_types(inputs.table(spark, data_dir, "landing_lines"))
+    return infer_types(inputs.table(spark, source, "landing_lines"))
 
 
-def silver_lookups_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_lookups_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of both lookups with all text trimmed and upper-cased."""
 
     def entries(dimension: Dimension) -> DataFrame:
         country = F.col("iso_country") if dimension is AIRPORT else F.lit(None).cast("string")
-        return inputs.lookup(spark, data_dir, dimension).select(
+        return inputs.lookup(spark, source, dimension).select(
             F.col(dimension.lookup_code).alias("code"),
             F.col(dimension.lookup_name).alias("name"),
             country.alias("iso_country"),
@@ -38,31 +39,31 @@ def silver_lookups_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_dimensions("lookup", entries)
 
 
-def silver_clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Cleaned reports with real months only, and without repeats that differ just in spelling."""
-    return clean_reports_strictly(inputs.raw_reports(spark, data_dir))
+    return clean_reports_strictly(inputs.raw_reports(spark, source))
 
 
-def derive_delay_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_delay_fields(spark: SparkSession, source: Source) -> DataFrame:
     """The on-time flag and total delay of every raw report."""
-    derived = with_delay_fields(inputs.raw_reports(spark, data_dir))
+    derived = with_delay_fields(inputs.raw_reports(spark, source))
     return derived.select(*REPORT_KEY, "arr_delay", "on_time_flag", "total_delay")
 
 
-def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every cleaned report under its standard carrier and airport names, with its country."""
-    lookups = inputs.lookups(spark, data_dir)
-    reports = inputs.silver_reports(spark, data_dir)
+    lookups = inputs.lookups(spark, source)
+    reports = inputs.silver_reports(spark, source)
     named = with_standard_names(reports, lookups[CARRIER], lookups[AIRPORT])
     return named.select(*MONTH, *TEXT_COLUMNS, "iso_country", "arr_flights")
 
 
-def gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Both dimensions, numbered from 1 in the order of their codes."""
-    reports = inputs.silver_reports(spark, data_dir)
+    reports = inputs.silver_reports(spark, source)
 
     def members(dimension: Dimension) -> tuple[Dimension, DataFrame]:
-        codes = named_codes(reports, inputs.lookup(spark, data_dir, dimension), dimension)
+        codes = named_codes(reports, inputs.lookup(spark, source, dimension), dimension)
         numbered = with_sequence(codes.toDF("code", "name"), "member_id", ["code"])
         return dimension, numbered.select("code", "member_id", "name")
 
@@ -70,7 +71,7 @@ def gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_dimensions("dimension", built.get)
 
 
-def fact_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every fact with a gapless id that a rebuild reproduces."""
-    numbered = with_stable_flight_ids(inputs.facts(spark, data_dir), keep=FACT_ORDER)
+    numbered = with_stable_flight_ids(inputs.facts(spark, source), keep=FACT_ORDER)
     return numbered.select("flight_id", *FACT_ORDER)

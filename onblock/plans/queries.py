@@ -1,4 +1,4 @@
-"""Ready-made queries that run a batch job on a data folder and return what it stored.
+"""Ready-made queries that run a batch job on a source and return what it stored.
 
 Each run writes to a folder of its own under `spark.checkpoint.dir`.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from onblock import inputs
 from onblock.functions.measures import sums, total
+from onblock.inputs import Source
 from onblock.operators.numbering import greatest_id
 from onblock.operators.reshape import for_both_dimensions
 from onblock.operators.star import with_codes
@@ -38,11 +39,11 @@ from onblock.sources.scratch import materialize, scratch_folder
 from onblock.sources.tables import SwapTable
 
 
-def _prior_star(spark: SparkSession, data_dir: str, with_facts: bool = True) -> Layer:
-    """A gold layer that starts as a copy of the folder's prior tables."""
+def _prior_star(spark: SparkSession, source: Source, with_facts: bool = True) -> Layer:
+    """A gold layer that starts as a copy of the source's prior tables."""
     star = scratch_lakehouse(spark).gold
-    facts = inputs.table(spark, data_dir, "prior_fact") if with_facts else None
-    maintenance.adopt_star(star, inputs.prior_members(spark, data_dir), facts)
+    facts = inputs.table(spark, source, "prior_fact") if with_facts else None
+    maintenance.adopt_star(star, inputs.prior_members(spark, source), facts)
     return star
 
 
@@ -63,67 +64,68 @@ def _control_totals() -> list[Column]:
     return [total("arr_flights").alias("total_flights"), total("arr_delay").alias("delay_minutes")]
 
 
-def create_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the nine layer tables, once the folder's inputs are known to fit them."""
+def create_layer_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """The columns of the nine layer tables, once the source's inputs are known to fit them."""
     lakehouse = scratch_lakehouse(spark)
-    for table, declared in lakehouse.bronze.declared_tables.items():
-        require_schema(table, DataFolder(spark, data_dir).stored_schema(table), declared)
+    if not isinstance(source, Lakehouse):
+        for table, declared in lakehouse.bronze.declared_tables.items():
+            require_schema(table, DataFolder(spark, source).stored_schema(table), declared)
     catalog.create_layers(lakehouse)
     return catalog.list_columns(lakehouse)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The bronze reports after ingesting the reports and lookups from CSV."""
     layer = scratch_lakehouse(spark).bronze
-    bronze.ingest(inputs.as_csv(spark, data_dir), layer)
+    bronze.ingest(inputs.as_csv(spark, source), layer)
     return layer.read(RAW_TABLE)
 
 
-def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The readable records of the delivered files, typed; the others go to a quarantine."""
     layer = scratch_lakehouse(spark).bronze
-    bronze.ingest_lines(inputs.table(spark, data_dir, "landing_lines"), layer)
+    bronze.ingest_lines(inputs.table(spark, source, "landing_lines"), layer)
     return layer.read(bronze.LANDED_TABLE)
 
 
-def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean(spark: SparkSession, source: Source) -> DataFrame:
     """The silver reports after cleaning."""
     layer = scratch_lakehouse(spark).silver
-    silver.clean(DataFolder(spark, data_dir), layer)
+    silver.clean(inputs.tables(spark, source), layer)
     return layer.read(CLEANED_TABLE)
 
 
-def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """The quarantine of raw rows that cleaning drops, each with its reason."""
     layer = scratch_lakehouse(spark).silver
-    silver.quarantine_rejects(DataFolder(spark, data_dir), layer)
+    silver.quarantine_rejects(inputs.tables(spark, source), layer)
     return layer.read(silver.REJECTS_TABLE)
 
 
-def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_star_build(spark: SparkSession, source: Source) -> DataFrame:
     """The fact table of a freshly built star, joined to its dimensions."""
-    facts = gold.stored_facts(inputs.built_star(spark, data_dir))
+    facts = gold.stored_facts(inputs.built_star(spark, source))
     ids = ["flight_id", "carrier_id", "airport_id"]
     return facts.select(*ids, *REPORT_COLUMNS, "on_time_flag", "total_delay", "date")
 
 
-def gold_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_report_suite(spark: SparkSession, source: Source) -> DataFrame:
     """The answers to the nine punctuality questions, in SQL from a stored star, in long form."""
-    star = inputs.built_star(spark, data_dir)
+    star = inputs.built_star(spark, source)
     return reports.in_long_form(reports.answer(star, reports.QUESTIONS))
 
 
-def layers_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def layers_full_run(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals of all nine tables after a whole load from CSV."""
     lakehouse = scratch_lakehouse(spark)
-    load.load_layers(inputs.as_csv(spark, data_dir), lakehouse)
+    load.load_layers(inputs.as_csv(spark, source), lakehouse)
     return catalog.measure_tables(lakehouse)
 
 
-def layers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def layers_restart(spark: SparkSession, source: Source) -> DataFrame:
     """Gold per carrier and year after a load was stopped midway, resumed and then run again."""
     lakehouse = scratch_lakehouse(spark)
-    stages = load.refining_stages(DataFolder(spark, data_dir), lakehouse)
+    stages = load.refining_stages(inputs.tables(spark, source), lakehouse)
     load.run_stages(stages, lakehouse, run_id="first", stop_after="dimensions")
     load.run_stages(stages, lakehouse, run_id="first")
     load.run_stages(stages, lakehouse, run_id="second")
@@ -137,9 +139,9 @@ def layers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def database_overwrite_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_overwrite_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly totals of the cleaned reports, read from a database that they were put in twice."""
-    cleaned = inputs.silver_reports(spark, data_dir)
+    cleaned = inputs.silver_reports(spark, source)
     table = spark.conf.get("spark.onblock.jdbc.table", CLEANED_TABLE)
     with _session_database(spark) as database:
         layer = replace(scratch_lakehouse(spark).silver, mirror=database)
@@ -158,9 +160,9 @@ def database_overwrite_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(totals)
 
 
-def database_gold_append(spark: SparkSession, data_dir: str, split_year: int = 2000) -> DataFrame:
+def database_gold_append(spark: SparkSession, source: Source, split_year: int = 2000) -> DataFrame:
     """Route totals of a database star that was loaded in two appends, the second one twice."""
-    facts = materialize(inputs.facts(spark, data_dir))
+    facts = materialize(inputs.facts(spark, source))
     earlier = facts.where(F.col("year").isNull() | (F.col("year") < split_year))
     later = facts.where(F.col("year") >= split_year)
     with _session_database(spark) as database:
@@ -170,12 +172,12 @@ def database_gold_append(spark: SparkSession, data_dir: str, split_year: int = 2
         return materialize(routes.agg(F.count("*").alias("fact_rows"), *_control_totals()))
 
 
-def dim_incremental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_incremental_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The prior dimensions after the newly reported codes were appended."""
-    prior = inputs.prior_members(spark, data_dir)
-    star = _prior_star(spark, data_dir, with_facts=False)
-    cleaned = inputs.silver_reports(spark, data_dir)
-    maintenance.add_members(star, cleaned, inputs.lookups(spark, data_dir))
+    prior = inputs.prior_members(spark, source)
+    star = _prior_star(spark, source, with_facts=False)
+    cleaned = inputs.silver_reports(spark, source)
+    maintenance.add_members(star, cleaned, inputs.lookups(spark, source))
 
     def members(dimension: Dimension) -> DataFrame:
         is_new = F.col("member_id") > greatest_id(prior[dimension], dimension.id)
@@ -185,11 +187,11 @@ def dim_incremental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_dimensions("dimension", members)
 
 
-def dim_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_name_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Each prior member's name before and after the lookups' current names were merged in."""
-    prior = inputs.prior_members(spark, data_dir)
-    star = _prior_star(spark, data_dir, with_facts=False)
-    maintenance.refresh_names(star, inputs.lookups(spark, data_dir))
+    prior = inputs.prior_members(spark, source)
+    star = _prior_star(spark, source, with_facts=False)
+    maintenance.refresh_names(star, inputs.lookups(spark, source))
 
     def members(dimension: Dimension) -> DataFrame:
         before = prior[dimension].toDF("member_id", "code", "old_name")
@@ -200,53 +202,53 @@ def dim_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_dimensions("dimension", members)
 
 
-def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_incremental_append(spark: SparkSession, source: Source) -> DataFrame:
     """The prior fact table after the reports that it lacked were appended."""
-    star = _prior_star(spark, data_dir)
-    cleaned = materialize(inputs.silver_reports(spark, data_dir))
-    last_id = maintenance.append_facts(star, cleaned, inputs.lookups(spark, data_dir))
+    star = _prior_star(spark, source)
+    cleaned = materialize(inputs.silver_reports(spark, source))
+    last_id = maintenance.append_facts(star, cleaned, inputs.lookups(spark, source))
     stored_id = F.when(F.col("flight_id") <= last_id, F.col("flight_id")).alias("stored_id")
     facts = with_codes(star.read(FACT_TABLE), gold.stored_members(star), "left")
     return facts.select("flight_id", stored_id, *REPORT_KEY, "arr_flights", "arr_delay")
 
 
-def gold_star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_star_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The rules that the prior star still breaks after the reports that it lacked were appended."""
-    star = _prior_star(spark, data_dir)
-    cleaned = materialize(inputs.silver_reports(spark, data_dir))
-    maintenance.append_facts(star, cleaned, inputs.lookups(spark, data_dir))
+    star = _prior_star(spark, source)
+    cleaned = materialize(inputs.silver_reports(spark, source))
+    maintenance.append_facts(star, cleaned, inputs.lookups(spark, source))
     return audit_star(star.read(FACT_TABLE), gold.stored_members(star), cleaned)
 
 
-def fact_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_year_reload(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly totals of the prior fact table after every reported year was reloaded."""
-    star = _prior_star(spark, data_dir)
-    cleaned = materialize(inputs.silver_reports(spark, data_dir))
-    last_id = maintenance.reload_years(star, cleaned, inputs.lookups(spark, data_dir))
+    star = _prior_star(spark, source)
+    cleaned = materialize(inputs.silver_reports(spark, source))
+    last_id = maintenance.reload_years(star, cleaned, inputs.lookups(spark, source))
     reloaded = (F.max("flight_id") > last_id).alias("reloaded")
     months = star.read(FACT_TABLE).groupBy(*MONTH)
     return months.agg(reloaded, F.count("*").alias("fact_rows"), *_control_totals())
 
 
-def fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The prior facts without orphans and doubles, each with the number of rows it stands for."""
-    star = _prior_star(spark, data_dir)
+    star = _prior_star(spark, source)
     repaired = maintenance.repair_facts(star, f"{star.location}/orphaned_facts")
     return repaired.select(*BARE_FACTS.names, "copies")
 
 
-def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The raw reports after the feed's new, corrected and withdrawn reports were merged in."""
     folder = scratch_folder(spark, "upsert")
-    target = corrections.store_reports(inputs.raw_reports(spark, data_dir), f"{folder}/reports")
-    feed = inputs.table(spark, data_dir, "report_feed")
+    target = corrections.store_reports(inputs.raw_reports(spark, source), f"{folder}/reports")
+    feed = inputs.table(spark, source, "report_feed")
     corrections.merge_feed(target, feed, SwapTable(spark, f"{folder}/quarantine", FEED))
     return target.read()
 
 
-def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The carrier-by-month summary after the months that the feed touches were recomputed."""
-    raw = inputs.raw_reports(spark, data_dir)
+    raw = inputs.raw_reports(spark, source)
     summary = corrections.store_summary(raw, scratch_folder(spark, "summary"))
-    corrections.refresh_summary(summary, raw, inputs.table(spark, data_dir, "report_feed"))
+    corrections.refresh_summary(summary, raw, inputs.table(spark, source, "report_feed"))
     return summary.read()

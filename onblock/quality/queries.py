@@ -1,4 +1,4 @@
-"""Ready-made profiles and checks of a data folder.
+"""Ready-made profiles and checks.
 
 Checks write their violations to `violations_path`, by default under `spark.checkpoint.dir`.
 """
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock import inputs
+from onblock.inputs import Source
 from onblock.operators.reshape import for_both_dimensions, labelled, union_all
 from onblock.operators.star import with_codes
 from onblock.quality import keys, lookups, profile, reconciliation, values
 from onblock.schemas import RAW_TABLE
-from onblock.sources.folder import DataFolder
 from onblock.sources.scratch import scratch_folder
 from onblock.sources.tables import SwapTable
 
@@ -38,26 +38,26 @@ def _store_violations(parts: Iterable[DataFrame], path: str | None) -> DataFrame
     return table.read()
 
 
-def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Types, row count, missing values, ranges and sample codes of the reports, read as CSV."""
-    csv_folder = inputs.as_csv(spark, data_dir, [RAW_TABLE])
+    csv_folder = inputs.as_csv(spark, source, [RAW_TABLE])
     return profile.profile_columns(csv_folder.read(RAW_TABLE))
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
     """An estimate of the number of distinct values in every raw column."""
-    return profile.estimate_distinct_values(inputs.raw_reports(spark, data_dir))
+    return profile.estimate_distinct_values(inputs.raw_reports(spark, source))
 
 
 def check_unique_keys(
-    spark: SparkSession, data_dir: str, violations_path: str | None = None
+    spark: SparkSession, source: Source, violations_path: str | None = None
 ) -> DataFrame:
     """Whether the prior star's ids and codes are unique."""
-    folder = DataFolder(spark, data_dir)
+    tables = inputs.tables(spark, source)
     repeated = _store_violations(
         (
             labelled(
-                keys.repeated_values(folder.read(table), column),
+                keys.repeated_values(tables.read(table), column),
                 table_name=table,
                 column_name=column,
             )
@@ -68,67 +68,67 @@ def check_unique_keys(
 
     def verdict(table: str, column: str) -> DataFrame:
         own = repeated.where((F.col("table_name") == table) & (F.col("column_name") == column))
-        summary = keys.uniqueness_verdict(folder.read(table), column, own)
+        summary = keys.uniqueness_verdict(tables.read(table), column, own)
         return labelled(summary, table_name=table, column_name=column)
 
     return union_all(verdict(*rule) for rule in _UNIQUE_COLUMNS)
 
 
 def check_fk_orphans(
-    spark: SparkSession, data_dir: str, violations_path: str | None = None
+    spark: SparkSession, source: Source, violations_path: str | None = None
 ) -> DataFrame:
     """Whether every carrier and airport id of the prior facts exists in its dimension."""
-    facts = inputs.table(spark, data_dir, "prior_fact")
-    members = inputs.prior_members(spark, data_dir).items()
+    facts = inputs.table(spark, source, "prior_fact")
+    members = inputs.prior_members(spark, source).items()
     orphans = (keys.orphaned_facts(facts, rows, dimension) for dimension, rows in members)
     _store_violations(orphans, violations_path)
     verdicts = (keys.foreign_key_verdict(facts, rows, dimension) for dimension, rows in members)
     return union_all(verdicts)
 
 
-def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """How many text values exceed the widths that a database would declare for them."""
-    folder = DataFolder(spark, data_dir)
+    tables = inputs.tables(spark, source)
     checks = (
-        labelled(values.check_widths(folder.read(table), widths), table_name=table)
+        labelled(values.check_widths(tables.read(table), widths), table_name=table)
         for table, widths in values.TEXT_WIDTHS.items()
     )
     return union_all(checks)
 
 
 def check_value_rules(
-    spark: SparkSession, data_dir: str, violations_path: str | None = None
+    spark: SparkSession, source: Source, violations_path: str | None = None
 ) -> DataFrame:
     """How many raw reports keep each rule on months, signs and sums."""
-    raw, rules = inputs.raw_reports(spark, data_dir), values.report_rules()
+    raw, rules = inputs.raw_reports(spark, source), values.report_rules()
     _store_violations([values.rule_violations(raw, rules)], violations_path)
     return values.rule_outcomes(raw, rules)
 
 
-def check_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_grain_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The months and routes that still have several facts after cleaning."""
-    return reconciliation.grain_conflicts(inputs.raw_reports(spark, data_dir))
+    return reconciliation.grain_conflicts(inputs.raw_reports(spark, source))
 
 
-def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Lookup codes with several names, and names with several codes."""
-    cleaned = inputs.lookups(spark, data_dir)
+    cleaned = inputs.lookups(spark, source)
     return for_both_dimensions("lookup", lambda each: lookups.conflicts(cleaned[each], each))
 
 
-def lookup_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_unmatched_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Reported codes that the lookups give no name, with the traffic they carry."""
-    reports = inputs.silver_reports(spark, data_dir)
-    return lookups.unmatched_codes(reports, inputs.lookups(spark, data_dir))
+    reports = inputs.silver_reports(spark, source)
+    return lookups.unmatched_codes(reports, inputs.lookups(spark, source))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """What becomes of every raw row between bronze and the fact table, month by month."""
-    return reconciliation.reconcile_layers(inputs.raw_reports(spark, data_dir))
+    return reconciliation.reconcile_layers(inputs.raw_reports(spark, source))
 
 
-def fact_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_load_diff(spark: SparkSession, source: Source) -> DataFrame:
     """What reloading the reports would change in the months that the prior facts cover."""
-    prior_facts = inputs.table(spark, data_dir, "prior_fact")
-    stored = with_codes(prior_facts, inputs.prior_members(spark, data_dir))
-    return reconciliation.load_differences(stored, inputs.facts(spark, data_dir))
+    prior_facts = inputs.table(spark, source, "prior_fact")
+    stored = with_codes(prior_facts, inputs.prior_members(spark, source))
+    return reconciliation.load_differences(stored, inputs.facts(spark, source))

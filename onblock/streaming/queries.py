@@ -7,6 +7,7 @@ its inbox, progress and tables in a folder of its own under `spark.checkpoint.di
 from pyspark.sql import DataFrame, SparkSession
 
 from onblock import inputs
+from onblock.inputs import Source
 from onblock.schemas import REPORT_KEY
 from onblock.sources.scratch import scratch_folder
 from onblock.streaming.current import LiveStar, MonthlyPunctuality
@@ -17,46 +18,46 @@ from onblock.streaming.monitoring import FeedHealth, OverdueReports
 from onblock.streaming.silver import SilverCleaning
 
 
-def _after_feed(job: StreamingJob, data_dir: str, batches: int) -> DataFrame:
-    replay_feed(inputs.table(job.spark, data_dir, "report_feed"), job, batches)
+def _after_feed(job: StreamingJob, source: Source, batches: int) -> DataFrame:
+    replay_feed(inputs.table(job.spark, source, "report_feed"), job, batches)
     return job.read()
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_landing_ingest(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """Accepted and rejected records per file, after the delivered files landed one by one."""
     job = LandingIngest(spark, scratch_folder(spark, "landing-stream"))
-    replay_files(inputs.table(spark, data_dir, "landing_lines"), job, batches)
+    replay_files(inputs.table(spark, source, "landing_lines"), job, batches)
     return job.read()
 
 
-def stream_silver_clean(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_silver_clean(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """The silver table that continuous cleaning of the feed leaves."""
     job = SilverCleaning(spark, scratch_folder(spark, "silver-stream"))
-    return _after_feed(job, data_dir, batches)
+    return _after_feed(job, source, batches)
 
 
-def stream_gold_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_gold_upsert(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """The facts of a star that was kept current from the feed, with their dimensions."""
-    job = LiveStar(spark, scratch_folder(spark, "star-stream"), inputs.lookups(spark, data_dir))
+    job = LiveStar(spark, scratch_folder(spark, "star-stream"), inputs.lookups(spark, source))
     members = ["carrier_id", "airport_id", "carrier_name", "airport_name"]
     figures = ["arr_flights", "arr_del15", "arr_delay", "on_time_flag", "total_delay"]
-    facts = _after_feed(job, data_dir, batches)
+    facts = _after_feed(job, source, batches)
     return facts.select(*REPORT_KEY, *members, "delivery_id", *figures)
 
 
-def stream_monthly_otp(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_monthly_otp(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """Live on-time performance per carrier and month, with corrections applied."""
     job = MonthlyPunctuality(spark, scratch_folder(spark, "punctuality-stream"))
-    return _after_feed(job, data_dir, batches)
+    return _after_feed(job, source, batches)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_feed_health(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """Deliveries, withdrawals, unusable reports and late arrivals per carrier and day."""
     job = FeedHealth(spark, scratch_folder(spark, "health-stream"))
-    return _after_feed(job, data_dir, batches)
+    return _after_feed(job, source, batches)
 
 
-def stream_overdue_reports(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_overdue_reports(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """The routes and months whose report hadn't come by its deadline."""
     job = OverdueReports(spark, scratch_folder(spark, "overdue-stream"))
-    return _after_feed(job, data_dir, batches)
+    return _after_feed(job, source, batches)

@@ -3,6 +3,7 @@
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from onblock import inputs
@@ -11,7 +12,7 @@ from onblock.schemas import FACT_TABLE, FEED, LAYER_TABLES, RAW_TABLE
 from onblock.settings import Settings, SettingsError
 from onblock.sources.jdbc import embedded_database
 from tests.comparison import assert_same_rows, expected
-from tests.rows import delivery, frame, report, values
+from tests.rows import delivery, frame, report, values, write_folder
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "settings.example.toml"
 
@@ -113,20 +114,52 @@ def test_own_sql_gives_the_same_on_gold_and_in_the_warehouse(run, tmp_path):
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, run, small_dir, tmp_path):
-    inputs.table(spark, small_dir, "report_feed").write.parquet(f"{tmp_path}/inbox")
-    counts = run("stream", "health", f"{tmp_path}/inbox", f"{tmp_path}/job", result="health")
+    inputs.table(spark, small_dir, "report_feed").repartition(2).write.parquet(f"{tmp_path}/inbox")
+    arguments = [f"{tmp_path}/inbox", f"{tmp_path}/job", "--files-per-batch", "1"]
+    counts = run("stream", "health", *arguments, result="health")
+    assert (tmp_path / "job/progress/commits/1").exists()
     assert_same_rows(counts, expected("stream_feed_health", small_dir))
 
 
+@pytest.fixture(scope="module")
+def loaded_dir(small_dir, tmp_path_factory) -> str:
+    """The input as the layers received it: in CSV, empty text can't be told from null."""
+    tables = {
+        table: [
+            {column: value for column, value in row.items() if value != ""}
+            for row in pq.read_table(f"{small_dir}/{table}.parquet").to_pylist()
+        ]
+        for table in LAYER_TABLES["bronze"]
+    }
+    return write_folder(tmp_path_factory.mktemp("loaded"), tables)
+
+
+@pytest.mark.parametrize("name", ["otp_by_airport", "route_rolling_year", "layer_reconciliation"])
+def test_a_query_gives_the_same_on_the_stored_layers(run, loaded_dir, name):
+    assert_same_rows(run("query", name, result=name), expected(name, loaded_dir))
+
+
+def test_stored_gold_stands_for_the_prior_star(run):
+    assert run("query", "fact_load_diff", result="fact_load_diff").isEmpty()
+    verdicts = run("query", "check_fk_orphans", result="check_fk_orphans")
+    assert verdicts.where("passed AND fact_rows > 0").count() == 2
+
+
+def test_a_query_on_the_feed_asks_for_a_data_folder(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "feed_as_of_history")
+    assert "no report_feed" in capsys.readouterr().err
+
+
 def test_a_query_takes_parameters(run, small_dir):
     name = "yearly_delay_trend"
-    trend = run("query", name, small_dir, "first_year=2004", result=name)
+    trend = run("query", name, "first_year=2004", "--folder", small_dir, result=name)
     assert values(trend, "year") == [2004, 2005]
 
 
 @pytest.mark.usefixtures("spark")
 def test_results_are_printed_without_an_output_folder(small_dir, capsys):
-    main(["query", "delayed_pct", small_dir])
+    main(["query", "delayed_pct", "--folder", small_dir])
     assert "delayed_flight_percentage" in capsys.readouterr().out
 
 

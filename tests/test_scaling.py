@@ -13,7 +13,7 @@ from onblock.operators.names import named_codes, with_standard_name
 from onblock.operators.numbering import GlobalOrder
 from onblock.operators.skew import expand_copies, without_keys
 from onblock.operators.star import to_fact_rows, with_flight_ids, with_stable_flight_ids
-from onblock.plans import reports
+from onblock.plans import reports, silver
 from onblock.quality.lookups import unmatched_codes
 from onblock.schemas import CARRIER
 from onblock.sources.scratch import materialize
@@ -145,3 +145,8 @@ def test_reports_are_summed_before_any_are_sorted_for_their_names(spark, small_d
     plan = _final_plan(queries.otp_by_carrier(spark, small_dir))
     steps = re.findall(r"Exchange|SortAggregate", plan.partition("FileScan parquet [year#")[0])
     assert steps[-2:] == ["Exchange", "Exchange"]
+
+
+def test_a_query_on_stored_layers_reads_only_its_own_columns(spark, lakehouse, small_dir):
+    silver.clean(inputs.tables(spark, small_dir), lakehouse.silver)
+    assert "weather_ct" not in _final_plan(queries.route_rolling_year(spark, lakehouse))

@@ -66,9 +66,6 @@ class Layer:
         stores = {table: self.storage(table, rows.schema) for table, rows in tables.items()}
         for table, store in stores.items():
             self._register(table, store)
-            if store.generation():
-                # An earlier run may have stopped between switching and telling the catalog.
-                self._point_at(table, store.live_folder())
         concurrently(self.spark, lambda table: stores[table].stage(tables[table]), tables)
         for table, store in stores.items():
             self._point_at(table, store.switch())
@@ -88,8 +85,17 @@ class Layer:
         self._announce_change(table)
 
     def _register(self, table: str, store: SwapTable) -> None:
-        if self.spark.catalog.tableExists(self.qualified_name(table)):
-            return
+        if not self.spark.catalog.tableExists(self.qualified_name(table)):
+            self._create_table(table, store)
+        elif store.generation() and store.is_standby(self._location_of(table)):
+            # An earlier run stopped between switching the table and telling the catalog.
+            self._point_at(table, store.live_folder())
+
+    def _location_of(self, table: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name(table)}").collect()
+        return {label: value for label, value, _ in details}["Location"]
+
+    def _create_table(self, table: str, store: SwapTable) -> None:
         folder = store.live_folder()
         files.make_folder(self.spark, folder)
         self.spark.sql(

@@ -46,6 +46,11 @@ class SwapTable:
         """The Parquet folder with the current content."""
         return self._folder(self.generation())
 
+    def is_standby(self, folder: str) -> bool:
+        """Whether this is the folder that the next content will be written to."""
+        standby = self._folder(self.generation() + 1)
+        return files.qualified(self.spark, folder) == files.qualified(self.spark, standby)
+
     def read(self) -> DataFrame:
         """The current content. It stays readable until the table is replaced a second time."""
         return read_parquet(self.spark, self.live_folder(), self.schema)

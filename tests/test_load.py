@@ -14,7 +14,7 @@ from onblock.quality.schema import require_schema
 from onblock.schemas import CARRIER, CARRIER_LOOKUP, DIMENSIONS, FACT_TABLE, RAW_TABLE
 from onblock.sources.csv_files import SchemaError, write_csv
 from onblock.sources.folder import DataFolder
-from onblock.sources.layers import Layer
+from onblock.sources.tables import SwapTable
 from tests.comparison import assert_matches, assert_same_rows, expected
 from tests.failures import STOP, failing_midway, stopped_at
 from tests.rows import frame, report, values, write_folder
@@ -98,13 +98,24 @@ def test_a_catalog_that_lost_its_tables_finds_them_again(spark, lakehouse, tmp_p
 def test_the_catalog_never_points_at_the_folder_being_written(spark, lakehouse):
     bronze = replace(lakehouse.bronze, location=f"{lakehouse.bronze.location}/it's a folder")
     bronze.publish({RAW_TABLE: frame(spark, [report(month=1)])})
-    with stopped_at(Layer, "_point_at", call=2):
+    with stopped_at(SwapTable, "switch", after=True):
         bronze.publish({RAW_TABLE: frame(spark, [report(month=2)])})
     with pytest.raises(Exception, match=STOP):
         bronze.publish({RAW_TABLE: failing_midway(frame(spark, [report()] * 20).repartition(2))})
     assert values(bronze.read(RAW_TABLE), "month") == [2]
 
 
+def test_a_build_that_stops_before_telling_the_catalog_can_be_repeated(spark, lakehouse, tmp_path):
+    _refine(spark, lakehouse, tmp_path, [report(carrier="MM")])
+    raw = {RAW_TABLE: [report(carrier="MM"), report()]}
+    silver.clean(DataFolder(spark, write_folder(tmp_path, raw)), lakehouse.silver)
+    with stopped_at(SwapTable, "switch", after=True):
+        gold.build_star(lakehouse.silver, lakehouse.gold)
+    gold.build_star(lakehouse.silver, lakehouse.gold)
+    facts = gold.stored_facts(lakehouse.gold)
+    assert values(facts, "carrier_id", "carrier") == [(1, "MM"), (2, "AA")]
+
+
 def test_sql_and_dataframe_questions_agree_on_a_stored_star(spark, awkward_dir):
     star = inputs.built_star(spark, awkward_dir)
     own = {"members": "SELECT COUNT(*) FROM dim_carrier WHERE carrier = :code"}

@@ -38,6 +38,7 @@ def store_reports(raw: DataFrame, path: str) -> MonthlyTable:
     """Store raw reports month by month, as a target for `merge_feed`."""
     target = MonthlyTable(raw.sparkSession, path, MERGED_REPORTS)
     undelivered = raw.withColumn("delivery_id", F.lit(None).cast("bigint"))
+    target.finish_rewrite()
     target.replace(target.stored_periods(), undelivered)
     return target
 

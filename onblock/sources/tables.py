@@ -4,6 +4,7 @@ All assume one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -73,7 +74,11 @@ class SwapTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current content."""
-        self._save(self._conformed(rows).write.mode("append"), self.live_folder())
+        writer = self._conformed(rows).write.mode("append")
+        # A job commits all task output under its attempt number. With the default, which is always
+        # 0, that would include the output of an earlier append that was killed.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        self._save(writer, self.live_folder())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, leaving the files of all others alone."""
@@ -155,12 +160,13 @@ class MonthlyTable:
         The new rows are saved in full before any old ones go. If the job stops while the periods
         are exchanged, the next call first finishes that exchange, so no row is lost.
         """
-        self._finish_rewrite()
+        self.finish_rewrite()
         change(self.read(periods)).write.mode("overwrite").parquet(self._pending)
         files.write_marker(self.spark, f"{self._pending}/_PERIODS", json.dumps(sorted(periods)))
-        self._finish_rewrite()
+        self.finish_rewrite()
 
-    def _finish_rewrite(self) -> None:
+    def finish_rewrite(self) -> None:
+        """Complete a `rewrite` that stopped after saving its new rows, if there is one."""
         periods = files.read_marker(self.spark, f"{self._pending}/_PERIODS")
         if periods:
             self.replace(json.loads(periods), read_parquet(self.spark, self._pending, self.schema))

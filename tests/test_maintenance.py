@@ -13,7 +13,7 @@ from onblock.plans.gold import stored_members
 from onblock.schemas import FACT_TABLE, FEED
 from onblock.sources.layers import Layer
 from onblock.sources.scratch import materialize
-from onblock.sources.tables import SwapTable
+from onblock.sources.tables import MonthlyTable, SwapTable
 from tests.comparison import assert_same_rows, expected
 from tests.failures import stopped_at
 from tests.rows import at, delivery, frame, report, values
@@ -136,3 +136,14 @@ def test_a_later_feed_run_touches_only_the_months_delivered_since(spark, tmp_pat
     corrections.apply_feed(raw, frame(spark, early + late, FEED), str(tmp_path), since)
     assert values(summary.read(), "month", "total_flights") == [(1, 11), (2, 12)]
     assert _files(f"{tmp_path}/reports", f"period={2001 * 12}") == january
+
+
+def test_a_fresh_start_is_not_undone_by_an_unfinished_merge(spark, tmp_path):
+    feed = frame(spark, [delivery(1, "2006-01-09", airport="YYY")], FEED)
+    quarantine = SwapTable(spark, f"{tmp_path}/out", FEED)
+    target = corrections.store_reports(frame(spark, [report(arr_flights=1)]), f"{tmp_path}/in")
+    with stopped_at(MonthlyTable, "replace"):
+        corrections.merge_feed(target, feed, quarantine)
+    corrections.store_reports(frame(spark, [report(arr_flights=2)]), target.path)
+    corrections.merge_feed(target, feed, quarantine)
+    assert values(target.read(), "airport", "arr_flights") == [("XXX", 2), ("YYY", 10)]

@@ -34,6 +34,15 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert values(table.read(), "month") == [1]
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path):
+    table, rows = SwapTable(spark, str(tmp_path), REPORTS), frame(spark, [report(month=2)])
+    table.replace(frame(spark, [report(month=1)]))
+    # This is where the output of a finished task waits for the end of its job.
+    rows.write.parquet(f"{table.live_folder()}/_temporary/0/task_200101010000_0001_m_000000")
+    table.append(rows)
+    assert values(table.read(), "month") == [1, 2]
+
+
 def test_no_old_partition_survives_where_overwrites_are_dynamic(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table = SwapTable(spark, str(tmp_path), REPORTS, ["year"])

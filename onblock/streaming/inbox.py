@@ -1,11 +1,13 @@
 """Folders that input arrives in, as streams, and replaying archived input through them."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onblock.schemas import FEED, LANDING_LINES
+from onblock.sources.files import qualified
 from onblock.sources.scratch import materialize
 from onblock.streaming.job import StreamingJob
 
@@ -19,13 +21,14 @@ def feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 def landing_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of the CSV files that arrive in a folder. Large files are split over tasks.
 
-    A file that many writers produced may come as a folder `file_name=NAME` of numbered parts.
-    Like a single file, such a folder has to be moved into the inbox complete.
+    A file is known by its path within the inbox. One that many writers produced may come as a
+    folder `file_name=NAME` of numbered parts. Either has to be moved into the inbox complete.
     """
+    depth = len(re.findall("[^/]+", qualified(spark, inbox)))
     text = spark.readStream.option("recursiveFileLookup", True).text(inbox)
     return text.select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("path"),
+        F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
 
@@ -35,8 +38,9 @@ def _file_name(path: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # Paths are URIs, and a folder of parts escapes its name once more.
-    folder_of_parts = F.regexp_substr(path, F.lit("(?<=/file_name=)[^/]+(?=/[^/]+$)"))
-    return decoded(F.coalesce(decoded(folder_of_parts), F.substring_index(path, "/", -1)))
+    part = "(^|/)file_name=([^/]+)/[^/]+$"
+    whole_file = F.when(path.rlike(part), decoded(F.regexp_replace(path, part, "$1$2")))
+    return decoded(whole_file.otherwise(path))
 
 
 def numbered_lines(batch: DataFrame) -> DataFrame:

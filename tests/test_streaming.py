@@ -136,3 +136,32 @@ def test_landed_files_are_split_numbered_and_ingested_once(spark, configure, tmp
         ("packed.csv.gz", 1, 1, 5),
     ]
     assert values(job.quarantine.read(), "line_no", "line_text") == [(3, "x,,,,,,"), (703, "cut")]
+
+
+def test_namesakes_in_different_folders_keep_their_own_headers(spark, tmp_path):
+    inbox, minutes = tmp_path / "the inbox", ",".join(MINUTE_COLUMNS)
+    for folder, leading in {"01": "arr_flights,month", "02": "month,arr_flights"}.items():
+        (inbox / folder).mkdir(parents=True)
+        (inbox / folder / "report.csv").write_text(f"{leading},{minutes}\n2,7,,,,,,\n")
+    job = LandingIngest(spark, f"{tmp_path}/job")
+    job.catch_up(landing_stream(spark, f"{inbox}/"))
+    assert values(job.read(), "file_name", "rejected", "total_flights") == [
+        ("01/report.csv", 0, 2),
+        ("02/report.csv", 0, 7),
+    ]
+
+
+def test_a_running_job_picks_up_deliveries_as_they_come(spark, tmp_path):
+    job, inbox = MonthlyPunctuality(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(feed_stream(spark, str(inbox)), interval="100 milliseconds")
+    try:
+        for number, flights in enumerate([10, 25], 1):
+            correction = delivery(number, f"2006-01-0{number}", arr_flights=flights)
+            frame(spark, [correction], FEED).write.mode("append").parquet(str(inbox))
+            # The first wait can end with a look at the inbox that began before the write did.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert values(job.read(), "reports", "total_flights") == [(1, flights)]
+    finally:
+        query.stop()

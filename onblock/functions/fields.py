@@ -65,8 +65,11 @@ def narrowest_type(value: Column) -> Column:
 def lenient_cast(value: Column, data_type: DataType) -> Column:
     """The value in the given type, or null if it has none.
 
-    Exports often print counts with decimals, as in `89.00`; a whole-number type drops these.
+    Exports print counts with decimals, as in `89.00`, and share a flight out among its causes. A
+    whole-number type takes the nearest value, because cutting decimals off would shrink all sums.
     """
     if isinstance(data_type, IntegralType):
-        return F.coalesce(value.try_cast(data_type), value.try_cast("double").try_cast(data_type))
+        rounded = F.rint(value.try_cast("double")).try_cast(data_type)
+        has_decimals = value.cast("string").contains(".")
+        return F.when(has_decimals, rounded).otherwise(value.try_cast(data_type))
     return value.try_cast(data_type)

@@ -4,6 +4,9 @@ Both jobs keep a log of versions. It includes withdrawals, so an old version tha
 neither overwrites nor revives anything.
 """
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -87,9 +90,10 @@ class LiveStar(VersionsJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         periods = periods_of(batch)
-        self.versions.add(batch, batch_id, periods)
         # Members are stored before the facts that refer to them.
-        concurrently(self.spark, lambda each: self._add_members(batch, each), DIMENSIONS)
+        steps = [partial(self._add_members, batch, dimension) for dimension in DIMENSIONS]
+        steps.append(partial(self.versions.add, batch, batch_id, periods))
+        concurrently(self.spark, operator.call, steps)
         live_reports = latest_versions(self.versions.read(periods)).where(is_live())
         self.facts.replace(periods, to_fact_rows(live_reports, self.members()))
 

@@ -1,5 +1,8 @@
 """Ingest CSV files into bronze as they land."""
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -7,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from onblock.functions.measures import total
 from onblock.operators.landing import sifted_records
 from onblock.schemas import LANDED_REPORTS, QUARANTINED_LINES, typed
+from onblock.session import concurrently
 from onblock.sources.tables import BatchTable
 from onblock.streaming.inbox import numbered_lines
 from onblock.streaming.job import StreamingJob
@@ -25,10 +29,14 @@ class LandingIngest(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = numbered_lines(batch)
+        receipts = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+        tables = [self.reports, self.quarantine, self.receipts]
         with sifted_records(lines) as (accepted, rejected):
-            self.reports.add(accepted, batch_id)
-            self.quarantine.add(rejected, batch_id)
-        self.receipts.add(lines.groupBy("file_name").agg(F.count("*").alias("lines")), batch_id)
+            writes = [
+                partial(table.add, rows, batch_id)
+                for table, rows in zip(tables, [accepted, rejected, receipts], strict=True)
+            ]
+            concurrently(self.spark, operator.call, writes)
 
     def read(self) -> DataFrame:
         """Per file: its stored accepted and rejected records, and the flights of the former."""

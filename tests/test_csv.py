@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from onblock.functions.fields import is_whole_line, split_fields, unquoted
+from onblock.operators.cleaning import cast_to_declared_types
 from onblock.operators.landing import infer_types
 from onblock.plans.bronze import LANDED_TABLE, QUARANTINE_TABLE, ingest_lines
 from onblock.schemas import CARRIER_LOOKUP, LANDING_LINES, MINUTE_COLUMNS, REPORTS
@@ -45,6 +46,13 @@ def test_columns_are_taken_by_name(spark, tmp_path, multi_line, line_end):
     ]
 
 
+def test_fractional_counts_are_rounded_whether_declared_or_inferred(spark, tmp_path):
+    (tmp_path / "reports.csv").write_text("nas_ct\n0.4\n0.5\n1.5\n2.6\n-2.6\n3e10\n")
+    declared, inferred = read_csv(spark, str(tmp_path), REPORTS), read_csv(spark, str(tmp_path))
+    for rows in (declared, cast_to_declared_types(inferred)):
+        assert values(rows, "nas_ct") == [None, -3, 0, 0, 2, 3]
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a,b,c\n1,2.5,x\n")
     assert read_csv(spark, str(tmp_path)).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]

@@ -186,7 +186,7 @@ def _query(settings: Settings, options: Options) -> Results:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="onblock", description=__doc__)
     parser.add_argument("--settings", type=Path, help="TOML file that locates input and layers")
-    parser.add_argument("--output", help="write results as Parquet under this folder")
+    parser.add_argument("--output", help="write each result to a new Parquet folder in here")
     parser.add_argument("--rows", type=int, default=50, help="rows to print of each result")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -257,7 +257,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"onblock: {problem}\n")
     for name, rows in results.items():
         if options.output:
-            rows.write.mode("overwrite").parquet(f"{options.output}/{name}")
+            rows.write.parquet(f"{options.output}/{name}")
         else:
             print(name)
             rows.show(options.rows, truncate=60)

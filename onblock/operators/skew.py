@@ -26,12 +26,6 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, known, same_key, "left_anti")
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Stored rows in at least one task per core. Only a table too small for that is shuffled."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
-
-
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of its `copies`. Copies merge before the shuffle."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from onblock.functions.fields import lenient_cast
-from onblock.operators.skew import spread
 from onblock.schemas import DIMENSIONS, LAYER_TABLES, MINUTE_COLUMNS, RAW_TABLE
 from onblock.session import concurrently
 from onblock.sources.folder import TableSource
@@ -35,6 +34,12 @@ class SchemaError(ValueError):
     """An input doesn't have the columns that it is declared to have."""
 
 
+def _spread(stored: DataFrame) -> DataFrame:
+    """Stored rows in at least one task per core. Only a table too small for that is shuffled."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows as a new folder of CSV files. Null and empty text both become an empty field."""
     rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
@@ -92,7 +97,7 @@ class CsvFolder:
 
         def write(table: str) -> None:
             rows = source.read(table)
-            write_csv(spread(rows) if table == RAW_TABLE else rows, self._location(table))
+            write_csv(_spread(rows) if table == RAW_TABLE else rows, self._location(table))
 
         concurrently(self.spark, write, tables)
 

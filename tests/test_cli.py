@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from onblock import inputs
 from onblock.cli import main
@@ -163,6 +164,16 @@ def test_results_are_printed_without_an_output_folder(small_dir, capsys):
     assert "delayed_flight_percentage" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_result_never_replaces_an_existing_folder(small_dir, tmp_path):
+    unrelated = tmp_path / "delayed_pct" / "notes.txt"
+    unrelated.parent.mkdir()
+    unrelated.touch()
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["--output", str(tmp_path), "query", "delayed_pct", "--folder", small_dir])
+    assert unrelated.exists()
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])

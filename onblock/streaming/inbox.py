@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from onblock.schemas import FEED, LANDING_LINES
 from onblock.sources.files import qualified
@@ -12,10 +13,15 @@ from onblock.sources.scratch import materialize
 from onblock.streaming.job import StreamingJob
 
 
+def _reader(spark: SparkSession) -> DataStreamReader:
+    # By default, Spark passes over a file that is a week older than the newest it has seen.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in the Parquet files that arrive in a folder."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(FEED).options(**limits).parquet(inbox)
+    return _reader(spark).schema(FEED).options(**limits).parquet(inbox)
 
 
 def landing_stream(spark: SparkSession, inbox: str) -> DataFrame:
@@ -25,7 +31,7 @@ def landing_stream(spark: SparkSession, inbox: str) -> DataFrame:
     folder `file_name=NAME` of numbered parts. Either has to be moved into the inbox complete.
     """
     depth = len(re.findall("[^/]+", qualified(spark, inbox)))
-    text = spark.readStream.option("recursiveFileLookup", True).text(inbox)
+    text = _reader(spark).option("recursiveFileLookup", True).text(inbox)
     return text.select(
         F.col("value").alias("line_text"),
         F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "").alias("path"),

@@ -1,6 +1,8 @@
 """Streaming jobs between batches, and when they stop in the middle of one."""
 
 import gzip
+import os
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -165,3 +167,14 @@ def test_a_running_job_picks_up_deliveries_as_they_come(spark, tmp_path):
             assert values(job.read(), "reports", "total_flights") == [(1, flights)]
     finally:
         query.stop()
+
+
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    job = SilverCleaning(spark, str(tmp_path))
+    _deliver(job, [delivery(1, "2006-01-05", month=1)])
+    frame(spark, [delivery(2, "2006-01-05", month=2)], FEED).write.parquet(f"{tmp_path}/archive")
+    for file in (tmp_path / "archive").glob("*.parquet"):
+        os.utime(file, (at("2006-01-05").timestamp(),) * 2)
+        shutil.copy2(file, tmp_path / "inbox")
+    job.catch_up(feed_stream(spark, f"{tmp_path}/inbox"))
+    assert values(job.read(), "month") == [1, 2]

@@ -145,8 +145,10 @@ class Database:
         next attempt inserts whatever is still missing.
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
-            # The shuffle keeps the search for the rows from being confined to the few writers.
-            rows = missing_rows(self.read(table)).repartition(self.connections)
+            missing = missing_rows(self.read(table))
+            # Rows go to writers by their content. If a lost executor makes Spark search again, it
+            # finds fewer, and dealing those out in turn would give some to writers that are done.
+            rows = missing.repartition(self.connections, *missing.columns)
             try:
                 self._write(table, rows, "append")
                 return

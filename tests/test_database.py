@@ -82,6 +82,20 @@ def test_a_repeated_task_doubles_no_appended_fact(spark, database, repeat_a_task
     assert writes.count(FACT_TABLE) == 2
 
 
+def test_a_row_keeps_its_writer_when_fewer_rows_are_missing(spark, database, monkeypatch):
+    database.replace("numbers", spark.range(1))
+    assignments = []
+
+    def record(self, table, rows, mode):
+        tasks = rows.selectExpr("id", "spark_partition_id() AS task")
+        assignments.append(set(values(tasks, "id", "task")))
+
+    monkeypatch.setattr(Database, "_write", record)
+    database.append_missing("numbers", lambda stored: spark.range(200))
+    database.append_missing("numbers", lambda stored: spark.range(200).where("id % 3 = 0"))
+    assert assignments[1] < assignments[0]
+
+
 def test_the_database_keeps_spellings_apart_and_enforces_the_keys(spark, database):
     append_to_star(database, frame(spark, [report()]))
     (first_member,) = values(database.read(AIRPORT.table), "airport", "airport_id")

@@ -25,8 +25,6 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Every sort and aggregation claims a whole page, by default of up to 64 MB, for its first row.
-    "spark.buffer.pageSize": "4m",
 }
 
 _MAX_CONCURRENT_JOBS = 8

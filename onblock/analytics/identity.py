@@ -1,59 +1,22 @@
-"""Airport codes that are one airport, because a chain of shared names connects them.
-
-Groups are connected components, found by alternating large-star and small-star steps (Kiveris et
-al., "Connected Components in MapReduce and Beyond", 2014). Long chains shrink by a factor in each
-step, and no step gathers a group: it takes minimums and joins them back.
-
-A link is a row (`airport`, `parent`) in which the parent is the smaller code.
-"""
+"""Airport codes that are one airport, because a chain of shared names connects them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.operators.cleaning import standardize_text
+from onblock.operators.components import component_roots
 from onblock.operators.skew import lookup_join
 from onblock.sources.scratch import materialize
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("airport").agg(F.min("parent").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its parent up to that parent's smallest parent."""
-    above = _smallest_parents(links).withColumnRenamed("airport", "parent")
-    moved = lookup_join(links, above, "parent", "left")
-    return moved.select("airport", F.coalesce("smallest", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each code's link to its smallest parent, and hang its other parents under that one."""
-    is_smallest = F.col("parent") == F.col("smallest")
-    child = F.when(is_smallest, F.col("airport")).otherwise(F.col("parent"))
-    joined = lookup_join(links, _smallest_parents(links), "airport")
-    return joined.select(child.alias("airport"), F.col("smallest").alias("parent")).distinct()
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether each code has at most one parent, and no parent has one itself."""
-    roles = links.select("airport").union(links.select("parent").distinct())
-    return roles.groupBy("airport").count().where(F.col("count") > 1).isEmpty()
-
-
 def identity_groups(raw: DataFrame) -> DataFrame:
     """Each standardised airport code with the smallest code of its group and the group's size."""
     spellings = standardize_text(raw.select("airport", "airport_name"))
     sightings = materialize(spellings.where(F.col("airport") != "").distinct())
     named = sightings.where(F.col("airport_name") != "")
-    first_codes = named.groupBy("airport_name").agg(F.min("airport").alias("parent"))
-    links = materialize(
-        lookup_join(named, first_codes, "airport_name")
-        .where(F.col("airport") != F.col("parent"))
-        .select("airport", "parent")
-        .distinct()
-    )
-    while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+    first_codes = named.groupBy("airport_name").agg(F.min("airport").alias("first_code"))
+    namesakes = lookup_join(named, first_codes, "airport_name").select("airport", "first_code")
+    links = component_roots(namesakes).withColumnRenamed("node", "airport")
 
     members = (
         sightings.select("airport")

@@ -54,16 +54,21 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     return remove
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a short file; empty if there is no such file."""
     file_system, location = _resolve(spark, path)

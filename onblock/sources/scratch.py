@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -57,6 +57,17 @@ def short_lived_steps() -> Iterator[None]:
         yield
 
 
+def materialize_last(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of some steps, and remove the tables they wrote on the way to it."""
+    with ExitStack() as removals:
+        token = _STEP_REMOVALS.set(removals)
+        try:
+            rows = steps()
+        finally:
+            _STEP_REMOVALS.reset(token)
+        return materialize(rows)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of metadata, or none, as a DataFrame that needs no Python workers to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,5 +1,6 @@
 """Moving texts and number arrays between Spark and Python tasks in batches of bounded size."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -53,6 +54,33 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def _weighed_batches(records: Iterator[dict]) -> Iterator[Records]:
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        size += sum(map(sys.getsizeof, record.values()))
+        if size >= _SLICE_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def map_records(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Apply a generator to each partition's stream of rows, for work that keeps a file open."""
+    ship_package(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.to_pylist())
+        for batch in _weighed_batches(work(records)):
+            yield _as_batch(batch, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns | Records], schema: str
 ) -> DataFrame:

@@ -6,9 +6,10 @@ between the characters that are read as a space.
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -72,6 +73,22 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def hash_list(self) -> list[int]:
+        """The hashes as a list, which is faster to walk word by word."""
+        return self.hashes.tolist()
+
+    def by_text(self) -> Iterator["Words"]:
+        """The words of each text on their own."""
+        for first, end in pairwise(self.bounds.tolist()):
+            own = slice(first, end)
+            bounds = np.array([0, end - first])
+            yield Words(self.hashes[own], self.starts[own], self.ends[own], bounds)
+
+    def numbers(self) -> np.ndarray:
+        """For each word, how many words its text has before it."""
+        return np.arange(len(self.hashes)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
+
     def text_numbers(self) -> np.ndarray:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))

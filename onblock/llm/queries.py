@@ -1,22 +1,87 @@
 """The corpus operators, applied with their production settings to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock.llm.decontamination import find_contamination
+from onblock.llm.html_text import extract_main_text
 from onblock.llm.jaccard import similarity_components
+from onblock.llm.lexicon_fit import fit_lexicon
 from onblock.llm.mixing import mix_sources
+from onblock.llm.passages import remove_repeated_passages
 from onblock.llm.quality import judge_quality
+from onblock.llm.secret_scan import BASE_KINDS, scan_secrets
 from onblock.llm.sharding import write_shards
 from onblock.llm.tables import read_table
+from onblock.llm.toxicity import score_toxicity
+from onblock.llm.warc import WebArchive
 from onblock.sources.scratch import scratch_folder
 
+TOXIC_SCORE = 0.3
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon learned from the labels that aren't held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_toxicity(docs, fit_lexicon(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "terms")
+
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality signals, and whether its own and its host's record keep it."""
     return judge_quality(read_table(spark, folder, "documents"))
 
 
+def _findings(field: str, *values: str) -> Column:
+    return F.filter("findings", lambda finding: finding[field].isin(*values))
+
+
+def _span_list(findings: Column) -> Column:
+    spans = F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+    return F.array_join(spans, ",")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's credentials: counts, spans, and how many look live or like examples."""
+    base = [kind.name for kind in BASE_KINDS]
+
+    def count(field: str, value: str) -> Column:
+        return F.size(_findings(field, value)).cast("long").alias(f"n_{value}")
+
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count("kind", name) for name in base),
+        F.sha2(_span_list(_findings("kind", *base)), 256).alias("base_sha256"),
+        _span_list(F.col("findings")).alias("spans"),
+        count("verdict", "live"),
+        count("verdict", "example"),
+        "findings",
+    )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("passages").alias("n_passages"),
+        "removed_words",
+        F.array_distinct("passages.source_doc_id").alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and read every record back through the index."""
+    archive = WebArchive(spark, scratch_folder(spark, "archive"))
+    archive.write(read_table(spark, folder, "pages"))
+    return archive.read_records(archive.index()).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The draws of a temperature mixture that is as large as the corpus."""
     return mix_sources(read_table(spark, folder, "documents"), columns=["doc_id", "source"])
@@ -38,3 +103,9 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     found = find_contamination(docs, benchmark)
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article as plain text."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

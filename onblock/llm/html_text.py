@@ -7,6 +7,7 @@ kept, with those siblings that continue it, less the menus, adverts and comments
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,8 +34,11 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 _STATE_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
-_TEXT_TAGS = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "table", "ul"}
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_GROUPING_TAGS = {"blockquote", "dl", "figure", "ol", "ul"}
+_TEXT_TAGS = HEADINGS | _GROUPING_TAGS | {"p", "pre", "table"}
 _PARAGRAPH_TAGS = HEADINGS | {"address", "caption", "dd", "dt", "figcaption", "li", "p", "pre"}
+_NEVER_MENUS = _PARAGRAPH_TAGS | {"td", "th", "tr"}
 _COMMAS = ",،、，"
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
@@ -44,7 +48,7 @@ _MENU_LINK_DENSITY = 0.7
 
 def _name_words(element: Element) -> set[str]:
     names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "itemprop"))
-    parted = (re.split("[^a-z]+", name) for name in names.split())
+    parted = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
     return {word for words in parted if _STATE_WORDS.isdisjoint(words) for word in words}
 
 
@@ -106,69 +110,86 @@ def _outside_furniture(page: Page, headlines: Counter) -> list[Block]:
     return [block for block in page.blocks if block.element not in furniture]
 
 
-def _points(blocks: list[Block]) -> Counter:
+def _points(blocks: list[Block], shares: Sequence[float]) -> Counter:
     points = Counter()
     for text, link_chars, element in blocks:
         length = len(text) - link_chars
         earned = min(length / 25, 1) + min(length / 100, 3) + sum(map(text.count, _COMMAS))
         ancestor = element.parent if element.tag in _PARAGRAPH_TAGS else element
-        for share in _SHARES_BY_LEVEL:
+        for share in shares:
             if ancestor:
                 points[ancestor] += share * earned
                 ancestor = ancestor.parent
     return points
 
 
-def _bonus(element: Element, headlines: Counter) -> float:
-    by_mark = 3 if _is_landmark(element) else 1.5 if _name_words(element) & _ARTICLE_WORDS else 1
-    return by_mark * (1.5 if element.parent and headlines[element] else 1)
-
-
-def _whole_container(best: Element, chars: Counter) -> Element:
-    """The article that an element is part of, or else its outermost wrapper with no other text."""
-    container, ancestor = best, best
-    while ancestor:
-        if ancestor.tag == "article":
-            return ancestor
-        if ancestor.tag in _TEXT_TAGS - {"table"} or chars[ancestor] == chars[container]:
-            container = ancestor
-        ancestor = ancestor.parent
-    return container
-
-
-def _continues(sibling: Element, top: Element, scores: Counter, best: Element) -> bool:
-    if sibling.tag in HEADINGS and top.tag == "article":
-        return sibling.tag == "h1"
-    same_kind = sibling.tag == top.tag and (
-        sibling.attributes.get("class", "") == top.attributes.get("class") or top.tag == "section"
-    )
-    is_text = sibling.tag in _TEXT_TAGS and not _is_landmark(top)
-    is_rich = scores[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * scores[best])
-    return same_kind or is_text or (is_rich and (sibling.tag == top.tag or not _is_landmark(top)))
+class _ScoredPage:
+    """A page without its furniture, and the figures by which its containers are judged."""
+
+    def __init__(self, page: Page) -> None:
+        self.elements = page.elements
+        headlines = [element for element in page.elements if element.tag == "h1"]
+        self.headed = {headline.parent for headline in headlines}
+        self.headlines = _totals(page, Counter(headlines))
+        self.blocks = _outside_furniture(page, self.headlines)
+        self.chars, link_chars = _characters(page, self.blocks)
+        self.density = {element: link_chars[element] / size for element, size in self.chars.items()}
+        points = _points(self.blocks, _SHARES_BY_LEVEL)
+        self.scores = Counter({each: n * (1 - self.density[each]) for each, n in points.items()})
+
+    def merit(self, element: Element) -> float:
+        """An element's score, raised if it is marked as an article or holds the headline."""
+        is_named = not _ARTICLE_WORDS.isdisjoint(_name_words(element))
+        by_mark = 3 if _is_landmark(element) else 1.5 if is_named else 1
+        return self.scores[element] * by_mark * (3 if element in self.headed else 1)
+
+    def wrapper(self, element: Element) -> Element:
+        """The outermost ancestor that adds no other text, or that is a list or quotation."""
+        while (parent := element.parent) and element.tag != "article":
+            if self.chars[parent] > self.chars[element] and parent.tag not in _GROUPING_TAGS:
+                break
+            element = parent
+        return element
+
+    def continuations(self, top: Element, best_score: float) -> Iterator[Element]:
+        """The siblings that belong to the article: its headline, and more of its paragraphs.
+
+        Only a sibling's own paragraphs count, because a thread of comments has none.
+        """
+        siblings = [each for each in self.chars if each.parent is top.parent and each is not top]
+        own_points = _points(self.blocks, [1]) if siblings else {}
+        needed = max(min(_SIBLING_POINTS, best_score), _SIBLING_SHARE * best_score)
+        rich = {self.wrapper(each) for each, points in own_points.items() if points >= needed}
+        for sibling in siblings:
+            same_class = sibling.attributes.get("class", "") == top.attributes.get("class")
+            if sibling.tag == top.tag:
+                continues = same_class or sibling in rich
+            else:
+                continues = not _is_landmark(top) and (sibling.tag in _TEXT_TAGS or sibling in rich)
+            if continues or (self.headlines[sibling] and not self.headlines[top]):
+                yield sibling
+
+    def article(self) -> list[Block]:
+        """The blocks of the best container and its continuations, without lists of links."""
+        best = max(self.scores, key=self.merit, default=None)
+        if not self.scores[best]:
+            return []
+        top = best
+        while top and top.tag != "article":
+            top = top.parent
+        top = top or self.wrapper(best)
+        menus = {each for each, density in self.density.items() if density > _MENU_LINK_DENSITY}
+        kept = {top} | set(self.continuations(top, self.scores[best])) - menus
+        for element in self.elements:
+            if element.parent in kept and (element not in menus or element.tag in _NEVER_MENUS):
+                kept.add(element)
+        return [block for block in self.blocks if block.element in kept]
 
 
 def main_text(source: str) -> str:
     """A page's article: its blocks in order, one per line, with white space collapsed."""
     page = Page(source.removeprefix("\ufeff"), _is_inline_furniture)
-    headlines = _totals(page, Counter(each for each in page.elements if each.tag == "h1"))
-    blocks = _outside_furniture(page, headlines)
-    chars, link_chars = _characters(page, blocks)
-    density = {element: link_chars[element] / size for element, size in chars.items()}
-    scores = Counter({each: n * (1 - density[each]) for each, n in _points(blocks).items()})
-    best = max(scores, key=lambda each: scores[each] * _bonus(each, headlines), default=None)
-    if not scores[best]:
-        return ""
-
-    top = _whole_container(best, chars)
-    kept = {top}
-    for element in filter(chars.__contains__, page.elements[1:]):
-        is_menu = density[element] > _MENU_LINK_DENSITY
-        if element.parent in kept:
-            if not is_menu or element.tag in _PARAGRAPH_TAGS or element.tag in ("td", "th", "tr"):
-                kept.add(element)
-        elif element.parent is top.parent and not is_menu and _continues(element, top, scores, best):
-            kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept)
+    return "\n".join(block.text for block in _ScoredPage(page).article())
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:

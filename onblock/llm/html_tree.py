@@ -15,7 +15,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # Element names, grouped by how the HTML standard has them parsed and displayed.
 _RAW_TEXT = "script style title textarea noscript noframes noembed iframe".split()
@@ -72,7 +72,7 @@ def _tokens(source: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source.lower())}
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:

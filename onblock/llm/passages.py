@@ -99,8 +99,9 @@ def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Records:
             }
             for source, anchors in by_source.items()
             if len(anchors) >= rules.min_seeds
-            for chain in chain_anchors(anchors, 2 * rules.reach)
-            if len(chain) >= rules.min_seeds
+            for rank, chain in enumerate(chain_anchors(anchors, 2 * rules.reach))
+            # A stuttering passage matches one seed again and again, which makes no chain.
+            if rank == 0 or len(chain) >= rules.min_seeds
         )
     return chains
 

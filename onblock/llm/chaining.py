@@ -104,8 +104,10 @@ def _runs_after(text: list, source: list, x: int, y: int) -> Iterator[Alignment]
 
 def _runs_before(text: list, source: list, x: int, y: int) -> list[Alignment]:
     mirrored = _runs_after(text[:x][::-1], source[:y][::-1], 0, 0)
-    runs = [Alignment(x - r.end, x - r.start, y - r.source_end, y - r.source_start) for r in mirrored]
-    return runs[::-1]
+    return [
+        Alignment(x - run.end, x - run.start, y - run.source_end, y - run.source_start)
+        for run in reversed(list(mirrored))
+    ]
 
 
 def align_chain(

@@ -165,8 +165,8 @@ class WebArchive:
             .repartition(self._tasks, "file", F.floor(F.col("offset") / _BYTES_PER_READ))
             .sortWithinPartitions("file", "offset")
         )
-        read_files = partial(_read_files, self._records, max_gap)
-        return map_records(entries, read_files, f"{_INDEX_SCHEMA}, target_uri string, payload binary")
+        schema = f"{_INDEX_SCHEMA}, target_uri string, payload binary"
+        return map_records(entries, partial(_read_files, self._records, max_gap), schema)
 
     def read_pages(self, selected: DataFrame) -> DataFrame:
         """The `page_id`, `url` and `html` of some index rows. Each payload is fetched once."""

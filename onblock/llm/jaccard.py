@@ -212,7 +212,7 @@ def similarity_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component, that with the smallest id. Rows without an id all stay."""
     components = similarity_components(docs, width, percent)
-    surplus = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    surplus = materialize(components.where("doc_id <> component_id").select("doc_id"))
     named = one_row_per_id(docs)
     kept = named.join(surplus, named["doc_id"] == surplus["doc_id"], "left_anti")
     return kept.union(docs.where(F.col("doc_id").isNull()))

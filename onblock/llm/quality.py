@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onblock.llm.documents import WORD, bound, packed_row, whole_text, words
-from onblock.sources.scratch import materialize
+from onblock.sources.scratch import materialize, materialize_last
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -155,5 +155,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    return _judge(docs, packed_row(docs.columns), rules).where("kept").select("row.*")
+    """The rows that `judge_quality` keeps, with all their columns. No copy of them is stored."""
+    key = F.struct("doc_id", F.xxhash64(whole_text(), "source").alias("digest")).alias("key")
+    rejected = materialize_last(lambda: _judge(docs, key, rules).where("NOT kept").select("key"))
+    keyed = docs.select(packed_row(docs.columns), key)
+    return keyed.join(rejected, "key", "left_anti").select("row.*")

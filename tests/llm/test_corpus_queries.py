@@ -43,9 +43,9 @@ def texts(typical_dir) -> dict[int, str]:
     return _column(typical_dir, "documents", "text")
 
 
-def test_toxicity_is_accurate_on_held_out_labels(spark, typical_dir):
-    folder = typical_dir.removesuffix("0.01") + "0.1"
-    scored, labels = by_id(queries.toxicity(spark, folder)), _column(folder, "labels", "toxic")
+def test_toxicity_is_accurate_on_held_out_labels(spark, large_dir):
+    scored = by_id(queries.toxicity(spark, large_dir))
+    labels = _column(large_dir, "labels", "toxic")
     outcomes = Counter((labels[n], scored[n].predicted) for n in labels if scored[n].held_out)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.9
 

@@ -24,7 +24,7 @@ def test_exactly_the_oversized_buckets_are_split(spark):
     sizes = [n % 40 for n in range(300)] + [450] * 60 + [LIMIT // 2, 100_000]
     docs = documents(spark, [(n, "é" * size) for n, size in enumerate(sizes)])
     bits = F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0")
-    wanted = _split([tuple(r) for r in docs.select(bits, "doc_id", F.octet_length("text")).collect()])
+    wanted = _split(docs.select(bits, "doc_id", F.octet_length("text")).collect())
     assert dict(values(assign_shards(docs, LIMIT), "doc_id", "hash_prefix")) == wanted
 
 

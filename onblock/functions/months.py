@@ -4,12 +4,18 @@ A *month number* counts months from January of year 0, so that consecutive month
 across year ends too. Years have four digits, which bounds any group that holds one row per month.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIRST_YEAR = 1000
 LAST_YEAR = 9999
 
+# The periods of all rows whose year or month is null, and of all whose month is impossible.
+NO_MONTH = -1
+NO_REAL_MONTH = 0
+
 SECONDS_PER_DAY = 86_400
 _MICROS_PER_SECOND = 1_000_000
 
@@ -19,6 +25,12 @@ def is_real_month() -> Column:
     return F.col("year").between(FIRST_YEAR, LAST_YEAR) & F.col("month").between(1, 12)
 
 
+def in_years(years: Collection[int | None]) -> Column:
+    """Whether `year` is one of these, which may include null."""
+    listed = F.col("year").isin([year for year in years if year is not None])
+    return listed | F.col("year").isNull() if None in years else listed
+
+
 def month_start() -> Column:
     """The first day of `year` and `month`, or null if they name no calendar month."""
     return F.when(is_real_month(), F.make_date("year", "month", F.lit(1)))
@@ -29,6 +41,14 @@ def month_number() -> Column:
     return F.col("year").cast("bigint") * 12 + F.col("month") - 1
 
 
+def period() -> Column:
+    """The month number, or else `NO_MONTH` or `NO_REAL_MONTH`. The calendar bounds their count."""
+    is_missing = F.col("year").isNull() | F.col("month").isNull()
+    return F.when(is_real_month(), month_number()).otherwise(
+        F.when(is_missing, NO_MONTH).otherwise(NO_REAL_MONTH)
+    )
+
+
 def month_number_of(day: Column) -> Column:
     """The month number of a date."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -12,3 +12,8 @@ def standardized(text: Column | str) -> Column:
 def row_digest(*columns: Column | str) -> Column:
     """SHA-256 of the columns' names and values as hex, telling null from empty text."""
     return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def named(name: str) -> Column:
+    """The column with this very name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

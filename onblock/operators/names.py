@@ -17,9 +17,9 @@ Lookups = Mapping[Dimension, DataFrame]
 
 
 def lookup_entries(lookup: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per listed code: its `standard_name` and the smallest value of any other column."""
+    """One row per listed code: its `standard_name` and, for airports, smallest `iso_country`."""
     code, name = dimension.lookup_code, dimension.lookup_name
-    others = [F.min(other).alias(other) for other in lookup.columns if other not in (code, name)]
+    others = [F.min(other).alias(other) for other in lookup.columns if other == "iso_country"]
     return (
         lookup.where(F.col(code).isNotNull())
         .groupBy(F.col(code).alias(dimension.code))
@@ -28,7 +28,7 @@ def lookup_entries(lookup: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def with_standard_name(rows: DataFrame, lookup: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replace each row's name by the standard one, if any, and add the lookup's other columns."""
+    """Replace each row's name by the standard one, if any, and add an airport's country."""
     return (
         lookup_join(rows, lookup_entries(lookup, dimension), dimension.code, "left")
         .withColumn(dimension.name, F.coalesce("standard_name", dimension.name))

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.functions.months import month_start
 from onblock.operators.cleaning import has_route, with_delay_fields
 from onblock.operators.numbering import with_sequence
 from onblock.operators.skew import lookup_join
-from onblock.schemas import MEASURES, REPORT_KEY, Dimension
+from onblock.schemas import FACTS, MEASURES, REPORT_COLUMNS, REPORT_KEY, Dimension
 
 # The rows of each dimension table.
 Members = Mapping[Dimension, DataFrame]
@@ -52,12 +52,6 @@ def with_codes(facts: DataFrame, members: Members, how: str = "inner") -> DataFr
     return facts
 
 
-def in_years_of(reports: DataFrame) -> Column:
-    """A filter that lets a scan of stored facts skip the years that these reports can't match."""
-    first, last = reports.agg(F.min("year"), F.max("year")).first()
-    return F.col("year").isNull() | F.col("year").between(first, last)
-
-
 def merge_doubled_facts(facts: DataFrame, members: Members) -> DataFrame:
     """Merge facts, given with their codes, that are equal in month, route and measures.
 
@@ -82,6 +76,12 @@ def with_flight_ids(facts: DataFrame, after: int = 0) -> DataFrame:
     return by_year.withColumn("flight_id", F.monotonically_increasing_id() + first_id)
 
 
+def new_facts(reports: DataFrame, members: Members, after: int = 0) -> DataFrame:
+    """Silver reports as rows of the fact table, with ids above `after`. Write them directly."""
+    facts = to_fact_rows(reports.select(*REPORT_COLUMNS), members)
+    return with_flight_ids(facts, after).select(*FACTS.names)
+
+
 def with_stable_flight_ids(facts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Number facts from 1 in `FACT_ORDER`, without gaps and alike on every rebuild.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from onblock.operators.reshape import union_all
+from onblock.functions.text import named
+from onblock.operators.reshape import aggregate_to_rows, labelled, union_all
 from onblock.schemas import typed
 from onblock.sources.layers import Lakehouse, Layer
 from onblock.sources.scratch import local_rows
@@ -18,6 +19,38 @@ def create_layers(lakehouse: Lakehouse) -> None:
         layer.create()
 
 
+def recover_catalog(lakehouse: Lakehouse) -> dict[str, list[str]]:
+    """Register every table that has a folder in a layer, and return their names by layer.
+
+    Columns and types come from the files, none of which is changed. Registered tables stay as they
+    are.
+    """
+    found = {layer.name: layer.stored_tables() for layer in lakehouse}
+    for layer in lakehouse:
+        for table in found[layer.name]:
+            layer.register(table)
+    return found
+
+
+def measure_columns(lakehouse: Lakehouse) -> DataFrame:
+    """Each column of the declared tables as the catalog serves it: its type, rows and nulls."""
+
+    def measure(layer: Layer, table: str) -> DataFrame:
+        rows = layer.spark.table(layer.qualified_name(table))
+        columns = {
+            name: [
+                F.lit(data_type).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(named(name).isNull()).alias("null_rows"),
+            ]
+            for name, data_type in rows.dtypes
+        }
+        measured = aggregate_to_rows(rows, "column_name", columns)
+        return labelled(measured, layer=layer.name, table_name=table)
+
+    return union_all(measure(layer, name) for layer in lakehouse for name in layer.declared_tables)
+
+
 def list_columns(lakehouse: Lakehouse) -> DataFrame:
     """Every column that the catalog reports for the declared tables."""
     spark = lakehouse.gold.spark

@@ -1,11 +1,11 @@
 """Transformation: from the silver layer to the gold star."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from onblock.operators.names import named_codes
 from onblock.operators.numbering import greatest_id
-from onblock.operators.star import Members, new_members, to_fact_rows, with_codes, with_flight_ids
+from onblock.operators.reshape import union_all
+from onblock.operators.star import Members, new_facts, new_members, with_codes
 from onblock.plans.silver import stored_lookups
 from onblock.schemas import CLEANED_TABLE, DIMENSIONS, FACT_TABLE, Dimension
 from onblock.session import concurrently
@@ -27,7 +27,7 @@ def stored_facts(gold: TableSource) -> DataFrame:
 def build_dimensions(silver: TableSource, gold: Layer) -> None:
     """Publish both dimensions with a member, under its current name, for every silver code.
 
-    Members that are already stored keep their ids and are never dropped, so the fact table of
+    Members that are already stored keep their ids and aren't dropped yet, so the fact table of
     the previous build stays valid until its successor is complete.
     """
     members, lookups = stored_members(gold), stored_lookups(silver)
@@ -36,22 +36,24 @@ def build_dimensions(silver: TableSource, gold: Layer) -> None:
     def rebuild(dimension: Dimension) -> tuple[str, DataFrame]:
         stored = members[dimension]
         codes = materialize(named_codes(reports, lookups[dimension], dimension))
-        renamed = (
-            stored.withColumnRenamed(dimension.name, "stored_name")
-            .join(codes, dimension.code, "left")
-            .withColumn(dimension.name, F.coalesce(dimension.name, "stored_name"))
-            .drop("stored_name")
-        )
+        renamed = stored.drop(dimension.name).join(codes, dimension.code)
+        unreported = stored.join(codes, dimension.code, "left_anti")
         added = new_members(codes, stored, dimension, greatest_id(stored, dimension.id))
-        return dimension.table, renamed.unionByName(added)
+        parts = [added, renamed, unreported] if stored.inputFiles() else [added]
+        return dimension.table, union_all(parts)
 
     gold.publish(dict(concurrently(gold.spark, rebuild, DIMENSIONS)))
 
 
 def build_facts(silver: TableSource, gold: Layer) -> None:
-    """Publish the fact table under the ids of the stored dimensions."""
-    facts = to_fact_rows(silver.read(CLEANED_TABLE), stored_members(gold))
-    gold.publish({FACT_TABLE: with_flight_ids(facts)})
+    """Publish the fact table, and then drop the members that only its predecessor needed."""
+    reports, members = silver.read(CLEANED_TABLE), stored_members(gold)
+    tables = {FACT_TABLE: new_facts(reports, members)}
+    for dimension, stored in members.items():
+        if gold.storage(dimension.table).generation() > 1:
+            codes = reports.select(dimension.code).distinct()
+            tables[dimension.table] = stored.join(codes, dimension.code, "left_semi")
+    gold.publish(tables)
 
 
 def build_star(silver: TableSource, gold: Layer) -> None:

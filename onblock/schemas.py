@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -34,6 +35,17 @@ MEASURES = [*COUNT_COLUMNS, *MINUTE_COLUMNS]
 REPORT_COLUMNS = [*MONTH, *TEXT_COLUMNS, *MEASURES]
 
 
+class SchemaError(ValueError):
+    """An input doesn't have the columns or types that it is declared to have."""
+
+
+def require_room_for_fractions(table: str, stored: StructType, arriving: StructType) -> None:
+    """Raise `SchemaError` if adding rows to a table would cut their doubles to whole numbers."""
+    whole = {field.name.lower() for field in stored if isinstance(field.dataType, IntegralType)}
+    if cut := sorted(whole & {field.name for field in arriving if field.dataType == DoubleType()}):
+        raise SchemaError(f"{table} has no room for fractions in {', '.join(cut)}.")
+
+
 def typed(data_type: DataType, *names: str) -> list[StructField]:
     """Nullable fields of one type."""
     return [StructField(name, data_type) for name in names]
@@ -43,6 +55,11 @@ _MONTH_FIELDS = typed(IntegerType(), *MONTH)
 _MEASURE_FIELDS = typed(IntegerType(), *COUNT_COLUMNS) + typed(DoubleType(), *MINUTE_COLUMNS)
 
 REPORTS = StructType(_MONTH_FIELDS + typed(StringType(), *TEXT_COLUMNS) + _MEASURE_FIELDS)
+# Some senders share a late flight out among its causes.
+FRACTIONAL_REPORTS = StructType(
+    [field for field in REPORTS if field.name not in MEASURES[1:]]
+    + typed(DoubleType(), *MEASURES[1:])
+)
 CLEANED_REPORTS = StructType(REPORTS.fields + typed(DateType(), "date"))
 CARRIER_LOOKUP = StructType(typed(StringType(), "carrier", "carrier_name"))
 AIRPORT_LOOKUP = StructType(typed(StringType(), "iso_country", "name", "iata_code"))
@@ -137,4 +154,5 @@ FOLDER_TABLES = {
     "prior_dim_carrier": CARRIER.schema,
     "prior_dim_airport": AIRPORT.schema,
     "prior_fact": BARE_FACTS,
+    **{f"mirror_{table}": schema for table, schema in LAYER_TABLES["bronze"].items()},
 }

@@ -36,6 +36,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which nothing may exist yet."""
+    file_system, new_location = _resolve(spark, target)
+    if file_system.exists(new_location):
+        raise FileExistsError(target)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], new_location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder that doesn't exist yet, and return a function that removes it again.
 

@@ -1,28 +1,42 @@
 """The bronze, silver and gold layers: Parquet folders that are published as catalog tables."""
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from onblock.schemas import FACT_TABLE, LAYER_TABLES
+from pyspark.sql.types import IntegerType, StructType
+
+from onblock.functions.months import in_years
+from onblock.functions.text import named
+from onblock.schemas import (
+    CLEANED_TABLE,
+    FACT_TABLE,
+    LAYER_TABLES,
+    RAW_TABLE,
+    SchemaError,
+    require_room_for_fractions,
+)
 from onblock.session import concurrently
 from onblock.sources import files
 from onblock.sources.jdbc import Database
-from onblock.sources.scratch import scratch_folder
-from onblock.sources.tables import SwapTable
+from onblock.sources.scratch import materialize, scratch_folder
+from onblock.sources.tables import SWAP_FOLDER, SwapTable
+
+VERSIONS_TABLE = "report_versions"
 
-_PARTITION_COLUMNS = {FACT_TABLE: ("year",)}
+_STORED_BY_YEAR = {RAW_TABLE, CLEANED_TABLE, FACT_TABLE, VERSIONS_TABLE}
 
 
 @dataclass(frozen=True)
 class Layer:
-    """One layer: a catalog database whose tables lie under `location`.
+    """One layer: a catalog database whose tables lie in the folders `location/TABLE`.
 
-    With a `mirror`, every table is also kept in that relational database.
+    The folders are the truth. A table has the columns that it was last published with, and one that
+    the catalog lacks is registered again from its files. With a `mirror`, every table is also kept
+    in that relational database.
     """
 
     spark: SparkSession
@@ -39,87 +53,125 @@ class Layer:
         """The table's name for use in SQL."""
         return f"{_identifier(self.database)}.{_identifier(table)}"
 
-    def storage(self, table: str, schema: StructType | None = None) -> SwapTable:
-        """The files behind a table. Only a table that the layer doesn't declare needs a schema."""
-        return SwapTable(
-            self.spark,
-            f"{self.location}/{table}",
-            self.declared_tables.get(table, schema),
-            _PARTITION_COLUMNS.get(table, ()),
-        )
+    def folder(self, table: str) -> str:
+        """The Parquet folder with a table's current rows. It is the same after every load."""
+        return f"{self.location}/{table}"
+
+    def stored_tables(self) -> list[str]:
+        """The tables that have a folder, declared or not."""
+        names = {*self._names_in(self.location), *self._names_in(self.folder(SWAP_FOLDER))}
+        return sorted(filter(self.has_table, filter(re.compile(r"[^\W_]\w*").fullmatch, names)))
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table has been created or published."""
+        folders = (self.folder(table), self.folder(f"{SWAP_FOLDER}/{table}"))
+        if not any(files.exists(self.spark, folder) for folder in folders):
+            return False
+        return table in self.declared_tables or self._has_files(table)
+
+    def storage(self, table: str) -> SwapTable:
+        """The files behind a table."""
+        return self._store(table, self.read(table).schema)
 
     def create(self) -> None:
         """Create the database and its declared tables, leaving what exists alone."""
         for table in self.declared_tables:
-            self._register(table, self.storage(table))
+            self.register(table)
+
+    def register(self, table: str) -> None:
+        """Enter a table in the catalog unless it is there. No data file is touched."""
+        if table not in self.declared_tables and not self.has_table(table):
+            raise SchemaError(f"The {self.name} layer holds no table {table}.")
+        folder = self._store(table, StructType()).open()
+        if not self.spark.catalog.tableExists(self.qualified_name(table)):
+            stored = self._has_files(table) and self.spark.read.parquet(folder).schema
+            self._create_table(table, self._store(table, stored or self.declared_tables[table]))
 
     def read(self, table: str) -> DataFrame:
         """A table, through the catalog."""
-        if table not in self.declared_tables:
-            return self.spark.table(self.qualified_name(table))
-        self._register(table, self.storage(table))
-        columns = self.declared_tables[table].names
-        return self.spark.table(self.qualified_name(table)).select(*columns)
+        self.register(table)
+        self.spark.catalog.refreshTable(self.qualified_name(table))
+        rows = self.spark.table(self.qualified_name(table))
+        return rows.select(*map(named, self._store(table, rows.schema).schema.names))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the content of tables. Readers see none of it until all are fully written."""
-        stores = {table: self.storage(table, rows.schema) for table, rows in tables.items()}
-        for table, store in stores.items():
-            self._register(table, store)
+        """Replace tables, in the given order. Readers see none until all are fully written."""
+        stores = {table: self._store(table, rows.schema) for table, rows in tables.items()}
         concurrently(self.spark, lambda table: stores[table].stage(tables[table]), tables)
         for table, store in stores.items():
-            self._point_at(table, store.switch())
-        for table in tables:
-            self._announce_change(table)
+            name = self.qualified_name(table)
+            if self.spark.catalog.tableExists(name) and self.read(table).schema != store.schema:
+                # The table is external, so this forgets its columns and leaves its files.
+                self.spark.sql(f"DROP TABLE {name}")
+            store.switch()
+            self._create_table(table, store)
+            self.spark.catalog.refreshTable(name)
+        if self.mirror is not None:
+            for table in tables:
+                self.mirror.replace(table, self.read(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a declared table."""
-        self._register(table, self.storage(table))
-        self.storage(table).append(rows)
-        self._announce_change(table)
-
-    def replace_partitions(self, table: str, rows: DataFrame) -> None:
-        """Replace those partitions of a declared table that the rows fall in."""
-        self._register(table, self.storage(table))
-        self.storage(table).replace_partitions(rows)
-        self._announce_change(table)
-
-    def _register(self, table: str, store: SwapTable) -> None:
-        if not self.spark.catalog.tableExists(self.qualified_name(table)):
-            self._create_table(table, store)
-        elif store.generation() and store.is_standby(self._location_of(table)):
-            # An earlier run stopped between switching the table and telling the catalog.
-            self._point_at(table, store.live_folder())
+        """Add rows to a table. A mirror that was up to date is sent just these."""
+        store, mirror_is_current = self._store_for(table, rows), self._mirror_is_current(table)
+        rows = materialize(rows.to(store.schema)) if mirror_is_current else rows
+        store.append(rows)
+        self.spark.catalog.refreshTable(self.qualified_name(table))
+        if mirror_is_current:
+            self.mirror.add(table, rows)
+        elif self.mirror is not None:
+            self.mirror.replace(table, self.read(table))
 
-    def _location_of(self, table: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name(table)}").collect()
-        return {label: value for label, value, _ in details}["Location"]
+    def replace_years(self, table: str, rows: DataFrame, also: Collection[int] = ()) -> None:
+        """Make the rows the whole content of their years, and of those in `also`."""
+        store, mirror_is_current = self._store_for(table, rows), self._mirror_is_current(table)
+        if not store.partition_by:
+            raise SchemaError(f"{table} isn't stored by year, so it can only be replaced whole.")
+        years = store.replace_partitions(rows, also)
+        self.spark.catalog.refreshTable(self.qualified_name(table))
+        if mirror_is_current:
+            self.mirror.add(table, self.read(table).where(in_years(years)), replacing_years=years)
+        elif self.mirror is not None:
+            self.mirror.replace(table, self.read(table))
+
+    def _mirror_is_current(self, table: str) -> bool:
+        if self.mirror is None or not self.mirror.has_table(table):
+            return False
+        return self.mirror.count(table) == self.read(table).count()
+
+    def _store_for(self, table: str, rows: DataFrame) -> SwapTable:
+        """A table's files, once it is sure that they can hold the rows' values."""
+        store = self.storage(table)
+        require_room_for_fractions(table, store.schema, rows.schema)
+        return store
+
+    def _store(self, table: str, schema: StructType) -> SwapTable:
+        declared = self.declared_tables.get(table, StructType()).names
+        names = [*(n for n in declared if n in schema.names), *schema.names]
+        ordered = StructType()
+        for name in dict.fromkeys(names):
+            ordered.add(name, schema[name].dataType)
+        has_year = "year" in schema.names and schema["year"].dataType == IntegerType()
+        by_year = ["year"] if has_year and table in _STORED_BY_YEAR else []
+        return SwapTable(self.spark, self.folder(table), ordered.toNullable(), by_year)
+
+    def _names_in(self, folder: str) -> list[str]:
+        return list(files.names_in(self.spark, folder))
+
+    def _has_files(self, table: str) -> bool:
+        names = files.names_in(self.spark, self._store(table, StructType()).open())
+        return any(name.endswith(".parquet") or "=" in name for name in names)
 
     def _create_table(self, table: str, store: SwapTable) -> None:
-        folder = store.live_folder()
-        files.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
             f"LOCATION {self._path_literal(self.location)}"
         )
-        # Partitions are left to be found in the folder instead of being listed in the catalog,
-        # so that a single change of location switches all of them at once.
+        # Partitions are left to be found in the folder, so that a swap changes no catalog entry.
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified_name(table)} "
-            f"({store.schema.toNullable().toDDL()}) "
-            f"USING parquet LOCATION {self._path_literal(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified_name(table)} ({store.schema.toDDL()}) "
+            f"USING parquet LOCATION {self._path_literal(store.path)}"
         )
 
-    def _point_at(self, table: str, folder: str) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified_name(table)} SET LOCATION {self._path_literal(folder)}"
-        )
-
-    def _announce_change(self, table: str) -> None:
-        self.spark.catalog.refreshTable(self.qualified_name(table))
-        if self.mirror is not None:
-            self.mirror.replace(table, self.read(table))
-
     def _path_literal(self, path: str) -> str:
         escaped = files.qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"

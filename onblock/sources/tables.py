@@ -8,18 +8,24 @@ import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from onblock.functions.months import is_real_month, month_number
+from onblock.functions.months import period
 from onblock.sources import files
+from onblock.sources.scratch import local_rows
+
+# Spark's readers pass over files and folders whose name starts with an underscore.
+SWAP_FOLDER = "_swap"
+_GENERATION = "_GENERATION"
+_PARTITIONS_READY = "_PARTITIONS_READY"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows in a job's output folder, which has none before the job first writes to it."""
     files.make_folder(spark, folder)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(schema).parquet(folder).to(schema.toNullable())
 
 
 def _partition_overwrite(rows: DataFrame) -> DataFrameWriter:
@@ -28,10 +34,11 @@ def _partition_overwrite(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class SwapTable:
-    """A table that is replaced blue-green: readers use one folder while the other is rewritten.
+    """A table in one fixed folder, which holds its current rows and no others.
 
-    A folder goes live when it gets a marker with the next generation number, after its last
-    file. So a failed write leaves the table as it was, and new content may be computed from old.
+    New content is written beside it and then swapped in by renaming folders. So a failed write
+    leaves the table as it was, and new content may be computed from old. A swap that is cut short
+    is finished on the next use. The table may be partitioned by one whole-number column.
     """
 
     spark: SparkSession
@@ -39,33 +46,35 @@ class SwapTable:
     schema: StructType
     partition_by: Sequence[str] = ()
 
+    def open(self) -> str:
+        """Finish any swap, create the folder if there is none, and return it."""
+        if files.exists(self.spark, self._retired):
+            self._finish_switch()
+        if self.partition_by and files.read_marker(self.spark, self._ready_marker):
+            self._finish_partitions()
+        if not files.exists(self.spark, self.path):
+            files.write_marker(self.spark, f"{self.path}/{_GENERATION}", "0")
+        return self.path
+
     def generation(self) -> int:
         """How often the table has been replaced."""
-        return max(int(files.read_marker(self.spark, self._marker(side)) or 0) for side in (0, 1))
-
-    def live_folder(self) -> str:
-        """The Parquet folder with the current content."""
-        return self._folder(self.generation())
-
-    def is_standby(self, folder: str) -> bool:
-        """Whether this is the folder that the next content will be written to."""
-        standby = self._folder(self.generation() + 1)
-        return files.qualified(self.spark, folder) == files.qualified(self.spark, standby)
+        return int(files.read_marker(self.spark, f"{self.open()}/{_GENERATION}") or 0)
 
     def read(self) -> DataFrame:
-        """The current content. It stays readable until the table is replaced a second time."""
-        return read_parquet(self.spark, self.live_folder(), self.schema)
+        """The current content. Read it again after a change."""
+        return read_parquet(self.spark, self.open(), self.schema)
 
     def stage(self, rows: DataFrame) -> None:
         """Write the next content without showing it to readers."""
-        writer = self._conformed(rows).write.option("partitionOverwriteMode", "static")
-        self._save(writer.mode("overwrite"), self._folder(self.generation() + 1))
+        if not set(self._write_staged(rows)) - {None} and self.partition_by:
+            # Plain readers take the columns from a file and the partition's type from a name.
+            self._stage_empty_partition(0)
 
-    def switch(self) -> str:
-        """Show the staged content to readers and return its folder."""
-        generation = self.generation() + 1
-        files.write_marker(self.spark, self._marker(generation), str(generation))
-        return self._folder(generation)
+    def switch(self) -> None:
+        """Show the staged content to readers."""
+        files.write_marker(self.spark, f"{self._staged}/{_GENERATION}", str(self.generation() + 1))
+        files.move(self.spark, self.path, self._retired)
+        self._finish_switch()
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content."""
@@ -74,38 +83,69 @@ class SwapTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current content."""
-        writer = self._conformed(rows).write.mode("append")
+        writer = self._writer(rows).mode("append")
         # A job commits all task output under its attempt number. With the default, which is always
         # 0, that would include the output of an earlier append that was killed.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        self._save(writer, self.live_folder())
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, leaving the files of all others alone."""
-        self._save(_partition_overwrite(self._conformed(rows)), self.live_folder())
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        writer.parquet(self.open())
 
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/{('blue', 'green')[generation % 2]}"
+    def replace_partitions(self, rows: DataFrame, also: Collection[int] = ()) -> set[int | None]:
+        """Replace the partitions that the rows fall in, empty those in `also` that get none.
 
-    def _marker(self, generation: int) -> str:
-        return f"{self._folder(generation)}/_GENERATION"
-
-
-NO_REAL_MONTH = 0
+        All other files stay as they are. Returns the values of the replaced partitions.
+        """
+        written = set(self._write_staged(rows))
+        for value in set(also) - written:
+            self._stage_empty_partition(value)
+        files.write_marker(self.spark, self._ready_marker, "ready")
+        self._finish_partitions()
+        return written.union(also)
 
+    @property
+    def _staged(self) -> str:
+        parent, _, name = files.qualified(self.spark, self.path).rpartition("/")
+        return f"{parent}/{SWAP_FOLDER}/{name}/next"
 
-def period() -> Column:
-    """The partition of a row in a `MonthlyTable`: its month number.
+    @property
+    def _retired(self) -> str:
+        return self._staged.removesuffix("next") + "previous"
 
-    Missing and impossible months share one period, so the calendar bounds the number of periods.
-    """
-    return F.when(is_real_month(), month_number()).otherwise(NO_REAL_MONTH)
+    @property
+    def _ready_marker(self) -> str:
+        return f"{self._staged}/{_PARTITIONS_READY}"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(self.schema.toNullable()).write.partitionBy(*self.partition_by)
+
+    def _write_staged(self, rows: DataFrame) -> dict[int | None, str]:
+        if not files.exists(self.spark, f"{self.open()}/{_GENERATION}"):
+            raise FileExistsError(f"{self.path} was made by another program and isn't replaced.")
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._staged)
+        return self._staged_partitions()
+
+    def _staged_partitions(self) -> dict[int | None, str]:
+        names = files.names_in(self.spark, self._staged) if self.partition_by else []
+        values = {name: name.partition("=")[2] for name in names if "=" in name}
+        return {None if v == _NULL_PARTITION else int(v): name for name, v in values.items()}
+
+    def _stage_empty_partition(self, value: int) -> None:
+        (column,) = self.partition_by
+        nothing = local_rows(self.spark, [], self.schema).drop(column)
+        nothing.write.parquet(f"{self._staged}/{column}={value}")
+
+    def _finish_switch(self) -> None:
+        if not files.exists(self.spark, self.path):
+            files.move(self.spark, self._staged, self.path)
+        files.move(self.spark, self._retired, self._staged)
+
+    def _finish_partitions(self) -> None:
+        staged = self._staged
+        for name in self._staged_partitions().values():
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                files.move(self.spark, f"{self.path}/{name}", f"{staged}/_previous/{name}")
+            files.move(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+        files.write_marker(self.spark, self._ready_marker, "")
 
 
 def periods_of(rows: DataFrame) -> list[int]:
@@ -174,7 +214,6 @@ class MonthlyTable:
 
     @property
     def _pending(self) -> str:
-        # Spark's readers pass over folders whose name starts with an underscore.
         return f"{self.path}/_pending/rows"
 
     def _folder(self, number: int) -> str:

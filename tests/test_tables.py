@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from onblock.schemas import REPORTS
+from onblock.functions.months import NO_MONTH, NO_REAL_MONTH
+from onblock.operators.months import MonthSet
+from onblock.schemas import MONTH, REPORTS
 from onblock.sources import files
 from onblock.sources.scratch import materialize, scratch_folder
-from onblock.sources.tables import NO_REAL_MONTH, MonthlyTable, SwapTable, periods_of
+from onblock.sources.tables import MonthlyTable, SwapTable, periods_of
 from tests.failures import STOP, failing_midway, stopped_at
 from tests.rows import frame, report, values
 
@@ -17,17 +19,34 @@ JANUARY, FEBRUARY, MARCH = (2001 * 12 + month for month in range(3))
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
-    table = SwapTable(spark, str(tmp_path), REPORTS)
+    table = SwapTable(spark, f"{tmp_path}/table", REPORTS)
     assert table.read().isEmpty()
     table.replace(frame(spark, [report(month=1)]))
     for _ in range(3):
         table.replace(table.read().withColumn("month", F.col("month") + 1))
     assert values(table.read(), "month") == [4]
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["blue", "green"]
+    assert values(spark.read.parquet(table.path, recursiveFileLookup=True), "month") == [4]
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3])
+@pytest.mark.parametrize("method", ["replace", "replace_partitions"])
+def test_a_swap_that_stops_between_two_renames_is_finished(spark, tmp_path, method, moves):
+    table = SwapTable(spark, f"{tmp_path}/table", REPORTS, ["year"])
+    table.replace(frame(spark, [report(year=2001), report(year=None)]))
+    with stopped_at(files, "move", after=True, call=moves):
+        getattr(table, method)(table.read().withColumn("month", F.col("month") + 1))
+    assert values(table.read(), "year", "month") == [(None, 2), (2001, 2)]
+
+
+def test_a_folder_of_someone_elses_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="another program"):
+        SwapTable(spark, str(tmp_path), REPORTS).replace(frame(spark, []))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
-    table = SwapTable(spark, str(tmp_path), REPORTS)
+    table = SwapTable(spark, f"{tmp_path}/table", REPORTS)
     table.replace(frame(spark, [report(month=1)]))
     with pytest.raises(Exception, match=STOP):
         table.replace(failing_midway(frame(spark, [report(month=2)] * 20).repartition(2)))
@@ -35,17 +54,17 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path):
-    table, rows = SwapTable(spark, str(tmp_path), REPORTS), frame(spark, [report(month=2)])
+    table, rows = SwapTable(spark, f"{tmp_path}/table", REPORTS), frame(spark, [report(month=2)])
     table.replace(frame(spark, [report(month=1)]))
     # This is where the output of a finished task waits for the end of its job.
-    rows.write.parquet(f"{table.live_folder()}/_temporary/0/task_200101010000_0001_m_000000")
+    rows.write.parquet(f"{table.path}/_temporary/0/task_200101010000_0001_m_000000")
     table.append(rows)
     assert values(table.read(), "month") == [1, 2]
 
 
 def test_no_old_partition_survives_where_overwrites_are_dynamic(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    table = SwapTable(spark, str(tmp_path), REPORTS, ["year"])
+    table = SwapTable(spark, f"{tmp_path}/table", REPORTS, ["year"])
     for year in (2001, 2002, None):
         table.replace(frame(spark, [report(year=year)]))
     assert values(table.read(), "year") == [None]
@@ -58,10 +77,18 @@ def months(spark, tmp_path) -> MonthlyTable:
     return table
 
 
-def test_impossible_months_share_one_period(months):
-    assert periods_of(months.read()) == [NO_REAL_MONTH, JANUARY, FEBRUARY, MARCH]
-    assert months.stored_periods() == {NO_REAL_MONTH, JANUARY, FEBRUARY, MARCH}
-    assert values(months.read([NO_REAL_MONTH]), "month") == [None, 13]
+def test_a_month_set_parts_rows_into_its_own_and_all_others(spark):
+    rows = frame(spark, [report(year=y, month=m) for y in (None, 5, 2001) for m in (None, 1, 13)])
+    own = [report(year=2001, month=0), report(year=98, month=1), report(year=None, month=None)]
+    months = MonthSet.of(frame(spark, own))
+    assert values(rows.where(months.holds_row()), *MONTH) == [(None, None), (5, 1), (2001, 13)]
+    assert rows.where(months.lacks_row()).count() == 6
+
+
+def test_missing_and_impossible_months_have_one_period_each(months):
+    assert periods_of(months.read()) == [NO_MONTH, NO_REAL_MONTH, JANUARY, FEBRUARY, MARCH]
+    assert months.stored_periods() == {NO_MONTH, NO_REAL_MONTH, JANUARY, FEBRUARY, MARCH}
+    assert values(months.read([NO_REAL_MONTH]), "month") == [13]
     assert months.read([]).isEmpty()
 
 

@@ -1,19 +1,25 @@
 """A relational database as source and sink, read and written over parallel connections.
 
 Spark commits each task's inserts separately, so a task that is run again after its commit
-inserts its rows twice. Both ways of writing here detect that and end with every row once.
+inserts its rows twice. All ways of writing here detect that and end with every row once.
 """
 
 import logging
+import math
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from onblock.functions.text import named
+from onblock.schemas import SchemaError
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +37,12 @@ _DERBY_DROPPED_STATE = "08006"
 class Dialect:
     """What differs between the supported databases: the connector class and pieces of SQL."""
 
-    connector: str
+    connector: str | None
     quote: str
     generated_key: str
     long_text: str
+    swap_tables: tuple[str, ...]
+    counts_utf16_units: bool = False
 
 
 DIALECTS = {
@@ -43,32 +51,55 @@ DIALECTS = {
         quote="`",
         generated_key="BIGINT NOT NULL AUTO_INCREMENT",
         long_text="LONGTEXT",
+        # Each statement is committed by itself, so both tables are renamed by one.
+        swap_tables=(
+            "DROP TABLE IF EXISTS {table}_previous",
+            "RENAME TABLE {table} TO {table}_previous, {table}_next TO {table}",
+            "DROP TABLE {table}_previous",
+        ),
     ),
     "derby": Dialect(
         connector="org.apache.derby.jdbc.EmbeddedDriver",
         quote='"',
         generated_key="BIGINT NOT NULL GENERATED ALWAYS AS IDENTITY",
         long_text="CLOB",
+        swap_tables=("DROP TABLE {table}", "RENAME TABLE {table}_next TO {bare_name}"),
+        counts_utf16_units=True,
     ),
 }
+STANDARD_SQL = Dialect(
+    connector=None,
+    quote='"',
+    generated_key="BIGINT GENERATED ALWAYS AS IDENTITY",
+    long_text="CLOB",
+    swap_tables=("DROP TABLE {table}", "ALTER TABLE {table}_next RENAME TO {bare_name}"),
+)
 
 
 @dataclass(frozen=True)
 class Database:
-    """The address of a database, its credentials and how many connections it may be given."""
+    """The address of a database, its credentials and how many connections it may be given.
+
+    `connector` is the JDBC class, which MySQL and Derby addresses don't need. Tables lie in
+    `schema`, unless their name has one or the connection's own is meant.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    connector: str | None = None
+    schema: str | None = None
 
     @property
     def dialect(self) -> Dialect:
-        for name, dialect in DIALECTS.items():
-            if self.url.startswith(f"jdbc:{name}:"):
-                return dialect
-        raise ValueError(f"The JDBC address must be for one of: {', '.join(DIALECTS)}")
+        name = self.url.removeprefix("jdbc:").partition(":")[0].replace("mariadb", "mysql")
+        return DIALECTS.get(name, STANDARD_SQL)
+
+    def qualified(self, table: str) -> str:
+        """A table's name for use in this database's SQL."""
+        return f"{self.schema}.{table}" if self.schema and "." not in table else table
 
     def quoted(self, column: str) -> str:
         """A column name for use in this database's SQL."""
@@ -87,56 +118,123 @@ class Database:
                 raise
             connection.commit()
 
-    def has_table(self, table: str) -> bool:
-        """Whether the table exists in the connection's own schema."""
+    def text_length(self, text: Column) -> Column:
+        """The length of a text as this database holds it against a column's width."""
+        if self.dialect.counts_utf16_units:
+            return F.octet_length(F.encode(text, "UTF-16BE")) / 2
+        return F.length(text)
+
+    def column_widths(self, table: str) -> dict[str, int]:
+        """A table's columns, spelled as stored, with their widths. None if it doesn't exist."""
         with self._connect() as connection:
-            metadata = connection.getMetaData()
-            name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+            metadata, name = connection.getMetaData(), self.qualified(table)
+            name = name.upper() if metadata.storesUpperCaseIdentifiers() else name
+            schema, _, name = name.rpartition(".")
+            catalog = connection.getCatalog()
+            if schema and not metadata.supportsSchemasInTableDefinitions():
+                catalog, schema = schema, None
             pattern = name.replace("_", f"{metadata.getSearchStringEscape()}_")
-            catalog, schema = connection.getCatalog(), connection.getSchema()
-            found = metadata.getTables(catalog, schema, pattern, None)
+            found = metadata.getColumns(catalog, schema or connection.getSchema(), pattern, "%")
             with closing(found):
-                return found.next()
+                rows = iter(found.next, False)
+                return {found.getString("COLUMN_NAME"): found.getInt("COLUMN_SIZE") for _ in rows}
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists."""
+        return bool(self.column_widths(table))
+
+    def table_schema(self, table: str) -> StructType:
+        """A table's columns in Spark's types."""
+        return self._reader().jdbc(self.url, self.qualified(table)).schema
+
+    def count(self, table: str) -> int:
+        """The number of rows, as counted by the database."""
+        return self._one_row(f"SELECT COUNT(*) n FROM {self.qualified(table)}")[0]
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, scanned in parallel ranges of its slice column or else its leading id.
+        """A whole table with lower-case column names, scanned in parallel parts of similar size.
 
         Column selections and filters on numbers and dates are passed on to the database. Filters
         on text aren't, as a database may ignore case and trailing spaces or refuse long text.
         """
-        reader = self._reader(table)
-        columns = reader.load().columns
-        split_by = self.quoted(_SLICE_COLUMN if _SLICE_COLUMN in columns else columns[0])
-        low, high = self._one_row(f"SELECT MIN({split_by}) lo, MAX({split_by}) hi FROM {table}")
-        if isinstance(low, int) and low < high:
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=min(self.connections, high - low),
-            )
-        rows = reader.load().drop(_SLICE_COLUMN)
+        name, columns = self.qualified(table), self._quoted_columns(table)
+        if not columns:
+            raise SchemaError(f"The database has no table {name}.")
+        if _SLICE_COLUMN not in columns and {"year", "month"} <= columns.keys():
+            cuts = self._month_cuts(name, columns["year"], columns["month"])
+        else:
+            cuts = self._range_cuts(name, columns.get(_SLICE_COLUMN) or [*columns.values()][0])
+        rows = self._reader().jdbc(self.url, name, predicates=_parts_between(cuts))
+        rows = rows.toDF(*(column.lower() for column in rows.columns)).drop(_SLICE_COLUMN)
         # Spark only passes on filters on bare columns.
         text = [name for name, data_type in rows.dtypes if data_type == "string"]
-        return rows.withColumns({name: F.concat(name, F.lit("")) for name in text})
+        return rows.withColumns({name: F.concat(named(name), F.lit("")) for name in text})
+
+    def _range_cuts(self, table: str, column: str) -> list[str]:
+        low, high = self._one_row(f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}")
+        if not isinstance(low, int):
+            return []
+        bounds = {low + (high - low) * n // self.connections for n in range(1, self.connections)}
+        return [f"{column} IS NOT NULL AND {column} > {bound}" for bound in sorted(bounds)]
+
+    def _month_cuts(self, table: str, year: str, month: str) -> list[str]:
+        """Cuts at the quantiles of the rows' months. Stray years make even ranges useless."""
+        query = f"SELECT {year} y, {month} m, COUNT(*) n FROM {table} GROUP BY {year}, {month}"
+        counts = self._reader().jdbc(self.url, f"({query}) months")
+        shares = [n / self.connections for n in range(1, self.connections)]
+        if not shares or any(kind == "string" for _, kind in counts.dtypes):
+            return []
+        place = F.col("y").cast("bigint") * 13 + F.least(F.greatest("m", F.lit(0)), F.lit(12))
+        quantiles = counts.agg(F.percentile(place, shares, F.col("n").cast("bigint"))).first()[0]
+        return [
+            f"{year} IS NOT NULL AND "
+            f"({year} > {y} OR {year} = {y} AND {month} IS NOT NULL AND {month} > {m})"
+            for y, m in sorted({divmod(math.floor(each), 13) for each in quantiles or []})
+        ]
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table by stored rows, which are read more than once.
 
         They are loaded into a side table and counted. Only an exact copy takes the table's place.
         """
-        side_table = f"{table}_next"
-        sliced = rows.withColumn(_SLICE_COLUMN, F.monotonically_increasing_id() % _SLICES)
-        expected = rows.count()
+        sliced = _with_slices(rows)
+        self._load_side_table(table, sliced)
+        if not self.has_table(table):
+            self._write(table, sliced.limit(0), "append")
+        self.execute(*self.swap_statements(table))
+
+    def swap_statements(self, table: str) -> list[str]:
+        """The SQL that puts a side table in its table's place, without a moment of neither."""
+        names = {"table": self.qualified(table), "bare_name": table.rpartition(".")[2]}
+        return [statement.format(**names) for statement in self.dialect.swap_tables]
+
+    def add(
+        self, table: str, rows: DataFrame, replacing_years: Collection[int | None] = ()
+    ) -> None:
+        """Insert stored rows exactly once into a table that needs no key, in one transaction.
+
+        They pass through a side table, as in `replace`. The rows of `replacing_years` go first.
+        """
+        name, columns = self.qualified(table), self._quoted_columns(table)
+        rows = _with_slices(rows) if _SLICE_COLUMN in columns else rows
+        self._load_side_table(table, rows)
+        tests = ("IS NULL" if year is None else f"= {year:d}" for year in replacing_years)
+        targets = ", ".join(columns[column.lower()] for column in rows.columns)
+        sources = ", ".join(map(self.quoted, rows.columns))
+        self.execute(
+            *(f"DELETE FROM {name} WHERE {columns['year']} {test}" for test in tests),
+            f"INSERT INTO {name} ({targets}) SELECT {sources} FROM {name}_next",
+            f"DROP TABLE {name}_next",
+        )
+
+    def _load_side_table(self, table: str, rows: DataFrame) -> None:
+        side_table, expected = f"{table}_next", rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            self._write(side_table, sliced, "overwrite")
-            (loaded,) = self._one_row(f"SELECT COUNT(*) n FROM {side_table}")
-            if loaded == expected:
-                drop = [f"DROP TABLE {table}"] if self.has_table(table) else []
-                self.execute(*drop, f"RENAME TABLE {side_table} TO {table}")
+            self._write(side_table, rows, "overwrite")
+            if (loaded := self.count(side_table)) == expected:
                 return
             log.warning("%s got %d rows instead of %d", side_table, loaded, expected)
-        raise RuntimeError(f"Could not load an exact copy of {table}; it was left as it was.")
+        raise RuntimeError(f"Could not load an exact copy for {table}; it was left as it was.")
 
     def append_missing(self, table: str, missing_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Insert the rows that `missing_rows` finds lacking in the table's current content.
@@ -158,31 +256,62 @@ class Database:
                 log.warning("Appending to %s failed; trying the remaining rows", table)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.format("jdbc").mode(mode).options(**self._options(table))
-        writer.options(numPartitions=self.connections, batchsize=_INSERT_BATCH_ROWS).save()
+        limits = {"numPartitions": self.connections, "batchsize": _INSERT_BATCH_ROWS}
+        rows.write.options(**self._options(), **limits).jdbc(self.url, self.qualified(table), mode)
+
+    def _quoted_columns(self, table: str) -> dict[str, str]:
+        return {column.lower(): self.quoted(column) for column in self.column_widths(table)}
 
     def _one_row(self, query: str) -> Row:
-        return self._reader(f"({query}) answer").load().first()
+        return self._reader().jdbc(self.url, f"({query}) answer").first()
 
-    def _reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options(table), fetchsize=10_000)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(**self._options(), fetchsize=10_000)
 
     def _credentials(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password}
         return {key: value for key, value in given.items() if value is not None}
 
-    def _options(self, table: str) -> dict[str, str]:
-        target = {"url": self.url, "driver": self.dialect.connector, "dbtable": table}
-        return target | self._credentials()
+    def _connector_class(self) -> str:
+        if not (connector := self.connector or self.dialect.connector):
+            raise ValueError(f"Name a connector class, or an address for {' or '.join(DIALECTS)}.")
+        return connector
+
+    def _options(self) -> dict[str, str]:
+        return {"driver": self._connector_class()} | self._credentials()
 
     def _connect(self) -> closing:
         # The connector is loaded by name, because Java's own lookup misses jars from `--jars`.
-        connector = getattr(self.spark._jvm, self.dialect.connector)()
+        connector = getattr(self.spark._jvm, self._connector_class())()
         properties = self.spark._jvm.java.util.Properties()
         properties.update(self._credentials())
         return closing(connector.connect(self.url, properties))
 
 
+def _with_slices(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_SLICE_COLUMN, F.monotonically_increasing_id() % _SLICES)
+
+
+def _parts_between(cuts: list[str]) -> list[str]:
+    """Predicates that share out all rows, from never-null tests that each imply the one before."""
+    return [f"({lower}) AND NOT ({upper})" for lower, upper in pairwise(["1 = 1", *cuts, "1 = 0"])]
+
+
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database in the session's settings `spark.onblock.jdbc.*`, if they give a `url`."""
+    keys = ("url", "user", "password", "connector", "schema")
+    settings = {key: spark.conf.get(f"spark.onblock.jdbc.{key}", None) for key in keys}
+    return Database(spark, **settings) if settings["url"] else None
+
+
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The configured database, or else an embedded one."""
+    configured = configured_database(spark)
+    with nullcontext(configured) if configured else embedded_database(spark) as database:
+        yield database
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database that lasts for the block.

@@ -7,10 +7,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from onblock import inputs
-from onblock.plans import reports, silver
+from onblock.plans import reports, silver, takeover
 from onblock.plans.database import append_to_star
 from onblock.plans.gold import stored_facts
-from onblock.schemas import AIRPORT, FACT_TABLE
+from onblock.schemas import AIRPORT, DIMENSIONS, FACT_TABLE, FACTS, RAW_TABLE, SchemaError
 from onblock.sources.folder import DataFolder
 from onblock.sources.jdbc import Database, embedded_database
 from tests.comparison import assert_same_rows, expected
@@ -61,6 +61,72 @@ def test_a_scan_is_split_evenly_however_skewed_the_rows_are(spark, database):
     assert max(values(sizes, "count")) < 200
 
 
+def test_a_table_of_another_program_is_split_evenly_despite_stray_years(spark, database):
+    rows = [report(year=year, month=month) for year in range(1998, 2006) for month in range(1, 13)]
+    rows += [report(year=0), report(year=None), report(month=None), report(month=123)]
+    database._write("old.reports", frame(spark, rows), "append")
+    assert database.has_table("old.reports") and not database.has_table("reports")
+    scanned = replace(database, schema="old").read("reports")
+    assert_same_rows(scanned, frame(spark, rows))
+    sizes = values(scanned.selectExpr("spark_partition_id() t").groupBy("t").count(), "count")
+    assert len(sizes) == database.connections and max(sizes) <= 15
+
+
+def test_a_mirror_is_sent_only_what_changed(spark, lakehouse, database, monkeypatch):
+    layer, write, sent = replace(lakehouse.bronze, mirror=database), Database._write, []
+    layer.publish({RAW_TABLE: frame(spark, [report(year=2001)] * 9 + [report(year=2002)] * 9)})
+
+    def counting(self, table, rows, mode):
+        sent.append(rows.count())
+        write(self, table, rows, mode)
+
+    monkeypatch.setattr(Database, "_write", counting)
+    layer.append(RAW_TABLE, frame(spark, [report(year=2003)]))
+    layer.replace_years(RAW_TABLE, frame(spark, [report(year=2002, month=5)] * 2))
+    assert sent == [1, 2]
+    assert_same_rows(database.read(RAW_TABLE), layer.read(RAW_TABLE))
+
+
+def test_a_star_without_digests_is_continued_within_its_columns(
+    spark, lakehouse, database, empty_dir, repeat_a_task
+):
+    key = "INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
+    columns = ", ".join(f'"{f.name.upper()}" {f.dataType.simpleString()}' for f in FACTS.fields[1:])
+    database.execute(
+        *(
+            f"CREATE TABLE gold.{each.table} "
+            f"({each.id} {key}, {each.code} VARCHAR(50) UNIQUE, {each.name} VARCHAR(8))"
+            for each in DIMENSIONS
+        ),
+        f"CREATE TABLE gold.{FACT_TABLE} (flight_id {key}, {columns})",
+    )
+    star, lookups = replace(database, schema="gold"), inputs.lookups(spark, empty_dir)
+    rows = [report(airport_name=None, month=None)] * 3 + [report(airport="xxx")]
+    with pytest.raises(SchemaError, match="continue_star"):
+        append_to_star(star, frame(spark, rows))
+    repeat_a_task(f"{FACT_TABLE}_next")
+    for _ in range(2):
+        takeover.continue_star(star, frame(spark, rows), lookups, lakehouse.silver)
+    assert values(stored_facts(star), "carrier_name", "airport_name") == [("Alpha Ai", None)] * 3
+    assert values(lakehouse.silver.read(takeover.LONG_NAMES_TABLE), "name") == ["Alpha Air"]
+    assert values(lakehouse.silver.read(takeover.UNSTORABLE_TABLE), "airport") == ["xxx"]
+
+
+def test_mysql_swaps_tables_in_one_statement(spark):
+    database = Database(spark, "jdbc:mysql://db.invalid", schema="s")
+    assert database.swap_statements("t") == [
+        "DROP TABLE IF EXISTS s.t_previous",
+        "RENAME TABLE s.t TO s.t_previous, s.t_next TO s.t",
+        "DROP TABLE s.t_previous",
+    ]
+
+
+def test_the_connector_class_is_a_setting(spark, database):
+    assert not replace(database, connector="org.apache.derby.jdbc.EmbeddedDriver").has_table("t")
+    with pytest.raises(ValueError, match="connector class"):
+        Database(spark, "jdbc:other://db.invalid").has_table("t")
+
+
 def test_a_failed_replacement_keeps_the_old_table(spark, database):
     database.replace("reports", frame(spark, [report(month=1)]))
     with stopped_at(Database, "_write", after=True):

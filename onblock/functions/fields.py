@@ -15,6 +15,7 @@ _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 # Number formats of delivered fields. Nine digits always fit a 32-bit column.
 COUNT_FORMAT = r"\A-?[0-9]{1,9}\z"
 MINUTES_FORMAT = r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z"
+NUMBER_FORMAT = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _INTEGER_FORMAT = r"\A-?[0-9]+\z"
 _DECIMAL_FORMAT = r"\A-?[0-9]+\.[0-9]+\z"
 
@@ -62,14 +63,17 @@ def narrowest_type(value: Column) -> Column:
     )
 
 
-def lenient_cast(value: Column, data_type: DataType) -> Column:
-    """The value in the given type, or null if it has none.
+def canonical_number(value: Column) -> Column:
+    """A number without leading zeros, trailing decimal zeros or a signed zero; other text as is."""
+    bare = F.regexp_replace(value, r"\A(-?)0*([0-9]+)(?:\.0+|(\.[0-9]*[1-9])0*)?\z", "$1$2$3")
+    return F.when(bare == "-0", "0").otherwise(bare)
 
-    Exports print counts with decimals, as in `89.00`, and share a flight out among its causes. A
-    whole-number type takes the nearest value, because cutting decimals off would shrink all sums.
+
+def exact_cast(text: Column, data_type: DataType) -> Column:
+    """The text's value in the given type, or null unless it has exactly that value.
+
+    Exports print counts with decimals, as in `89.00`, and those are whole numbers.
     """
     if isinstance(data_type, IntegralType):
-        rounded = F.rint(value.try_cast("double")).try_cast(data_type)
-        has_decimals = value.cast("string").contains(".")
-        return F.when(has_decimals, rounded).otherwise(value.try_cast(data_type))
-    return value.try_cast(data_type)
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text)
+    return text.try_cast(data_type)

@@ -10,39 +10,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from onblock.functions.fields import lenient_cast
+from onblock.functions.fields import NUMBER_FORMAT, canonical_number
 from onblock.functions.measures import is_usable, on_time_flag, total_delay
 from onblock.functions.months import is_real_month, month_start
-from onblock.functions.text import standardized
+from onblock.functions.text import named, standardized
+from onblock.operators.reshape import aggregate_to_rows
 from onblock.operators.skew import count_copies, expand_copies
-from onblock.schemas import REPORTS, TEXT_COLUMNS
+from onblock.schemas import MEASURES, MINUTE_COLUMNS, MONTH, REPORTS, TEXT_COLUMNS
 
 # Silver keeps airport codes as they were written; only strict cleaning standardises them too.
 _STANDARDIZED_IN_SILVER = ["carrier", "carrier_name", "airport_name"]
+_WHOLE_COLUMNS = [*MONTH, "arr_flights"]
 
 
 def standardize_text(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Trim and upper-case the given columns, or every text column that the schema has."""
     if columns is None:
         columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: standardized(_exactly(name)) for name in columns})
+    return rows.withColumns({name: standardized(named(name)) for name in columns})
 
 
-def _exactly(name: str) -> Column:
-    """The column with this very name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def _numeric_columns(reports: DataFrame) -> dict[str, str]:
+    """The types that the report's number columns arrived in."""
+    return {name: kind for name, kind in reports.dtypes if name in (*MONTH, *MEASURES)}
 
 
-def cast_to_declared_types(reports: DataFrame) -> DataFrame:
-    """Convert report columns that arrived in another type, as inferred ones can, to their own."""
-    arrived = {field.name: field.dataType for field in reports.schema}
-    return reports.withColumns(
-        {
-            field.name: lenient_cast(F.col(field.name), field.dataType)
-            for field in REPORTS
-            if arrived.get(field.name, field.dataType) != field.dataType
-        }
-    )
+def _as_number(name: str, kind: str) -> Column:
+    value = F.col(name)
+    if kind == "string":
+        value = F.when(value.rlike(NUMBER_FORMAT), value)
+        value = F.substring_index(value, ".", 1) if name in _WHOLE_COLUMNS else value
+    is_whole = name in _WHOLE_COLUMNS or (kind == "int" and name not in MINUTE_COLUMNS)
+    return value.try_cast("int" if is_whole else "double")
+
+
+def with_numbers(reports: DataFrame) -> DataFrame:
+    """Convert number columns that arrived in another type than their declared one.
+
+    Text that is no number becomes null. Year, month and flights are cut toward zero, and null
+    beyond 32 bits. Other counts become doubles, because a late flight may be shared among causes.
+    """
+    arrived = _numeric_columns(reports).items()
+    other = [(n, kind) for n, kind in arrived if kind != REPORTS[n].dataType.simpleString()]
+    return reports.withColumns({name: _as_number(name, kind) for name, kind in other})
+
+
+def _distinct_reports(raw: DataFrame) -> DataFrame:
+    """Each report once. Numbers compare by value even in a column that arrived as text."""
+    as_text = [name for name, kind in _numeric_columns(raw).items() if kind == "string"]
+    return raw.withColumns({name: canonical_number(F.col(name)) for name in as_text}).distinct()
+
+
+def conversion_losses(raw: DataFrame) -> DataFrame:
+    """Per number column: how many of the distinct reports' values are cut or made null."""
+    counts, losses = {}, []
+    for name, kind in _numeric_columns(raw).items():
+        before, after = F.col(name), _as_number(name, kind)
+        loss = F.when(before.try_cast("double") != after, f"cut {name}")
+        losses.append(loss.when(before.isNotNull() & after.isNull(), f"nulled {name}"))
+        counts[name] = [
+            F.count_if(F.col(" loss") == f"{fate} {name}").alias(f"{fate}_values")
+            for fate in ("cut", "nulled")
+        ]
+    # Delivered names are trimmed, so none clashes with this one. Unaffected rows aren't shuffled.
+    affected = raw.withColumn(" loss", F.explode(F.array_compact(F.array(*losses))))
+    return aggregate_to_rows(_distinct_reports(affected), "column_name", counts)
 
 
 def to_silver_form(reports: DataFrame) -> DataFrame:
@@ -51,13 +83,17 @@ def to_silver_form(reports: DataFrame) -> DataFrame:
 
 
 def clean_reports(raw: DataFrame) -> DataFrame:
-    """The silver rows. Repeats are judged as written, so other spellings of a report all stay."""
-    return to_silver_form(cast_to_declared_types(raw).where(is_usable()).distinct())
+    """The silver rows. Repeats are judged as written, so other spellings of a report all stay.
+
+    Further columns stay too. One called `date` is renamed to `delivered_date`.
+    """
+    reports = _distinct_reports(raw).withColumnRenamed("date", "delivered_date")
+    return to_silver_form(with_numbers(reports).where(is_usable()))
 
 
 def clean_reports_strictly(raw: DataFrame) -> DataFrame:
     """Silver rows with real months and standardised airport codes, once per spelling-free form."""
-    valid = cast_to_declared_types(raw).where(is_usable() & is_real_month())
+    valid = with_numbers(raw).where(is_usable() & is_real_month())
     return standardize_text(valid, TEXT_COLUMNS).distinct().withColumn("date", month_start())
 
 

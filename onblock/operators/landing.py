@@ -1,25 +1,23 @@
-"""Delivered CSV files, given as numbered lines: header checks, typing and type inference.
+"""Delivered CSV files, each with a header of its own: header checks, splitting and typing.
 
-A file's lowest `line_no` is its header and every other non-empty line is one record.
+A file's first line is its header and every other non-empty line is one record.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onblock.functions.fields import (
     COUNT_FORMAT,
-    FIELD_TYPES,
     MINUTES_FORMAT,
     is_whole_line,
-    narrowest_type,
     split_fields,
     unquoted,
     values_at,
 )
-from onblock.functions.measures import or_zero
 from onblock.schemas import (
     LANDED_REPORTS,
     MEASURES,
@@ -33,10 +31,12 @@ from onblock.sources.scratch import materialize
 
 # Lines meet their header block by block, so that a huge file is spread over many tasks.
 _LINES_PER_BLOCK = 100_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _header_names(line: Column) -> Column:
     """The trimmed, lower-case names in a header line; none if its quoting is broken."""
+    line = F.regexp_replace(line, f"^{_BYTE_ORDER_MARK}+", "")
     fields = split_fields(line)
     names = F.transform(fields, lambda field: F.lower(F.trim(unquoted(field))))
     return F.when(is_whole_line(fields, line), names).otherwise(F.array().cast("array<string>"))
@@ -79,40 +79,83 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _block_layouts(blocks: DataFrame) -> DataFrame:
-    """What each block of lines needs to know about its file's header."""
-    first_line = F.min(F.struct("line_no", "line_text")).alias("first_line")
-    names = F.col("names")
-    return (
-        blocks.groupBy("file_name", "block")
-        .agg(first_line)
-        .withColumn("header", F.min("first_line").over(Window.partitionBy("file_name")))
-        .withColumn("names", _header_names(F.col("header.line_text")))
-        .select(
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """The `lines` of files in blocks, and a small table of what each of these `blocks` must know.
+
+    That is its file's header and the `shift` from a line's `place` to its number, so a single join
+    both numbers the lines and tells how to read them.
+    """
+
+    lines: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "DeliveredFiles":
+        """Files that are given as `file_name`, `line_no` and `line_text`."""
+        block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+        placed = lines.withColumn("block", block).withColumnRenamed("line_no", "place")
+        return cls._with_blocks(placed, F.lit(0))
+
+    @classmethod
+    def from_splits(cls, splits: DataFrame) -> "DeliveredFiles":
+        """Files that tasks read in order, a `block` each: `file_name`, `block` and `line_text`."""
+        placed = materialize(splits.withColumn("place", F.monotonically_increasing_id()))
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+        return cls._with_blocks(placed, lines_so_far - F.col("last_place"))
+
+    @classmethod
+    def _with_blocks(cls, lines: DataFrame, shift: Column) -> "DeliveredFiles":
+        first_line = F.min(F.struct("block", "place", "line_text")).alias("first_line")
+        header = F.col("header")
+        blocks = (
+            lines.groupBy("file_name", "block")
+            .agg(first_line, F.count("*").alias("lines"), F.max("place").alias("last_place"))
+            .withColumn("header", F.min("first_line").over(Window.partitionBy("file_name")))
+            .select(
+                "file_name",
+                "block",
+                "lines",
+                shift.alias("shift"),
+                F.when(F.col("block") == header.block, header.place).alias("header_place"),
+                header.line_text.alias("header_line"),
+                _header_names(header.line_text).alias("names"),
+            )
+        )
+        return cls(lines, materialize(blocks))
+
+    def headers(self) -> DataFrame:
+        """One row per file: the `names` in its header, and whether it is `accepted`."""
+        accepted = _has_required(F.col("names")).alias("accepted")
+        first_blocks = self.blocks.where(F.col("header_place").isNotNull())
+        return first_blocks.select("file_name", "names", accepted)
+
+    def records(self, columns: Sequence[str] = tuple(REPORT_COLUMNS)) -> DataFrame:
+        """Every record with its `fields`, the `values` of the given columns, and what is wrong.
+
+        `damage` is a fault in its own shape. `fault` is that, or else an incomplete header.
+        """
+        names, line, fields = F.col("names"), F.col("line_text"), F.col("fields")
+        layouts = self.blocks.select(
             "file_name",
             "block",
-            F.col("header.line_no").alias("header_line_no"),
+            "shift",
+            "header_place",
             F.size(names).alias("header_width"),
-            _has_required(names).alias("header_accepted"),
-            F.transform(F.lit(REPORT_COLUMNS), lambda name: _position(names, name)).alias("places"),
+            F.when(~_has_required(names), "header_lacks_required_column").alias("header_fault"),
+            F.transform(F.lit(list(columns)), lambda name: _position(names, name)).alias("places"),
+        )
+        damage = F.when(~is_whole_line(fields, line), "broken_quoting").when(
+            F.size(fields) != F.col("header_width"), "wrong_field_count"
+        )
+        return (
+            self.lines.where(line != "")
+            .join(layouts, ["file_name", "block"])
+            .where(~F.col("place").eqNullSafe(F.col("header_place")))
+            .withColumns({"line_no": F.col("place") + F.col("shift"), "fields": split_fields(line)})
+            .withColumns({"damage": damage, "values": values_at(fields, F.col("places"))})
+            .withColumn("fault", F.coalesce("header_fault", "damage"))
         )
-    )
-
-
-def _split_records(lines: DataFrame) -> DataFrame:
-    """Every record with its `fields`, its header's layout and the `damage` to its shape, if any."""
-    blocks = lines.withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
-    line, fields = F.col("line_text"), F.col("fields")
-    damage = F.when(~is_whole_line(fields, line), "broken_quoting").when(
-        F.size(fields) != F.col("header_width"), "wrong_field_count"
-    )
-    return (
-        blocks.where(line != "")
-        .join(materialize(_block_layouts(blocks)), ["file_name", "block"])
-        .where(F.col("line_no") != F.col("header_line_no"))
-        .withColumn("fields", split_fields(line))
-        .withColumn("damage", damage)
-    )
 
 
 def _number_fault(column: str, value: Column) -> Column:
@@ -120,31 +163,26 @@ def _number_fault(column: str, value: Column) -> Column:
     return F.when(~value.rlike(number_format), f"bad_number:{column}")
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(files: DeliveredFiles) -> DataFrame:
     """Every record with its typed report columns and, if it is unreadable, its text and why."""
     values = {column: F.get("values", index) for index, column in enumerate(REPORT_COLUMNS)}
-    reason = F.coalesce(
-        F.when(~F.col("header_accepted"), "header_lacks_required_column"),
-        "damage",
-        *(_number_fault(column, values[column]) for column in [*MONTH, *MEASURES]),
-    )
+    reason = F.coalesce("fault", *(_number_fault(n, values[n]) for n in [*MONTH, *MEASURES]))
     typed_values = [values[each.name].try_cast(each.dataType).alias(each.name) for each in REPORTS]
     return (
-        _split_records(lines)
-        .withColumn("values", values_at(F.col("fields"), F.col("places")))
+        files.records()
         .select("file_name", "line_no", "line_text", reason.alias("reason"), *typed_values)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
     )
 
 
 @contextmanager
-def sifted_records(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def sifted_records(files: DeliveredFiles) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The readable records as typed reports, and the other lines with the `reason` against them.
 
     The parsed records are cached for the block. Otherwise Spark would parse them for each of the
     two, and move the filters below the parsing, where they split each line once per column.
     """
-    records, is_readable = parse_records(lines).persist(), F.col("reason").isNull()
+    records, is_readable = parse_records(files).persist(), F.col("reason").isNull()
     try:
         yield (
             records.where(is_readable).select(*LANDED_REPORTS.names),
@@ -152,33 +190,3 @@ def sifted_records(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         )
     finally:
         records.unpersist()
-
-
-def infer_types(lines: DataFrame) -> DataFrame:
-    """The narrowest type of each column of each file, judged from all its undamaged records."""
-    value = F.col("value")
-    sound_fields = F.when(F.col("damage").isNull(), F.col("fields"))
-    evidence = (
-        _split_records(lines)
-        .select("file_name", F.posexplode(sound_fields).alias("index", "field"))
-        .withColumn("value", unquoted(F.col("field")))
-        .groupBy("file_name", "index")
-        .agg(
-            F.max(narrowest_type(value)).alias("widest"),
-            F.count_if(value != "").alias("filled"),
-            F.count_if(value == "").alias("empty"),
-        )
-    )
-    return (
-        file_headers(lines)
-        .select("file_name", F.posexplode("names").alias("index", "column_name"))
-        .join(evidence, ["file_name", "index"], "left")
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            "column_name",
-            F.coalesce(F.get(F.lit(FIELD_TYPES), "widest"), F.lit("string")).alias("inferred_type"),
-            or_zero("filled").alias("filled"),
-            or_zero("empty").alias("empty"),
-        )
-    )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from onblock import inputs
 from onblock.inputs import Source
 from onblock.operators.cleaning import clean_reports_strictly, with_delay_fields
-from onblock.operators.landing import check_headers, infer_types
+from onblock.operators.field_types import infer_types
+from onblock.operators.landing import check_headers
 from onblock.operators.names import named_codes, with_standard_names
 from onblock.operators.numbering import with_sequence
 from onblock.operators.reshape import for_both_dimensions
@@ -22,7 +23,7 @@ def landing_header_check(spark: SparkSession, source: Source) -> DataFrame:
 
 def landing_type_inference(spark: SparkSession, source: Source) -> DataFrame:
     """The type that the data of each delivered file implies for each of its columns."""
-    return infer_types(inputs.table(spark, source, "landing_lines"))
+    return infer_types(inputs.delivered_files(spark, source))
 
 
 def silver_lookups_clean(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,5 +74,5 @@ def gold_dimensions(spark: SparkSession, source: Source) -> DataFrame:
 
 def fact_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every fact with a gapless id that a rebuild reproduces."""
-    numbered = with_stable_flight_ids(inputs.facts(spark, source), keep=FACT_ORDER)
+    numbered = with_stable_flight_ids(inputs.facts_to_load(spark, source), keep=FACT_ORDER)
     return numbered.select("flight_id", *FACT_ORDER)

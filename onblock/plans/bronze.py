@@ -1,24 +1,43 @@
 """Ingestion: typed but otherwise unchanged copies of what was delivered."""
 
-from pyspark.sql import DataFrame
-
-from onblock.operators.landing import sifted_records
+from onblock.operators.field_types import typed_as_delivered
+from onblock.operators.landing import DeliveredFiles, sifted_records
+from onblock.schemas import DIMENSIONS, RAW_TABLE
+from onblock.sources.csv_files import CsvFolder, read_splits
 from onblock.sources.folder import TableSource
 from onblock.sources.layers import Layer
+from onblock.sources.scratch import short_lived_steps
 
 LANDED_TABLE = "landed_reports"
 QUARANTINE_TABLE = "quarantined_lines"
 
 
-def ingest(inputs: TableSource, bronze: Layer) -> None:
+def report_files(inputs: CsvFolder) -> DeliveredFiles:
+    """The report files of an input folder, each with its own header."""
+    return DeliveredFiles.from_splits(read_splits(inputs.spark, inputs.location(RAW_TABLE)))
+
+
+def ingest(inputs: CsvFolder, bronze: Layer) -> None:
     """Publish the reports and both lookups as the bronze layer.
 
     All three inputs are opened, and so have their headers checked, before anything is written.
     """
-    bronze.publish({table: inputs.read(table) for table in bronze.declared_tables})
+    if inputs.as_delivered:
+        with short_lived_steps():
+            ingest_as_delivered(report_files(inputs), inputs, bronze)
+    else:
+        bronze.publish({table: inputs.read(table) for table in bronze.declared_tables})
+
+
+def ingest_as_delivered(files: DeliveredFiles, lookups: TableSource, bronze: Layer) -> None:
+    """Publish bronze with every delivered column and value, and quarantine misshapen records."""
+    tables = {dimension.lookup: lookups.read(dimension.lookup) for dimension in DIMENSIONS}
+    with short_lived_steps():
+        accepted, rejected = typed_as_delivered(files)
+        bronze.publish({RAW_TABLE: accepted, QUARANTINE_TABLE: rejected, **tables})
 
 
-def ingest_lines(lines: DataFrame, bronze: Layer) -> None:
-    """Publish the readable records of delivered files as typed reports, and quarantine the rest."""
-    with sifted_records(lines) as (accepted, rejected):
+def ingest_lines(files: DeliveredFiles, bronze: Layer) -> None:
+    """Publish the records that fit the declared types as reports, and quarantine the rest."""
+    with sifted_records(files) as (accepted, rejected):
         bronze.publish({LANDED_TABLE: accepted, QUARANTINE_TABLE: rejected})

@@ -8,6 +8,7 @@ from onblock.plans.catalog import create_layers
 from onblock.plans.gold import build_dimensions, build_facts
 from onblock.plans.silver import clean
 from onblock.sources import files
+from onblock.sources.csv_files import CsvFolder
 from onblock.sources.folder import TableSource
 from onblock.sources.layers import Lakehouse
 
@@ -26,7 +27,7 @@ def refining_stages(bronze: TableSource, lakehouse: Lakehouse, strict: bool = Fa
     }
 
 
-def all_stages(inputs: TableSource, lakehouse: Lakehouse, strict: bool = False) -> Stages:
+def all_stages(inputs: CsvFolder, lakehouse: Lakehouse, strict: bool = False) -> Stages:
     """The stages that lead from input files to the star."""
     return {
         "catalog": lambda: create_layers(lakehouse),
@@ -62,7 +63,7 @@ def run_stages(
 
 
 def load_layers(
-    inputs: TableSource,
+    inputs: CsvFolder,
     lakehouse: Lakehouse,
     run_id: str | None = None,
     stop_after: str | None = None,

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from onblock.operators.cleaning import (
     clean_reports,
     clean_reports_strictly,
+    conversion_losses,
     rejected_reports,
     standardize_text,
 )
-from onblock.schemas import CLEANED_TABLE, DIMENSIONS, RAW_TABLE, Dimension
+from onblock.schemas import CLEANED_TABLE, DIMENSIONS, RAW_TABLE, REPORTS, Dimension
 from onblock.sources.folder import TableSource
 from onblock.sources.layers import Layer
 
 log = logging.getLogger(__name__)
 
 REJECTS_TABLE = "rejected_reports"
+LOSSES_TABLE = "conversion_losses"
 
 
 def stored_lookups(silver: TableSource) -> dict[Dimension, DataFrame]:
@@ -25,13 +27,17 @@ def stored_lookups(silver: TableSource) -> dict[Dimension, DataFrame]:
 
 
 def clean(bronze: TableSource, silver: Layer, strict: bool = False) -> int:
-    """Publish the cleaned reports and lookups, and return the number of cleaned reports."""
-    cleaning = clean_reports_strictly if strict else clean_reports
-    lookups = {
-        dimension.cleaned_lookup: standardize_text(bronze.read(dimension.lookup))
-        for dimension in DIMENSIONS
-    }
-    silver.publish({CLEANED_TABLE: cleaning(bronze.read(RAW_TABLE)), **lookups})
+    """Publish the cleaned reports and lookups, and return the number of cleaned reports.
+
+    Where bronze departs from the declared types, a further table tells what converting them cost.
+    """
+    raw = bronze.read(RAW_TABLE)
+    tables = {CLEANED_TABLE: clean_reports_strictly(raw) if strict else clean_reports(raw)}
+    for dimension in DIMENSIONS:
+        tables[dimension.cleaned_lookup] = standardize_text(bronze.read(dimension.lookup))
+    if raw.schema.simpleString() != REPORTS.simpleString() or silver.has_table(LOSSES_TABLE):
+        tables[LOSSES_TABLE] = conversion_losses(raw)
+    silver.publish(tables)
     cleaned_rows = silver.read(CLEANED_TABLE).count()
     log.info("%s holds %d reports", silver.qualified_name(CLEANED_TABLE), cleaned_rows)
     return cleaned_rows

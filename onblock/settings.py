@@ -34,7 +34,9 @@ class Settings:
             self.spark,
             self._required("input", "path"),
             self._optional("input", "files", {}),
-            self._optional("input", "multi_line", True),
+            self._optional("input", "multi_line", False),
+            self._optional("input", "fractional_counts", False),
+            self._optional("input", "as_delivered", False),
         )
 
     @property
@@ -44,7 +46,7 @@ class Settings:
     @property
     def warehouse(self) -> Database:
         """The database that holds a star with keys of its own."""
-        return self._database(self._required("warehouse", "jdbc_url"))
+        return self._database("warehouse", "jdbc_url", "schema")
 
     def layer(self, name: str) -> Layer:
         """The bronze, silver or gold layer."""
@@ -58,9 +60,10 @@ class Settings:
 
     def mirror(self, layer: str) -> Database:
         """The database that holds a copy of a layer."""
-        return self._database(self._required(layer, "mirror_jdbc_url"))
+        return self._database(layer, "mirror_jdbc_url", "mirror_schema")
 
-    def _database(self, url: str) -> Database:
+    def _database(self, section: str, url_key: str, schema_key: str) -> Database:
+        url = self._required(section, url_key)
         variable = self._optional("jdbc", "password_variable")
         if variable and variable not in os.environ:
             raise SettingsError(f"The environment variable {variable} should hold the password.")
@@ -70,6 +73,8 @@ class Settings:
             self._optional("jdbc", "user"),
             os.environ[variable] if variable else None,
             self._optional("jdbc", "connections", Database.connections),
+            self._optional("jdbc", "connector"),
+            self._optional(section, schema_key),
         )
 
     def _optional(self, section: str, key: str, default: Any = None) -> Any:

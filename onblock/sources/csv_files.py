@@ -1,24 +1,39 @@
-"""CSV input and export: UTF-8, a header line and RFC 4180 quoting."""
+"""CSV input and export: UTF-8, a header line and RFC 4180 quoting.
 
-from collections.abc import Iterable, Mapping
+Reading never alters a value. A record that can't be read exactly fails the job, with its text.
+"""
+
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from onblock.functions.fields import lenient_cast
-from onblock.schemas import DIMENSIONS, LAYER_TABLES, MINUTE_COLUMNS, RAW_TABLE
+from pyspark.sql.types import StringType, StructField, StructType
+
+from onblock.functions.fields import exact_cast
+from onblock.functions.text import named
+from onblock.schemas import (
+    DIMENSIONS,
+    FRACTIONAL_REPORTS,
+    LAYER_TABLES,
+    MINUTE_COLUMNS,
+    RAW_TABLE,
+    SchemaError,
+)
 from onblock.session import concurrently
+from onblock.sources.files import qualified
 from onblock.sources.folder import TableSource
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+# No text holds these two non-characters, so each line is read as a single field.
+_WHOLE_LINES = {"sep": "\uffff", "quote": "\ufffe"}
 
 # A file may have to be read by a single task, so none grows beyond about 130 MB of reports.
 _ROWS_PER_FILE = 1_000_000
@@ -30,10 +45,6 @@ REQUIRED_COLUMNS = {
 }
 
 
-class SchemaError(ValueError):
-    """An input doesn't have the columns that it is declared to have."""
-
-
 def _spread(stored: DataFrame) -> DataFrame:
     """Stored rows in at least one task per core. Only a table too small for that is shuffled."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
@@ -42,64 +53,122 @@ def _spread(stored: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows as a new folder of CSV files. Null and empty text both become an empty field."""
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, header=True)
+
+
+def _refusal(reason: str, text: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{reason}: "), text))
+
+
+def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> tuple[list[str], DataFrame]:
+    """The header's names, and the records' fields as the text columns `_0`, `_1` and so on."""
+    checked = {**_DIALECT, **_STRICT, "header": True, "enforceSchema": False}
+    records = spark.read.options(**checked, multiLine=multi_line, columnPruning=False).csv(path)
+    places = [f"_{place}" for place in range(len(records.columns))]
+    if multi_line or not places:
+        return records.columns, records.toDF(*places)
+    # Spark closes an open quote at the end of a line without a word, so lines are checked first.
+    lines, line = spark.read.options(**checked, **_WHOLE_LINES).csv(path), F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    unclosed = _refusal("A quote isn't closed; if fields hold line breaks, set multi_line", line)
+    schema = ", ".join(f"{place} string" for place in places)
+    closed_line = F.when(quotes % 2 == 0, line).otherwise(unclosed)
+    fields = F.from_csv(closed_line, schema, _DIALECT | _STRICT)
+    return records.columns, lines.toDF("line").select(F.inline(F.array(fields)))
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType,
     required: Iterable[str] = (),
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with equal headers.
 
-    With a schema, columns are taken by name in any order and case, extra ones are ignored, and
-    absent columns and unreadable numbers are null. Without one, Spark infers the types, at the
-    price of a second pass.
+    Columns are taken by name in any order and case. Absent ones are null, and further ones are kept
+    as text. Broken quoting, a wrong number of fields or a value that its type can't hold exactly
+    fails the job.
 
-    A file whose fields may hold line breaks can only be read from its start, by one task. Pass
-    `multi_line=False` for large files without such fields, and Spark splits them.
+    Large files are read in splits. One whose fields may hold line breaks needs `multi_line`, and is
+    read from its start by one task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    text = reader.csv(path, inferSchema=schema is None)
-    header = {name.strip(" ").lower(): name for name in reversed(text.columns)}
-    missing = [column for column in required if column not in header]
-    if missing:
+    names, fields = _read_fields(spark, path, multi_line)
+    header = {}
+    for place, name in enumerate(names):
+        header.setdefault(name.strip(" ").lower(), F.col(f"_{place}"))
+    if missing := [column for column in required if column not in header]:
         raise SchemaError(f"{path} lacks the required columns {', '.join(missing)}")
-    if schema is None:
-        return text
 
     def typed_column(declared: StructField) -> Column:
-        value = text[header[declared.name]] if declared.name in header else F.lit(None)
-        return lenient_cast(value, declared.dataType).alias(declared.name)
+        text = header.pop(declared.name, F.lit(None).cast("string"))
+        if declared.dataType == StringType():
+            return text.alias(declared.name)
+        reason = f"{declared.name} is no {declared.dataType.simpleString()}; load it as delivered"
+        misfit = F.when(text.isNotNull(), _refusal(reason, text))
+        return F.coalesce(exact_cast(text, declared.dataType), misfit).alias(declared.name)
 
-    return text.select(*map(typed_column, schema))
+    declared_columns = list(map(typed_column, schema))
+    return fields.select(*declared_columns, *(text.alias(name) for name, text in header.items()))
+
+
+def infer_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A first look at a file: its own columns in the types that Spark infers, with no checks."""
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=multi_line, inferSchema=True)
+    rows = reader.csv(path)
+    names = {name.strip(" ").lower(): name for name in reversed(rows.columns)}
+    return rows.select(*(named(old).alias(new) for new, old in reversed(names.items())))
+
+
+def read_splits(spark: SparkSession, folder: str, paths: Sequence[str] = ()) -> DataFrame:
+    """The lines of the given files, or of all under a folder, in splits that tasks read in order.
+
+    A line ends at a line feed, with or without a carriage return before it. `file_name` is the path
+    within the folder, and `block` the split's offset in that file.
+    """
+    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths or [folder]]
+    text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+    depth = len(re.findall("[^/]+", qualified(spark, folder)))
+    as_uri = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{0,{depth}}}", "")
+    return text.select(
+        F.url_decode(F.replace(as_uri, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """An input folder with the reports and both lookups, by default as `TABLE.csv` each."""
+    """An input folder with the reports and both lookups, by default as `TABLE.csv` each.
+
+    With `fractional_counts`, all counts but the flights are doubles. With `as_delivered`, ingestion
+    takes each report file by its own header, and quarantines records instead of failing.
+    """
 
     spark: SparkSession
     path: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    multi_line: bool = True
+    multi_line: bool = False
+    fractional_counts: bool = False
+    as_delivered: bool = False
 
     def read(self, table: str) -> DataFrame:
         """A table under its bronze schema. Raises `SchemaError` if a required column is absent."""
-        schema = LAYER_TABLES["bronze"][table]
+        is_fractional = self.fractional_counts and table == RAW_TABLE
+        schema = FRACTIONAL_REPORTS if is_fractional else LAYER_TABLES["bronze"][table]
         required = REQUIRED_COLUMNS[table]
-        return read_csv(self.spark, self._location(table), schema, required, self.multi_line)
+        return read_csv(self.spark, self.location(table), schema, required, self.multi_line)
 
     def export(self, source: TableSource, tables: Iterable[str]) -> None:
         """Write tables of another source here, in enough files to be read in parallel."""
 
         def write(table: str) -> None:
             rows = source.read(table)
-            write_csv(_spread(rows) if table == RAW_TABLE else rows, self._location(table))
+            write_csv(_spread(rows) if table == RAW_TABLE else rows, self.location(table))
 
         concurrently(self.spark, write, tables)
 
-    def _location(self, table: str) -> str:
+    def location(self, table: str) -> str:
+        """The file, or folder of files, that holds a table."""
         return f"{self.path}/{self.file_names.get(table, f'{table}.csv')}"

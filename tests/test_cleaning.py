@@ -11,9 +11,12 @@ from onblock.schemas import (
     AIRPORT_LOOKUP,
     CARRIER,
     CARRIER_LOOKUP,
+    MEASURES,
     MINUTE_COLUMNS,
+    MONTH,
     RAW_TABLE,
     REPORT_COLUMNS,
+    TEXT_COLUMNS,
     typed,
 )
 from onblock.sources.folder import DataFolder
@@ -67,6 +70,13 @@ def test_numbers_that_arrive_as_text_are_converted(spark, configure, ansi):
     assert values(cleaning.clean_reports(raw), "arr_flights", "arr_delay") == [(7, 1.5), (89, 1.5)]
 
 
+def test_flights_are_cut_and_only_after_repeats_were_judged(spark):
+    rows = [{"arr_flights": flights, "arr_delay": 1.0, "nas_ct": 0.5} for flights in (10.2, 10.7)]
+    schema = StructType(typed(StringType(), *TEXT_COLUMNS) + typed(DoubleType(), *MONTH, *MEASURES))
+    cleaned = cleaning.clean_reports(frame(spark, rows * 2, schema))
+    assert values(cleaned, "arr_flights", "nas_ct") == [(10, 0.5), (10, 0.5)]
+
+
 def test_text_columns_are_found_from_the_schema(spark):
     schema = StructType(typed(StringType(), "a.b", "c`d", "blank") + typed(IntegerType(), "n"))
     rows = local_rows(spark, [(" straße\t ", "é  i", "  ", 3)], schema)

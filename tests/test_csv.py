@@ -9,11 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from onblock.functions.fields import is_whole_line, split_fields, unquoted
-from onblock.operators.cleaning import cast_to_declared_types
-from onblock.operators.landing import infer_types
+from onblock.operators.field_types import infer_types
+from onblock.operators.landing import DeliveredFiles
 from onblock.plans.bronze import LANDED_TABLE, QUARANTINE_TABLE, ingest_lines
-from onblock.schemas import CARRIER_LOOKUP, LANDING_LINES, MINUTE_COLUMNS, REPORTS
-from onblock.sources.csv_files import SchemaError, read_csv, write_csv
+from onblock.schemas import CARRIER_LOOKUP, LANDING_LINES, MINUTE_COLUMNS, REPORTS, SchemaError
+from onblock.sources.csv_files import infer_csv, read_csv, write_csv
 from onblock.sources.scratch import local_rows
 from tests.comparison import assert_same_rows
 from tests.rows import file_lines, frame, values
@@ -21,41 +21,58 @@ from tests.rows import file_lines, frame, values
 TRICKY_TEXT = st.none() | st.text('a ,"\\\n\r\t#\'é\0\U0001f6eb', max_size=8)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60, max_size=120))
-def test_any_text_survives_export_and_reading(spark, tmp_path_factory, rows):
+@pytest.mark.parametrize("multi_line", [True, False])
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=100, max_size=200))
+def test_any_text_survives_export_and_reading(spark, tmp_path_factory, multi_line, rows):
+    if not multi_line:
+        rows = [[text and "".join(text.splitlines()) for text in row] for row in rows]
     path = str(tmp_path_factory.mktemp("csv") / "export")
     write_csv(local_rows(spark, rows, CARRIER_LOOKUP), path)
     without_empty_text = [[text or None for text in row] for row in rows]
     assert_same_rows(
-        read_csv(spark, path, CARRIER_LOOKUP), local_rows(spark, without_empty_text, CARRIER_LOOKUP)
+        read_csv(spark, path, CARRIER_LOOKUP, multi_line=multi_line),
+        local_rows(spark, without_empty_text, CARRIER_LOOKUP),
     )
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_columns_are_taken_by_name(spark, tmp_path, multi_line, line_end):
-    lines = ["﻿ARR_DELAY,note, arr_flights ,carrier", "1.5,x,89.00, aa", "n/a,y,7,", ""]
+def test_columns_are_taken_by_name_and_further_ones_kept(spark, tmp_path, multi_line, line_end):
+    lines = ["\ufeffARR_DELAY,Note, arr_flights ,carrier", "1.5,x,89.00, aa", ",007,7,", ""]
     file = tmp_path / "reports.csv"
     file.write_bytes(line_end.join(lines).encode())
     rows = read_csv(spark, str(file), REPORTS, multi_line=multi_line)
-    assert rows.schema == REPORTS
-    assert values(rows, "arr_flights", "arr_delay", "carrier", "year") == [
-        (7, None, None, None),
-        (89, 1.5, " aa", None),
+    assert rows.drop("note").schema == REPORTS
+    assert values(rows, "arr_flights", "arr_delay", "carrier", "year", "note") == [
+        (7, None, None, None, "007"),
+        (89, 1.5, " aa", None, "x"),
     ]
 
 
-def test_fractional_counts_are_rounded_whether_declared_or_inferred(spark, tmp_path):
-    (tmp_path / "reports.csv").write_text("nas_ct\n0.4\n0.5\n1.5\n2.6\n-2.6\n3e10\n")
-    declared, inferred = read_csv(spark, str(tmp_path), REPORTS), read_csv(spark, str(tmp_path))
-    for rows in (declared, cast_to_declared_types(inferred)):
-        assert values(rows, "nas_ct") == [None, -3, 0, 0, 2, 3]
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("record", ["0.4,A", "3000000000,A", "n/a,A", "1,Dallas, TX", "1234"])
+def test_a_record_that_cant_be_read_exactly_is_refused(spark, tmp_path, record, multi_line):
+    (tmp_path / "reports.csv").write_text(f"nas_ct,airport_name\n{record}\n")
+    with pytest.raises(Exception, match="nas_ct is no int|MALFORMED"):
+        read_csv(spark, str(tmp_path), REPORTS, multi_line=multi_line).select("nas_ct").collect()
+
+
+def test_one_large_file_is_read_in_splits_unless_a_quote_spans_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    file, text = tmp_path / "carriers.csv", "carrier,carrier_name\n" + 'AA,"Alpha, Inc."\n' * 500
+    file.write_text(text)
+    rows = read_csv(spark, str(file), CARRIER_LOOKUP).withColumn("task", F.spark_partition_id())
+    tasks, names = zip(*values(rows, "task", "carrier_name"))
+    assert len(set(tasks)) > 5 and names == ("Alpha, Inc.",) * 500
+    file.write_text(text + 'BB,"two\nlines, too"\n')
+    with pytest.raises(Exception, match="set multi_line"):
+        read_csv(spark, str(file), CARRIER_LOOKUP).collect()
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a,b,c\n1,2.5,x\n")
-    assert read_csv(spark, str(tmp_path)).dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
+    assert dict(infer_csv(spark, str(tmp_path)).dtypes) == dict(a="int", b="double", c="string")
 
 
 def test_a_missing_required_column_is_named(spark, tmp_path):
@@ -100,13 +117,17 @@ def test_every_short_line_splits_as_a_state_machine_would(spark):
     assert dict(split.collect()) == {text: _split_by_hand(text) for text in texts}
 
 
+def _delivered(spark, lines: list[dict]) -> DeliveredFiles:
+    return DeliveredFiles.from_lines(frame(spark, lines, LANDING_LINES))
+
+
 def test_unreadable_records_are_quarantined_with_their_reason(spark, lakehouse):
     header = ",".join(["carrier", "arr_flights", *MINUTE_COLUMNS])
     records = ['" a,""b",007,1.50,,,,,', "", '"cut,1,,,,,,', "AA,1"]
     records += ["AA,1.0,,,,,,", "AA,1,1e3,,,,,"]
     lines = file_lines("good", [header, *records]) + file_lines("bad", ["carrier", "AA"])
     for _ in range(2):
-        ingest_lines(frame(spark, lines, LANDING_LINES), lakehouse.bronze)
+        ingest_lines(_delivered(spark, lines), lakehouse.bronze)
     accepted, rejected = map(lakehouse.bronze.read, (LANDED_TABLE, QUARANTINE_TABLE))
     assert values(accepted, "carrier", "arr_flights", "arr_delay") == [(' a,"b', 7, 1.5)]
     assert values(rejected, "file_name", "line_no", "line_text", "reason") == [
@@ -120,6 +141,6 @@ def test_unreadable_records_are_quarantined_with_their_reason(spark, lakehouse):
 
 def test_the_widest_value_decides_a_type(spark):
     lines = ["a,b,c,d,e,f", "1,1,1,1,1,", f"{-(2**31)},{2**31},{2**63},0.5, 1,", "x,x"]
-    inferred = infer_types(frame(spark, file_lines("file", lines), LANDING_LINES))
+    inferred = infer_types(_delivered(spark, file_lines("file", lines)))
     kinds = [kind for _, kind in values(inferred, "position", "inferred_type")]
     assert kinds == ["int", "bigint", "double", "double", "string", "string"]

@@ -8,11 +8,21 @@ from pyspark.sql.types import StructType
 
 from onblock import inputs
 from onblock.analytics import questions
-from onblock.operators.star import with_flight_ids
+from onblock.operators.star import new_facts
 from onblock.plans import catalog, gold, load, reports, silver
+from onblock.plans.bronze import QUARANTINE_TABLE
 from onblock.quality.schema import require_schema
-from onblock.schemas import CARRIER, CARRIER_LOOKUP, DIMENSIONS, FACT_TABLE, RAW_TABLE
-from onblock.sources.csv_files import SchemaError, write_csv
+from onblock.schemas import (
+    CARRIER,
+    CARRIER_LOOKUP,
+    CLEANED_TABLE,
+    DIMENSIONS,
+    FACT_TABLE,
+    MINUTE_COLUMNS,
+    RAW_TABLE,
+    SchemaError,
+)
+from onblock.sources.csv_files import CsvFolder, write_csv
 from onblock.sources.folder import DataFolder
 from onblock.sources.tables import SwapTable
 from tests.comparison import assert_matches, assert_same_rows, expected
@@ -69,11 +79,14 @@ def test_a_run_that_fails_in_the_fact_write_resumes_there(spark, lakehouse, smal
     _refine(spark, lakehouse, tmp_path, [report(carrier="ZZ")])
     stages = load.refining_stages(DataFolder(spark, small_dir), lakehouse)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
-        patch.setattr(gold, "with_flight_ids", lambda facts: failing_midway(with_flight_ids(facts)))
+        patch.setattr(gold, "new_facts", lambda *given: failing_midway(new_facts(*given)))
         load.run_stages(stages, lakehouse, run_id="nightly")
 
     assert values(gold.stored_facts(lakehouse.gold), "carrier", "airport") == [("ZZ", "XXX")]
-    members = {each: rows.toArrow() for each, rows in gold.stored_members(lakehouse.gold).items()}
+    members = {
+        dimension: rows.where(f"{dimension.code} NOT IN ('ZZ', 'XXX')").toArrow()
+        for dimension, rows in gold.stored_members(lakehouse.gold).items()
+    }
     assert load.run_stages(stages, lakehouse, run_id="nightly") == ["facts"]
     assert load.run_stages(stages, lakehouse, run_id="nightly") == []
     assert load.run_stages(stages, lakehouse, run_id="next") == list(stages)
@@ -95,6 +108,69 @@ def test_a_catalog_that_lost_its_tables_finds_them_again(spark, lakehouse, tmp_p
     assert_same_rows(elsewhere.read(FACT_TABLE), lakehouse.gold.read(FACT_TABLE))
 
 
+def test_each_table_has_one_folder_from_which_a_lost_catalog_is_recovered(
+    spark, lakehouse, tmp_path
+):
+    _refine(spark, lakehouse, tmp_path, [report(), report(carrier="OLD", year=1999)])
+    _refine(spark, lakehouse, tmp_path, [report(year=None, carrier_name=None, airport=None)])
+    silver.quarantine_rejects(DataFolder(spark, str(tmp_path)), lakehouse.silver)
+    root = Path(lakehouse.gold.location).parent
+    before = {file: file.stat().st_mtime_ns for file in root.rglob("*")}
+    lost = lakehouse._make(replace(each, database=f"{each.database}_new") for each in lakehouse)
+    assert catalog.recover_catalog(lost) == catalog.recover_catalog(lost)
+    assert {file: file.stat().st_mtime_ns for file in root.rglob("*")} == before
+    assert silver.REJECTS_TABLE in lost.silver.stored_tables()
+    for layer in lost:
+        for table in layer.stored_tables():
+            plain = spark.read.parquet(layer.folder(table))
+            assert_same_rows(spark.table(layer.qualified_name(table))[plain.columns], plain)
+    assert values(lost.gold.read(CARRIER.table), "carrier", "carrier_name") == [("AA", None)]
+
+
+def _input_folder(spark, folder: Path, files: dict[str, list[str]], **options) -> CsvFolder:
+    """Empty lookups, and report files whose lines all get a route and zero minutes."""
+    (folder / "carrier_lookup.csv").write_text("carrier,carrier_name\n")
+    (folder / "airport_lookup.csv").write_text("name,iata_code,airport\n")
+    (folder / "raw_dataset.csv").mkdir()
+    for name, (header, *records) in files.items():
+        lines = [",".join([header, "carrier", "airport", *MINUTE_COLUMNS])]
+        lines += [f"{record},AA,XXX,0,0,0,0,0,0" for record in records]
+        (folder / "raw_dataset.csv" / name).write_text("\n".join(lines))
+    return CsvFolder(spark, str(folder), **options)
+
+
+def test_fractional_counts_add_up_in_gold_and_are_never_cut_by_an_append(
+    spark, lakehouse, tmp_path
+):
+    files = {"1.csv": ["arr_flights,nas_ct,weather_ct", "9,0.25,0.75", "9,0.5,0.5"]}
+    csv_folder = _input_folder(spark, tmp_path, files, fractional_counts=True)
+    catalog.create_layers(lakehouse)
+    with pytest.raises(SchemaError, match="no room for fractions"):
+        lakehouse.bronze.append(RAW_TABLE, csv_folder.read(RAW_TABLE))
+    load.load_layers(csv_folder, lakehouse)
+    facts = lakehouse.gold.read(FACT_TABLE)
+    assert values(facts, "nas_ct", "weather_ct") == [(0.25, 0.75), (0.5, 0.5)]
+
+
+def test_files_loaded_as_delivered_lose_nothing_without_a_trace(spark, lakehouse, tmp_path):
+    # The damaged records are made up for the test.
+    files = {
+        "a[1].csv": ["arr_flights,nas_ct,Date", "10.7,0.50,007", "10.7,0.5,7", "3,n/a,", "1,x,y,z"],
+        "b.csv": ["date,nas_ct,arr_flights,a.b", "007,00.5,10.70,", "1,3000000000,3000000000,5"],
+    }
+    load.load_layers(_input_folder(spark, tmp_path, files, as_delivered=True), lakehouse)
+    bronze, cleaned, star = lakehouse
+    kinds = dict(bronze.read(RAW_TABLE).dtypes)
+    assert [kinds[name] for name in ("arr_flights", "nas_ct", "a.b")] == ["double", "string", "int"]
+    assert values(bronze.read(QUARANTINE_TABLE), "file_name", "line_no", "reason") == [
+        ("a[1].csv", 5, "wrong_field_count")
+    ]
+    assert values(cleaned.read(CLEANED_TABLE), "delivered_date") == [None, "007", "7"]
+    losses = cleaned.read(silver.LOSSES_TABLE).where("cut_values + nulled_values > 0")
+    assert values(losses, *losses.columns) == [("arr_flights", 2, 1), ("nas_ct", 0, 1)]
+    assert values(star.read(FACT_TABLE), "arr_flights", "nas_ct") == [(3, None)] + [(10, 0.5)] * 2
+
+
 def test_the_catalog_never_points_at_the_folder_being_written(spark, lakehouse):
     bronze = replace(lakehouse.bronze, location=f"{lakehouse.bronze.location}/it's a folder")
     bronze.publish({RAW_TABLE: frame(spark, [report(month=1)])})

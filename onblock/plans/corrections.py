@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from onblock.operators.cleaning import to_facts
+from onblock.operators.months import MonthSet
 from onblock.operators.skew import without_keys
 from onblock.operators.summary import CARRIER_MONTHS, summarize_carrier_months
 from onblock.operators.versions import (
@@ -22,16 +23,17 @@ from onblock.operators.versions import (
     keyed_deliveries,
     latest_versions,
 )
-from onblock.schemas import FEED, REPORT_KEY, REPORTS, typed
-from onblock.sources.tables import MonthlyTable, SwapTable, period, periods_of
+from onblock.schemas import FEED, MONTH, REPORT_KEY, REPORTS, typed
+from onblock.sources.scratch import materialize
+from onblock.sources.tables import MonthlyTable, SwapTable, periods_of
 
 MERGED_REPORTS = StructType(REPORTS.fields + typed(LongType(), "delivery_id"))
 
 
-def _touched_periods(deliveries: DataFrame, since: datetime | None) -> list[int]:
+def _touched_months(deliveries: DataFrame, since: datetime | None) -> DataFrame:
     if since is not None:
         deliveries = deliveries.where(F.col("received_at") >= since)
-    return periods_of(deliveries)
+    return materialize(deliveries.select(*MONTH).distinct())
 
 
 def store_reports(raw: DataFrame, path: str) -> MonthlyTable:
@@ -49,31 +51,42 @@ def merge_feed(
     """Insert, replace and delete stored reports. Deliveries without a full key are quarantined."""
     quarantine.replace(feed.where(~has_key()).distinct())
     keyed = feed.where(has_key())
-    periods = _touched_periods(keyed, since)
-    deliveries = keyed.where(period().isin(periods))
-    target.rewrite(periods, lambda stored: apply_deliveries(stored, deliveries))
+    months = _touched_months(keyed, since)
+    deliveries = keyed.where(MonthSet.of(months).holds_row()).join(months, MONTH, "left_semi")
+    target.rewrite(periods_of(months), lambda stored: apply_deliveries(stored, deliveries))
 
 
 def store_summary(raw: DataFrame, path: str) -> MonthlyTable:
     """Store the carrier-by-month summary of raw reports, as a target for `refresh_summary`."""
     summary = MonthlyTable(raw.sparkSession, path, CARRIER_MONTHS)
+    summary.finish_rewrite()
     summary.replace(summary.stored_periods(), summarize_carrier_months(to_facts(raw)))
     return summary
 
 
+def summarize_months(raw: DataFrame, feed: DataFrame, months: DataFrame) -> DataFrame:
+    """The summary of the given months, in which deliveries overrule the raw reports."""
+    nearby = MonthSet.of(months).holds_row()
+    raw, feed = (rows.where(nearby).join(months, MONTH, "left_semi") for rows in (raw, feed))
+    figures = [*REPORT_KEY, "arr_flights", "arr_del15"]
+    deliveries = keyed_deliveries(feed).select(*figures, *VERSION_ORDER, is_live().alias("live"))
+    standing = without_keys(to_facts(raw), deliveries.select(*REPORT_KEY))
+    delivered = latest_versions(deliveries, REPORT_KEY).where("live")
+    return summarize_carrier_months(standing.select(*figures).union(delivered.select(*figures)))
+
+
 def refresh_summary(
     summary: MonthlyTable, raw: DataFrame, feed: DataFrame, since: datetime | None = None
 ) -> None:
-    """Recompute the months that have deliveries, in which these overrule the raw reports."""
-    figures = [*REPORT_KEY, "arr_flights", "arr_del15"]
-    keyed = keyed_deliveries(feed)
-    periods = _touched_periods(keyed, since)
-    is_touched = period().isin(periods)
-    deliveries = keyed.where(is_touched).select(*figures, *VERSION_ORDER, is_live().alias("live"))
-    standing = without_keys(to_facts(raw.where(is_touched)), deliveries.select(*REPORT_KEY))
-    delivered = latest_versions(deliveries, REPORT_KEY).where("live")
-    reports = standing.select(*figures).unionByName(delivered.select(*figures))
-    summary.replace(periods, summarize_carrier_months(reports))
+    """Recompute exactly the months that have deliveries.
+
+    Impossible months share a folder. The stored rows of those without deliveries are carried over.
+    """
+    months = _touched_months(feed.where(has_key()), since)
+    fresh = summarize_months(raw, feed, months)
+    summary.rewrite(
+        periods_of(months), lambda stored: stored.join(months, MONTH, "left_anti").union(fresh)
+    )
 
 
 def apply_feed(

@@ -8,25 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.operators.cleaning import dated, has_route
+from onblock.operators.months import MonthSet
 from onblock.operators.names import Lookups, named_codes, with_standard_name
 from onblock.operators.numbering import greatest_id
 from onblock.operators.skew import without_keys
 from onblock.operators.star import (
     Members,
-    in_years_of,
     merge_doubled_facts,
+    new_facts,
     new_members,
-    to_fact_rows,
     with_codes,
     with_derived_columns,
-    with_flight_ids,
 )
 from onblock.plans.gold import stored_members
 from onblock.schemas import DIMENSIONS, FACT_TABLE, FACTS, REPORT_KEY, Dimension
 from onblock.session import concurrently
 from onblock.sources.layers import Layer
 from onblock.sources.scratch import materialize
-from onblock.sources.tables import period, periods_of
 
 
 def adopt_star(gold: Layer, members: Members, facts: DataFrame | None = None) -> None:
@@ -72,12 +70,12 @@ def append_facts(gold: Layer, reports: DataFrame, lookups: Lookups) -> int:
     add_members(gold, reports, lookups)
     members, stored = stored_members(gold), gold.read(FACT_TABLE)
     last_id = greatest_id(stored, "flight_id")
-    rivals = stored.where(in_years_of(reports))
-    loaded_keys = with_codes(rivals, members).select(*REPORT_KEY)
+    begun = MonthSet.of(stored.where(MonthSet.of(reports).holds_row()))
+    loaded_keys = with_codes(stored.where(begun.holds_row()), members).select(*REPORT_KEY)
     # Reports of months without any stored fact, which are usually most, bypass the comparison.
-    is_begun = period().isin(periods_of(rivals))
-    fresh = reports.where(~is_begun).unionByName(without_keys(reports.where(is_begun), loaded_keys))
-    gold.append(FACT_TABLE, with_flight_ids(to_fact_rows(fresh, members), last_id))
+    unloaded = without_keys(reports.where(begun.holds_row()), loaded_keys)
+    fresh = reports.where(begun.lacks_row()).unionByName(unloaded)
+    gold.append(FACT_TABLE, new_facts(fresh, members, last_id))
     return last_id
 
 
@@ -88,8 +86,7 @@ def reload_years(gold: Layer, reports: DataFrame, lookups: Lookups) -> int:
     """
     add_members(gold, reports, lookups)
     last_id = greatest_id(gold.read(FACT_TABLE), "flight_id")
-    fresh = to_fact_rows(dated(reports), stored_members(gold))
-    gold.replace_partitions(FACT_TABLE, with_flight_ids(fresh, last_id))
+    gold.replace_years(FACT_TABLE, new_facts(dated(reports), stored_members(gold), last_id))
     return last_id
 
 
@@ -109,5 +106,5 @@ def repair_facts(gold: Layer, quarantine_path: str) -> DataFrame:
     )
     orphans.write.mode("overwrite").parquet(f"{quarantine_path}/generation={generation}")
     repaired = materialize(merge_doubled_facts(facts, members))
-    gold.publish({FACT_TABLE: repaired})
+    gold.publish({FACT_TABLE: repaired.select(*FACTS.names)})
     return repaired

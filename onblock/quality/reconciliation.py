@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from onblock.functions.measures import is_usable, sums, total
 from onblock.functions.text import standardized
 from onblock.operators.cleaning import dated, fault, has_route, to_facts
+from onblock.operators.months import MonthSet
 from onblock.operators.skew import count_copies
 from onblock.schemas import MEASURES, MONTH, REPORT_KEY
 from onblock.sources.scratch import materialize
-from onblock.sources.tables import period, periods_of
 
 
 def reconcile_layers(raw: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def load_differences(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     is left out at the scan.
     """
     old_facts, new_facts = (dated(facts.where(has_route())) for facts in (old_facts, new_facts))
-    shared = periods_of(new_facts.where(period().isin(periods_of(old_facts))))
+    shared = MonthSet.of(new_facts.where(MonthSet.of(old_facts).holds_row()))
 
     def per_key(facts: DataFrame, side: str) -> DataFrame:
         figures = F.struct(
@@ -94,7 +94,7 @@ def load_differences(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
             total("arr_flights").alias(f"{side}_flights"),
             total("arr_del15").alias(f"{side}_delayed"),
         )
-        return facts.where(period().isin(shared)).groupBy(*REPORT_KEY).agg(figures.alias(side))
+        return facts.where(shared.holds_row()).groupBy(*REPORT_KEY).agg(figures.alias(side))
 
     return (
         per_key(old_facts, "old")

@@ -53,6 +53,12 @@ def gold_star_build(result: pa.Table, data_dir: str) -> None:
     _assert_ids_stand_for_codes(rows)
 
 
+def layers_apply_corrections(result: pa.Table, data_dir: str) -> None:
+    assert_matches(result, "layers_apply_corrections_without_ids", data_dir)
+    ids = result["flight_id"].to_pandas()
+    assert ids.is_unique and (ids > 0).all()
+
+
 def database_gold_append(result: pa.Table, data_dir: str) -> None:
     assert_matches(result, "database_gold_append_without_ids", data_dir)
     _assert_ids_stand_for_codes(result.to_pandas())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onblock import inputs
+from onblock.functions.months import NO_MONTH
 from onblock.operators.star import with_codes
 from onblock.plans import corrections, maintenance
 from onblock.plans.gold import stored_members
@@ -66,7 +67,7 @@ def test_new_members_adopt_no_orphans(star, reports, lookups):
 
 
 def test_a_reload_spares_other_years_and_uses_fresh_ids(star, reports, lookups):
-    folder = star.storage(FACT_TABLE).live_folder()
+    folder = star.folder(FACT_TABLE)
     other_year, old_ids = _files(folder, "year=2000"), values(star.read(FACT_TABLE), "flight_id")
     is_reloaded = F.col("year") == 2005
     reload = partial(maintenance.reload_years, star, reports.where(is_reloaded), lookups)
@@ -126,6 +127,16 @@ def test_a_refresh_drops_emptied_groups_and_spares_other_months(spark, tmp_path)
     assert _files(summary.path, march) == untouched
 
 
+def test_a_delivery_for_an_impossible_month_recomputes_no_other(spark, tmp_path):
+    raw = frame(spark, [report(month=month) for month in (None, 0, 13)])
+    summary = corrections.store_summary(raw, str(tmp_path))
+    untouched = _files(summary.path, f"period={NO_MONTH}")
+    feed = frame(spark, [delivery(1, "2006-01-01", month=13, airport="YYY")], FEED)
+    corrections.refresh_summary(summary, raw.withColumn("arr_flights", F.lit(1)), feed)
+    assert values(summary.read(), "month", "total_flights") == [(None, 10), (0, 10), (13, 11)]
+    assert _files(summary.path, f"period={NO_MONTH}") == untouched
+
+
 def test_a_later_feed_run_touches_only_the_months_delivered_since(spark, tmp_path):
     raw = frame(spark, [report(month=month) for month in (1, 2)])
     early = [delivery(1, "2006-01-09", month=1, arr_flights=11)]

@@ -1,23 +1,26 @@
 """Tables of the reports' current versions, in which a correction replaces what it corrects.
 
-Both jobs keep a log of versions. It includes withdrawals, so an old version that arrives late
-neither overwrites nor revives anything.
+Both jobs remember withdrawals too, so an old version that arrives late neither overwrites nor
+revives anything. A batch costs what it delivers, however large the months that it touches are.
 """
 
-import operator
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructType
 
 from onblock.operators.names import Lookups, with_standard_name
 from onblock.operators.numbering import greatest_id
 from onblock.operators.star import Members, new_members, to_fact_rows, with_codes
 from onblock.operators.summary import CARRIER_MONTHS, add_to_carrier_months
 from onblock.operators.versions import (
+    TOTALS,
     VERSION_ORDER,
-    changes_in_totals,
+    contribution,
     is_live,
     keyed_deliveries,
     latest_versions,
@@ -28,78 +31,111 @@ from onblock.schemas import (
     FACTS,
     FEED,
     MEASURES,
+    MONTH,
     REPORT_KEY,
     Dimension,
     typed,
 )
 from onblock.session import concurrently
-from onblock.sources.tables import MonthlyTable, SwapTable, periods_of
+from onblock.shipping import ship_package
+from onblock.sources.tables import SwapTable, periods_of
 from onblock.streaming.job import StreamingJob
 from onblock.streaming.state import MonthlyLog, replace_once
 
+_TOTAL_FIELDS = ", ".join(f"{name} long" for name in TOTALS)
+_CHANGES = f"year int, month int, carrier string, {_TOTAL_FIELDS}"
+_VERSION_FIELDS = f"month int, carrier string, filed_at long, delivery_id long, {_TOTAL_FIELDS}"
+
+_FACT_KEY = [*MONTH, *(dimension.id for dimension in DIMENSIONS)]
 # A live fact is known by the delivery that it came from.
-_LIVE_FACTS = StructType(
-    typed(LongType(), "delivery_id") + [field for field in FACTS if field.name != "flight_id"]
+_FACT_VERSIONS = StructType(
+    [FEED[column] for column in VERSION_ORDER]
+    + typed(BooleanType(), "live")
+    + [field for field in FACTS if field.name != "flight_id"]
 )
 
 
-class VersionsJob(StreamingJob):
-    """A job that follows the versions in `feed_stream` and needs the given measures of them."""
-
-    def __init__(self, spark: SparkSession, folder: str, measures: list[str]) -> None:
-        super().__init__(spark, folder)
-        columns = [*REPORT_KEY, *VERSION_ORDER, "withdrawn", *measures]
-        schema = StructType([FEED[column] for column in columns])
-        self.versions = MonthlyLog(spark, f"{folder}/versions", schema, latest_versions)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return keyed_deliveries(source).select(*self.versions.schema.names)
-
-
-class MonthlyPunctuality(VersionsJob):
-    """Keeps the flights and punctuality of every carrier and month.
-
-    A batch adds the difference that it makes to its own reports. No other report is summed again.
+def _latest_in_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out a much-corrected report before the shuffle brings all its versions together."""
+    for chunk in chunks:
+        yield chunk.sort_values(VERSION_ORDER).drop_duplicates(REPORT_KEY, keep="last")
+
+
+def _changes_in_totals(
+    key: tuple[int, str], chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Update the current versions of one airport's year, and emit what that adds to the totals."""
+    current = {tuple(row[:2]): tuple(row[2:]) for row in (state.get[0] if state.exists else ())}
+    changes = []
+    for chunk in chunks:
+        columns = (chunk[name].tolist() for name in ("month", "carrier", *VERSION_ORDER, *TOTALS))
+        for row in zip(*columns, strict=True):
+            report, version = row[:2], row[2:]
+            known = current.get(report)
+            if known is None or version > known:
+                current[report], before = version, known[2:] if known else [0] * len(TOTALS)
+                changes.append((key[0], *report, *(a - b for a, b in zip(version[2:], before))))
+    if changes:
+        state.update(([(*report, *version) for report, version in current.items()],))
+        yield pd.DataFrame(changes, columns=[*MONTH, "carrier", *TOTALS])
+
+
+class MonthlyPunctuality(StreamingJob):
+    """Keeps the flights and punctuality of every carrier and month in `feed_stream`.
+
+    Spark's keyed state holds the current versions, an entry per airport and year. A batch adds the
+    difference that it makes to its own reports, and no other report is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, ["arr_flights", "arr_del15", "arr_delay"])
+        super().__init__(spark, folder)
         self.summary = SwapTable(spark, f"{folder}/summary", CARRIER_MONTHS)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        ship_package(self.spark)
+        versions = keyed_deliveries(source).select(*REPORT_KEY, F.inline(F.array(contribution())))
+        rows = versions.withColumn("filed_at", F.unix_micros("filed_at"))
+        groups = rows.mapInPandas(_latest_in_chunks, rows.schema).groupBy("year", "airport")
+        state = f"versions array<struct<{_VERSION_FIELDS}>>"
+        return groups.applyInPandasWithState(
+            _changes_in_totals, _CHANGES, state, "update", GroupStateTimeout.NoTimeout
+        )
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        periods = periods_of(batch)
-        changes = changes_in_totals(self.versions.read(periods), batch)
-        replace_once(self.summary, batch_id, add_to_carrier_months(self.summary.read(), changes))
-        # Logged last, because a batch makes no difference to a log that already holds it.
-        self.versions.add(batch, batch_id, periods)
+        replace_once(self.summary, batch_id, add_to_carrier_months(self.summary.read(), batch))
 
     def read(self) -> DataFrame:
         return self.summary.read()
 
 
-class LiveStar(VersionsJob):
-    """Keeps a star with one fact per live report. A batch rewrites the months that it touches."""
+class LiveStar(StreamingJob):
+    """Keeps a star with one fact per live report in `feed_stream`.
+
+    A batch appends its inserts, replacements and deletions to the fact table. Readers take each
+    report's latest row, and now and then a batch compacts its months to just those.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
-        super().__init__(spark, folder, MEASURES)
+        super().__init__(spark, folder)
         self.lookups = lookups
-        self.facts = MonthlyTable(spark, f"{folder}/{FACT_TABLE}", _LIVE_FACTS)
+        latest = partial(latest_versions, key=_FACT_KEY)
+        self.facts = MonthlyLog(spark, f"{folder}/{FACT_TABLE}", _FACT_VERSIONS, latest)
         self.dimensions = {
             each: SwapTable(spark, f"{folder}/{each.table}", each.schema) for each in DIMENSIONS
         }
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        live = F.coalesce(is_live(), F.lit(False)).alias("live")
+        return keyed_deliveries(source).select(*REPORT_KEY, *VERSION_ORDER, live, *MEASURES)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        periods = periods_of(batch)
         # Members are stored before the facts that refer to them.
-        steps = [partial(self._add_members, batch, dimension) for dimension in DIMENSIONS]
-        steps.append(partial(self.versions.add, batch, batch_id, periods))
-        concurrently(self.spark, operator.call, steps)
-        live_reports = latest_versions(self.versions.read(periods)).where(is_live())
-        self.facts.replace(periods, to_fact_rows(live_reports, self.members()))
+        concurrently(self.spark, partial(self._add_members, batch), DIMENSIONS)
+        self.facts.add(to_fact_rows(batch, self.members()), batch_id, periods_of(batch))
 
     def _add_members(self, batch: DataFrame, dimension: Dimension) -> None:
         stored = self.dimensions[dimension].read()
-        codes = batch.where(is_live()).select(dimension.code).distinct()
+        codes = batch.select(dimension.code).distinct()
         unnamed = codes.withColumn(dimension.name, F.lit(None).cast("string"))
         named = with_standard_name(unnamed, self.lookups[dimension], dimension)
         added = new_members(named, stored, dimension, greatest_id(stored, dimension.id))
@@ -111,5 +147,6 @@ class LiveStar(VersionsJob):
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
     def read(self) -> DataFrame:
-        """The facts joined to their dimensions."""
-        return with_codes(self.facts.read(), self.members())
+        """The live facts joined to their dimensions."""
+        live = self.facts.condense(self.facts.read()).where("live").drop("live", "filed_at")
+        return with_codes(live, self.members())

@@ -1,17 +1,20 @@
 """Folders that input arrives in, as streams, and replaying archived input through them."""
 
-import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from onblock.schemas import FEED, LANDING_LINES
-from onblock.sources.files import qualified
-from onblock.sources.scratch import materialize
+from onblock.functions.measures import sums
+from onblock.operators.landing import DeliveredFiles
+from onblock.schemas import FEED
 from onblock.streaming.job import StreamingJob
 
+DEFAULT_FILES_PER_BATCH = 1000
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     # By default, Spark passes over a file that is a week older than the newest it has seen.
@@ -24,48 +27,18 @@ def feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return _reader(spark).schema(FEED).options(**limits).parquet(inbox)
 
 
-def landing_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of the CSV files that arrive in a folder. Large files are split over tasks.
+def landing_stream(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The `path` and `inbox` of each file that is moved, complete, into a folder.
 
-    A file is known by its path within the inbox. One that many writers produced may come as a
-    folder `file_name=NAME` of numbered parts. Either has to be moved into the inbox complete.
+    The stream carries no content, so a backlog is worked off in batches of whole files, and each
+    batch reads its own in splits.
     """
-    depth = len(re.findall("[^/]+", qualified(spark, inbox)))
-    text = _reader(spark).option("recursiveFileLookup", True).text(inbox)
-    return text.select(
-        F.col("value").alias("line_text"),
-        F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-
-
-def _file_name(path: Column) -> Column:
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # Paths are URIs, and a folder of parts escapes its name once more.
-    part = "(^|/)file_name=([^/]+)/[^/]+$"
-    whole_file = F.when(path.rlike(part), decoded(F.regexp_replace(path, part, "$1$2")))
-    return decoded(whole_file.otherwise(path))
-
-
-def numbered_lines(batch: DataFrame) -> DataFrame:
-    """One batch of `landing_stream` as `file_name`, `line_no` and `line_text`.
-
-    A task reads its split of a file in order. So a line's number is its place in the split plus
-    the sizes of the splits before it, and no file has to be gathered to be numbered.
-    """
-    split = ["path", "split_start"]
-    lines = materialize(batch.withColumn("place", F.monotonically_increasing_id()))
-    up_to_here = Window.partitionBy("file_name").orderBy(F.length("path"), *split)
-    shifts = materialize(
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .withColumn("file_name", _file_name(F.col("path")))
-        .withColumn("shift", F.sum("lines").over(up_to_here) - F.col("last_place"))
-    )
-    numbered = lines.join(shifts, split).withColumn("line_no", F.col("place") + F.col("shift"))
-    return numbered.select(*LANDING_LINES.names)
+    limit = files_per_batch or DEFAULT_FILES_PER_BATCH
+    reader = _reader(spark).options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
+    listing = reader.load(inbox, "binaryFile", _FILE_LISTING)
+    return listing.select("path", F.lit(inbox).alias("inbox"))
 
 
 def _in_order_of_arrival(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -85,11 +58,29 @@ def replay_feed(feed: DataFrame, job: StreamingJob, batches: int) -> None:
         job.catch_up(feed_stream(job.spark, inbox))
 
 
-def replay_files(lines: DataFrame, job: StreamingJob, batches: int) -> None:
-    """Backfill a new job from archived files' lines, stopping and resuming after each batch."""
+def replay_files(files: DeliveredFiles, job: StreamingJob, batches: int) -> DataFrame:
+    """Backfill a new job from archived files, and return its totals under their archived names.
+
+    The job is stopped and resumed after each batch. Each block of lines lands as a file of its own,
+    with the header on top, under a name that every file system and reader accepts.
+    """
+    readable = F.regexp_replace(F.left("file_name", F.lit(80)), "[^A-Za-z0-9.]", "-")
+    part = F.concat_ws("-", readable, F.md5("file_name"), "block").alias("part")
+    later_blocks = files.blocks.where(F.col("header_place").isNull())
+    headers = later_blocks.select("file_name", "block", F.col("header_line").alias("line_text"))
+    lines = files.lines.unionByName(headers, allowMissingColumns=True)
     inbox = f"{job.folder}/inbox"
     for batch in range(batches):
-        files = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch)
-        in_order = files.orderBy("file_name", "line_no").select("file_name", "line_text")
-        in_order.write.mode("append").partitionBy("file_name").text(inbox)
+        arriving = (
+            lines.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch)
+            .select(part, "place", "line_text")
+            .repartition("part")
+            .sortWithinPartitions("part", F.asc_nulls_first("place"))
+            .drop("place")
+        )
+        arriving.write.mode("append").partitionBy("part").text(inbox, lineSep="\r\n")
         job.catch_up(landing_stream(job.spark, inbox))
+    landed = job.read().withColumn("file_name", F.regexp_extract("file_name", "part=([^/]+)", 1))
+    totals = landed.withColumnRenamed("file_name", "part")
+    named = totals.join(files.blocks.select(part, "file_name"), "part")
+    return named.groupBy("file_name").agg(*sums(*totals.drop("part").columns))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from onblock.functions.measures import total
-from onblock.operators.landing import sifted_records
+from onblock.operators.landing import DeliveredFiles, sifted_records
 from onblock.schemas import LANDED_REPORTS, QUARANTINED_LINES, typed
 from onblock.session import concurrently
+from onblock.sources.csv_files import read_splits
 from onblock.sources.tables import BatchTable
-from onblock.streaming.inbox import numbered_lines
 from onblock.streaming.job import StreamingJob
 
 _RECEIPTS = StructType(typed(StringType(), "file_name") + typed(LongType(), "lines"))
@@ -28,10 +28,13 @@ class LandingIngest(StreamingJob):
         self.receipts = BatchTable(spark, f"{folder}/receipts", _RECEIPTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = numbered_lines(batch)
-        receipts = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+        if not (listing := batch.collect()):
+            return
+        splits = read_splits(self.spark, listing[0].inbox, [file.path for file in listing])
+        files = DeliveredFiles.from_splits(splits)
+        receipts = files.blocks.groupBy("file_name").agg(F.sum("lines").alias("lines"))
         tables = [self.reports, self.quarantine, self.receipts]
-        with sifted_records(lines) as (accepted, rejected):
+        with sifted_records(files) as (accepted, rejected):
             writes = [
                 partial(table.add, rows, batch_id)
                 for table, rows in zip(tables, [accepted, rejected, receipts], strict=True)

@@ -26,8 +26,7 @@ def _after_feed(job: StreamingJob, source: Source, batches: int) -> DataFrame:
 def stream_landing_ingest(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
     """Accepted and rejected records per file, after the delivered files landed one by one."""
     job = LandingIngest(spark, scratch_folder(spark, "landing-stream"))
-    replay_files(inputs.table(spark, source, "landing_lines"), job, batches)
-    return job.read()
+    return replay_files(inputs.delivered_files(spark, source), job, batches)
 
 
 def stream_silver_clean(spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onblock import inputs
+from onblock.plans.queries import landing_ingest
 from onblock.schemas import CARRIER, FEED, MINUTE_COLUMNS
 from onblock.sources.tables import BatchTable, MonthlyTable, SwapTable
 from onblock.streaming.current import LiveStar, MonthlyPunctuality
@@ -18,10 +19,11 @@ from onblock.streaming.inbox import feed_stream, landing_stream
 from onblock.streaming.job import StreamingJob
 from onblock.streaming.landing import LandingIngest
 from onblock.streaming.monitoring import FeedHealth, OverdueReports
+from onblock.streaming.queries import stream_landing_ingest
 from onblock.streaming.silver import SilverCleaning
 from tests.comparison import assert_matches
 from tests.failures import stopped_at
-from tests.rows import at, delivery, frame, values
+from tests.rows import at, delivery, file_lines, frame, values, write_folder
 
 
 def _deliver(job: StreamingJob, deliveries) -> None:
@@ -33,10 +35,10 @@ def _deliver(job: StreamingJob, deliveries) -> None:
 @pytest.mark.parametrize(
     ("kind", "statement", "stop"),
     [
-        (MonthlyPunctuality, "stream_monthly_otp", (MonthlyTable, "append")),
+        (MonthlyPunctuality, "stream_monthly_otp", (SwapTable, "switch")),
         (MonthlyPunctuality, "stream_monthly_otp", (SwapTable, "stage")),
         (SilverCleaning, "stream_silver_clean", (BatchTable, "add")),
-        (LiveStar, "stream_gold_upsert_without_ids", (MonthlyTable, "replace")),
+        (LiveStar, "stream_gold_upsert_without_ids", (MonthlyTable, "append")),
         (FeedHealth, "stream_feed_health", (SwapTable, "replace")),
         (OverdueReports, "stream_overdue_reports", (MonthlyTable, "append")),
     ],
@@ -69,17 +71,39 @@ def test_silver_drops_repeats_across_batches_of_one_run(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
-def test_a_log_is_compacted_without_losing_withdrawals_even_if_that_stops_midway(spark, tmp_path):
-    job = MonthlyPunctuality(spark, str(tmp_path))
-    job.versions = replace(job.versions, batches_per_compaction=2)
+def test_a_log_is_compacted_without_losing_withdrawals_even_if_that_stops_midway(
+    spark, empty_dir, tmp_path
+):
+    job = LiveStar(spark, str(tmp_path), inputs.lookups(spark, empty_dir))
+    job.facts = replace(job.facts, batches_per_compaction=2)
     _deliver(job, [delivery(1, "2006-01-05"), delivery(2, "2006-01-05", airport="YYY")])
     with stopped_at(MonthlyTable, "replace"):
         _deliver(job, [delivery(3, "2006-01-09", withdrawn=True)])
     job.catch_up(feed_stream(spark, f"{job.folder}/inbox"))
-    assert values(job.versions.read(), "delivery_id") == [2, 3]
-    assert len(job.versions.read().inputFiles()) == 1
+    assert values(job.facts.read(), "delivery_id") == [2, 3]
+    assert len(job.facts.read().inputFiles()) == 1
     _deliver(job, [delivery(4, "2006-01-07", arr_flights=99)])
-    assert values(job.read(), "reports", "total_flights") == [(1, 10)]
+    assert values(job.read(), "airport", "arr_flights") == [("YYY", 10)]
+
+
+def test_one_correction_into_a_large_month_touches_a_small_part_of_it(spark, empty_dir, tmp_path):
+    month = [delivery(number, "2006-01-05", airport=f"A{number}") for number in range(200)]
+    correction = frame(spark, [delivery(999, "2006-01-09", airport="A7", arr_flights=3)], FEED)
+    star = LiveStar(spark, f"{tmp_path}/star", inputs.lookups(spark, empty_dir))
+    _deliver(star, month)
+    before = set(star.facts.read().inputFiles())
+    _deliver(star, correction)
+    after = set(star.facts.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+
+    totals = MonthlyPunctuality(spark, f"{tmp_path}/totals")
+    _deliver(totals, month)
+    correction.write.mode("append").parquet(f"{totals.folder}/inbox")
+    query = totals.start(feed_stream(spark, f"{totals.folder}/inbox"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)
+    assert values(totals.read(), "reports", "total_flights") == [(200, 1993)]
 
 
 def test_a_batch_leaves_no_working_tables_behind(spark, empty_dir, tmp_path):
@@ -140,13 +164,28 @@ def test_landed_files_are_split_numbered_and_ingested_once(spark, configure, tmp
     assert values(job.quarantine.read(), "line_no", "line_text") == [(3, "x,,,,,,"), (703, "cut")]
 
 
+def test_stream_and_batch_agree_on_odd_names_returns_and_byte_order_marks(spark, tmp_path):
+    header = ",".join(["arr_flights", "carrier", *MINUTE_COLUMNS])
+    # The damaged lines are made up for the test.
+    records = ["2,AA,,,,,,", '3,"a\rb",,,,,,', "4,AA,,,,,,\r"]
+    names = ["", "c.csv._COPYING_", "a:*?" * 99]
+    lines = [line for name in names for line in file_lines(name, [header, *records])]
+    lines += file_lines("marked", [f"\ufeff{header}", *records])
+    folder = write_folder(tmp_path, {"landing_lines": lines})
+    streamed = stream_landing_ingest(spark, folder, batches=1)
+    assert values(streamed, *streamed.columns) == [(n, 2, 1, 5) for n in sorted([*names, "marked"])]
+    in_batch = landing_ingest(spark, folder).groupBy("file_name").sum("arr_flights")
+    assert values(in_batch, *in_batch.columns) == values(streamed, "file_name", "total_flights")
+
+
 def test_namesakes_in_different_folders_keep_their_own_headers(spark, tmp_path):
     inbox, minutes = tmp_path / "the inbox", ",".join(MINUTE_COLUMNS)
     for folder, leading in {"01": "arr_flights,month", "02": "month,arr_flights"}.items():
         (inbox / folder).mkdir(parents=True)
         (inbox / folder / "report.csv").write_text(f"{leading},{minutes}\n2,7,,,,,,\n")
     job = LandingIngest(spark, f"{tmp_path}/job")
-    job.catch_up(landing_stream(spark, f"{inbox}/"))
+    job.catch_up(landing_stream(spark, f"{inbox}/", files_per_batch=1))
+    assert len(list(Path(job.receipts.path).glob("batch=*"))) == 2
     assert values(job.read(), "file_name", "rejected", "total_flights") == [
         ("01/report.csv", 0, 2),
         ("02/report.csv", 0, 7),

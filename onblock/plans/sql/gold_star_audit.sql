@@ -1,26 +1,25 @@
-WITH reported AS (
-    SELECT * EXCLUDE (carrier_name, airport_name, date, on_time_flag, total_delay) FROM facts
-),
-stored AS (
-    SELECT * EXCLUDE (flight_id, carrier_id, airport_id)
-    FROM prior_coded_facts
-    SEMI JOIN prior_dim_carrier USING (carrier_id)
-    SEMI JOIN prior_dim_airport USING (airport_id)
-    WHERE CASE
-        WHEN year BETWEEN 1000 AND 9999 AND month BETWEEN 1 AND 12
-        THEN year::BIGINT * 12 + month IN (SELECT year * 12 + month FROM dated_facts)
-        ELSE EXISTS (FROM facts WHERE date IS NULL)
-    END
+WITH figures AS (
+    SELECT
+        *,
+        {
+            year: CASE WHEN year NOT BETWEEN 1000 AND 9999 THEN 0 ELSE coalesce(year, -1) END,
+            month: CASE WHEN month NOT BETWEEN 1 AND 12 THEN 0 ELSE coalesce(month, -1) END
+        } AS month_class
+    FROM (
+        SELECT true AS is_reported,
+            * EXCLUDE (carrier_name, airport_name, date, on_time_flag, total_delay)
+        FROM facts
+        UNION ALL BY NAME
+        SELECT false AS is_reported, * EXCLUDE (flight_id, carrier_id, airport_id)
+        FROM prior_coded_facts
+        SEMI JOIN prior_dim_carrier USING (carrier_id)
+        SEMI JOIN prior_dim_airport USING (airport_id)
+    )
 ),
+reported AS (SELECT * EXCLUDE (is_reported) FROM figures WHERE is_reported),
 loaded AS (
-    SELECT * FROM reported r
-    WHERE NOT EXISTS (
-        FROM stored s
-        WHERE s.year IS NOT DISTINCT FROM r.year AND s.month IS NOT DISTINCT FROM r.month
-            AND s.carrier = r.carrier AND s.airport = r.airport
-    )
-    UNION ALL BY NAME
-    SELECT * FROM stored
+    SELECT * EXCLUDE (is_reported) FROM figures
+    WHERE NOT is_reported AND month_class IN (SELECT month_class FROM reported)
 ),
 dimension_findings (table_name, rule, violations) AS (
     SELECT 'dim_carrier', 'unique_carrier_id', count(*) - count(DISTINCT carrier_id)
@@ -44,8 +43,6 @@ fact_findings (rule, violations) AS (
     SELECT 'known_airport_id', count(*)
     FROM prior_fact ANTI JOIN prior_dim_airport USING (airport_id)
     UNION ALL
-    SELECT 'derived_columns', 0
-    UNION ALL
     SELECT 'no_row_missing', count(*) FROM (FROM reported EXCEPT ALL FROM loaded)
     UNION ALL
     SELECT 'no_row_extra', count(*) FROM (FROM loaded EXCEPT ALL FROM reported)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from onblock.functions.measures import total
 from onblock.operators.cleaning import has_route
+from onblock.operators.months import MonthSet
 from onblock.operators.reshape import aggregate_to_rows, labelled, union_all
 from onblock.operators.star import Members, with_codes, with_derived_columns
 from onblock.quality.keys import repeated_values
 from onblock.quality.reconciliation import row_differences
 from onblock.schemas import FACT_TABLE, MEASURES, REPORT_KEY, Dimension
 from onblock.sources.layers import Layer
-from onblock.sources.tables import period, periods_of
+
+_DERIVED_COLUMNS = ["on_time_flag", "total_delay", "date"]
 
 
 class AuditError(RuntimeError):
@@ -41,8 +43,8 @@ def _references(facts: DataFrame, members: DataFrame, dimension: Dimension) -> D
     return _findings(FACT_TABLE, unknown_ids, {f"known_{dimension.id}": total("count")})
 
 
-def _derivations(facts: DataFrame) -> DataFrame:
-    derived = F.struct("on_time_flag", "total_delay", "date")
+def _derivations(facts: DataFrame, columns: list[str]) -> DataFrame:
+    derived = F.struct(*columns)
     derived_again = with_derived_columns(facts.withColumn("stored", derived))
     stale_rows = F.count_if(F.col("stored") != derived)
     return _findings(FACT_TABLE, derived_again, {"derived_columns": stale_rows})
@@ -61,10 +63,11 @@ def audit_star(facts: DataFrame, members: Members, reports: DataFrame) -> DataFr
     """Findings on a star's keys and derived columns, and on its agreement with silver reports.
 
     A star may reach further back than silver, so only the reports' own months are compared.
+    Facts without derived columns get no finding on them.
     """
     figures = [*REPORT_KEY, *MEASURES]
     expected = reports.where(has_route())
-    loaded = with_codes(facts.where(period().isin(periods_of(expected))), members)
+    loaded = with_codes(facts.where(MonthSet.of(expected).holds_row()), members)
     findings = [
         _uniqueness(dimension.table, rows, column)
         for dimension, rows in members.items()
@@ -73,9 +76,10 @@ def audit_star(facts: DataFrame, members: Members, reports: DataFrame) -> DataFr
     findings += [
         _uniqueness(FACT_TABLE, facts, "flight_id"),
         *(_references(facts, rows, dimension) for dimension, rows in members.items()),
-        _derivations(facts),
         _agreement(FACT_TABLE, loaded.select(*figures), expected.select(*figures)),
     ]
+    if derived := [column for column in _DERIVED_COLUMNS if column in facts.columns]:
+        findings.append(_derivations(facts, derived))
     return union_all(findings)
 
 

@@ -5,9 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from onblock.functions.measures import or_zero, total
 from onblock.functions.sketches import distinct_sketch
+from onblock.functions.text import named
+from onblock.operators.field_types import field_figures
+from onblock.operators.landing import DeliveredFiles
 from onblock.operators.reshape import aggregate_to_rows
-from onblock.schemas import MINUTE_COLUMNS, ROUTE
+from onblock.schemas import COUNT_COLUMNS, MINUTE_COLUMNS, MONTH, REPORT_COLUMNS, ROUTE
+from onblock.sources.scratch import materialize
+
+_FILE_PROFILE_COLUMNS = """file_name column_name status inferred_type row_count empty_values
+    misfit_values min_value max_value avg_value unprofiled_rows""".split()
 
 
 def _sample_values(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
@@ -31,29 +39,85 @@ def profile_columns(
     samples_of: Sequence[str] = tuple(ROUTE),
     sample_size: int = 10,
 ) -> DataFrame:
-    """Each column's type and row count and, where asked for, missing values, range and samples."""
-
-    def figures(name: str, data_type: str) -> list[Column]:
-        value, nothing = F.col(name), F.lit(None)
-        is_missing = value.isNull() | (value == "") if data_type == "string" else value.isNull()
-        missing = F.count_if(is_missing) if name in missing_in else nothing
-        statistics = {"min_value": F.min, "max_value": F.max, "avg_value": F.avg}
-        return [
+    """Each column's type and row count and, where asked for, missing values, range and samples.
+
+    The rows are read once, into subtotals per combination of the sampled columns, which give both
+    the figures and the samples. The range of a text column covers the values that are numbers.
+    """
+    types = dict(rows.dtypes)
+    sampled = [name for name in samples_of if name in types]
+    subtotals, columns = [F.count("*").alias("rows")], {}
+
+    def subtotal(aggregate: Column) -> str:
+        subtotals.append(aggregate.alias(f"subtotal_{len(subtotals)}"))
+        return f"subtotal_{len(subtotals) - 1}"
+
+    for name, data_type in types.items():
+        value, number = named(name), named(name).try_cast("double")
+        missing = least = greatest = mean = F.lit(None)
+        if name in missing_in:
+            is_missing = value.isNull() | (value == "") if data_type == "string" else value.isNull()
+            missing = total(subtotal(F.count_if(is_missing)))
+        if name in range_of:
+            least, greatest = F.min(subtotal(F.min(number))), F.max(subtotal(F.max(number)))
+            mean = F.try_divide(F.sum(subtotal(F.sum(number))), F.sum(subtotal(F.count(number))))
+        ranges = {"min_value": least, "max_value": greatest, "avg_value": mean}
+        columns[name] = [
             F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
+            total("rows").alias("row_count"),
             missing.cast("bigint").alias("null_or_empty"),
-            *(
-                (statistic(value) if name in range_of else nothing).cast("double").alias(label)
-                for label, statistic in statistics.items()
-            ),
+            *(figure.cast("double").alias(label) for label, figure in ranges.items()),
         ]
+    keys = [named(name).cast("string").alias(name) for name in sampled]
+    groups = materialize(rows.groupBy(*keys).agg(*subtotals))
+    figures = aggregate_to_rows(groups, "column_name", columns)
+    if not sampled:
+        return figures.withColumn("samples", F.lit(None).cast("array<string>"))
+    samples = F.when(F.col("column_name").isin(sampled), F.coalesce("samples", F.array()))
+    found = _sample_values(groups, sampled, sample_size)
+    return figures.join(found, "column_name", "left").withColumn("samples", samples)
+
 
-    columns = {name: figures(name, data_type) for name, data_type in rows.dtypes}
-    is_sampled = F.col("column_name").isin(*samples_of)
+def profile_files(files: DeliveredFiles) -> DataFrame:
+    """Per file, each report column and each further one that its header names.
+
+    `status` tells whether the column is absent, extra, mistyped or ok. A value misfits if it isn't
+    a number of its column's declared type. Only records of sound shape are profiled, and
+    `unprofiled_rows` counts the others. Ranges cover the values that are numbers.
+    """
+    figures = materialize(field_figures(files))
+    place, name = F.col("position"), F.col("column_name")
+    sizes = figures.groupBy("file_name").agg(
+        total(F.when(place == 1, F.col("records"))).alias("row_count"),
+        total(F.when(place.isNull(), F.col("records"))).alias("unprofiled_rows"),
+    )
+    names = F.array_remove(F.array_union(F.lit(REPORT_COLUMNS), "names"), "")
+    misfits = or_zero(
+        F.when(name.isin(MINUTE_COLUMNS), F.col("filled") - F.col("numbers")).when(
+            name.isin(*MONTH, *COUNT_COLUMNS), F.col("filled") - F.col("counts")
+        )
+    )
+    status = (
+        F.when(place == 0, "absent")
+        .when(~name.isin(REPORT_COLUMNS), "extra")
+        .when(misfits > 0, "mistyped")
+        .otherwise("ok")
+    )
+    if_present = {
+        "inferred_type": F.coalesce("inferred_type", F.lit("string")),
+        "empty_values": or_zero("empty"),
+        "misfit_values": misfits,
+    }
     return (
-        aggregate_to_rows(rows, "column_name", columns)
-        .join(_sample_values(rows, samples_of, sample_size), "column_name", "left")
-        .withColumn("samples", F.when(is_sampled, F.coalesce("samples", F.array())))
+        files.headers()
+        .withColumn("column_name", F.explode(names))
+        .withColumn("position", F.array_position("names", name))
+        .join(figures, ["file_name", "position"], "left")
+        .join(sizes, "file_name", "left")
+        .fillna(0, ["row_count", "unprofiled_rows"])
+        .withColumn("status", status)
+        .withColumns({label: F.when(place > 0, value) for label, value in if_present.items()})
+        .select(*_FILE_PROFILE_COLUMNS)
     )
 
 

@@ -1,6 +1,7 @@
 """Ready-made profiles and checks.
 
-Checks write their violations to `violations_path`, by default under `spark.checkpoint.dir`.
+Checks write their details to the Parquet folder `violations` within `violations_path`, which by
+default lies under `spark.checkpoint.dir`.
 """
 
 import logging
@@ -13,8 +14,10 @@ from onblock import inputs
 from onblock.inputs import Source
 from onblock.operators.reshape import for_both_dimensions, labelled, union_all
 from onblock.operators.star import with_codes
-from onblock.quality import keys, lookups, profile, reconciliation, values
-from onblock.schemas import RAW_TABLE
+from onblock.quality import drift, keys, lookups, mirror, profile, reconciliation, values
+from onblock.schemas import FOLDER_TABLES, LAYER_TABLES, RAW_TABLE, SchemaError
+from onblock.sources.jdbc import configured_database
+from onblock.sources.layers import Lakehouse
 from onblock.sources.scratch import scratch_folder
 from onblock.sources.tables import SwapTable
 
@@ -32,9 +35,10 @@ _UNIQUE_COLUMNS = [
 def _store_violations(parts: Iterable[DataFrame], path: str | None) -> DataFrame:
     violations = union_all(parts)
     spark = violations.sparkSession
-    table = SwapTable(spark, path or scratch_folder(spark, "violations"), violations.schema)
+    folder = f"{path or scratch_folder(spark, 'check')}/violations"
+    table = SwapTable(spark, folder, violations.schema)
     table.replace(violations)
-    log.info("Violations are in %s", table.live_folder())
+    log.info("Violations are in %s", folder)
     return table.read()
 
 
@@ -44,6 +48,39 @@ def raw_profile(spark: SparkSession, source: Source) -> DataFrame:
     return profile.profile_columns(csv_folder.read(RAW_TABLE))
 
 
+def landing_profile(
+    spark: SparkSession, source: Source, violations_path: str | None = None
+) -> DataFrame:
+    """Each delivered file's absent, extra and mistyped columns, with missing values and ranges."""
+    columns = profile.profile_files(inputs.delivered_files(spark, source))
+    _store_violations([columns.select("file_name", "unprofiled_rows").distinct()], violations_path)
+    return columns.drop("unprofiled_rows")
+
+
+def feed_drift_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each measure in the feed departs from the stored reports, per carrier and overall."""
+    feed = inputs.table(spark, source, "report_feed")
+    return drift.feed_drift(inputs.raw_reports(spark, source), feed)
+
+
+def mirror_audit(
+    spark: SparkSession, source: Source, layer: str = "bronze", violations_path: str | None = None
+) -> DataFrame:
+    """Every row that a layer's Parquet tables and their database copy hold unequally often."""
+    database = configured_database(spark)
+    if isinstance(source, Lakehouse):
+        comparison = mirror.compare_layer(getattr(source, layer), database)
+    elif (names := LAYER_TABLES[layer].keys()) <= FOLDER_TABLES.keys():
+        folder = inputs.tables(spark, source)
+        exported = {name: folder.read(f"mirror_{name}") for name in names}
+        copies = mirror.database_tables(database, names) if database else exported
+        comparison = mirror.compare_tables({name: folder.read(name) for name in names}, copies)
+    else:
+        raise SchemaError(f"A data folder holds no {layer} layer.")
+    _store_violations([comparison.verdicts], violations_path)
+    return comparison.differences
+
+
 def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
     """An estimate of the number of distinct values in every raw column."""
     return profile.estimate_distinct_values(inputs.raw_reports(spark, source))
@@ -131,4 +168,4 @@ def fact_load_diff(spark: SparkSession, source: Source) -> DataFrame:
     """What reloading the reports would change in the months that the prior facts cover."""
     prior_facts = inputs.table(spark, source, "prior_fact")
     stored = with_codes(prior_facts, inputs.prior_members(spark, source))
-    return reconciliation.load_differences(stored, inputs.facts(spark, source))
+    return reconciliation.load_differences(stored, inputs.facts_to_load(spark, source))

@@ -6,7 +6,7 @@ Everything here, the deliberately corrupted text included, is made up for the te
 import random
 from datetime import timedelta
 
-from onblock.schemas import COUNT_COLUMNS, MEASURES, MINUTE_COLUMNS, REPORT_COLUMNS
+from onblock.schemas import COUNT_COLUMNS, LAYER_TABLES, MEASURES, MINUTE_COLUMNS, REPORT_COLUMNS
 from tests.rows import at, file_lines
 
 LARGEST_INT = 2**31 - 1
@@ -153,12 +153,23 @@ def _prior_star(pick: random.Random) -> dict[str, list[dict]]:
     return {**tables, "prior_fact": facts + pick.sample(facts, 20)}
 
 
+def _drifted(pick: random.Random, rows: list[dict]) -> list[dict]:
+    """A copy in which some rows outside 2003 are lost, doubled, respelled or have values moved."""
+    copy = []
+    for row in rows:
+        respelled = {k: v.upper().rstrip() or None for k, v in row.items() if isinstance(v, str)}
+        moved = {"nas_ct": row.get("weather_ct"), "weather_ct": row.get("nas_ct")}
+        fates = [[], [row, row], [row | respelled], [row | moved]]
+        copy += pick.choice(fates) if row.get("year") != 2003 and pick.random() < 0.2 else [row]
+    return copy
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
-    """All eight tables."""
+    """All tables."""
     pick = random.Random(seed)
     wild = [_wild_report(pick) for _ in range(400)]
     raw = _with_near_copies(pick, wild + _regular_reports(pick, range(2002, 2006)))
-    return {
+    built = {
         "raw_dataset": raw,
         "carrier_lookup": [
             {"carrier": pick.choice(CARRIERS), "carrier_name": pick.choice(NAMES)}
@@ -176,3 +187,5 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "landing_lines": _landing_lines(pick),
         **_prior_star(pick),
     }
+    mirrors = {f"mirror_{name}": _drifted(pick, built[name]) for name in LAYER_TABLES["bronze"]}
+    return built | mirrors

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from onblock.operators.star import with_derived_columns
 from onblock.quality.audit import AuditError, audit_mirror, audit_star, require_passed
+from onblock.quality.mirror import compare_layer
+from onblock.quality.queries import check_fk_orphans, check_value_rules
 from onblock.schemas import AIRPORT, BARE_FACTS, CARRIER, RAW_TABLE
 from onblock.sources.jdbc import embedded_database
+from tests.comparison import assert_same_rows, expected
 from tests.rows import frame, report, values
 
 REPORTS = [report(), report(), report(month=None, nas_delay=None)]
@@ -73,3 +76,29 @@ def test_a_mirror_that_was_edited_no_longer_agrees(spark, lakehouse):
             ("mirror.raw_dataset", "no_row_extra", 2),
             ("mirror.raw_dataset", "no_row_missing", 2),
         ]
+
+
+def test_a_comparison_names_what_one_side_lacks_and_changes_neither(spark, lakehouse):
+    reports = frame(spark, [report(nas_ct=None, weather_ct=1), report(month=2)])
+    moved = frame(spark, [report(nas_ct=1, weather_ct=None), report(month=2)]).drop("arr_diverted")
+    lakehouse.bronze.publish({RAW_TABLE: reports, "extra": spark.range(0)})
+    with embedded_database(spark) as database:
+        database.replace(RAW_TABLE, moved)
+        verdicts, differences = compare_layer(lakehouse.bronze, database)
+    assert values(verdicts, *verdicts.columns) == [
+        ("extra", 0, 0, 0, ["database lacks the table"], False),
+        (RAW_TABLE, 2, 2, 2, ["database lacks arr_diverted"], False),
+    ]
+    assert values(differences, "nas_ct", "parquet_rows") == [(None, 1), (1, 0)]
+    assert lakehouse.bronze.stored_tables() == ["extra", RAW_TABLE]
+
+
+@pytest.mark.parametrize(
+    ("check", "statement"),
+    [(check_fk_orphans, "orphaned_facts"), (check_value_rules, "rule_breaking_reports")],
+)
+def test_checks_write_exactly_the_offending_rows(spark, awkward_dir, tmp_path, check, statement):
+    check(spark, awkward_dir, str(tmp_path))
+    violations = spark.read.parquet(f"{tmp_path}/violations")
+    assert not violations.isEmpty()
+    assert_same_rows(violations, expected(statement, awkward_dir))

@@ -58,6 +58,25 @@ def coverage_by_period(months: DataFrame) -> DataFrame:
     )
 
 
+def lowest_lots(lots: DataFrame, size: int) -> DataFrame:
+    """Per carrier, at least its `size` rows with the lowest `lot`, and rarely over twice as many.
+
+    Lots are counted by order of magnitude, which takes at most 64 counts per carrier. These show
+    exactly how far up the lowest ones reach. Each row also gets its carrier's `carrier_facts`.
+    """
+    from_zero = F.shiftrightunsigned(F.col("lot").bitwiseXOR(F.lit(-(2**63))), 1)
+    sized = lots.withColumn("magnitude", F.floor(F.log2(from_zero + 1.0)))
+    lower = F.sum("count").over(Window.partitionBy("carrier").orderBy("magnitude")) - F.col("count")
+    limits = (
+        sized.groupBy("carrier", "magnitude")
+        .count()
+        .withColumn("needed", F.when(lower < size, F.col("magnitude")))
+        .groupBy("carrier")
+        .agg(F.max("needed").alias("limit"), F.sum("count").alias("carrier_facts"))
+    )
+    return lookup_join(sized, limits, "carrier").where(F.col("magnitude") <= F.col("limit"))
+
+
 def sample_per_carrier(
     facts: DataFrame, identity: Column, columns: Sequence[str], size: int, seed: int
 ) -> DataFrame:
@@ -65,18 +84,16 @@ def sample_per_carrier(
 
     The facts whose `identity` hashes lowest under the seed are drawn, so the sample depends on
     neither row order nor partitioning. `identity` must tell all facts apart, as `flight_id` does.
-    Up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), Spark keeps only `size` facts
-    per carrier in each task before it gathers a carrier; raise that setting for larger samples.
+    Whatever the size, only a carrier's `lowest_lots` are sorted, never all its facts.
     """
-    lot = F.xxhash64(F.lit(seed), identity).alias("lot")
+    lots = facts.select("carrier", *columns, F.xxhash64(F.lit(seed), identity).alias("lot"))
     by_lot = Window.partitionBy("carrier").orderBy("lot", *columns)
-    drawn = (
-        facts.select("carrier", *columns, lot)
+    weight = F.col("carrier_facts") / F.least("carrier_facts", F.lit(size))
+    return (
+        # Without a new exchange, the window would keep Spark from splitting a hot key in the join.
+        lowest_lots(lots, size)
+        .hint("rebalance")
         .withColumn("draw", F.row_number().over(by_lot))
         .where(F.col("draw") <= size)
-    )
-    populations = facts.groupBy("carrier").agg(F.count("*").alias("carrier_facts"))
-    weight = F.col("carrier_facts") / F.least("carrier_facts", F.lit(size))
-    return lookup_join(drawn, populations, "carrier").select(
-        "carrier", "draw", "carrier_facts", weight.alias("weight"), *columns
+        .select("carrier", "draw", "carrier_facts", weight.alias("weight"), *columns)
     )

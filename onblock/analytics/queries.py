@@ -22,7 +22,7 @@ from onblock.operators.cleaning import to_facts
 from onblock.operators.reshape import labelled, to_long_form, union_all
 from onblock.plans.dashboards import publish_dashboards
 from onblock.schemas import AIRPORT, CARRIER, MONTH, REPORT_COLUMNS, TEXT_COLUMNS
-from onblock.sources.layers import scratch_lakehouse
+from onblock.sources.layers import Lakehouse, scratch_lakehouse
 
 _EXTRACT_KEYS = {**dict.fromkeys([*TEXT_COLUMNS, "cause"], "string"), **dict.fromkeys(MONTH, "int")}
 
@@ -36,44 +36,44 @@ def _published(table: str, rows: DataFrame) -> DataFrame:
 
 def delayed_pct(spark: SparkSession, source: Source) -> DataFrame:
     """The share of all arrivals that were 15 minutes late or more."""
-    return questions.delayed_share(inputs.facts(spark, source))
+    return questions.delayed_share(inputs.fact_figures(spark, source))
 
 
 def otp_by_carrier(spark: SparkSession, source: Source) -> DataFrame:
     """On-time performance per standard carrier name, worst first."""
-    lookup = inputs.lookup(spark, source, CARRIER)
-    return questions.punctuality_by_name(inputs.silver_reports(spark, source), lookup, CARRIER)
+    reports, lookup = inputs.reports_and_lookup(spark, source, CARRIER)
+    return questions.punctuality_by_name(reports, lookup, CARRIER)
 
 
 def otp_by_airport(spark: SparkSession, source: Source) -> DataFrame:
     """On-time performance per standard airport name, worst first."""
-    lookup = inputs.lookup(spark, source, AIRPORT)
-    return questions.punctuality_by_name(inputs.silver_reports(spark, source), lookup, AIRPORT)
+    reports, lookup = inputs.reports_and_lookup(spark, source, AIRPORT)
+    return questions.punctuality_by_name(reports, lookup, AIRPORT)
 
 
 def monthly_for_carrier(spark: SparkSession, source: Source, carrier: str = "AA") -> DataFrame:
     """One carrier's on-time performance month by month."""
-    return questions.carrier_by_month(inputs.facts(spark, source), carrier)
+    return questions.carrier_by_month(inputs.fact_figures(spark, source, CARRIER), carrier)
 
 
 def delay_count_by_cause(spark: SparkSession, source: Source) -> DataFrame:
     """The late flights put down to each cause."""
-    return questions.flights_by_cause(inputs.facts(spark, source))
+    return questions.flights_by_cause(inputs.fact_figures(spark, source))
 
 
 def delay_minutes_by_cause(spark: SparkSession, source: Source) -> DataFrame:
     """The delay minutes put down to each cause."""
-    return questions.minutes_by_cause(inputs.facts(spark, source))
+    return questions.minutes_by_cause(inputs.fact_figures(spark, source))
 
 
 def avg_delay_per_delayed(spark: SparkSession, source: Source) -> DataFrame:
     """The average delay minutes of a late flight."""
-    return questions.minutes_per_delayed_flight(inputs.facts(spark, source))
+    return questions.minutes_per_delayed_flight(inputs.fact_figures(spark, source))
 
 
 def yearly_delay_trend(spark: SparkSession, source: Source, first_year: int = 2000) -> DataFrame:
     """Yearly delay totals and averages, from reports that give all five causes."""
-    facts = inputs.facts(spark, source)
+    facts = inputs.fact_figures(spark, source)
     return questions.yearly_trend(facts, first_year, keep_known_causes=False)
 
 
@@ -81,14 +81,13 @@ def yearly_delay_trend_null_safe(
     spark: SparkSession, source: Source, first_year: int = 2000
 ) -> DataFrame:
     """Yearly delay totals, with averages that use every known cause."""
-    facts = inputs.facts(spark, source)
+    facts = inputs.fact_figures(spark, source)
     return questions.yearly_trend(facts, first_year, keep_known_causes=True)
 
 
 def cancellations_by_carrier_year(spark: SparkSession, source: Source) -> DataFrame:
     """Cancelled and diverted flights per carrier and year."""
-    lookup = inputs.lookup(spark, source, CARRIER)
-    return questions.cancellations(inputs.silver_reports(spark, source), lookup)
+    return questions.cancellations(*inputs.reports_and_lookup(spark, source, CARRIER))
 
 
 def dashboard_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,10 +99,10 @@ def dashboard_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 def dashboard_page_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """The six gold tables behind the on-time and delay-trend dashboard pages, in long form."""
-    gold = inputs.built_star(spark, source)
+    gold = scratch_lakehouse(spark).gold
     return union_all(
         labelled(to_long_form(gold.read(table), _EXTRACT_KEYS), page=page, data_set=table)
-        for page, tables in publish_dashboards(gold).items()
+        for page, tables in publish_dashboards(inputs.star(spark, source), gold).items()
         for table in tables
     )
 
@@ -220,11 +219,14 @@ def stratified_fact_sample(
     spark: SparkSession, source: Source, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """A repeatable, weighted sample of facts that covers every carrier."""
-    # Hashed before cleaning, which can make reports equal that are still separate facts.
-    as_written = F.xxhash64(*REPORT_COLUMNS)
-    facts = to_facts(inputs.raw_reports(spark, source).withColumn("as_written", as_written))
+    if isinstance(source, Lakehouse):
+        facts = inputs.facts(spark, source).withColumnRenamed("flight_id", "identity")
+    else:
+        # Hashed before cleaning, which can make reports equal that are still separate facts.
+        as_written = F.xxhash64(*REPORT_COLUMNS)
+        facts = to_facts(inputs.raw_reports(spark, source).withColumn("identity", as_written))
     columns = [*MONTH, "airport", "arr_flights", "arr_delay"]
-    return estimates.sample_per_carrier(facts, F.col("as_written"), columns, size, seed)
+    return estimates.sample_per_carrier(facts, F.col("identity"), columns, size, seed)
 
 
 def airport_identity_groups(spark: SparkSession, source: Source) -> DataFrame:

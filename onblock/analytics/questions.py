@@ -28,15 +28,21 @@ def _punctuality(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _named_totals(
-    reports: DataFrame, lookup: DataFrame, dimension: Dimension, measures: list[str], *keys: str
+    reports: DataFrame,
+    lookup: DataFrame | None,
+    dimension: Dimension,
+    measures: list[str],
+    *keys: str,
 ) -> DataFrame:
-    """Sums of facts per code and key, with the code's name.
+    """Sums of facts per code and key, with the code's name. Stored facts need no lookup.
 
     A silver report that is no fact can still supply its code's name, so such reports are carried
     along as a group of their own instead of being read in a second pass. Reports are summed per
     reported name first, because taking the smallest text makes Spark sort what it aggregates.
     """
     code, name = dimension.code, dimension.name
+    if lookup is None:
+        return reports.groupBy(code, name, *keys).agg(*sums(*measures))
     totals = (
         reports.where(F.col(code).isNotNull())
         .groupBy(code, *keys, has_route().alias("is_fact"), name)
@@ -55,7 +61,9 @@ def delayed_share(facts: DataFrame) -> DataFrame:
     return facts.agg(share.alias("delayed_flight_percentage"))
 
 
-def punctuality_by_name(reports: DataFrame, lookup: DataFrame, dimension: Dimension) -> DataFrame:
+def punctuality_by_name(
+    reports: DataFrame, lookup: DataFrame | None, dimension: Dimension
+) -> DataFrame:
     """Punctuality per carrier or airport name, worst first. Codes that share a name merge."""
     per_code = _named_totals(reports, lookup, dimension, ["arr_del15", "arr_flights"])
     per_name = _punctuality(per_code, dimension.name)
@@ -105,7 +113,7 @@ def yearly_trend(facts: DataFrame, first_year: int, keep_known_causes: bool) ->
     )
 
 
-def cancellations(reports: DataFrame, carrier_lookup: DataFrame) -> DataFrame:
+def cancellations(reports: DataFrame, carrier_lookup: DataFrame | None) -> DataFrame:
     """Cancelled and diverted flights per carrier code and year."""
     measures = ["arr_cancelled", "arr_diverted"]
     totals = _named_totals(reports, carrier_lookup, CARRIER, measures, "year")

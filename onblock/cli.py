@@ -22,13 +22,16 @@ from onblock.plans import (
     silver,
 )
 from onblock.plans.dashboards import publish_dashboards
+from onblock.plans.layer_corrections import apply_corrections
+from onblock.plans.takeover import continue_star
 from onblock.quality import audit
-from onblock.quality.profile import profile_columns
+from onblock.quality.mirror import compare_layer
+from onblock.quality.profile import profile_columns, profile_files
 from onblock.registry import all_queries
-from onblock.schemas import CLEANED_TABLE, FACT_TABLE, FEED, RAW_TABLE
+from onblock.schemas import CLEANED_TABLE, FACT_TABLE, FEED, RAW_TABLE, SchemaError
 from onblock.session import create_session
 from onblock.settings import Settings, SettingsError
-from onblock.sources.csv_files import SchemaError
+from onblock.sources.csv_files import infer_csv
 from onblock.sources.folder import TableSource
 from onblock.sources.scratch import materialize
 from onblock.streaming.current import LiveStar, MonthlyPunctuality
@@ -72,9 +75,20 @@ def _catalog(settings: Settings, options: Options) -> Results:
     return {"columns": catalog.list_columns(settings.lakehouse)}
 
 
+def _recover(settings: Settings, options: Options) -> None:
+    """Register every table that has a folder in one of the layers."""
+    for layer, tables in catalog.recover_catalog(settings.lakehouse).items():
+        print(f"{layer}: {', '.join(tables)}")
+
+
 def _profile(settings: Settings, options: Options) -> Results:
-    """Profile the report file."""
-    return {"profile": profile_columns(settings.inputs.read(RAW_TABLE))}
+    """Profile the report input by its own columns and types, as a whole and file by file."""
+    inputs = settings.inputs
+    by_file = profile_files(bronze.report_files(inputs))
+    if inputs.as_delivered:
+        return {"files": by_file}
+    as_inferred = infer_csv(settings.spark, inputs.location(RAW_TABLE), inputs.multi_line)
+    return {"profile": profile_columns(as_inferred), "files": by_file}
 
 
 def _ingest(settings: Settings, options: Options) -> None:
@@ -130,11 +144,25 @@ def _merge(settings: Settings, options: Options) -> Results:
     return {"summary": corrections.apply_feed(raw, feed, options.folder, options.since).read()}
 
 
+def _correct(settings: Settings, options: Options) -> None:
+    """Carry new deliveries through the stored bronze, silver and gold layers."""
+    deliveries = settings.spark.read.schema(FEED).parquet(options.deliveries)
+    apply_corrections(deliveries, settings.lakehouse)
+
+
+def _compare(settings: Settings, options: Options) -> Results:
+    """List every row on which a layer and its mirror disagree, with a verdict per table."""
+    return compare_layer(settings.layer(options.layer))._asdict()
+
+
 def _export(settings: Settings, options: Options) -> None:
-    """Append silver to the star in the warehouse database."""
-    source = settings.layer("silver")
-    lookups = silver.stored_lookups(source)
-    database.append_to_star(settings.warehouse, source.read(CLEANED_TABLE), lookups)
+    """Append silver to the star in the warehouse database, whichever program created that."""
+    source, warehouse = settings.layer("silver"), settings.warehouse
+    cleaned, lookups = source.read(CLEANED_TABLE), silver.stored_lookups(source)
+    if database.is_foreign_star(warehouse):
+        continue_star(warehouse, cleaned, lookups, source)
+    else:
+        database.append_to_star(warehouse, cleaned, lookups)
 
 
 def _report(settings: Settings, options: Options) -> Results:
@@ -149,17 +177,15 @@ def _report(settings: Settings, options: Options) -> Results:
 
 def _dashboards(settings: Settings, options: Options) -> None:
     """Publish the data sets of the dashboard pages as gold tables."""
-    publish_dashboards(settings.layer("gold"))
+    publish_dashboards(settings.layer("gold"), settings.layer("gold"))
 
 
 def _stream(settings: Settings, options: Options) -> Results:
     """Run or resume a streaming job."""
     needs = [silver.stored_lookups(settings.layer("silver"))] if options.job == "star" else []
     job = _STREAMING_JOBS[options.job](settings.spark, options.folder, *needs)
-    if options.job == "landing":
-        source = landing_stream(settings.spark, options.inbox)
-    else:
-        source = feed_stream(settings.spark, options.inbox, options.files_per_batch)
+    stream = landing_stream if options.job == "landing" else feed_stream
+    source = stream(settings.spark, options.inbox, options.files_per_batch)
     job.start(source, options.interval).awaitTermination()
     return {options.job: job.read()}
 
@@ -199,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     whole_load.add_argument("--run-id", help="give the same id again to resume a stopped run")
     whole_load.add_argument("--stop-after", choices=["catalog", "bronze", "silver", "dimensions"])
     add("catalog", _catalog)
+    add("recover", _recover)
     add("profile", _profile)
     add("ingest", _ingest)
     cleaning = add("clean", _clean)
@@ -212,6 +239,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--from-mirror", action="store_true", help="read the database copy")
     add("audit", _audit)
     add("repair", _repair).add_argument("quarantine", help="folder for the orphaned facts")
+    add("compare", _compare).add_argument("layer", choices=["bronze", "silver", "gold"])
+    add("correct", _correct).add_argument("deliveries", help="Parquet folder with new deliveries")
     add("export", _export)
     add("dashboards", _dashboards)
 
@@ -232,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="folder that the input arrives in")
     stream.add_argument("folder", help="folder for the job's tables and progress")
     stream.add_argument("--interval", help='keep running, with batches every "5 minutes" or so')
-    stream.add_argument("--files-per-batch", type=int, help="work off a feed's backlog in steps")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
 
     add("queries", _queries)
     query = add("query", _query)

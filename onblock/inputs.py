@@ -1,7 +1,8 @@
 """What the ready-made queries start from: a data folder, or layers that are already loaded.
 
-A data folder's reports are cleaned on the fly. Layers save that work: their silver rows are read
-as stored, and only in the columns that a query needs. Neither kind of source is ever written to.
+A data folder's reports are cleaned on the fly. Layers save that work and are read as stored.
+Analyses take their facts from gold, which keeps history that silver may no longer hold. Neither
+kind of source is ever written to.
 """
 
 from collections.abc import Iterable
@@ -9,8 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onblock.operators.cleaning import clean_reports, has_route, standardize_text, to_facts
-from onblock.plans.gold import build_star
+from onblock.operators.cleaning import (
+    clean_reports,
+    has_route,
+    standardize_text,
+    to_facts,
+    with_numbers,
+)
+from onblock.operators.landing import DeliveredFiles
+from onblock.operators.star import with_codes
+from onblock.plans.gold import build_star, stored_facts
 from onblock.plans.silver import clean
 from onblock.schemas import (
     CLEANED_TABLE,
@@ -19,9 +28,11 @@ from onblock.schemas import (
     FOLDER_TABLES,
     LAYER_TABLES,
     RAW_TABLE,
+    REPORT_COLUMNS,
     Dimension,
+    SchemaError,
 )
-from onblock.sources.csv_files import CsvFolder, SchemaError
+from onblock.sources.csv_files import CsvFolder
 from onblock.sources.folder import DataFolder, TableSource
 from onblock.sources.layers import Lakehouse, Layer, scratch_lakehouse
 from onblock.sources.scratch import scratch_folder
@@ -61,24 +72,60 @@ def table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def raw_reports(spark: SparkSession, source: Source) -> DataFrame:
-    """The reports as they were loaded."""
-    return table(spark, source, RAW_TABLE)
+    """The report columns as they were loaded, with numbers as numbers."""
+    return with_numbers(table(spark, source, RAW_TABLE).select(*REPORT_COLUMNS))
 
 
 def silver_reports(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned reports."""
     if isinstance(source, Lakehouse):
-        return source.silver.read(CLEANED_TABLE)
+        return source.silver.read(CLEANED_TABLE).select(*REPORT_COLUMNS, "date")
     return clean_reports(raw_reports(spark, source))
 
 
-def facts(spark: SparkSession, source: Source) -> DataFrame:
+def facts_to_load(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned reports that name a carrier and an airport."""
     if isinstance(source, Lakehouse):
         return silver_reports(spark, source).where(has_route())
     return to_facts(raw_reports(spark, source))
 
 
+def facts(spark: SparkSession, source: Source) -> DataFrame:
+    """The facts to analyse, with their codes and names."""
+    if isinstance(source, Lakehouse):
+        return stored_facts(source.gold)
+    return facts_to_load(spark, source)
+
+
+def fact_figures(spark: SparkSession, source: Source, *dimensions: Dimension) -> DataFrame:
+    """The facts with the codes of the given dimensions only, which saves joining the others."""
+    if not isinstance(source, Lakehouse):
+        return facts_to_load(spark, source)
+    members = {dimension: source.gold.read(dimension.table) for dimension in dimensions}
+    return with_codes(source.gold.read(FACT_TABLE), members)
+
+
+def reports_and_lookup(
+    spark: SparkSession, source: Source, dimension: Dimension
+) -> tuple[DataFrame, DataFrame | None]:
+    """Cleaned reports with the lookup that names them, or stored facts, which need none."""
+    if isinstance(source, Lakehouse):
+        return fact_figures(spark, source, dimension), None
+    return silver_reports(spark, source), lookup(spark, source, dimension)
+
+
+def prior_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """The fact table as an earlier load left it, with derived columns if it has any."""
+    if isinstance(source, Lakehouse):
+        return source.gold.read(FACT_TABLE)
+    return table(spark, source, "prior_fact")
+
+
+def delivered_files(spark: SparkSession, source: Source) -> DeliveredFiles:
+    """The report files as they were delivered."""
+    return DeliveredFiles.from_lines(table(spark, source, "landing_lines"))
+
+
 def lookup(spark: SparkSession, source: Source, dimension: Dimension) -> DataFrame:
     """A dimension's cleaned lookup."""
     return standardize_text(table(spark, source, dimension.lookup))
@@ -96,7 +143,7 @@ def prior_members(spark: SparkSession, source: Source) -> dict[Dimension, DataFr
 
 def as_csv(spark: SparkSession, source: Source, names: Iterable[str] | None = None) -> CsvFolder:
     """The named tables, or else the reports and both lookups, exported as CSV input files."""
-    csv_folder = CsvFolder(spark, scratch_folder(spark, "input"))
+    csv_folder = CsvFolder(spark, scratch_folder(spark, "input"), multi_line=True)
     csv_folder.export(tables(spark, source), names or LAYER_TABLES["bronze"])
     return csv_folder
 
@@ -107,3 +154,8 @@ def built_star(spark: SparkSession, source: Source) -> Layer:
     clean(tables(spark, source), lakehouse.silver)
     build_star(lakehouse.silver, lakehouse.gold)
     return lakehouse.gold
+
+
+def star(spark: SparkSession, source: Source) -> Layer:
+    """The stored gold layer, or one that is built from a data folder."""
+    return source.gold if isinstance(source, Lakehouse) else built_star(spark, source)

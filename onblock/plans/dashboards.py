@@ -1,11 +1,12 @@
 """Publish the data sets of the dashboard pages."""
 
 from onblock.analytics.dashboards import page_extracts
+from onblock.sources.folder import TableSource
 from onblock.sources.layers import Layer
 
 
-def publish_dashboards(gold: Layer) -> dict[str, list[str]]:
+def publish_dashboards(star: TableSource, gold: Layer) -> dict[str, list[str]]:
     """Refresh all data sets together, as gold tables, and return their names by page."""
-    pages = page_extracts(gold)
+    pages = page_extracts(star)
     gold.publish({table: rows for page in pages.values() for table, rows in page.items()})
     return {page: list(tables) for page, tables in pages.items()}

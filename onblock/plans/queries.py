@@ -3,21 +3,22 @@
 Each run writes to a folder of its own under `spark.checkpoint.dir`.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onblock import inputs
 from onblock.functions.measures import sums, total
+from onblock.functions.months import utc_day
 from onblock.inputs import Source
 from onblock.operators.numbering import greatest_id
 from onblock.operators.reshape import for_both_dimensions
 from onblock.operators.star import with_codes
 from onblock.plans import bronze, catalog, corrections, gold, load, maintenance, reports, silver
 from onblock.plans.database import append_to_star
+from onblock.plans.layer_corrections import apply_corrections
 from onblock.quality.audit import audit_star
 from onblock.quality.schema import require_schema
 from onblock.schemas import (
@@ -25,6 +26,8 @@ from onblock.schemas import (
     CLEANED_TABLE,
     FACT_TABLE,
     FEED,
+    FRACTIONAL_REPORTS,
+    MEASURES,
     MONTH,
     RAW_TABLE,
     REPORT_COLUMNS,
@@ -33,7 +36,7 @@ from onblock.schemas import (
     Dimension,
 )
 from onblock.sources.folder import DataFolder
-from onblock.sources.jdbc import Database, embedded_database
+from onblock.sources.jdbc import session_database
 from onblock.sources.layers import Lakehouse, Layer, scratch_lakehouse
 from onblock.sources.scratch import materialize, scratch_folder
 from onblock.sources.tables import SwapTable
@@ -47,19 +50,6 @@ def _prior_star(spark: SparkSession, source: Source, with_facts: bool = True) ->
     return star
 
 
-@contextmanager
-def _session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database in the settings `spark.onblock.jdbc.*`, or else an embedded one."""
-    url, user, password = (
-        spark.conf.get(f"spark.onblock.jdbc.{key}", None) for key in ("url", "user", "password")
-    )
-    if url:
-        yield Database(spark, url, user, password)
-    else:
-        with embedded_database(spark) as database:
-            yield database
-
-
 def _control_totals() -> list[Column]:
     return [total("arr_flights").alias("total_flights"), total("arr_delay").alias("delay_minutes")]
 
@@ -84,7 +74,7 @@ def bronze_ingest(spark: SparkSession, source: Source) -> DataFrame:
 def landing_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """The readable records of the delivered files, typed; the others go to a quarantine."""
     layer = scratch_lakehouse(spark).bronze
-    bronze.ingest_lines(inputs.table(spark, source, "landing_lines"), layer)
+    bronze.ingest_lines(inputs.delivered_files(spark, source), layer)
     return layer.read(bronze.LANDED_TABLE)
 
 
@@ -111,7 +101,7 @@ def gold_star_build(spark: SparkSession, source: Source) -> DataFrame:
 
 def gold_report_suite(spark: SparkSession, source: Source) -> DataFrame:
     """The answers to the nine punctuality questions, in SQL from a stored star, in long form."""
-    star = inputs.built_star(spark, source)
+    star = inputs.star(spark, source)
     return reports.in_long_form(reports.answer(star, reports.QUESTIONS))
 
 
@@ -139,11 +129,34 @@ def layers_restart(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def layers_as_delivered(spark: SparkSession, source: Source) -> DataFrame:
+    """The facts after loading the delivered files with all their columns, values and fractions."""
+    lakehouse = scratch_lakehouse(spark)
+    files = inputs.delivered_files(spark, source)
+    bronze.ingest_as_delivered(files, inputs.tables(spark, source), lakehouse.bronze)
+    load.run_stages(load.refining_stages(lakehouse.bronze, lakehouse), lakehouse)
+    return gold.stored_facts(lakehouse.gold).to(FRACTIONAL_REPORTS).select(*REPORT_KEY, *MEASURES)
+
+
+def layers_apply_corrections(
+    spark: SparkSession, source: Source, second_run_from: str = "2006-08-01"
+) -> DataFrame:
+    """The facts after the feed was carried through loaded layers in two runs."""
+    lakehouse, tables = scratch_lakehouse(spark), inputs.tables(spark, source)
+    lakehouse.bronze.publish({name: tables.read(name) for name in lakehouse.bronze.declared_tables})
+    load.run_stages(load.refining_stages(lakehouse.bronze, lakehouse), lakehouse)
+    is_early = utc_day("received_at") < date.fromisoformat(second_run_from)
+    for part in (is_early, ~is_early):
+        apply_corrections(tables.read("report_feed").where(part), lakehouse)
+    facts = gold.stored_facts(lakehouse.gold)
+    return facts.select("flight_id", *REPORT_KEY, *MEASURES, "on_time_flag", "total_delay")
+
+
 def database_overwrite_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly totals of the cleaned reports, read from a database that they were put in twice."""
     cleaned = inputs.silver_reports(spark, source)
     table = spark.conf.get("spark.onblock.jdbc.table", CLEANED_TABLE)
-    with _session_database(spark) as database:
+    with session_database(spark) as database:
         layer = replace(scratch_lakehouse(spark).silver, mirror=database)
         for _ in range(2):
             layer.publish({table: cleaned})
@@ -162,10 +175,10 @@ def database_overwrite_scan(spark: SparkSession, source: Source) -> DataFrame:
 
 def database_gold_append(spark: SparkSession, source: Source, split_year: int = 2000) -> DataFrame:
     """Route totals of a database star that was loaded in two appends, the second one twice."""
-    facts = materialize(inputs.facts(spark, source))
+    facts = materialize(inputs.facts_to_load(spark, source))
     earlier = facts.where(F.col("year").isNull() | (F.col("year") < split_year))
     later = facts.where(F.col("year") >= split_year)
-    with _session_database(spark) as database:
+    with session_database(spark) as database:
         for batch in (earlier, later, later):
             append_to_star(database, batch)
         routes = gold.stored_facts(database).groupBy(*ROUTE, "carrier_id", "airport_id")
@@ -213,11 +226,9 @@ def fact_incremental_append(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def gold_star_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The rules that the prior star still breaks after the reports that it lacked were appended."""
-    star = _prior_star(spark, source)
-    cleaned = materialize(inputs.silver_reports(spark, source))
-    maintenance.append_facts(star, cleaned, inputs.lookups(spark, source))
-    return audit_star(star.read(FACT_TABLE), gold.stored_members(star), cleaned)
+    """The rules that the prior star breaks as it is stored, and how it differs from the reports."""
+    facts, members = inputs.prior_facts(spark, source), inputs.prior_members(spark, source)
+    return audit_star(facts, members, inputs.silver_reports(spark, source))
 
 
 def fact_year_reload(spark: SparkSession, source: Source) -> DataFrame:

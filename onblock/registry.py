@@ -29,11 +29,16 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def with_terms(statement: str) -> str:
+    """A complete DuckDB statement from one that uses the shared terms."""
+    terms = resources.files("onblock").joinpath("terms.sql").read_text("utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
 def cross_check_sql() -> dict[str, str]:
     """A complete DuckDB statement for each query whose result SQL can state."""
-    terms = resources.files("onblock").joinpath("terms.sql").read_text("utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{terms}SELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): with_terms(file.read_text("utf-8"))
         for folder in (resources.files(package) / "sql" for package in _PACKAGES)
         if folder.is_dir()
         for file in folder.iterdir()

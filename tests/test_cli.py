@@ -1,5 +1,6 @@
 """The command line and its settings file."""
 
+import json
 import uuid
 from pathlib import Path
 
@@ -18,13 +19,13 @@ from tests.rows import delivery, frame, report, values, write_folder
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "settings.example.toml"
 
 
-def _write_settings(folder: Path, sections: dict[str, dict[str, str]]) -> str:
+def _write_settings(folder: Path, sections: dict[str, dict]) -> str:
     """Write the sections, and three layers under the folder, as a settings file."""
     for layer in ("bronze", "silver", "gold"):
         place = {"location": str(folder / layer), "database": f"db_{uuid.uuid4().hex}"}
         sections = {**sections, layer: place | sections.get(layer, {})}
     lines = [
-        f'{name}.{key} = "{value}"'
+        f"{name}.{key} = {json.dumps(value)}"
         for name, section in sections.items()
         for key, value in section.items()
     ]
@@ -37,7 +38,7 @@ def run(spark, small_dir, tmp_path_factory):
     """Run a command on layers that are already loaded, and read back one of its results."""
     with embedded_database(spark) as warehouse:
         sections = {
-            "input": {"path": inputs.as_csv(spark, small_dir).path},
+            "input": {"path": inputs.as_csv(spark, small_dir).path, "multi_line": True},
             "warehouse": {"jdbc_url": warehouse.url},
         }
         settings = _write_settings(tmp_path_factory.mktemp("cli"), sections)
@@ -57,7 +58,7 @@ def test_a_load_reports_its_tables(run, small_dir):
 
 
 def test_single_stages_can_be_repeated(run, small_dir):
-    for command in ("catalog", "ingest", "clean", "rejects", "transform", "dashboards"):
+    for command in ("catalog", "ingest", "clean", "rejects", "transform", "dashboards", "recover"):
         run(command)
     for mode in ("append", "refresh-names"):
         run("transform", "--mode", mode)
@@ -101,6 +102,22 @@ def test_the_report_file_is_profiled(run, small_dir):
     assert_same_rows(run("profile", result="profile"), expected("raw_profile", small_dir))
 
 
+def test_a_profile_shows_the_files_own_columns_and_types(spark, tmp_path):
+    # The mistyped values are made up for the test.
+    (tmp_path / "raw_dataset.csv").write_text("carrier_ct,arr_delay,note\n0.5,n/a,x\n1,7,y\n")
+    settings = _write_settings(tmp_path, {"input": {"path": str(tmp_path)}})
+    main(["--settings", settings, "--output", f"{tmp_path}/out", "profile"])
+    whole, by_file = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("profile", "files"))
+    assert values(whole, "column_name", "data_type", "max_value") == [
+        ("arr_delay", "string", 7.0),
+        ("carrier_ct", "double", None),
+        ("note", "string", None),
+    ]
+    statuses = dict(values(by_file, "column_name", "status"))
+    found = [statuses[name] for name in ("arr_delay", "carrier_ct", "arr_diverted", "note")]
+    assert found == ["mistyped", "mistyped", "absent", "extra"]
+
+
 def test_own_sql_gives_the_same_on_gold_and_in_the_warehouse(run, tmp_path):
     question = tmp_path / "recent.sql"
     question.write_text(

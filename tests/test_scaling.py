@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from onblock import inputs
 from onblock.analytics import queries
+from onblock.analytics.estimates import lowest_lots, sample_per_carrier
 from onblock.operators.landing import parse_records
 from onblock.operators.names import named_codes, with_standard_name
 from onblock.operators.numbering import GlobalOrder
 from onblock.operators.skew import expand_copies, without_keys
 from onblock.operators.star import to_fact_rows, with_flight_ids, with_stable_flight_ids
-from onblock.plans import reports, silver
+from onblock.plans import reports
 from onblock.quality.lookups import unmatched_codes
 from onblock.schemas import CARRIER
 from onblock.sources.scratch import materialize
@@ -130,7 +131,7 @@ def test_questions_skip_the_years_they_dont_ask_about(spark, small_dir):
 
 def test_parsing_lines_generates_no_method_too_long_to_compile(spark, small_dir, configure, capsys):
     configure({"spark.sql.adaptive.enabled": False})
-    parse_records(inputs.table(spark, small_dir, "landing_lines")).explain("codegen")
+    parse_records(inputs.delivered_files(spark, small_dir)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
@@ -148,5 +149,13 @@ def test_reports_are_summed_before_any_are_sorted_for_their_names(spark, small_d
 
 
 def test_a_query_on_stored_layers_reads_only_its_own_columns(spark, lakehouse, small_dir):
-    silver.clean(inputs.tables(spark, small_dir), lakehouse.silver)
-    assert "weather_ct" not in _final_plan(queries.route_rolling_year(spark, lakehouse))
+    loaded = lakehouse._replace(gold=inputs.built_star(spark, small_dir))
+    assert "weather_ct" not in _final_plan(queries.route_rolling_year(spark, loaded))
+
+
+def test_a_large_sample_sorts_few_more_facts_than_it_draws(skewed_reports):
+    lots = skewed_reports.withColumn("lot", F.xxhash64(F.lit(1), "nas_ct")).where("carrier = 'AA'")
+    assert 5000 <= lowest_lots(lots, 5000).count() < 11_000
+    sample = sample_per_carrier(lots, F.col("nas_ct"), ["nas_ct"], size=5000, seed=1)
+    lowest = [number for _, number in values(lots, "lot", "nas_ct")[:5000]]
+    assert values(sample, "draw", "nas_ct") == list(enumerate(lowest, 1))

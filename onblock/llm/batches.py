@@ -91,7 +91,8 @@ def map_groups(
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_as_batch(work(group), arrow_schema)])
 
-    return rows.groupBy(*keys).applyInArrow(run, schema)
+    # Spark would be content with an earlier partitioning by just one of the keys, however hot.
+    return rows.repartition(*keys).groupBy(*keys).applyInArrow(run, schema)
 
 
 def strings(values: pa.Array) -> list[str]:

@@ -97,9 +97,12 @@ def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:
 def _block_schedule(placed: DataFrame, seed: int) -> DataFrame:
     """Each reading of a block within its source's budget, with the tokens read before it."""
     epochs = F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("source_tokens")).cast("int") - 1)
+    # As a single key, this can't be served by a join's partitioning, which gathers each source.
+    key = F.struct("source_key", "source_tokens", "budget", "block").alias("key")
     readings = (
-        placed.groupBy("source_key", "source_tokens", "budget", "block")
+        placed.groupBy(key)
         .agg(F.sum("n_tokens").alias("block_tokens"))
+        .select("key.*", "block_tokens")
         .withColumn("epoch", F.explode(epochs))
         .withColumn("lot", F.xxhash64(F.lit(seed), "source_key", "epoch", "block"))
     )

@@ -1,6 +1,7 @@
 """Make this package importable in the executors' Python workers."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -12,6 +13,15 @@ from onblock.sources.files import make_temporary_folder, qualified, write_bytes
 from onblock.sources.scratch import scratch_folder
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -20,14 +30,10 @@ def ship_package(spark: SparkSession) -> None:
     A package that runs from an archive has already been sent by `--py-files`.
     """
     package, context = Path(__file__).parent, spark.sparkContext
-    if context in _SUPPLIED or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = qualified(spark, scratch_folder(spark, "code"))
-    make_temporary_folder(spark, folder)
-    write_bytes(spark, f"{folder}/onblock-modules.zip", content.getvalue())
-    context.addPyFile(f"{folder}/onblock-modules.zip")
-    _SUPPLIED.add(context)
+    with _SHIPPING:
+        if context not in _SUPPLIED and package.is_dir():
+            folder = qualified(spark, scratch_folder(spark, "code"))
+            make_temporary_folder(spark, folder)
+            write_bytes(spark, f"{folder}/onblock-modules.zip", _zipped(package))
+            context.addPyFile(f"{folder}/onblock-modules.zip")
+            _SUPPLIED.add(context)

@@ -41,7 +41,9 @@ class Dialect:
     quote: str
     generated_key: str
     long_text: str
-    swap_tables: tuple[str, ...]
+    rename_table: str
+    # Only needed where dropping one table and renaming another can't share a transaction.
+    swap_tables: tuple[str, ...] = ()
     counts_utf16_units: bool = False
 
 
@@ -51,7 +53,7 @@ DIALECTS = {
         quote="`",
         generated_key="BIGINT NOT NULL AUTO_INCREMENT",
         long_text="LONGTEXT",
-        # Each statement is committed by itself, so both tables are renamed by one.
+        rename_table="RENAME TABLE {table}_next TO {table}",
         swap_tables=(
             "DROP TABLE IF EXISTS {table}_previous",
             "RENAME TABLE {table} TO {table}_previous, {table}_next TO {table}",
@@ -63,7 +65,7 @@ DIALECTS = {
         quote='"',
         generated_key="BIGINT NOT NULL GENERATED ALWAYS AS IDENTITY",
         long_text="CLOB",
-        swap_tables=("DROP TABLE {table}", "RENAME TABLE {table}_next TO {bare_name}"),
+        rename_table="RENAME TABLE {table}_next TO {bare_name}",
         counts_utf16_units=True,
     ),
 }
@@ -72,7 +74,7 @@ STANDARD_SQL = Dialect(
     quote='"',
     generated_key="BIGINT GENERATED ALWAYS AS IDENTITY",
     long_text="CLOB",
-    swap_tables=("DROP TABLE {table}", "ALTER TABLE {table}_next RENAME TO {bare_name}"),
+    rename_table="ALTER TABLE {table}_next RENAME TO {bare_name}",
 )
 
 
@@ -197,16 +199,16 @@ class Database:
 
         They are loaded into a side table and counted. Only an exact copy takes the table's place.
         """
-        sliced = _with_slices(rows)
-        self._load_side_table(table, sliced)
-        if not self.has_table(table):
-            self._write(table, sliced.limit(0), "append")
+        self._load_side_table(table, _with_slices(rows))
         self.execute(*self.swap_statements(table))
 
     def swap_statements(self, table: str) -> list[str]:
         """The SQL that puts a side table in its table's place, without a moment of neither."""
         names = {"table": self.qualified(table), "bare_name": table.rpartition(".")[2]}
-        return [statement.format(**names) for statement in self.dialect.swap_tables]
+        statements = [self.dialect.rename_table]
+        if self.has_table(table):
+            statements = self.dialect.swap_tables or ["DROP TABLE {table}", *statements]
+        return [statement.format(**names) for statement in statements]
 
     def add(
         self, table: str, rows: DataFrame, replacing_years: Collection[int | None] = ()

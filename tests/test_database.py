@@ -112,7 +112,8 @@ def test_a_star_without_digests_is_continued_within_its_columns(
     assert values(lakehouse.silver.read(takeover.UNSTORABLE_TABLE), "airport") == ["xxx"]
 
 
-def test_mysql_swaps_tables_in_one_statement(spark):
+def test_mysql_swaps_tables_in_one_statement(spark, monkeypatch):
+    monkeypatch.setattr(Database, "has_table", lambda self, table: True)
     database = Database(spark, "jdbc:mysql://db.invalid", schema="s")
     assert database.swap_statements("t") == [
         "DROP TABLE IF EXISTS s.t_previous",

@@ -27,6 +27,7 @@ from onblock.sources.tables import SWAP_FOLDER, SwapTable
 
 VERSIONS_TABLE = "report_versions"
 
+_TABLE_NAME = re.compile("[A-Za-z0-9][A-Za-z0-9_]*")
 _STORED_BY_YEAR = {RAW_TABLE, CLEANED_TABLE, FACT_TABLE, VERSIONS_TABLE}
 
 
@@ -59,8 +60,9 @@ class Layer:
 
     def stored_tables(self) -> list[str]:
         """The tables that have a folder, declared or not."""
-        names = {*self._names_in(self.location), *self._names_in(self.folder(SWAP_FOLDER))}
-        return sorted(filter(self.has_table, filter(re.compile(r"[^\W_]\w*").fullmatch, names)))
+        folders = (self.location, self.folder(SWAP_FOLDER))
+        names = {name for folder in folders for name in files.names_in(self.spark, folder)}
+        return sorted(filter(self.has_table, filter(_TABLE_NAME.fullmatch, names)))
 
     def has_table(self, table: str) -> bool:
         """Whether the table has been created or published."""
@@ -97,13 +99,13 @@ class Layer:
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace tables, in the given order. Readers see none until all are fully written."""
         stores = {table: self._store(table, rows.schema) for table, rows in tables.items()}
-        concurrently(self.spark, lambda table: stores[table].stage(tables[table]), tables)
-        for table, store in stores.items():
+        changes = concurrently(self.spark, lambda table: stores[table].stage(tables[table]), tables)
+        for (table, store), change in zip(stores.items(), changes, strict=True):
             name = self.qualified_name(table)
             if self.spark.catalog.tableExists(name) and self.read(table).schema != store.schema:
                 # The table is external, so this forgets its columns and leaves its files.
                 self.spark.sql(f"DROP TABLE {name}")
-            store.switch()
+            store.switch(change)
             self._create_table(table, store)
             self.spark.catalog.refreshTable(name)
         if self.mirror is not None:
@@ -154,9 +156,6 @@ class Layer:
         by_year = ["year"] if has_year and table in _STORED_BY_YEAR else []
         return SwapTable(self.spark, self.folder(table), ordered.toNullable(), by_year)
 
-    def _names_in(self, folder: str) -> list[str]:
-        return list(files.names_in(self.spark, folder))
-
     def _has_files(self, table: str) -> bool:
         names = files.names_in(self.spark, self._store(table, StructType()).open())
         return any(name.endswith(".parquet") or "=" in name for name in names)

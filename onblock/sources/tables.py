@@ -4,9 +4,11 @@ All assume one writer at a time.
 """
 
 import json
+import posixpath
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +20,7 @@ from onblock.sources.scratch import local_rows
 # Spark's readers pass over files and folders whose name starts with an underscore.
 SWAP_FOLDER = "_swap"
 _GENERATION = "_GENERATION"
-_PARTITIONS_READY = "_PARTITIONS_READY"
+_PENDING = "_PENDING"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,6 +41,8 @@ class SwapTable:
     New content is written beside it and then swapped in by renaming folders. So a failed write
     leaves the table as it was, and new content may be computed from old. A swap that is cut short
     is finished on the next use. The table may be partitioned by one whole-number column.
+
+    Nothing is ever removed. What a change replaces stays in `_swap/TABLE/CHANGE/previous`.
     """
 
     spark: SparkSession
@@ -48,10 +52,8 @@ class SwapTable:
 
     def open(self) -> str:
         """Finish any swap, create the folder if there is none, and return it."""
-        if files.exists(self.spark, self._retired):
-            self._finish_switch()
-        if self.partition_by and files.read_marker(self.spark, self._ready_marker):
-            self._finish_partitions()
+        if pending := files.read_marker(self.spark, self._beside(_PENDING)):
+            self._finish_swap(*json.loads(pending))
         if not files.exists(self.spark, self.path):
             files.write_marker(self.spark, f"{self.path}/{_GENERATION}", "0")
         return self.path
@@ -64,22 +66,23 @@ class SwapTable:
         """The current content. Read it again after a change."""
         return read_parquet(self.spark, self.open(), self.schema)
 
-    def stage(self, rows: DataFrame) -> None:
-        """Write the next content without showing it to readers."""
-        if not set(self._write_staged(rows)) - {None} and self.partition_by:
+    def stage(self, rows: DataFrame) -> str:
+        """Write the next content without showing it to readers, and return the change's name."""
+        change, partitions = self._write_beside(rows)
+        if self.partition_by and not partitions.keys() - {None}:
             # Plain readers take the columns from a file and the partition's type from a name.
-            self._stage_empty_partition(0)
+            self._write_empty_partition(change, 0)
+        return change
 
-    def switch(self) -> None:
-        """Show the staged content to readers."""
-        files.write_marker(self.spark, f"{self._staged}/{_GENERATION}", str(self.generation() + 1))
-        files.move(self.spark, self.path, self._retired)
-        self._finish_switch()
+    def switch(self, change: str) -> None:
+        """Show staged content to readers."""
+        marker = self._beside(change, "next", _GENERATION)
+        files.write_marker(self.spark, marker, str(self.generation() + 1))
+        self._swap(change, [""])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content."""
-        self.stage(rows)
-        self.switch()
+        self.switch(self.stage(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current content."""
@@ -90,62 +93,52 @@ class SwapTable:
         writer.parquet(self.open())
 
     def replace_partitions(self, rows: DataFrame, also: Collection[int] = ()) -> set[int | None]:
-        """Replace the partitions that the rows fall in, empty those in `also` that get none.
+        """Replace the partitions that the rows fall in, and empty those in `also` that get none.
 
         All other files stay as they are. Returns the values of the replaced partitions.
         """
-        written = set(self._write_staged(rows))
-        for value in set(also) - written:
-            self._stage_empty_partition(value)
-        files.write_marker(self.spark, self._ready_marker, "ready")
-        self._finish_partitions()
-        return written.union(also)
+        change, partitions = self._write_beside(rows)
+        for value in set(also) - partitions.keys():
+            partitions[value] = self._write_empty_partition(change, value)
+        self._swap(change, list(partitions.values()))
+        return set(partitions)
 
-    @property
-    def _staged(self) -> str:
-        parent, _, name = files.qualified(self.spark, self.path).rpartition("/")
-        return f"{parent}/{SWAP_FOLDER}/{name}/next"
-
-    @property
-    def _retired(self) -> str:
-        return self._staged.removesuffix("next") + "previous"
-
-    @property
-    def _ready_marker(self) -> str:
-        return f"{self._staged}/{_PARTITIONS_READY}"
+    def _beside(self, *names: str) -> str:
+        parent, table = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, SWAP_FOLDER, table, *names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.to(self.schema.toNullable()).write.partitionBy(*self.partition_by)
 
-    def _write_staged(self, rows: DataFrame) -> dict[int | None, str]:
+    def _write_beside(self, rows: DataFrame) -> tuple[str, dict[int | None, str]]:
+        """Begin a change. Returns its name, and the folder name of each partition that it has."""
         if not files.exists(self.spark, f"{self.open()}/{_GENERATION}"):
             raise FileExistsError(f"{self.path} was made by another program and isn't replaced.")
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._staged)
-        return self._staged_partitions()
-
-    def _staged_partitions(self) -> dict[int | None, str]:
-        names = files.names_in(self.spark, self._staged) if self.partition_by else []
+        change = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(4)}"
+        folder = self._beside(change, "next")
+        self._writer(rows).parquet(folder)
+        names = files.names_in(self.spark, folder) if self.partition_by else []
         values = {name: name.partition("=")[2] for name in names if "=" in name}
-        return {None if v == _NULL_PARTITION else int(v): name for name, v in values.items()}
+        return change, {None if v == _NULL_PARTITION else int(v): n for n, v in values.items()}
 
-    def _stage_empty_partition(self, value: int) -> None:
+    def _write_empty_partition(self, change: str, value: int) -> str:
         (column,) = self.partition_by
         nothing = local_rows(self.spark, [], self.schema).drop(column)
-        nothing.write.parquet(f"{self._staged}/{column}={value}")
-
-    def _finish_switch(self) -> None:
-        if not files.exists(self.spark, self.path):
-            files.move(self.spark, self._staged, self.path)
-        files.move(self.spark, self._retired, self._staged)
-
-    def _finish_partitions(self) -> None:
-        staged = self._staged
-        for name in self._staged_partitions().values():
-            if files.exists(self.spark, f"{self.path}/{name}"):
-                files.move(self.spark, f"{self.path}/{name}", f"{staged}/_previous/{name}")
-            files.move(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
-        files.write_marker(self.spark, self._ready_marker, "")
+        nothing.write.parquet(self._beside(change, "next", f"{column}={value}"))
+        return f"{column}={value}"
+
+    def _swap(self, change: str, parts: list[str]) -> None:
+        files.write_marker(self.spark, self._beside(_PENDING), json.dumps([change, parts]))
+        self._finish_swap(change, parts)
+
+    def _finish_swap(self, change: str, parts: list[str]) -> None:
+        for part in parts:
+            staged, live = self._beside(change, "next", part), posixpath.join(self.path, part)
+            if files.exists(self.spark, staged):
+                if files.exists(self.spark, live):
+                    files.move(self.spark, live, self._beside(change, "previous", part))
+                files.move(self.spark, staged, live)
+        files.write_marker(self.spark, self._beside(_PENDING), "")
 
 
 def periods_of(rows: DataFrame) -> list[int]:

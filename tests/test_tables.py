@@ -26,9 +26,10 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
         table.replace(table.read().withColumn("month", F.col("month") + 1))
     assert values(table.read(), "month") == [4]
     assert values(spark.read.parquet(table.path, recursiveFileLookup=True), "month") == [4]
+    assert values(spark.read.parquet(f"{tmp_path}/_swap/table/*/previous"), "month") == [1, 2, 3]
 
 
-@pytest.mark.parametrize("moves", [1, 2, 3])
+@pytest.mark.parametrize("moves", [1, 2])
 @pytest.mark.parametrize("method", ["replace", "replace_partitions"])
 def test_a_swap_that_stops_between_two_renames_is_finished(spark, tmp_path, method, moves):
     table = SwapTable(spark, f"{tmp_path}/table", REPORTS, ["year"])

@@ -56,8 +56,8 @@ def refresh_names(gold: Layer, lookups: Lookups) -> None:
     """Give every member the name that its lookup has now. Members it doesn't name keep theirs."""
     gold.publish(
         {
-            dimension.table: with_standard_name(stored, lookups[dimension], dimension)
-            for dimension, stored in stored_members(gold).items()
+            each.table: with_standard_name(stored, lookups[each], each).select(*stored.columns)
+            for each, stored in stored_members(gold).items()
         }
     )
 

@@ -59,6 +59,13 @@ def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     return least.astype(np.uint32).astype(np.int64)
 
 
+def _earlier_occurrences(keys: np.ndarray) -> np.ndarray:
+    order = np.argsort(keys, kind="stable")
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = np.arange(len(keys)) - np.searchsorted(keys[order], keys[order])
+    return counts
+
+
 def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     words = split_words(strings(batch["text"]), ascii_alphabet())
     hashes = sequence_hashes(words.hashes, rules.seed_words)
@@ -71,8 +78,12 @@ def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     is_new = np.diff(traits, prepend=-1).any(axis=0)
     places, seeds, texts = places[is_new], seeds[is_new], texts[is_new]
 
-    is_first = np.zeros(len(places), bool)
-    is_first[np.unique(seeds + texts, return_index=True)[1]] = True
+    # A seed that comes again in its text is matched with first occurrences as it is. It also
+    # becomes a seed of its own under its number, so that repetitive texts match in step.
+    repeats = _earlier_occurrences(seeds + texts)
+    rows = np.repeat(np.arange(len(seeds)), 1 + (repeats > 0))
+    is_first = np.diff(rows, prepend=-1) > 0
+    places, seeds = places[rows], seeds[rows] + is_first * repeats[rows]
     bounds = np.searchsorted(places, words.bounds)
     return {
         "doc_id": batch["doc_id"],
@@ -99,9 +110,8 @@ def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Records:
             }
             for source, anchors in by_source.items()
             if len(anchors) >= rules.min_seeds
-            for rank, chain in enumerate(chain_anchors(anchors, 2 * rules.reach))
-            # A stuttering passage matches one seed again and again, which makes no chain.
-            if rank == 0 or len(chain) >= rules.min_seeds
+            for chain in chain_anchors(anchors, 2 * rules.reach)
+            if len(chain) >= rules.min_seeds
         )
     return chains
 

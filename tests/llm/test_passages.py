@@ -47,6 +47,8 @@ def test_later_occurrences_go_and_everything_else_stays(spark):
         9: long_text + own[11],
         10: ["la"] * 300,
         11: ["la"] * 200,
+        12: prose(3, 30) * 40,
+        13: prose(3, 30) * 40,
     }
     rows = [*texts.items(), (2, texts[2]), (20, None), (21, ""), (None, passage)]
     found = by_id(remove_repeated_passages(documents(spark, rows)))
@@ -57,6 +59,7 @@ def test_later_occurrences_go_and_everything_else_stays(spark):
         6: own[9],
         9: own[11],
         11: [],
+        13: [],
         20: [],
         21: [],
     }

@@ -23,7 +23,7 @@ from onblock.sources.scratch import materialize, short_lived_steps
 _STEM_LENGTHS = range(4, 11)
 _LONGEST_WORD = 60
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
-# The fit holds one entry of 16 bytes for each candidate in each sampled document.
+# The fit holds one entry of 20 bytes for each candidate in each toxic document of the sample.
 _MAX_ENTRIES = 4_000_000
 _ITERATIONS = 60
 # A term must explain more than this many toxic documents to get any weight from the joint fit.
@@ -77,7 +77,7 @@ def _candidates(sample: DataFrame, base_rate: float, max_terms: int) -> list[str
         .orderBy(evidence.desc(), "term")
         .take(max_terms)
     )
-    entries = np.cumsum([row.documents for row in best])
+    entries = np.cumsum([row.toxic for row in best])
     return [row.term for row, so_far in zip(best, entries) if so_far <= _MAX_ENTRIES]
 
 
@@ -141,8 +141,15 @@ def fit_lexicon(
             return Lexicon({}, exceptions)
         terms = _candidates(sample, toxic / documents, max_terms)
         count_hits = partial(_exposures, Lexicon(dict.fromkeys(terms, 1.0), exceptions))
-        schema = "doc_id long, toxic boolean, term int, exposure float"
-        entries = map_slices(sample, count_hits, schema).toArrow()
+        schema = "doc_id long, toxic boolean, term int, exposure double"
+        # Of the other documents, the fit needs only each term's total.
+        entries = (
+            map_slices(sample, count_hits, schema)
+            .withColumn("doc_id", F.when(F.col("toxic"), F.col("doc_id")).otherwise(0))
+            .groupBy("doc_id", "toxic", "term")
+            .sum("exposure")
+            .toArrow()
+        )
     entries = entries.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     weights, background = _fit_weights(entries, terms, documents, toxic)
     kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= _MIN_WEIGHT}

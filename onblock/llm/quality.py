@@ -159,4 +159,5 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     key = F.struct("doc_id", F.xxhash64(whole_text(), "source").alias("digest")).alias("key")
     rejected = materialize_last(lambda: _judge(docs, key, rules).where("NOT kept").select("key"))
     keyed = docs.select(packed_row(docs.columns), key)
-    return keyed.join(rejected, "key", "left_anti").select("row.*")
+    # Rejections are a large share of any corpus, and a hash join spares sorting the texts.
+    return keyed.join(rejected.hint("shuffle_hash"), "key", "left_anti").select("row.*")

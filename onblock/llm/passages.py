@@ -6,12 +6,14 @@
    documents gives a million matches, not their square, and the first is found by a partial minimum.
 3. The matches between two documents are chained.
 4. The text around each chain is fetched from its source and aligned word by word.
+5. Stretches of matches that no chain accounts for are matched again by whole phrases.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,14 @@ from pyspark.sql import functions as F
 
 from onblock.llm.batches import Columns, Records, lists, map_slices, strings
 from onblock.llm.chaining import align_chain, chain_anchors
+from onblock.llm.contested import (
+    LEAD_FIELDS,
+    SharedSeed,
+    find_leads,
+    match_phrases,
+    phrase_passages,
+    unbroken_stretches,
+)
 from onblock.llm.documents import ids_and_texts, one_row_per_id
 from onblock.llm.hashing import Words, ascii_alphabet, scramble, sequence_hashes, split_words
 from onblock.operators.skew import lookup_join
@@ -28,6 +38,14 @@ from onblock.sources.scratch import materialize, materialize_last
 _PASSAGE_FIELDS = (
     "start int, end int, source_doc_id long, source_start int, source_end int, words int, edits int"
 )
+_CHAIN_FIELDS = "source_doc_id long, offsets array<int>, source_offsets array<int>"
+_SEED_TYPES = {
+    "seed": "long",
+    "offset": "int",
+    "is_first": "boolean",
+    "first_window": "int",
+    "n_windows": "int",
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +65,20 @@ class PassageRules:
     min_seeds: int = 2
     reach: int = 1000
 
+    def __post_init__(self) -> None:
+        if min(self.seed_words, self.window, self.phrase_windows) < 1:
+            raise ValueError("seed_words and window must be positive and fit into min_words.")
+
+    @property
+    def phrase_windows(self) -> int:
+        """How many windows lie within a passage of the minimum length."""
+        return self.min_words - self.seed_words - self.window + 2
+
+    @property
+    def settling_windows(self) -> int:
+        """From how many windows on the outermost seeds surely span the minimum length."""
+        return self.min_words + 2 * self.window - self.seed_words
+
 
 def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window of hashes, the place of the first one with the least leading bits."""
@@ -69,14 +101,15 @@ def _earlier_occurrences(keys: np.ndarray) -> np.ndarray:
 def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     words = split_words(strings(batch["text"]), ascii_alphabet())
     hashes = sequence_hashes(words.hashes, rules.seed_words)
-    places = _minimizers(hashes, rules.window)
-    places = places[words.words_left()[: len(places)] >= rules.seed_words + rules.window - 1]
-    places = places[np.diff(places, prepend=-1) > 0]
+    windows = np.flatnonzero(words.words_left() >= rules.seed_words + rules.window - 1)
+    picks, numbers = _minimizers(hashes, rules.window)[windows], words.numbers()
+    changes = np.flatnonzero(np.diff(picks, prepend=-1))
+    places = picks[changes]
     seeds, texts = hashes[places].view(np.int64), words.text_numbers()[places]
     # Where a text stutters, every position is a least one. One per window is enough.
-    traits = [seeds, texts, words.numbers()[places] // rules.window]
+    traits = [seeds, texts, numbers[places] // rules.window]
     is_new = np.diff(traits, prepend=-1).any(axis=0)
-    places, seeds, texts = places[is_new], seeds[is_new], texts[is_new]
+    places, seeds, texts, changes = places[is_new], seeds[is_new], texts[is_new], changes[is_new]
 
     # A seed that comes again in its text is matched with first occurrences as it is. It also
     # becomes a seed of its own under its number, so that repetitive texts match in step.
@@ -90,36 +123,56 @@ def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
         "seed": lists(bounds, seeds),
         "offset": lists(bounds, words.starts[places].astype(np.int32)),
         "is_first": lists(bounds, is_first),
+        "first_window": lists(bounds, numbers[windows[changes]][rows].astype(np.int32)),
+        "n_windows": lists(bounds, np.diff(changes, append=len(picks))[rows].astype(np.int32)),
     }
 
 
-def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Records:
+def _chains(doc_id: int, seeds: list[SharedSeed], rules: PassageRules) -> list[list[SharedSeed]]:
+    by_source = defaultdict(dict)
+    for seed in seeds:
+        by_source[seed.source_doc_id][seed.offset, seed.source_offset] = seed
+    return [
+        [anchors[anchor] for anchor in chain]
+        for source, anchors in by_source.items()
+        if source != doc_id and len(anchors) >= rules.min_seeds
+        for chain in chain_anchors(list(anchors), 2 * rules.reach)
+        if len(chain) >= rules.min_seeds
+    ]
+
+
+def _chains_and_leads(rules: PassageRules, batch: pa.RecordBatch) -> Records:
     matches = batch["matches"]
     columns = (field.to_numpy().tolist() for field in matches.flatten().flatten())
-    triples, chains = zip(*columns), []
+    all_seeds, results = map(SharedSeed, *columns), []
     for doc_id, count in zip(batch["doc_id"].to_pylist(), matches.value_lengths().to_pylist()):
-        by_source = defaultdict(list)
-        for _, (source, offset, source_offset) in zip(range(count), triples):
-            by_source[source].append((offset, source_offset))
-        chains += (
+        seeds = list(islice(all_seeds, count))
+        chains = _chains(doc_id, seeds, rules)
+        settled = [
+            stretch
+            for chain in chains
+            for _, in_step in groupby(chain, lambda seed: seed.offset - seed.source_offset)
+            for stretch in unbroken_stretches(in_step, rules.settling_windows)
+        ]
+        leads = find_leads(doc_id, seeds, settled, rules.phrase_windows)
+        described = [
             {
-                "doc_id": doc_id,
-                "source_doc_id": source,
-                "offsets": [offset for offset, _ in chain],
-                "source_offsets": [offset for _, offset in chain],
+                "source_doc_id": chain[0].source_doc_id,
+                "offsets": [seed.offset for seed in chain],
+                "source_offsets": [seed.source_offset for seed in chain],
             }
-            for source, anchors in by_source.items()
-            if len(anchors) >= rules.min_seeds
-            for chain in chain_anchors(anchors, 2 * rules.reach)
-            if len(chain) >= rules.min_seeds
-        )
-    return chains
+            for chain in chains
+        ]
+        if chains or leads:
+            results.append({"doc_id": doc_id, "chains": described, "leads": leads})
+    return results
 
 
-def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    schema = "doc_id long, seed array<long>, offset array<int>, is_first array<boolean>"
-    per_text = materialize(map_slices(texts, partial(_seeds, rules), schema))
-    seeds = per_text.select("doc_id", F.inline(F.arrays_zip("seed", "offset", "is_first")))
+def _match_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per `doc_id`: its `chains`, and the `leads` that these leave open."""
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _SEED_TYPES.items())
+    per_text = materialize(map_slices(texts, partial(_seeds, rules), f"doc_id long, {arrays}"))
+    seeds = per_text.select("doc_id", F.inline(F.arrays_zip(*_SEED_TYPES)))
     firsts = (
         seeds.where("is_first")
         .groupBy("seed")
@@ -132,12 +185,15 @@ def _find_chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
     )
     matches = (
         lookup_join(seeds, firsts, "seed")
-        .where(F.col("doc_id") != F.col("source_doc_id"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_doc_id", "offset", "source_offset")).alias("matches"))
+        .agg(F.collect_list(F.struct(*SharedSeed._fields)).alias("matches"))
+    )
+    return map_slices(
+        matches,
+        partial(_chains_and_leads, rules),
+        f"doc_id long, chains array<struct<{_CHAIN_FIELDS}>>, leads array<struct<{LEAD_FIELDS}>>",
+        sized_by="matches",
     )
-    schema = "doc_id long, source_doc_id long, offsets array<int>, source_offsets array<int>"
-    return map_slices(matches, partial(_chain, rules), schema, sized_by="matches")
 
 
 def _passages(words: Words, source: Words, chain: dict, rules: PassageRules) -> Iterator[dict]:
@@ -173,20 +229,31 @@ def _cut(text: str, words: Words, passages: Records) -> tuple[str, int]:
     return "".join([*kept, text[resume_at:]]), removed
 
 
+def _with_further(aligned: Records, further: Iterator[dict], text_length: int) -> Records:
+    """The distinct passages in order. A further one counts only if it adds to the aligned ones."""
+    covered = np.zeros(text_length, bool)
+    for passage in aligned:
+        covered[passage["start"] : passage["end"]] = True
+    added = [passage for passage in further if not covered[passage["start"] : passage["end"]].all()]
+    distinct = {tuple(passage.values()): passage for passage in aligned + added}
+    return [distinct[key] for key in sorted(distinct)]
+
+
 def _align_and_cut(rules: PassageRules, batch: pa.RecordBatch) -> Records:
-    rows = zip(batch["doc_id"].to_pylist(), strings(batch["text"]), batch["chains"])
-    results = []
-    for doc_id, text, listed in rows:
+    ids, texts, results = batch["doc_id"].to_pylist(), strings(batch["text"]), []
+    for doc_id, text, *found in zip(ids, texts, batch["chains"], batch["phrases"]):
+        chains, phrases = (listed.as_py() or [] for listed in found)
         passages, removed = [], 0
-        if chains := listed.as_py():
+        if chains or phrases:
             excerpts = [chain["excerpt"].decode(errors="replace") for chain in chains]
             words, *sources = split_words([text, *excerpts], ascii_alphabet()).by_text()
-            found = {
-                tuple(passage.values()): passage
+            aligned = [
+                passage
                 for source, chain in zip(sources, chains)
                 for passage in _passages(words, source, chain, rules)
-            }
-            passages = [found[key] for key in sorted(found)]
+            ]
+            further = phrase_passages(words, phrases, rules.min_words)
+            passages = _with_further(aligned, further, len(text))
             text, removed = _cut(text, words, passages)
         results.append(
             {"doc_id": doc_id, "text": text, "removed_words": removed, "passages": passages}
@@ -205,7 +272,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     the greatest text.
     """
     texts = one_row_per_id(ids_and_texts(docs))
-    chains = materialize_last(partial(_find_chains, texts, rules))
+    matched = materialize_last(partial(_match_seeds, texts, rules))
+    chains = matched.select("doc_id", F.inline("chains"))
+    phrases = match_phrases(texts, matched.select("doc_id", F.inline("leads")), rules.min_words)
     origin = F.greatest(F.col("source_offsets")[0] - rules.reach, F.lit(0))
     length = F.element_at("source_offsets", -1) + rules.reach - origin
     excerpt = F.substring("text", origin + 1, length).cast("binary").alias("excerpt")
@@ -216,7 +285,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         .agg(F.collect_list(chain).alias("chains"))
     )
     return map_slices(
-        texts.join(with_excerpts, "doc_id", "left"),
+        texts.join(with_excerpts, "doc_id", "left").join(phrases, "doc_id", "left"),
         partial(_align_and_cut, rules),
         f"doc_id long, text string, removed_words long, passages array<struct<{_PASSAGE_FIELDS}>>",
     )

@@ -1,12 +1,15 @@
 """Chains against the quadratic recurrence, and repeated passages against plain search."""
 
+import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from onblock.llm.chaining import Alignment, align_chain, chain_anchors
-from onblock.llm.passages import remove_repeated_passages
+from onblock.llm.passages import PassageRules, remove_repeated_passages
+from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
 
 REWARD = 12
@@ -71,3 +74,41 @@ def test_later_occurrences_go_and_everything_else_stays(spark):
     assert " ".join(texts[2])[exact.start : exact.end].split() == passage
     assert " ".join(texts[1])[exact.source_start : exact.source_end].split() == passage
     assert (fuzzy.source_doc_id, fuzzy.words, fuzzy.edits) == (1, 119, 4)
+
+
+def test_a_passage_is_found_though_earlier_texts_hold_all_its_parts(spark):
+    licence, notice = prose(1, 150), prose(2, 50)
+    quotes = [licence[start : start + 40] for start in range(0, 120, 10)]
+    texts = dict(enumerate([*quotes, notice[:49], notice[1:], ["la"] * 45]))
+    for doc_id in (100, 101, 102):
+        texts[doc_id] = [f"a{doc_id}", *licence, f"b{doc_id}", *notice, f"c{doc_id}"]
+    texts |= {200: ["la"] * 55, 201: ["la"] * 5000}
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    remaining = {n: [f"a{n}", f"b{n}", f"c{n}"] for n in (101, 102)} | {201: []}
+    assert {n: row.text.split() for n, row in found.items()} == texts | remaining
+    source = " ".join(texts[100])
+    for passage, words in zip(found[102].passages, (licence, notice), strict=True):
+        assert (passage.source_doc_id, passage.words, passage.edits) == (100, len(words), 0)
+        assert source[passage.source_start : passage.source_end].split() == words
+    assert len(found[201].passages) <= 2 * 5000 / 50
+
+
+def test_no_exact_repeat_survives_among_overlapping_excerpts(spark):
+    pick, texts = random.Random(5), {}
+    books = [prose(1, 1500), prose(2, 7) * 40, ["la"] * 280]
+    for doc_id in range(400):
+        book, length = pick.choices(books, [8, 1, 1])[0], pick.randint(20, 40 + doc_id // 4)
+        start = pick.randrange(len(book) - length)
+        texts[doc_id] = " ".join(prose(100 + doc_id, doc_id % 9) + book[start : start + length])
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    repeated = brute_force.exactly_repeated_words(texts, 50)
+    assert len(repeated) > 100
+    for doc_id, offsets in repeated.items():
+        cut = set().union(*(range(each.start, each.end) for each in found[doc_id].passages))
+        assert found[doc_id].removed_words >= 50 and len(offsets - cut) < 2 * PassageRules.window
+    assert not brute_force.exactly_repeated_words({n: row.text for n, row in found.items()}, 50)
+
+
+def test_rules_under_which_a_passage_might_hold_no_seed_are_refused():
+    with pytest.raises(ValueError, match="min_words"):
+        PassageRules(min_words=20)

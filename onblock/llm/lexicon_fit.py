@@ -11,7 +11,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from onblock.llm.batches import Columns, Records, map_slices, strings
@@ -63,13 +63,27 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _without_idle_stems(counted: list[Row]) -> list[Row]:
+    """Leave out each stem that occurs in no more documents than a longer term that it begins.
+
+    Nothing speaks for what else it matches: had "trash" a stem "tras*", that would hit "traslado".
+    """
+    outdone = {
+        (f"{row.term[:length]}*", row.documents)
+        for row in counted
+        for length in _STEM_LENGTHS
+        if row.term[length:] != "*"
+    }
+    return [row for row in counted if (row.term, row.documents) not in outdone]
+
+
 def _candidates(sample: DataFrame, base_rate: float, max_terms: int) -> list[str]:
     def surprise(count: Column, expected_share: float) -> Column:
         return F.coalesce(count * F.log(count / (documents * expected_share)), F.lit(0.0))
 
     documents, toxic = F.col("documents"), F.col("toxic")
     evidence = surprise(toxic, base_rate) + surprise(documents - toxic, 1 - base_rate)
-    best = (
+    best = _without_idle_stems(
         map_slices(sample, _count_terms, "term string, documents long, toxic long")
         .groupBy("term")
         .agg(F.sum(documents).alias("documents"), F.sum(toxic).alias("toxic"))

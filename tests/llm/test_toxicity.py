@@ -58,6 +58,7 @@ def test_a_learned_lexicon_finds_unseen_forms_in_held_out_texts(spark):
     lexicon = fit_lexicon(docs, table(spark, labels, "doc_id long, toxic int"), max_documents=300)
     scored = by_id(score_toxicity(docs, lexicon))
     assert [n for n in range(350, 500) if scored[n].score >= 0.3] == list(range(350, 500, 7))
+    assert [term for term in lexicon.terms if term.startswith("slim")] == ["slimoat"]
 
 
 @pytest.mark.parametrize("labels", [[(1, 1)], [(1, 1), (2, 0)]])

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from onblock.llm.batches import Records, map_records
 from onblock.llm.documents import whole_text
@@ -30,9 +31,10 @@ from onblock.llm.warc_format import (
     info_record,
     page_record,
     parse_record,
+    scan_pages,
 )
 from onblock.sources import files
-from onblock.sources.scratch import materialize
+from onblock.sources.scratch import local_rows, materialize
 
 _PAGE_FIELDS = (
     "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -60,6 +62,15 @@ def _write_files(folder: str, file_bytes: int, date: str, pages: Iterator[dict])
                     break
 
 
+def _index_files(folder: str, listed: Iterator[dict]) -> Iterator[dict]:
+    store, path = _open_store(folder)
+    for entry in listed:
+        with store.open_input_stream(f"{path}/{entry['file']}", None, 1 << 20) as file:
+            for page in scan_pages(file):
+                # Version 1.0 of the format puts angle brackets around a URI.
+                yield page | entry | {"url": page["target_uri"].strip("<>"), "payload": None}
+
+
 def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_bytes: int) -> Iterator[Records]:
     """Group a file's entries, sorted by offset, into those that one read should fetch."""
     group = []
@@ -143,13 +154,24 @@ class WebArchive:
         and the others revisit it. Null html is empty. A null URL is `about:blank` in the record and
         null in the index. A null id sorts last, and repeated rows get a like record each.
         """
-        if files.exists(self.spark, f"{self.folder}/index"):
-            raise FileExistsError(f"{self.folder} holds an archive already.")
+        self._require_no_index()
         files.make_folder(self.spark, self._records)
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write_files = partial(_write_files, self._records, file_bytes, date)
         index = map_records(_plan_records(pages, min_revisit_bytes), write_files, _INDEX_SCHEMA)
-        index.write.parquet(f"{self.folder}/index")
+        self._commit(index)
+
+    def build_index(self) -> None:
+        """Index the `.warc.gz` files that another program, such as a crawler, put under `records`.
+
+        Each file is streamed once, by one task. Responses and revisits are indexed; their `page_id`
+        is null unless the record names one. A damaged or cut file fails the job.
+        """
+        self._require_no_index()
+        names = [[n] for n in files.names_in(self.spark, self._records) if n.endswith(".warc.gz")]
+        listed = local_rows(self.spark, names, StructType.fromDDL("file string"))
+        index_files = partial(_index_files, self._records)
+        self._commit(map_records(listed.repartition(self._tasks), index_files, _INDEX_SCHEMA))
 
     def index(self) -> DataFrame:
         """One row per record."""
@@ -169,12 +191,25 @@ class WebArchive:
         return map_records(entries, partial(_read_files, self._records, max_gap), schema)
 
     def read_pages(self, selected: DataFrame) -> DataFrame:
-        """The `page_id`, `url` and `html` of some index rows. Each payload is fetched once."""
+        """The `page_id`, `url` and `html` of some index rows. Each payload is fetched once.
+
+        The html is null for a revisit whose response lies in another archive.
+        """
         responses = self.index().where(F.col("record_type") == "response")
         needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest")
         records = self.read_records(needed.dropDuplicates(["payload_digest"]))
         bodies = records.select("payload_digest", F.col("payload").cast("string").alias("html"))
-        return selected.join(bodies, "payload_digest").select("page_id", "url", "html")
+        return selected.join(bodies, "payload_digest", "left").select("page_id", "url", "html")
+
+    def _require_no_index(self) -> None:
+        if files.exists(self.spark, f"{self.folder}/index"):
+            raise FileExistsError(f"{self.folder} holds an archive already.")
+
+    def _commit(self, index: DataFrame) -> None:
+        """Show the index only when it is whole, so that a failed job can simply be run again."""
+        staged = f"{self.folder}/staged-index-{uuid.uuid4().hex}"
+        index.write.parquet(staged)
+        files.move(self.spark, staged, f"{self.folder}/index")
 
     @property
     def _records(self) -> str:

@@ -5,10 +5,15 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_PAGE_TYPES = ("response", "revisit")
+_CHUNK_BYTES = 32 << 10
 _NOT_IN_URIS = re.compile(r"[^\x21-\x7e]+")
 
 
@@ -32,7 +37,7 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = message.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
@@ -78,24 +83,63 @@ def page_record(entry: dict, payload: bytes, date: str) -> bytes:
     return _member(fields | reference, headers)
 
 
-def parse_record(member: bytes) -> dict:
-    """What a page's record says. A response's payload is checked against its digest and length."""
-    fields, rest = _split_head(gzip.decompress(member))
-    http, payload = _split_head(rest[: int(fields["content-length"])])
-    is_response = fields["warc-type"] == "response"
-    stated = fields["warc-payload-digest"].removeprefix("sha1:"), int(http["content-length"])
-    if is_response and stated != (digest_text(hashlib.sha1(payload).digest()), len(payload)):
-        raise CorruptRecordError(f"The payload of {fields['warc-record-id']} is damaged.")
+def _stated_digest(fields: dict[str, str]) -> str | None:
+    """A record's SHA-1 payload digest, if it has one. Some crawlers write it in base 16."""
+    algorithm, _, value = fields.get("warc-payload-digest", "").upper().partition(":")
+    if algorithm != "SHA1":
+        return None
+    return digest_text(bytes.fromhex(value)) if len(value) == 40 else value
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if re.fullmatch("-?[0-9]+", fields.get(name, "")) else None
 
-    def number(name: str) -> int | None:
-        return int(fields[name]) if name in fields else None
 
+def _page(fields: dict[str, str], rest: bytes) -> dict:
+    http, payload = {}, rest[: int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, payload = _split_head(payload)
+    digest, is_response = _stated_digest(fields), fields["warc-type"] == "response"
+    if is_response:
+        stated, digest = digest, digest_text(hashlib.sha1(payload).digest())
+        if stated not in (None, digest):
+            raise CorruptRecordError(f"The payload of {fields['warc-record-id']} is damaged.")
     return {
-        "page_id": number("page-id"),
-        "payload_bytes": stated[1],
-        "payload_digest": stated[0],
+        "page_id": _number(fields, "page-id"),
+        "payload_bytes": len(payload) if is_response else _number(http, "content-length"),
+        "payload_digest": digest,
         "record_type": fields["warc-type"],
-        "refers_to": number("refers-to-page-id"),
+        "refers_to": _number(fields, "refers-to-page-id"),
         "target_uri": fields["warc-target-uri"],
         "payload": payload if is_response else None,
     }
+
+
+def parse_record(member: bytes) -> dict:
+    """What a page's record says. A response's payload is checked against its digest."""
+    return _page(*_split_head(gzip.decompress(member)))
+
+
+def _members(file: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, stored length and content of each gzip member, holding one at a time."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_CHUNK_BYTES):
+        inflater, parts, length = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
+        while not inflater.eof:
+            if not (chunk := unread or file.read(_CHUNK_BYTES)):
+                raise CorruptRecordError(f"The file ends within the record at {offset}.")
+            parts.append(inflater.decompress(chunk))
+            unread = inflater.unused_data
+            length += len(chunk) - len(unread)
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def scan_pages(file: BinaryIO) -> Iterator[dict]:
+    """A file's responses and revisits, each parsed and with its `offset` and `length`."""
+    for offset, length, content in _members(file):
+        fields, rest = _split_head(content)
+        if rest[int(fields["content-length"]) :].strip():
+            raise CorruptRecordError(f"The records from {offset} on aren't compressed one by one.")
+        if fields["warc-type"] in _PAGE_TYPES:
+            yield _page(fields, rest) | {"offset": offset, "length": length}

@@ -1,12 +1,16 @@
 """Web archives: round trips, the file format, and reading by ranges."""
 
 import gzip
+import hashlib
+import io
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from onblock.llm.warc import WebArchive, coalesce_ranges
-from onblock.llm.warc_format import CorruptRecordError, parse_record
+from onblock.llm.warc_format import CorruptRecordError, parse_record, scan_pages
 from tests.llm import brute_force
 from tests.llm.corpus import prose, table
 from tests.rows import values
@@ -90,3 +94,55 @@ def test_near_ranges_are_fetched_together_up_to_a_size():
         [41, 51, 61, 71],
         [81],
     ]
+
+
+def _crawled(kind: str, uri: str, block: bytes, *fields: str) -> bytes:
+    """A record as another crawler might write it. The crawl is made up for the tests."""
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Target-URI: {uri}", *fields]
+    head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_an_index_built_from_the_files_equals_the_written_one(spark, archive, tmp_path):
+    shutil.copytree(Path(archive.folder, "records"), tmp_path / "records")
+    copy = WebArchive(spark, str(tmp_path))
+    copy.build_index()
+    columns = (*RECORD, "file", "offset", "length")
+    assert values(copy.index(), *columns) == values(archive.index(), *columns)
+
+
+def test_another_crawlers_files_are_indexed_and_read(spark, tmp_path):
+    http = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n"
+    digest = f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'<p>one').hexdigest()}"
+    records = [
+        _crawled("request", "http://a.example/1", b"GET /1 HTTP/1.1\r\n\r\n"),
+        _crawled("response", "<http://a.example/1>", http + b"<p>one"),
+        _crawled("revisit", "http://a.example/2", http, digest),
+        _crawled("revisit", "http://a.example/3", b""),
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records/crawl 1.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    crawl = WebArchive(spark, str(tmp_path))
+    crawl.build_index()
+    assert values(crawl.read_pages(crawl.index()), "url", "html") == [
+        ("http://a.example/1", "<p>one"),
+        ("http://a.example/2", "<p>one"),
+        ("http://a.example/3", None),
+    ]
+
+
+def test_files_that_are_cut_or_compressed_whole_are_refused():
+    record = _crawled("response", "http://a.example/", b"HTTP/1.1 200 OK\r\n\r\ntext")
+    for content in (gzip.compress(record)[:-9], gzip.compress(2 * record)):
+        with pytest.raises(CorruptRecordError):
+            list(scan_pages(io.BytesIO(content)))
+
+
+def test_a_write_that_failed_midway_can_be_repeated(spark, tmp_path):
+    pages = spark.range(0, 40, 1, 4).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    failing = F.when(F.col("page_id") == 39, F.raise_error("lost")).otherwise("u")
+    archive = WebArchive(spark, str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        archive.write(pages.withColumn("url", failing))
+    archive.write(pages)
+    assert values(archive.read_records(archive.index()), "page_id") == list(range(40))

@@ -12,7 +12,8 @@ with that run meet in the hub's neighbourhood, which is cut into tiles of bounde
    neighbourhoods, and connects any number of near copies through their hub in linear time.
 2. The members that are still apart from their hub are joined with all slices.
 
-The only pairs left out are those that are connected already, so the components are exact.
+The only pairs left out are those that are connected already, so the components are exact. To
+count links as well, every slice is joined with every other.
 """
 
 from functools import partial
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from onblock.llm.batches import map_groups
 from onblock.llm.documents import ids_and_texts, one_row_per_id
-from onblock.llm.jaccard_tile import link_tile
+from onblock.llm.jaccard_tile import count_tile, link_tile
 from onblock.llm.shingles import ShingleSets, shingle_sets
 from onblock.operators.components import component_roots
 from onblock.operators.skew import lookup_join
 from onblock.sources.scratch import materialize, materialize_last
 
 _SET_COLUMNS = ("size", "shared", "runs", "weights", "prefix_length")
+_TILE = ["hub", "probing_slice", "indexed_slice"]
+_TILE_COLUMNS = (*_TILE, "probing", "indexed", "component", *_SET_COLUMNS)
 _RUNS_PER_MEMBER = 1000
 
 
@@ -71,7 +74,7 @@ def _prefixed_sets(sets: ShingleSets, percent: int) -> DataFrame:
 
 
 def _neighbourhoods(members: DataFrame, percent: int) -> DataFrame:
-    """Each group with the hubs of those prefix runs at which it might find a partner."""
+    """Each group with the prefix runs at which it might find a partner, and their hubs."""
     prefix = F.slice(F.arrays_zip("runs", "weights"), 1, F.col("prefix_length"))
     groups = members.groupBy("group").agg(
         F.first("size").alias("size"),
@@ -91,7 +94,7 @@ def _neighbourhoods(members: DataFrame, percent: int) -> DataFrame:
         F.max("reach").alias("most_reach"),
     )
     may_link = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    return lookup_join(entries, per_run, "run").where(may_link).select("hub", "group").distinct()
+    return lookup_join(entries, per_run, "run").where(may_link).select("hub", "group", "run")
 
 
 def _slice_count(tile_members: int) -> Column:
@@ -108,9 +111,8 @@ def _all_slices(count: str) -> Column:
 
 
 def _link_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    keys = ["hub", "probing_slice", "indexed_slice"]
-    tiles = tiles.select(*keys, "probing", "indexed", "component", *_SET_COLUMNS)
-    return map_groups(tiles, keys, partial(link_tile, percent), "node long, parent long")
+    tiles = tiles.select(*_TILE_COLUMNS)
+    return map_groups(tiles, _TILE, partial(link_tile, percent), "node long, parent long")
 
 
 def _tiles_within_slices(visits: DataFrame) -> DataFrame:
@@ -131,19 +133,15 @@ def _with_component(rows: DataFrame, roots: DataFrame, of: str, name: str) -> Da
     return joined.withColumn(name, F.coalesce(name, of))
 
 
-def _tiles_across_slices(visits: DataFrame, roots: DataFrame, tile_members: int) -> DataFrame:
-    labelled = _with_component(visits, roots, "doc_id", "component")
-    labelled = materialize(_with_component(labelled, roots, "hub", "hub_component"))
-    is_apart = F.col("component") != F.col("hub_component")
-    counts = labelled.where(is_apart).groupBy("hub").agg(_slice_count(tile_members).alias("apart"))
-    unsettled = lookup_join(labelled, counts, "hub")
-    probing = unsettled.where(is_apart).select(
+def _tile_grid(visits: DataFrame, is_apart: Column) -> DataFrame:
+    """Per hub, the `apart` slices of some visitors against the `slices` of all."""
+    probing = visits.where(is_apart).select(
         "*",
         _own_slice("apart").alias("probing_slice"),
         F.explode(_all_slices("slices")).alias("indexed_slice"),
         F.lit(True).alias("probing"),
     )
-    indexed = unsettled.select(
+    indexed = visits.select(
         "*",
         F.explode(_all_slices("apart")).alias("probing_slice"),
         _own_slice("slices").alias("indexed_slice"),
@@ -152,12 +150,38 @@ def _tiles_across_slices(visits: DataFrame, roots: DataFrame, tile_members: int)
     return probing.unionByName(indexed).withColumn("indexed", ~F.col("probing"))
 
 
-def _member_roots(members: DataFrame, percent: int, tile_members: int) -> DataFrame:
-    visits = members.join(materialize(_neighbourhoods(members, percent)), "group")
+def _tiles_across_slices(visits: DataFrame, roots: DataFrame, tile_members: int) -> DataFrame:
+    labelled = _with_component(visits, roots, "doc_id", "component")
+    labelled = materialize(_with_component(labelled, roots, "hub", "hub_component"))
+    is_apart = F.col("component") != F.col("hub_component")
+    counts = labelled.where(is_apart).groupBy("hub").agg(_slice_count(tile_members).alias("apart"))
+    return _tile_grid(lookup_join(labelled, counts, "hub"), is_apart)
+
+
+def _crowds(visits: DataFrame, tile_members: int) -> DataFrame:
+    """The hubs with several visitors, and how many `slices` these need."""
     crowds = visits.groupBy("hub").agg(
         F.count("*").alias("visitors"), _slice_count(tile_members).alias("slices")
     )
-    crowds = materialize(crowds.where(F.col("visitors") > 1))
+    return materialize(crowds.where(F.col("visitors") > 1))
+
+
+def _with_link_counts(members: DataFrame, percent: int, tile_members: int) -> DataFrame:
+    hub_runs = F.collect_set("run").alias("hub_runs")
+    hubs = materialize(_neighbourhoods(members, percent).groupBy("hub", "group").agg(hub_runs))
+    visits = members.join(hubs, "group").withColumn("component", F.col("doc_id"))
+    sliced = visits.join(_crowds(visits, tile_members), "hub").withColumn("apart", F.col("slices"))
+    tiles = _tile_grid(sliced, F.lit(True)).select(*_TILE_COLUMNS, "copies", "hub_runs")
+    counts = map_groups(tiles, _TILE, partial(count_tile, percent), "doc_id long, links long")
+    totals = counts.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return materialize(members.join(totals, "doc_id", "left").withColumn("n_links", n_links))
+
+
+def _member_roots(members: DataFrame, percent: int, tile_members: int) -> DataFrame:
+    hubs = materialize(_neighbourhoods(members, percent).select("hub", "group").distinct())
+    visits = members.join(hubs, "group")
+    crowds = _crowds(visits, tile_members)
     roots = component_roots(_link_tiles(_tiles_within_slices(visits.join(crowds, "hub")), percent))
     large = crowds.where(F.col("slices") > 1)
     if large.isEmpty():
@@ -172,6 +196,7 @@ def similarity_components(
     percent: int = 80,
     tile_members: int = 500,
     hot_frequency: int = 1000,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, and the smallest id its links reach, `component_id`.
 
@@ -180,6 +205,9 @@ def similarity_components(
     documents link if their intersection is at least `percent` of their union. Shingles are
     compared by 64-bit hashes.
 
+    `count_links` adds `n_links`, the number of other documents that one links with. Exact copies
+    are counted in bulk, but near copies must then all be compared, in quadratic time.
+
     Rows without an id are left out, and rows that share one count once, with the greatest text.
     `tile_members` and `hot_frequency` only shape the tasks; they change no result.
     """
@@ -192,18 +220,23 @@ def similarity_components(
         members = materialize(
             prefixed.groupBy("group", "twins").agg(
                 F.min("doc_id").alias("doc_id"),
+                F.count("*").alias("copies"),
                 *(F.first(name).alias(name) for name in (*_SET_COLUMNS, "typicality")),
             )
         )
         roots = _member_roots(members, percent, tile_members)
+        counts = ["n_links"] if count_links else []
+        if count_links:
+            members = _with_link_counts(members, percent, tile_members)
         labels = _with_component(members, roots, "doc_id", "component")
         labelled = prefixed.select("doc_id", "group", "twins").join(
-            labels.select("group", "twins", "component"), ["group", "twins"]
+            labels.select("group", "twins", "component", *counts), ["group", "twins"]
         )
         return sets.sizes.join(labelled, "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component", "doc_id").alias("component_id"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
         )
 
     return materialize_last(steps)

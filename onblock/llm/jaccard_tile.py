@@ -42,8 +42,8 @@ def _bit_sets(members: Records) -> list[int]:
 
 def _group_pairs(
     probing: list[_Group], indexed: list[_Group], percent: int
-) -> Iterator[tuple[int, int, int]]:
-    """The numbers of groups whose members may link, and the overlap that takes.
+) -> Iterator[tuple[int, int, int, int]]:
+    """The numbers of groups whose members may link, their first common run, and the overlap needed.
 
     Two sets share nothing before their first common run, so enough must be left of both from
     there on. That also rules out sizes that are too far apart.
@@ -60,13 +60,11 @@ def _group_pairs(
                     met.add(other)
                     needed = -(-percent * (group.size + indexed[other].size) // (100 + percent))
                     if min(left, other_left) >= needed:
-                        yield number, other, needed
+                        yield number, other, run, needed
 
 
-def link_tile(percent: int, tile: pa.Table) -> Records:
-    """Edges that merge the components which links from probing to indexed members connect."""
-    members = tile.to_pylist()
-    parents = {member["component"]: member["component"] for member in members}
+def _candidates(members: Records, percent: int) -> Iterator[tuple[list, list, int, int]]:
+    """The group pairs that pass the filter, each side expanded to its members and their sets."""
     probing, indexed = defaultdict(list), defaultdict(list)
     for member, bits in zip(members, _bit_sets(members)):
         group = _group_of(member)
@@ -74,6 +72,15 @@ def link_tile(percent: int, tile: pa.Table) -> Records:
             probing[group].append((member["component"], bits))
         if member["indexed"]:
             indexed[group].append((member["component"], bits))
+    probing_members, indexed_members = list(probing.values()), list(indexed.values())
+    for one, other, run, needed in _group_pairs(list(probing), list(indexed), percent):
+        yield probing_members[one], indexed_members[other], run, needed
+
+
+def link_tile(percent: int, tile: pa.Table) -> Records:
+    """Edges that merge the components which links from probing to indexed members connect."""
+    members = tile.to_pylist()
+    parents = {member["component"]: member["component"] for member in members}
 
     def root(node: int) -> int:
         while parents[node] != node:
@@ -81,10 +88,26 @@ def link_tile(percent: int, tile: pa.Table) -> Records:
             node = parents[node]
         return node
 
-    probing_members, indexed_members = list(probing.values()), list(indexed.values())
-    for one, other, needed in _group_pairs(list(probing), list(indexed), percent):
-        for (a, a_bits), (b, b_bits) in product(probing_members[one], indexed_members[other]):
+    for probing, indexed, _, needed in _candidates(members, percent):
+        for (a, a_bits), (b, b_bits) in product(probing, indexed):
             if parents[a] != parents[b] and (a_bits & b_bits).bit_count() >= needed:
                 smaller, greater = sorted((root(a), root(b)))
                 parents[greater] = parents[a] = parents[b] = smaller
     return [{"node": node, "parent": root(node)} for node in parents if root(node) != node]
+
+
+def count_tile(percent: int, tile: pa.Table) -> Records:
+    """For probing members, how many documents the indexed ones that they link with stand for.
+
+    Each member must be its own component. Two can meet at several hubs, so they count only at that
+    of their first common run.
+    """
+    members, links = tile.to_pylist(), Counter()
+    copies = {member["component"]: member["copies"] for member in members}
+    hub_runs = {run for member in members for run in member["hub_runs"]}
+    for probing, indexed, run, needed in _candidates(members, percent):
+        if run in hub_runs:
+            for (a, a_bits), (b, b_bits) in product(probing, indexed):
+                if a != b and (a_bits & b_bits).bit_count() >= needed:
+                    links[a] += copies[b]
+    return [{"doc_id": doc_id, "links": count} for doc_id, count in links.items()]

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import combinations
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -21,18 +22,28 @@ def windows(words: list[str], width: int) -> list[tuple]:
     return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
 
-def components(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int]]:
+def shingle_sets(texts: dict[int, str | None]) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts.items():
         words = lowered_words(text)
         sets[doc_id] = set(windows(words, min(5, len(words)))) if words else set()
-    labels = {doc_id: doc_id for doc_id in sets}
+    return sets
+
+
+def links(sets: dict[int, set]) -> Iterator[tuple[int, int]]:
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        if one and 0.8 * len(other) <= len(one) <= len(other) / 0.8 and labels[a] != labels[b]:
+        if one and 0.8 * len(other) <= len(one) <= len(other) / 0.8:
             shared = len(one & other)
             if 100 * shared >= 80 * (len(one) + len(other) - shared):
-                low, high = sorted((labels[a], labels[b]))
-                labels = {key: low if label == high else label for key, label in labels.items()}
+                yield a, b
+
+
+def components(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int]]:
+    sets = shingle_sets(texts)
+    labels = {doc_id: doc_id for doc_id in sets}
+    for a, b in links(sets):
+        low, high = sorted((labels[a], labels[b]))
+        labels = {key: low if label == high else label for key, label in labels.items()}
     return {doc_id: (doc_id, len(sets[doc_id]), labels[doc_id]) for doc_id in sets}
 
 

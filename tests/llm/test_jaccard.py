@@ -1,6 +1,8 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pytest
 
@@ -38,6 +40,15 @@ def test_components_are_exact_whatever_the_shape_of_the_tasks(spark, shape):
     assert sorted(map(tuple, found.collect())) == sorted(brute_force.components(texts).values())
 
 
+def test_every_link_is_counted_once_wherever_its_documents_meet(spark):
+    texts = _families()
+    docs = documents(spark, texts.items())
+    found = similarity_components(docs, tile_members=7, hot_frequency=20, count_links=True)
+    links = Counter(chain.from_iterable(brute_force.links(brute_force.shingle_sets(texts))))
+    wanted = [(*row, links[doc_id]) for doc_id, row in brute_force.components(texts).items()]
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+
+
 def test_a_large_group_of_near_copies_is_connected_without_comparing_all_pairs(spark, monkeypatch):
     base, tile_rows, link_tiles = prose(1, 150), [], jaccard._link_tiles
 

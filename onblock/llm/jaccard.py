@@ -10,7 +10,9 @@ with that run meet in the hub's neighbourhood, which is cut into tiles of bounde
 
 1. Every slice of a neighbourhood is joined with itself and the hub. This settles small
    neighbourhoods, and connects any number of near copies through their hub in linear time.
-2. The members that are still apart from their hub are joined with all slices.
+2. Where many members are still apart, because their hub is a poor match, the slices are dealt anew
+   and joined with themselves again. This connects near copies across slices, also in linear time.
+3. The members outside their neighbourhood's largest component are joined with all slices.
 
 The only pairs left out are those that are connected already, so the components are exact. To
 count links as well, every slice is joined with every other.
@@ -97,13 +99,13 @@ def _neighbourhoods(members: DataFrame, percent: int) -> DataFrame:
     return lookup_join(entries, per_run, "run").where(may_link).select("hub", "group", "run")
 
 
-def _slice_count(tile_members: int) -> Column:
-    """How many slices some members need. One with many runs counts as several."""
-    return F.ceil(F.sum(F.ceil(F.size("runs") / _RUNS_PER_MEMBER)) / tile_members)
+def _load() -> Column:
+    """The room that some members take in tiles. One with many runs counts as several."""
+    return F.sum(F.ceil(F.size("runs") / _RUNS_PER_MEMBER))
 
 
-def _own_slice(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+def _own_slice(count: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col(count))
 
 
 def _all_slices(count: str) -> Column:
@@ -115,9 +117,9 @@ def _link_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     return map_groups(tiles, _TILE, partial(link_tile, percent), "node long, parent long")
 
 
-def _tiles_within_slices(visits: DataFrame) -> DataFrame:
+def _tiles_within_slices(visits: DataFrame, deal: int = 0) -> DataFrame:
     is_hub = F.col("doc_id") == F.col("hub")
-    slices = F.when(is_hub, _all_slices("slices")).otherwise(F.array(_own_slice("slices")))
+    slices = F.when(is_hub, _all_slices("slices")).otherwise(F.array(_own_slice("slices", deal)))
     return visits.withColumn("probing_slice", F.explode(slices)).withColumns(
         {
             "indexed_slice": F.col("probing_slice"),
@@ -150,18 +152,21 @@ def _tile_grid(visits: DataFrame, is_apart: Column) -> DataFrame:
     return probing.unionByName(indexed).withColumn("indexed", ~F.col("probing"))
 
 
-def _tiles_across_slices(visits: DataFrame, roots: DataFrame, tile_members: int) -> DataFrame:
-    labelled = _with_component(visits, roots, "doc_id", "component")
-    labelled = materialize(_with_component(labelled, roots, "hub", "hub_component"))
-    is_apart = F.col("component") != F.col("hub_component")
-    counts = labelled.where(is_apart).groupBy("hub").agg(_slice_count(tile_members).alias("apart"))
-    return _tile_grid(lookup_join(labelled, counts, "hub"), is_apart)
+def _unsettled(visits: DataFrame, roots: DataFrame, tile_members: int) -> DataFrame:
+    """The visits to hubs with several components: the `main` one, and slices `apart` from it."""
+    labelled = materialize(_with_component(visits, roots, "doc_id", "component"))
+    loads = labelled.groupBy("hub", "component").agg(_load().alias("load"))
+    hubs = loads.groupBy("hub").agg(
+        F.max(F.struct("load", "component")).component.alias("main"),
+        F.ceil((F.sum("load") - F.max("load")) / tile_members).alias("apart"),
+    )
+    return labelled.join(materialize(hubs.where(F.col("apart") > 0)), "hub")
 
 
 def _crowds(visits: DataFrame, tile_members: int) -> DataFrame:
     """The hubs with several visitors, and how many `slices` these need."""
     crowds = visits.groupBy("hub").agg(
-        F.count("*").alias("visitors"), _slice_count(tile_members).alias("slices")
+        F.count("*").alias("visitors"), F.ceil(_load() / tile_members).alias("slices")
     )
     return materialize(crowds.where(F.col("visitors") > 1))
 
@@ -186,7 +191,13 @@ def _member_roots(members: DataFrame, percent: int, tile_members: int) -> DataFr
     large = crowds.where(F.col("slices") > 1)
     if large.isEmpty():
         return roots
-    tiles = _tiles_across_slices(visits.join(large, "hub"), roots, tile_members)
+    unsettled = _unsettled(visits.join(large, "hub"), roots, tile_members)
+    scattered = unsettled.where(F.col("apart") > 1)
+    if not scattered.isEmpty():
+        tiles = _tiles_within_slices(scattered, deal=1)
+        roots = component_roots(roots.union(_link_tiles(tiles, percent)))
+        unsettled = _unsettled(unsettled.drop("component", "main", "apart"), roots, tile_members)
+    tiles = _tile_grid(unsettled, F.col("component") != F.col("main"))
     return component_roots(roots.union(_link_tiles(tiles, percent)))
 
 

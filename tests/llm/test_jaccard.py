@@ -49,20 +49,35 @@ def test_every_link_is_counted_once_wherever_its_documents_meet(spark):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
 
 
-def test_a_large_group_of_near_copies_is_connected_without_comparing_all_pairs(spark, monkeypatch):
-    base, tile_rows, link_tiles = prose(1, 150), [], jaccard._link_tiles
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each pass of the join deals to its tiles."""
+    counts, link_tiles = [], jaccard._link_tiles
 
     def counting(tiles, percent):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return link_tiles(tiles, percent)
 
     monkeypatch.setattr(jaccard, "_link_tiles", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_connected_without_comparing_all_pairs(spark, tile_rows):
+    base = prose(1, 150)
     copies = [(n, edited(base, random.Random(n).sample(range(150), 3), n)) for n in range(600)]
     found = similarity_components(documents(spark, [*copies, (600, base)]), tile_members=20)
     assert set(values(found, "component_id")) == {0}
     assert sum(tile_rows) < 700
 
 
+def test_near_copies_take_linear_work_even_if_their_hub_links_with_none(spark, tile_rows):
+    base = prose(1, 400)
+    copies = [(n, edited(base, random.Random(n).sample(range(300), 3), n)) for n in range(600)]
+    found = similarity_components(documents(spark, [*copies, (600, base[:305])]), tile_members=20)
+    assert values(found, "component_id") == [0] * 600 + [600]
+    assert sum(tile_rows) < 4 * 600
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(5, text), (5, text), (7, edited(text, [0])), (8, other), (8, None), (None, text)]

@@ -4,6 +4,9 @@ An item that may differ by k edits is split into k + 1 pieces. The edits can't t
 every match holds one piece exactly. Exact hits of pieces are found by hash, and the words around
 each are verified with Myers's edit distance. No match within the budget is missed.
 
+Thousands of items may share a piece, such as their instruction. So a hit's items are first screened
+in bulk: each word of an item that doesn't occur near the hit costs at least one edit.
+
 Documents are never shuffled for the search. The benchmark is broadcast in blocks of checked size,
 and the corpus is read once per block.
 """
@@ -13,7 +16,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ from onblock.sources.scratch import materialize
 _MATCH_FIELDS = "item_id long, edits int, start int, end int"
 _SIEVE_BITS = 24
 _SIEVE_SHIFT = np.uint64(64 - _SIEVE_BITS)
+_SIGNATURE_BYTES = 64
+_BITS_IN_BYTE = np.array([byte.bit_count() for byte in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,14 @@ class MatchRules:
         return n_words * self.error_percent // 100
 
 
+def _signatures(hashes: np.ndarray, rows: np.ndarray | int, n_rows: int) -> np.ndarray:
+    """A bit set per row, in which each of the row's words has set the bit that its hash names."""
+    bytes_, bits = np.divmod(hashes.view(np.int64) % (8 * _SIGNATURE_BYTES), 8)
+    signatures = np.zeros((n_rows, _SIGNATURE_BYTES), np.uint8)
+    np.bitwise_or.at(signatures, (rows, bytes_), (1 << bits).astype(np.uint8))
+    return signatures
+
+
 class _PieceIndex:
     """The pieces of a block of items, sorted by hash."""
 
@@ -85,22 +99,48 @@ class _PieceIndex:
         sieve[self._hashes >> _SIEVE_SHIFT] = True
         return sieve
 
+    @cached_property
+    def _item_signatures(self) -> np.ndarray:
+        sizes = np.diff(self._bounds)
+        return _signatures(self._words, np.repeat(np.arange(len(sizes)), sizes), len(sizes))
+
+    def _screen(self, owners: np.ndarray, hashes: np.ndarray, place: int) -> np.ndarray:
+        """Those owners of a piece of which enough words may lie around its hit."""
+        items = owners[:, 0]
+        sizes = self._bounds[items + 1] - self._bounds[items]
+        budgets = self.rules.budget(sizes)
+        reach = (sizes + budgets).max()
+        nearby = _signatures(hashes[max(place - reach, 0) : place + reach], 0, 1)
+        missing = _BITS_IN_BYTE[self._item_signatures[items] & ~nearby].sum(axis=1)
+        return owners[missing <= budgets]
+
     def item(self, number: int) -> list[int]:
         """The word hashes of an item."""
         return self._words[self._bounds[number] : self._bounds[number + 1]].tolist()
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """For each exact hit of a piece: the text, the item, and where the item would start."""
+        """For each screened hit of a piece, in order: the text, the item, and the item's start."""
+        found = []
         for length in self._lengths:
             windows = sequence_hashes(words.hashes, length)
             places = np.flatnonzero(self._sieve.take((windows >> _SIEVE_SHIFT).view(np.int64)))
             firsts = np.searchsorted(self._hashes, windows[places], "left")
             ends = np.searchsorted(self._hashes, windows[places], "right")
             texts = np.searchsorted(words.bounds, places, "right") - 1
-            found = np.column_stack([texts, places, firsts, ends])[firsts < ends]
-            for text, place, first, end in found.tolist():
-                for item, offset in self._owners[first:end].tolist():
-                    yield text, item, place - offset
+            found += np.column_stack([texts, places, firsts, ends])[firsts < ends].tolist()
+        for text, place, first, end in sorted(found):
+            low, high = words.bounds[text : text + 2]
+            owners = self._screen(self._owners[first:end], words.hashes[low:high], place - low)
+            for item, offset in owners.tolist():
+                yield text, item, place - offset
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, set[int]]]:
+        """The hits by text and item, gathered for one text at a time."""
+        for text, hits in groupby(self.hits(words), itemgetter(0)):
+            by_item = defaultdict(set)
+            for _, item, start in hits:
+                by_item[item].add(start)
+            yield from ((text, item, starts) for item, starts in by_item.items())
 
 
 def _stretches(starts: set[int], size: int, slack: int) -> list[list[int]]:
@@ -116,12 +156,8 @@ def _stretches(starts: set[int], size: int, slack: int) -> list[list[int]]:
 
 def _search(shared: Broadcast, batch: pa.RecordBatch) -> Records:
     index, words = shared.value, split_words(strings(batch["text"]), letter_alphabet())
-    candidates = defaultdict(set)
-    for text, item, start in index.hits(words):
-        candidates[text, item].add(start)
-
     matches = []
-    for (text, item), starts in candidates.items():
+    for text, item, starts in index.candidates(words):
         pattern, nearest = index.item(item), []
         budget = index.rules.budget(len(pattern))
         for low, high in _stretches(starts, len(pattern), budget):

@@ -2,12 +2,15 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from onblock.llm import decontamination
 from onblock.llm.decontamination import MatchRules, drop_contaminated, find_contamination
 from onblock.llm.edit_distance import best_match, distances, edit_distance
+from onblock.llm.hashing import letter_alphabet, split_words
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, prose, table
 from tests.rows import values
@@ -58,3 +61,13 @@ def test_spelling_nulls_repeats_and_length_dont_matter(spark):
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [2, 3, 4, 5, 6]
+
+
+def test_an_instruction_that_all_items_share_doesnt_make_them_all_candidates():
+    instruction = prose(0, 8)
+    items = [" ".join(instruction + prose(number, 25)) for number in range(1, 3001)]
+    benchmark = pa.table({"item_id": range(3000), "text": items})
+    index = decontamination._PieceIndex(benchmark, MatchRules())
+    texts = [" ".join(prose(5000 + number, 100) + instruction) for number in range(50)]
+    words = split_words([*texts, items[7]], letter_alphabet())
+    assert [(text, item) for text, item, _ in index.candidates(words)] == [(50, 7)]

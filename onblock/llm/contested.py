@@ -55,7 +55,7 @@ def find_leads(
     only be sources.
     """
     shared = unbroken_stretches(seeds, phrase_windows)
-    if not shared or shared == settled:
+    if not shared:
         return []
 
     def phrase_starts(stretches: list[list[int]]) -> set[int]:

@@ -74,11 +74,6 @@ class PassageRules:
         """How many windows lie within a passage of the minimum length."""
         return self.min_words - self.seed_words - self.window + 2
 
-    @property
-    def settling_windows(self) -> int:
-        """From how many windows on the outermost seeds surely span the minimum length."""
-        return self.min_words + 2 * self.window - self.seed_words
-
 
 def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window of hashes, the place of the first one with the least leading bits."""
@@ -141,6 +136,20 @@ def _chains(doc_id: int, seeds: list[SharedSeed], rules: PassageRules) -> list[l
     ]
 
 
+def _settled_stretches(chains: list[list[SharedSeed]], rules: PassageRules) -> list[list[int]]:
+    """The ranges of windows that lie wholly between seeds which a chain matches in step.
+
+    The outermost windows reach beyond their seeds, to words that only another source may hold.
+    """
+    margin = rules.window - 1
+    return [
+        [first + margin, end - margin]
+        for chain in chains
+        for _, in_step in groupby(chain, lambda seed: seed.offset - seed.source_offset)
+        for first, end in unbroken_stretches(in_step, rules.phrase_windows + 2 * margin)
+    ]
+
+
 def _chains_and_leads(rules: PassageRules, batch: pa.RecordBatch) -> Records:
     matches = batch["matches"]
     columns = (field.to_numpy().tolist() for field in matches.flatten().flatten())
@@ -148,13 +157,7 @@ def _chains_and_leads(rules: PassageRules, batch: pa.RecordBatch) -> Records:
     for doc_id, count in zip(batch["doc_id"].to_pylist(), matches.value_lengths().to_pylist()):
         seeds = list(islice(all_seeds, count))
         chains = _chains(doc_id, seeds, rules)
-        settled = [
-            stretch
-            for chain in chains
-            for _, in_step in groupby(chain, lambda seed: seed.offset - seed.source_offset)
-            for stretch in unbroken_stretches(in_step, rules.settling_windows)
-        ]
-        leads = find_leads(doc_id, seeds, settled, rules.phrase_windows)
+        leads = find_leads(doc_id, seeds, _settled_stretches(chains, rules), rules.phrase_windows)
         described = [
             {
                 "source_doc_id": chain[0].source_doc_id,

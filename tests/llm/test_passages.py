@@ -93,6 +93,18 @@ def test_a_passage_is_found_though_earlier_texts_hold_all_its_parts(spark):
     assert len(found[201].passages) <= 2 * 5000 / 50
 
 
+def test_the_ends_of_a_passage_go_though_an_earlier_text_holds_just_its_middle(spark):
+    texts, remaining = {}, {}
+    for overhang in range(1, 20):
+        passage, first = prose(overhang, 150), 3 * overhang
+        texts[first], texts[first + 1] = passage[overhang:-overhang], passage
+        texts[first + 2] = [f"a{first}", *passage, f"b{first}"]
+        remaining[first + 1] = passage[:overhang] + passage[-overhang:]
+        remaining[first + 2] = [f"a{first}", f"b{first}"]
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    assert {n: row.text.split() for n, row in found.items()} == texts | remaining
+
+
 def test_no_exact_repeat_survives_among_overlapping_excerpts(spark):
     pick, texts = random.Random(5), {}
     books = [prose(1, 1500), prose(2, 7) * 40, ["la"] * 280]
@@ -105,7 +117,7 @@ def test_no_exact_repeat_survives_among_overlapping_excerpts(spark):
     assert len(repeated) > 100
     for doc_id, offsets in repeated.items():
         cut = set().union(*(range(each.start, each.end) for each in found[doc_id].passages))
-        assert found[doc_id].removed_words >= 50 and len(offsets - cut) < 2 * PassageRules.window
+        assert found[doc_id].removed_words >= 50 and offsets <= cut
     assert not brute_force.exactly_repeated_words({n: row.text for n, row in found.items()}, 50)
 
 

@@ -5,6 +5,7 @@ rate says little, so each rate is shrunk towards a beta prior that is fitted to
 Everything here is a built-in Spark expression.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from onblock.sources.scratch import materialize, materialize_last
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_PLACE_BITS = 32
 _SYMBOL = r"[#*$%&|<>]"
 _HOST_OF_URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
@@ -39,24 +41,45 @@ class BetaPrior:
     strength: float
 
 
+def _places_of_repeats(
+    entries: Column, key: Callable[[Column], Column], place: Callable[[Column], Column]
+) -> Column:
+    """The places of the entries that share their key. Sorting must bring equal keys together."""
+
+    def of_sorted(ordered: Column) -> Column:
+        ranks = F.sequence(F.lit(1), F.size(ordered) - 1)
+        repeats = F.filter(ranks, lambda n: key(ordered[n]) == key(ordered[n - 1]))
+        pairs = F.transform(repeats, lambda n: F.array(place(ordered[n - 1]), place(ordered[n])))
+        return F.when(F.size(ordered) > 1, F.array_distinct(F.flatten(pairs))).otherwise(F.array())
+
+    return bound(F.sort_array(entries), of_sorted)
+
+
 def _words_in_repeated_windows(tokens: Column) -> Column:
-    """Sorting the windows of three words brings equal ones together, without a shuffle."""
+    """Sorting the windows of three words brings equal ones together, without a shuffle.
 
-    def window(at: Column) -> Column:
-        text = F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2])
-        return F.struct(text.alias("text"), at.alias("at"))
+    Numbers sort much faster than text. So each window is first a hash and a place in one number,
+    and only those that share a hash are compared by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [tokens[at], tokens[at + 1], tokens[at + 2]]
 
-    def covered(windows: Column) -> Column:
-        def places(rank: Column) -> Column:
-            pair = windows[rank - 1].at, windows[rank].at
-            return F.array(*(start + shift for start in pair for shift in range(3)))
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS).bitwiseOR(at)
 
-        ranks = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(ranks, lambda rank: windows[rank].text == windows[rank - 1].text)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+    def spelled(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), window))
-    return F.when(F.size(tokens) > 3, bound(in_order, covered)).otherwise(0)
+    suspects = _places_of_repeats(
+        F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), hashed),
+        lambda number: F.shiftright(number, _PLACE_BITS),
+        lambda number: number.bitwiseAND(2**_PLACE_BITS - 1).cast("int"),
+    )
+    windows = F.transform(suspects, spelled)
+    starts = _places_of_repeats(windows, lambda each: each.text, lambda each: each.at)
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(tokens) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _signals(text: Column) -> Column:

@@ -17,6 +17,8 @@ def test_signals_equal_plain_counting(spark):
     texts += [None, "", "x x x", "x x x x", " ".join(prose(1, 49)), " ".join(prose(1, 50))]
     texts += [" ".join(prose(2, n) + prose(3, 100 - 2 * n) + prose(2, n)) for n in (25, 26)]
     texts += [" ".join(prose(4, 50_000) * 2), "x " * 100_000]
+    # These two windows share the 32 bits of hash by which they are first sorted.
+    texts += ["a w88630 b a w121897 b", "a w88630 b a w121897 b a w88630 b"]
     judged = judge_quality(documents(spark, enumerate(texts)))
     assert not runs_python(judged)
     rows = by_id(judged)

@@ -1,13 +1,15 @@
 """Learn a toxicity lexicon, in any language, from labelled documents.
 
-Spark counts in how many toxic and other documents each word and each word stem occurs. Those that
-lean clearly to the toxic side are candidates. Their weights are then fitted together, so that a
-word which merely accompanies insults is explained away by them.
+Spark counts in how many toxic and other documents each word and each word stem occurs, and in how
+many forms. Those that lean clearly to the toxic side by either count are candidates, so a few
+documents can vouch for a stem that they inflect often. The weights are then fitted together, so
+that a word which merely accompanies insults is explained away by them.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from onblock.llm.folding import fold
 from onblock.llm.toxicity import HARMLESS_PHRASES, Lexicon, length_units
 from onblock.sources.scratch import materialize, short_lived_steps
 
+_COUNTS = ("documents", "toxic", "forms", "toxic_forms")
 _STEM_LENGTHS = range(4, 11)
 _LONGEST_WORD = 60
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
@@ -50,17 +53,17 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
         stems = [f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word)]
         return [word, *stems] if len(word) <= _LONGEST_WORD else stems
 
-    in_any, in_toxic = Counter(), Counter()
+    counts = {name: Counter() for name in _COUNTS}
     for text, toxic in zip(strings(batch["text"]), batch["toxic"].to_pylist()):
-        terms = set().union(*map(terms_of, set(fold(text).split())))
-        in_any.update(terms)
+        per_form = list(chain.from_iterable(map(terms_of, set(fold(text).split()))))
+        counts["documents"].update(set(per_form))
+        counts["forms"].update(per_form)
         if toxic:
-            in_toxic.update(terms)
-    return {
-        "term": list(in_any),
-        "documents": list(in_any.values()),
-        "toxic": [in_toxic.get(term, 0) for term in in_any],
-    }
+            counts["toxic"].update(set(per_form))
+            counts["toxic_forms"].update(per_form)
+    terms = list(counts["documents"])
+    columns = {name: [count.get(term, 0) for term in terms] for name, count in counts.items()}
+    return {"term": terms, **columns}
 
 
 def _without_idle_stems(counted: list[Row]) -> list[Row]:
@@ -77,17 +80,26 @@ def _without_idle_stems(counted: list[Row]) -> list[Row]:
     return [row for row in counted if (row.term, row.documents) not in outdone]
 
 
-def _candidates(sample: DataFrame, base_rate: float, max_terms: int) -> list[str]:
+def _evidence(total: str, toxic: str, base_rate: float) -> Column:
+    """The log-likelihood ratio of a toxic share above the base rate; null for any other share."""
+
     def surprise(count: Column, expected_share: float) -> Column:
-        return F.coalesce(count * F.log(count / (documents * expected_share)), F.lit(0.0))
+        return F.coalesce(count * F.log(count / (F.col(total) * expected_share)), F.lit(0.0))
+
+    ratio = surprise(F.col(toxic), base_rate) + surprise(F.col(total) - F.col(toxic), 1 - base_rate)
+    return F.when(F.col(toxic) > F.col(total) * base_rate, ratio)
 
-    documents, toxic = F.col("documents"), F.col("toxic")
-    evidence = surprise(toxic, base_rate) + surprise(documents - toxic, 1 - base_rate)
+
+def _candidates(sample: DataFrame, base_rate: float, max_terms: int) -> list[str]:
+    evidence = F.greatest(
+        _evidence("documents", "toxic", base_rate), _evidence("forms", "toxic_forms", base_rate)
+    )
+    schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
     best = _without_idle_stems(
-        map_slices(sample, _count_terms, "term string, documents long, toxic long")
+        map_slices(sample, _count_terms, schema)
         .groupBy("term")
-        .agg(F.sum(documents).alias("documents"), F.sum(toxic).alias("toxic"))
-        .where((toxic > documents * base_rate) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .where(evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(evidence.desc(), "term")
         .take(max_terms)
     )

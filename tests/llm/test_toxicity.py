@@ -61,6 +61,14 @@ def test_a_learned_lexicon_finds_unseen_forms_in_held_out_texts(spark):
     assert [term for term in lexicon.terms if term.startswith("slim")] == ["slimoat"]
 
 
+def test_two_texts_are_enough_for_a_stem_that_they_hold_in_many_forms(spark):
+    plain = prose(1, 60)
+    insults = [["slimoat"] * 3] * 8 + [[f"grub{end}" for end in ends] for ends in ("abcd", "efgh")]
+    rows = list(enumerate([*(plain + added for added in insults), *[plain] * 70]))
+    labels = table(spark, [(n, int(n < len(insults))) for n, _ in rows], "doc_id long, toxic int")
+    assert set(fit_lexicon(documents(spark, rows), labels).terms) == {"slimoat", "grub*"}
+
+
 @pytest.mark.parametrize("labels", [[(1, 1)], [(1, 1), (2, 0)]])
 def test_too_few_labels_give_an_empty_lexicon(spark, labels):
     docs = documents(spark, [(1, "a b"), (2, None)])

@@ -12,7 +12,7 @@ Anchor = tuple[int, int]
 _NOTHING = (float("-inf"), -1)
 # Beyond a chain's ends, up to three words may be skipped on each side if three equal ones follow.
 _SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))
-_WORDS_TO_RESUME = 3
+WORDS_TO_RESUME = 3
 
 
 class _PrefixMaximum:
@@ -80,12 +80,12 @@ def _equal_runs(text: list, source: list, anchors: Sequence[Anchor]) -> Iterator
         if x_end <= x < len(text) and y_end <= y < len(source) and text[x] == source[y]:
             while x > x_end and y > y_end and text[x - 1] == source[y - 1]:
                 x, y = x - 1, y - 1
-            run = _run_from(text, source, x, y)
+            run = run_from(text, source, x, y)
             x_end, y_end = run.end, run.source_end
             yield run
 
 
-def _run_from(text: list, source: list, x: int, y: int) -> Alignment:
+def run_from(text: list, source: list, x: int, y: int) -> Alignment:
     length, most = 0, min(len(text) - x, len(source) - y)
     while length < most and text[x + length] == source[y + length]:
         length += 1
@@ -94,8 +94,8 @@ def _run_from(text: list, source: list, x: int, y: int) -> Alignment:
 
 def _runs_after(text: list, source: list, x: int, y: int) -> Iterator[Alignment]:
     while True:
-        attempts = (_run_from(text, source, x + dx, y + dy) for dx, dy in _SKIPS)
-        run = next((run for run in attempts if run.end - run.start >= _WORDS_TO_RESUME), None)
+        attempts = (run_from(text, source, x + dx, y + dy) for dx, dy in _SKIPS)
+        run = next((run for run in attempts if run.end - run.start >= WORDS_TO_RESUME), None)
         if run is None:
             return
         yield run

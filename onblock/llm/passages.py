@@ -7,6 +7,8 @@
 3. The matches between two documents are chained.
 4. The text around each chain is fetched from its source and aligned word by word.
 5. Stretches of matches that no chain accounts for are matched again by whole phrases.
+6. Those steps settle exact and lightly edited copies cheaply, however many there are. The words
+   that they leave are searched exhaustively, with a short seed at every word.
 """
 
 from collections import defaultdict
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,9 @@ from onblock.llm.contested import (
     unbroken_stretches,
 )
 from onblock.llm.documents import ids_and_texts, one_row_per_id
+from onblock.llm.edited import match_edited
 from onblock.llm.hashing import Words, ascii_alphabet, scramble, sequence_hashes, split_words
+from onblock.llm.pair_alignment import Tolerance
 from onblock.operators.skew import lookup_join
 from onblock.sources.scratch import materialize, materialize_last
 
@@ -52,6 +57,10 @@ _SEED_TYPES = {
 class PassageRules:
     """What counts as a repeated passage, and how it is sought.
 
+    A passage has `min_words` words and `min_identity`. It starts and ends with a run of equal
+    words, three with the defaults, and has at most `max_gap_edits` edits between two such runs.
+
+    The other settings shape the sparse search, which goes before the exhaustive one.
     Any exact run of `seed_words + window - 1` words holds a seed, so with the defaults one of 50
     words holds at least three. A seed carries a chain over `reach` characters, and alignments look
     as far beyond a chain's ends.
@@ -74,6 +83,11 @@ class PassageRules:
         """How many windows lie within a passage of the minimum length."""
         return self.min_words - self.seed_words - self.window + 2
 
+    @property
+    def tolerance(self) -> Tolerance:
+        """The rules that say what a passage is."""
+        return Tolerance(self.min_words, self.min_identity, self.max_gap_edits)
+
 
 def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window of hashes, the place of the first one with the least leading bits."""
@@ -242,21 +256,66 @@ def _with_further(aligned: Records, further: Iterator[dict], text_length: int) -
     return [distinct[key] for key in sorted(distinct)]
 
 
-def _align_and_cut(rules: PassageRules, batch: pa.RecordBatch) -> Records:
+def _align(rules: PassageRules, batch: pa.RecordBatch) -> Records:
     ids, texts, results = batch["doc_id"].to_pylist(), strings(batch["text"]), []
     for doc_id, text, *found in zip(ids, texts, batch["chains"], batch["phrases"]):
         chains, phrases = (listed.as_py() or [] for listed in found)
+        excerpts = [chain["excerpt"].decode(errors="replace") for chain in chains]
+        words, *sources = split_words([text, *excerpts], ascii_alphabet()).by_text()
+        aligned = [
+            passage
+            for source, chain in zip(sources, chains)
+            for passage in _passages(words, source, chain, rules)
+        ]
+        further = phrase_passages(words, phrases, rules.min_words)
+        results.append({"doc_id": doc_id, "passages": _with_further(aligned, further, len(text))})
+    return results
+
+
+def _match_sparsely(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per `doc_id`, the `passages` that chains of sparse seeds and whole phrases lead to."""
+    matched = materialize_last(partial(_match_seeds, texts, rules))
+    chains = matched.select("doc_id", F.inline("chains"))
+    phrases = match_phrases(texts, matched.select("doc_id", F.inline("leads")), rules.min_words)
+    origin = F.greatest(F.col("source_offsets")[0] - rules.reach, F.lit(0))
+    length = F.element_at("source_offsets", -1) + rules.reach - origin
+    excerpt = F.substring("text", origin + 1, length).cast("binary").alias("excerpt")
+    chain = F.struct("source_doc_id", "offsets", "source_offsets", origin.alias("origin"), excerpt)
+    with_excerpts = (
+        chains.join(texts.alias("source"), F.col("source_doc_id") == F.col("source.doc_id"))
+        .groupBy(chains["doc_id"])
+        .agg(F.collect_list(chain).alias("chains"))
+    )
+    return map_slices(
+        texts.join(with_excerpts.join(phrases, "doc_id", "full"), "doc_id"),
+        partial(_align, rules),
+        f"doc_id long, passages array<struct<{_PASSAGE_FIELDS}>>",
+    )
+
+
+def _with_edited(known: Records, edited: Records, words: Words) -> Records:
+    """The passages in order. An edited one counts if it adds words, and replaces those in it."""
+    passages, covered = known, np.zeros(words.ends[-1], bool)
+    for passage in known:
+        covered[passage["start"] : passage["end"]] = True
+    for passage in edited:
+        own = slice(passage["word"], passage["word"] + passage["words"])
+        if not covered[words.starts[own]].all():
+            start, end = words.starts[own][0], words.ends[own][-1]
+            covered[start:end] = True
+            passages = [each for each in passages if each["start"] < start or each["end"] > end]
+            passages.append(passage | {"start": start, "end": end})
+    return sorted(passages, key=itemgetter("start", "end"))
+
+
+def _cut_passages(batch: pa.RecordBatch) -> Records:
+    ids, texts, results = batch["doc_id"].to_pylist(), strings(batch["text"]), []
+    for doc_id, text, *found in zip(ids, texts, batch["passages"], batch["edited"]):
+        known, edited = (listed.as_py() or [] for listed in found)
         passages, removed = [], 0
-        if chains or phrases:
-            excerpts = [chain["excerpt"].decode(errors="replace") for chain in chains]
-            words, *sources = split_words([text, *excerpts], ascii_alphabet()).by_text()
-            aligned = [
-                passage
-                for source, chain in zip(sources, chains)
-                for passage in _passages(words, source, chain, rules)
-            ]
-            further = phrase_passages(words, phrases, rules.min_words)
-            passages = _with_further(aligned, further, len(text))
+        if known or edited:
+            words = split_words([text], ascii_alphabet())
+            passages = _with_edited(known, edited, words)
             text, removed = _cut(text, words, passages)
         results.append(
             {"doc_id": doc_id, "text": text, "removed_words": removed, "passages": passages}
@@ -275,20 +334,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     the greatest text.
     """
     texts = one_row_per_id(ids_and_texts(docs))
-    matched = materialize_last(partial(_match_seeds, texts, rules))
-    chains = matched.select("doc_id", F.inline("chains"))
-    phrases = match_phrases(texts, matched.select("doc_id", F.inline("leads")), rules.min_words)
-    origin = F.greatest(F.col("source_offsets")[0] - rules.reach, F.lit(0))
-    length = F.element_at("source_offsets", -1) + rules.reach - origin
-    excerpt = F.substring("text", origin + 1, length).cast("binary").alias("excerpt")
-    chain = F.struct("source_doc_id", "offsets", "source_offsets", origin.alias("origin"), excerpt)
-    with_excerpts = (
-        chains.join(texts.alias("source"), F.col("source_doc_id") == F.col("source.doc_id"))
-        .groupBy(chains["doc_id"])
-        .agg(F.collect_list(chain).alias("chains"))
-    )
+    known = materialize_last(partial(_match_sparsely, texts, rules))
+    edited = materialize_last(partial(match_edited, texts, known, rules.tolerance))
     return map_slices(
-        texts.join(with_excerpts, "doc_id", "left").join(phrases, "doc_id", "left"),
-        partial(_align_and_cut, rules),
+        texts.join(known, "doc_id", "left").join(edited, "doc_id", "left"),
+        _cut_passages,
         f"doc_id long, text string, removed_words long, passages array<struct<{_PASSAGE_FIELDS}>>",
     )

@@ -5,7 +5,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, product
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ASSIGNMENT = re.compile(
@@ -91,6 +91,23 @@ def exactly_repeated_words(texts: dict[int, str | None], width: int) -> dict[int
     return repeated
 
 
+def nearly_repeated_words(text: list[str], source: list[str]) -> set[int]:
+    """The words in ranges of 50 or more that are 80% a source's range and share its ends."""
+    repeated, triples = set(), windows(source, 3)
+    equal = [
+        (x, y)
+        for x, triple in enumerate(windows(text, 3))
+        for y, other in enumerate(triples)
+        if triple == other
+    ]
+    for (x, y), (last_x, last_y) in product(equal, reversed(equal)):
+        span = range(x, last_x + 3)
+        if len(span) >= 50 and not repeated.issuperset(span):
+            if 5 * distances(text[x : last_x + 3], source[y : last_y + 3], True)[-1] <= len(span):
+                repeated.update(span)
+    return repeated
+
+
 def archive_records(pages: dict[int, str | None]) -> dict[int, tuple]:
     originals, records = {}, {}
     for page_id, html in sorted(pages.items()):

@@ -1,7 +1,7 @@
 """Chains against the quadratic recurrence, and repeated passages against plain search."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -121,6 +121,45 @@ def test_no_exact_repeat_survives_among_overlapping_excerpts(spark):
     assert not brute_force.exactly_repeated_words({n: row.text for n, row in found.items()}, 50)
 
 
+def test_copies_go_however_evenly_their_edits_are_spread(spark):
+    texts, remaining = {}, {}
+    for number, (length, step) in enumerate(product((50, 60, 100, 400), (5, 6, 8, 10, 20))):
+        texts[number] = passage = prose(number, length)
+        texts[100 + number] = ["a", *edited(passage, range(3, length - 3, step)), "b"]
+        remaining[100 + number] = ["a", "b"]
+    texts[200], texts[201] = prose(200, 50), edited(prose(200, 50), range(3, 43, 4))
+    texts[202], texts[203] = prose(202, 50), edited(prose(202, 50), range(3, 47, 4))
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    assert {n: row.text.split() for n, row in found.items()} == texts | remaining | {201: []}
+
+
+def _randomly_edited(pick, words, mark):
+    """The words with 5 to 20% replaced, dropped or added."""
+    words = list(words)
+    for number in range(len(words) * pick.randint(5, 20) // 100):
+        at, (old, new) = pick.randrange(len(words)), pick.choice([(1, 1), (1, 0), (0, 1)])
+        words[at : at + old] = [f"new{number}x{mark}"] * new
+    return words
+
+
+def _cut_words(words, passages):
+    firsts = [" ".join(words)[: passage.start].count(" ") for passage in passages]
+    return {first + n for first, passage in zip(firsts, passages) for n in range(passage.words)}
+
+
+def test_randomly_edited_copies_lose_the_words_that_plain_search_finds(spark):
+    pick, texts = random.Random(7), {}
+    for number in range(150):
+        texts[number] = prose(number, pick.randint(50, 100))
+        texts[1000 + number] = _randomly_edited(pick, texts[number], number)
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    copies = range(1000, 1150)
+    wanted = {n: brute_force.nearly_repeated_words(texts[n], texts[n - 1000]) for n in copies}
+    cut = {n: _cut_words(texts[n], found[n].passages) for n in copies}
+    assert sum(map(len, cut.values())) == sum(map(len, wanted.values())) > 5000
+    assert cut == wanted
+
+
 def test_rules_under_which_a_passage_might_hold_no_seed_are_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageRules(min_words=20)

@@ -6,10 +6,14 @@ an open seed:
 
 1. Passages lie in *stretches* in which seeds that earlier texts hold are dense enough.
 2. A passage's source holds its rarest seed. So a common seed is looked up only if it is open and
-   can be the rarest, which spares the pairs among texts that just share a line.
-3. A holder must have enough of the seeds that were looked up. It is then aligned with the stretch.
+   can be the rarest, and only in texts where such common seeds are dense enough too. That spares
+   the pairs among texts that just share a line.
+3. A holder must have enough of the seeds that were looked up.
+4. The earliest such holder of each open seed is aligned first. All others follow wherever a seed is
+   still open then.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,111 +21,176 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onblock.llm.batches import Columns, Records, lists, map_slices, strings
-from onblock.llm.hashing import ascii_alphabet, places_in, sequence_hashes, split_words
+from onblock.llm.batches import Records, map_records, map_slices, strings
+from onblock.llm.hashing import Words, ascii_alphabet, places_in, sequence_hashes, split_words
 from onblock.llm.pair_alignment import Tolerance, align_pair, dense_ranges
-from onblock.operators.skew import lookup_join
+from onblock.llm.shared_seeds import Marks, mark_shared_seeds
 from onblock.sources.scratch import materialize
 
-# Seeds that occur less often are always looked up. This only affects speed.
-_COMMON = 32
+# Seeds of a smaller magnitude are always looked up. This only affects speed.
+_COMMON = 5
+_NEVER = 64
 _STRETCH_FIELDS = (
-    "doc_id long, origin int, hashes binary, open_seeds binary, hits_needed int, "
-    "skips_open boolean, seed array<long>, hits array<int>, is_open array<boolean>"
+    "origin int, hashes binary, uncut binary, common binary, hits_needed int, open_common boolean, "
+    "seed array<long>, least_magnitude array<int>, hits array<int>, is_open array<boolean>"
 )
+_ROLE_FIELDS = (
+    "doc_id long, seed array<long>, magnitude array<int>, "
+    f"stretches array<struct<{_STRETCH_FIELDS}>>"
+)
+_PAIR_FIELDS = "doc_id long, source_doc_id long, origin int, hashes binary, open_seeds binary"
 _FOUND_FIELDS = (
     "doc_id long, word int, words int, source_doc_id long, edits int, source_start int, "
     "source_end int"
 )
 
 
-def _all_seeds(width: int, batch: pa.RecordBatch) -> Columns:
-    words = split_words(strings(batch["text"]), ascii_alphabet())
-    places = np.flatnonzero(words.words_left() >= width)
-    seeds = sequence_hashes(words.hashes, width)[places].view(np.int64)
-    return {"doc_id": batch["doc_id"], "seeds": lists(np.searchsorted(places, words.bounds), seeds)}
+def _as_source(
+    words: Words, seeds: np.ndarray, marks: Marks, passages: Records, tolerance: Tolerance
+) -> dict:
+    """Each `seed` that can lie in a source, and the greatest `magnitude` of that one's rarest.
 
+    A range that an earlier text holds word for word is left to that text.
+    """
+    copies = [passage for passage in passages if not passage["edits"]]
 
-def _shared_seeds(texts: DataFrame, width: int) -> DataFrame:
-    """Each occurrence of a `seed` that several texts hold, with its `first_holder` and `count`."""
-    per_text = map_slices(texts, partial(_all_seeds, width), "doc_id long, seeds array<long>")
-    seeds = per_text.select("doc_id", F.posexplode("seeds").alias("word", "seed"))
-    totals = (
-        seeds.groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("first_holder"),
-            F.max("doc_id").alias("last_holder"),
-            F.count("*").alias("count"),
-        )
-        .where(F.col("first_holder") < F.col("last_holder"))
-        .drop("last_holder")
-    )
-    return lookup_join(seeds, totals, "seed")
+    def is_original(dense: slice) -> bool:
+        first, last = marks.places[left[dense][[0, -1]]]
+        start, end = words.starts[first], words.ends[last + tolerance.run_words - 1]
+        return not any(copy["start"] <= start and end <= copy["end"] for copy in copies)
+
+    best, left = np.full(len(marks.places), -1, np.int32), np.flatnonzero(marks.held_later)
+    while ranges := list(filter(is_original, dense_ranges(marks.places[left], tolerance))):
+        left = np.concatenate([left[dense] for dense in ranges])
+        best[left] = magnitude = max(marks.magnitudes[left].min(), _COMMON - 1)
+        left = left[marks.magnitudes[left] > magnitude]
+    order = np.argsort(-best)[: np.count_nonzero(best >= 0)]
+    distinct, firsts = np.unique(seeds[marks.places[order]], return_index=True)
+    return {"seed": distinct, "magnitude": best[order[firsts]]}
 
 
-def _to_look_up(
-    places: np.ndarray, counts: np.ndarray, is_open: np.ndarray, tolerance: Tolerance
+def _least_magnitudes(
+    places: np.ndarray, magnitudes: np.ndarray, is_open: np.ndarray, tolerance: Tolerance
 ) -> np.ndarray:
-    """A choice of a stretch's seeds, of which every passage with an open seed shares one."""
-    chosen = counts < _COMMON
-    # Seeds that are never looked up can't be a passage's rarest, so they count as most common.
-    magnitudes = np.where(chosen | is_open, np.floor(np.log2(counts)), np.inf)
-    for magnitude in np.unique(magnitudes[is_open & ~chosen]):
-        as_common = np.flatnonzero(magnitudes >= magnitude)
+    """For each seed of a stretch, the magnitude from which on its holders are looked up."""
+    least = np.where(magnitudes < _COMMON, 0, _NEVER).astype(np.int32)
+    # Seeds that are never looked up can't serve as a passage's rarest, so they rank last.
+    ranks = np.where(is_open, magnitudes, least)
+    for rank in np.unique(ranks[is_open & (ranks >= _COMMON)]):
+        as_common = np.flatnonzero(ranks >= rank)
         for dense in dense_ranges(places[as_common], tolerance):
-            chosen[as_common[dense]] |= magnitudes[as_common[dense]] == magnitude
-    return chosen
-
-
-def _stretches(tolerance: Tolerance, batch: pa.RecordBatch) -> Records:
-    texts, width = split_words(strings(batch["text"]), ascii_alphabet()), tolerance.run_words
-    rows = zip(batch["doc_id"].to_pylist(), texts.by_text(), batch["seen"], batch["passages"])
-    results = []
-    for doc_id, words, seen, passages in rows:
-        all_places, counts = (field.to_numpy() for field in seen.values.flatten())
-        uncut = np.ones(len(words.hashes), bool)
-        for passage in passages.as_py() or []:
-            uncut[slice(*np.searchsorted(words.starts, [passage["start"], passage["end"]]))] = False
-        is_open = np.convolve(uncut, np.ones(width, bool), "valid")
-        for dense in dense_ranges(all_places, tolerance):
-            places = all_places[dense]
-            if not is_open[places].any():
-                continue
-            chosen = _to_look_up(places, counts[dense], is_open[places], tolerance)
-            origin, hashes = places[0], words.hashes[places[0] : places[-1] + width]
-            sought = sequence_hashes(hashes, width).view(np.int64)[places[chosen] - origin]
-            seeds, hits = np.unique(sought, return_counts=True)
-            results.append(
-                {
-                    "doc_id": doc_id,
-                    "origin": origin,
-                    "hashes": hashes.tobytes(),
-                    "open_seeds": is_open[origin : places[-1] + 1].tobytes(),
-                    "hits_needed": tolerance.least_seeds - np.count_nonzero(~chosen),
-                    "skips_open": bool(is_open[places[~chosen]].any()),
-                    "seed": seeds,
-                    "hits": hits.astype(np.int32),
-                    "is_open": np.isin(seeds, sought[is_open[places[chosen]]]),
-                }
-            )
+            members = as_common[dense]
+            least[members[ranks[members] == rank]] = magnitudes[members].min()
+    return least
+
+
+def _stretches(
+    words: Words, seeds: np.ndarray, marks: Marks, passages: Records, tolerance: Tolerance
+) -> Iterator[dict]:
+    width, uncut = tolerance.run_words, np.ones(len(words.hashes), bool)
+    for passage in passages:
+        uncut[slice(*np.searchsorted(words.starts, [passage["start"], passage["end"]]))] = False
+    is_open = np.convolve(uncut, np.ones(width, bool), "valid")
+    seen = np.flatnonzero(marks.held_earlier)
+    for dense in dense_ranges(marks.places[seen], tolerance):
+        places, magnitudes = marks.places[seen[dense]], marks.magnitudes[seen[dense]]
+        if not is_open[places].any():
+            continue
+        least = _least_magnitudes(places, magnitudes, is_open[places], tolerance)
+        order = np.argsort(least)[: np.count_nonzero(least < _NEVER)]
+        sought, common = places[order], places[magnitudes >= _COMMON]
+        distinct, firsts, hits = np.unique(seeds[sought], return_index=True, return_counts=True)
+        yield {
+            "origin": places[0],
+            "hashes": words.hashes[places[0] : places[-1] + width].tobytes(),
+            "uncut": uncut[places[0] : places[-1] + width].tobytes(),
+            "common": (common - places[0]).tobytes(),
+            "hits_needed": tolerance.least_seeds - len(common),
+            "open_common": bool(is_open[common].any()),
+            "seed": distinct,
+            "least_magnitude": least[order[firsts]],
+            "hits": hits.astype(np.int32),
+            "is_open": np.isin(distinct, seeds[sought[is_open[sought]]]),
+        }
+
+
+def _roles(tolerance: Tolerance, batch: pa.RecordBatch) -> Records:
+    """What each text offers to later ones, and the `stretches` that it seeks in earlier ones."""
+    texts, results = split_words(strings(batch["text"]), ascii_alphabet()).by_text(), []
+    rows = zip(batch["doc_id"].to_pylist(), texts, batch["marks"], batch["passages"].to_pylist())
+    for doc_id, words, packed, passages in rows:
+        marks = Marks.unpacked(packed.values.to_numpy())
+        seeds = sequence_hashes(words.hashes, tolerance.run_words).view(np.int64)
+        stretches = list(_stretches(words, seeds, marks, passages or [], tolerance))
+        offered = _as_source(words, seeds, marks, passages or [], tolerance.for_sources)
+        results.append({"doc_id": doc_id, "stretches": stretches, **offered})
     return results
 
 
-def _candidates(stretches: DataFrame, shared: DataFrame) -> DataFrame:
-    """The pairs of a stretch and an earlier text that holds enough of its seeds."""
-    keys = ["doc_id", "origin", "hits_needed", "skips_open"]
-    sought = stretches.select(*keys, F.inline(F.arrays_zip("seed", "hits", "is_open")))
-    holders = shared.select("seed", F.col("first_holder").alias("source_doc_id")).distinct()
+def _candidates(stretches: DataFrame, roles: DataFrame) -> DataFrame:
+    """The stretches, with the earlier `holders` that have enough of their seeds."""
+    keys = ["doc_id", "origin", "hits_needed", "open_common"]
+    sought = F.posexplode(F.arrays_zip("seed", "least_magnitude", "hits", "is_open"))
+    offered = F.inline(F.arrays_zip("seed", "magnitude"))
     return (
-        lookup_join(sought, holders, "seed")
-        .where(F.col("source_doc_id") < F.col("doc_id"))
+        stretches.select(*keys, sought.alias("number", "sought"))
+        .select(*keys, "number", "sought.*")
+        .join(roles.select(F.col("doc_id").alias("source_doc_id"), offered), "seed")
+        .where("source_doc_id < doc_id AND magnitude >= least_magnitude")
         .groupBy(*keys, "source_doc_id")
-        .agg(F.sum("hits").alias("hits"), F.bool_or("is_open").alias("is_open"))
-        .where((F.col("hits") >= F.col("hits_needed")) & (F.col("is_open") | F.col("skips_open")))
-        .select("doc_id", "origin", "source_doc_id")
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.bool_or("is_open").alias("is_open"),
+            F.collect_list("number").alias("numbers"),
+        )
+        .where("hits >= hits_needed AND (is_open OR open_common)")
+        .groupBy("doc_id", "origin")
+        .agg(F.sort_array(F.collect_list(F.struct("source_doc_id", "numbers"))).alias("holders"))
+        .join(stretches, ["doc_id", "origin"])
+        .select("doc_id", "origin", "hashes", "uncut", "common", "seed", "holders")
     )
 
 
+def _pairs(tolerance: Tolerance, earliest: bool, stretches: Iterator[dict]) -> Iterator[dict]:
+    """The parts of stretches that each holder may share: all, or the earliest per open seed."""
+    width = tolerance.run_words
+    for stretch in stretches:
+        origin, hashes = stretch["origin"], np.frombuffer(stretch["hashes"], np.uint64)
+        uncut = np.frombuffer(stretch["uncut"], bool).copy()
+        for passage in stretch.get("edited") or []:
+            first = passage["word"] - origin
+            uncut[max(first, 0) : max(first + passage["words"], 0)] = False
+        is_open = np.convolve(uncut, np.ones(width, bool), "valid")
+        common = np.frombuffer(stretch["common"], np.int64)
+        seeds = sequence_hashes(hashes, width).view(np.int64)
+        numbers = places_in(np.array(stretch["seed"], np.int64), seeds)
+        for holder in stretch["holders"]:
+            # The last entry stands for the seeds that weren't looked up.
+            is_held = np.zeros(len(stretch["seed"]) + 1, bool)
+            is_held[holder["numbers"]] = True
+            may_share = is_held[numbers]
+            may_share[common] = True
+            places = np.flatnonzero(may_share)
+            for dense in _open_ranges(places, is_open, tolerance):
+                yield {
+                    "doc_id": stretch["doc_id"],
+                    "source_doc_id": holder["source_doc_id"],
+                    "origin": origin + dense.start,
+                    "hashes": hashes[dense.start : dense.stop + width - 1].tobytes(),
+                    "open_seeds": is_open[dense].tobytes(),
+                }
+                if earliest:
+                    is_open[dense] = False
+
+
+def _open_ranges(places: np.ndarray, is_open: np.ndarray, tolerance: Tolerance) -> Iterator[slice]:
+    """From first to last place, the dense ranges of these seeds that have an open one."""
+    if is_open[places].any():
+        for dense in dense_ranges(places, tolerance):
+            if is_open[places[dense]].any():
+                yield slice(places[dense][0], places[dense][-1] + 1)
+
+
 def _align(tolerance: Tolerance, batch: pa.RecordBatch) -> Records:
     width, source_ids = tolerance.run_words, batch["source_doc_id"].to_numpy()
     _, firsts, numbers = np.unique(source_ids, return_index=True, return_inverse=True)
@@ -132,44 +201,47 @@ def _align(tolerance: Tolerance, batch: pa.RecordBatch) -> Records:
         hashes, source = np.frombuffer(row["hashes"], np.uint64), sources[number]
         is_open = np.frombuffer(row["open_seeds"], bool)
         places = np.flatnonzero(places_in(held[number], sequence_hashes(hashes, width)) >= 0)
-        for dense in dense_ranges(places, tolerance):
-            if is_open[places[dense]].any():
-                first, end = places[dense][0], places[dense][-1] + width
-                results += [
-                    {
-                        "doc_id": row["doc_id"],
-                        "word": row["origin"] + first + found.start,
-                        "words": found.end - found.start,
-                        "source_doc_id": row["source_doc_id"],
-                        "edits": found.edits,
-                        "source_start": source.starts[found.source_start],
-                        "source_end": source.ends[found.source_end - 1],
-                    }
-                    for found in align_pair(hashes[first:end].tolist(), source.hash_list, tolerance)
-                ]
+        for dense in _open_ranges(places, is_open, tolerance):
+            text = hashes[dense.start : dense.stop + width - 1].tolist()
+            results += [
+                {
+                    "doc_id": row["doc_id"],
+                    "word": row["origin"] + dense.start + found.start,
+                    "words": found.end - found.start,
+                    "source_doc_id": row["source_doc_id"],
+                    "edits": found.edits,
+                    "source_start": source.starts[found.source_start],
+                    "source_end": source.ends[found.source_end - 1],
+                }
+                for found in align_pair(text, source.hash_list, tolerance)
+            ]
     return results
 
 
-def match_edited(texts: DataFrame, known: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Per `doc_id`, the `edited` passages that may add to its known `passages`, by source."""
-    shared = materialize(_shared_seeds(texts, tolerance.run_words))
-    seen = (
-        shared.where(F.col("first_holder") < F.col("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("seen"))
-    )
-    marked = texts.join(seen, "doc_id").join(known, "doc_id", "left")
-    stretches = materialize(map_slices(marked, partial(_stretches, tolerance), _STRETCH_FIELDS))
-    pairs = (
-        _candidates(stretches, shared)
-        .join(stretches.select("doc_id", "origin", "hashes", "open_seeds"), ["doc_id", "origin"])
-        .join(texts.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
-    )
+def _by_text(found: DataFrame) -> DataFrame:
     passage = F.struct("source_doc_id", "word", "words", "edits", "source_start", "source_end")
     return (
-        map_slices(pairs, partial(_align, tolerance), _FOUND_FIELDS)
-        .groupBy("doc_id", "word", "words")
+        found.groupBy("doc_id", "word", "words")
         .agg(F.min(passage).alias("passage"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("passage")).alias("edited"))
     )
+
+
+def match_edited(texts: DataFrame, known: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Per `doc_id`, the `edited` passages that may add to its known `passages`, by source."""
+    marks = materialize(mark_shared_seeds(texts, tolerance))
+    marked = texts.join(marks, "doc_id").join(known, "doc_id", "left")
+    roles = materialize(map_slices(marked, partial(_roles, tolerance), _ROLE_FIELDS))
+    stretches = roles.select("doc_id", F.inline("stretches"))
+    candidates = materialize(_candidates(stretches, roles))
+    sources = texts.withColumnRenamed("doc_id", "source_doc_id")
+
+    def align(rows: DataFrame, earliest: bool) -> DataFrame:
+        pairs = map_records(rows, partial(_pairs, tolerance, earliest), _PAIR_FIELDS)
+        with_texts = pairs.join(sources, "source_doc_id")
+        return map_slices(with_texts, partial(_align, tolerance), _FOUND_FIELDS)
+
+    first = materialize(align(candidates, earliest=True))
+    rest = align(candidates.join(_by_text(first), "doc_id", "left"), earliest=False)
+    return _by_text(first.union(rest))

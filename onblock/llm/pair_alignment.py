@@ -7,13 +7,13 @@ another, through runs that advance in both sequences, within the edits that the
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 from math import ceil
 
 import numpy as np
 
-from onblock.llm.chaining import WORDS_TO_RESUME, Alignment, run_from
+from onblock.llm.chaining import Alignment, run_from
 from onblock.llm.edit_distance import edit_distance
 
 # In floating point, 1 - 0.8 is just under a fifth.
@@ -27,34 +27,33 @@ class Tolerance:
     min_words: int
     min_identity: float
     max_gap_edits: int
+    run_words: int
 
     @property
-    def run_words(self) -> int:
-        """A length of run that no spread of edits avoids, and that a passage's ends have."""
-        intact = self.min_words * self.min_identity
-        return max(min(ceil(intact / (self.min_words - intact + 1)), WORDS_TO_RESUME), 1)
-
-    @property
-    def seed_density(self) -> float:
-        """The least share of a passage's seeds that stay: an edit spoils `run_words` at most."""
-        return 1 - self.run_words * (1 - self.min_identity)
+    def for_sources(self) -> "Tolerance":
+        """The same for a passage's source, which may be shorter by the words that were added."""
+        return replace(self, min_words=int(self.min_words * self.min_identity))
 
     @property
     def least_seeds(self) -> int:
         """How many of its seeds every passage shares with its source."""
-        return max(ceil(self.min_words * self.seed_density - _ROUNDING) - self.run_words + 1, 1)
+        intact = ceil(self.min_words * self.intact_share(self.run_words) - _ROUNDING)
+        return max(intact - self.run_words + 1, 1)
+
+    def intact_share(self, length: int) -> float:
+        """The least share of sequences of this length that stay: an edit spoils so many at most."""
+        return 1.0 - length * (1 - self.min_identity)
 
     def accepts(self, words: int, edits: int) -> bool:
         """Whether so many words with so many edits are a passage."""
         return words >= self.min_words and edits <= (1 - self.min_identity) * words + _ROUNDING
 
 
-def dense_ranges(places: np.ndarray, tolerance: Tolerance) -> list[slice]:
-    """The ranges of sorted seed places in which passages can lie that share only such seeds."""
-    if len(places) < tolerance.least_seeds:
-        return []
-    width, density = tolerance.run_words, tolerance.seed_density
-    surplus = np.arange(len(places)) - density * places
+def _dense_in(length: int, places: np.ndarray, tolerance: Tolerance) -> list[slice]:
+    """The ranges in which enough sequences of this length, a seed's or one more, can be intact."""
+    width, density = tolerance.run_words, tolerance.intact_share(length)
+    is_intact = (np.diff(places, prepend=places[0]) == 1) | (length == width)
+    surplus = np.cumsum(is_intact) - density * places
     breaks = np.diff(places, prepend=places[0]) - 1 > width * tolerance.max_gap_edits
     slack = width * (1 - density) + _ROUNDING
     surplus -= np.cumsum(breaks) * (np.ptp(surplus) + slack + 1)
@@ -68,6 +67,17 @@ def dense_ranges(places: np.ndarray, tolerance: Tolerance) -> list[slice]:
     return list(map(slice, firsts[np.append(True, apart)], ends[np.append(apart, True)]))
 
 
+def dense_ranges(places: np.ndarray, tolerance: Tolerance) -> list[slice]:
+    """The ranges of sorted seed places in which passages can lie that share only such seeds."""
+    if len(places) < tolerance.least_seeds:
+        return []
+    return [
+        slice(outer.start + inner.start, outer.start + inner.stop)
+        for outer in _dense_in(tolerance.run_words, places, tolerance)
+        for inner in _dense_in(tolerance.run_words + 1, places[outer], tolerance)
+    ]
+
+
 def _runs(text: list, source: list, width: int) -> list[Alignment]:
     """All runs, by their end. Grouping by the word before skips the places inside a run."""
     places = defaultdict(lambda: defaultdict(list))
@@ -97,7 +107,7 @@ def _steps(text: list, source: list, runs: list[Alignment], tolerance: Tolerance
                 other = runs[number]
                 if other.start - run.end > most * tolerance.run_words:
                     break
-                if other.end > run.end and other.source_end >= run.source_end:
+                if other.end > run.end and other.source_end > run.source_end:
                     overlap = max(run.end - other.start, run.source_end - other.source_start, 0)
                     edits = edit_distance(
                         text[run.end : other.start + overlap],

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onblock.llm.batches import Columns, Records, lists, map_slices, strings
-from onblock.llm.chaining import align_chain, chain_anchors
+from onblock.llm.chaining import WORDS_TO_RESUME, align_chain, chain_anchors
 from onblock.llm.contested import (
     LEAD_FIELDS,
     SharedSeed,
@@ -38,7 +39,7 @@ from onblock.llm.edited import match_edited
 from onblock.llm.hashing import Words, ascii_alphabet, scramble, sequence_hashes, split_words
 from onblock.llm.pair_alignment import Tolerance
 from onblock.operators.skew import lookup_join
-from onblock.sources.scratch import materialize, materialize_last
+from onblock.sources.scratch import materialize, materialize_last, short_lived_shuffles
 
 _PASSAGE_FIELDS = (
     "start int, end int, source_doc_id long, source_start int, source_end int, words int, edits int"
@@ -85,8 +86,10 @@ class PassageRules:
 
     @property
     def tolerance(self) -> Tolerance:
-        """The rules that say what a passage is."""
-        return Tolerance(self.min_words, self.min_identity, self.max_gap_edits)
+        """What a passage is, with a length of run that no spread of its edits can avoid."""
+        intact = self.min_words * self.min_identity
+        run_words = max(min(ceil(intact / (self.min_words - intact + 1)), WORDS_TO_RESUME), 1)
+        return Tolerance(self.min_words, self.min_identity, self.max_gap_edits, run_words)
 
 
 def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -334,8 +337,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     the greatest text.
     """
     texts = one_row_per_id(ids_and_texts(docs))
-    known = materialize_last(partial(_match_sparsely, texts, rules))
-    edited = materialize_last(partial(match_edited, texts, known, rules.tolerance))
+    with short_lived_shuffles(docs.sparkSession):
+        known = materialize_last(partial(_match_sparsely, texts, rules))
+        edited = materialize_last(partial(match_edited, texts, known, rules.tolerance))
     return map_slices(
         texts.join(known, "doc_id", "left").join(edited, "doc_id", "left"),
         _cut_passages,

@@ -57,6 +57,18 @@ def short_lived_steps() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files at its end, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize_last(steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of some steps, and remove the tables they wrote on the way to it."""
     with ExitStack() as removals:

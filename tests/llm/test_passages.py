@@ -160,6 +160,22 @@ def test_randomly_edited_copies_lose_the_words_that_plain_search_finds(spark):
     assert cut == wanted
 
 
+@pytest.mark.parametrize("times_quoted", [1, 40])
+def test_an_edited_copy_goes_though_earlier_texts_hold_all_its_parts(spark, times_quoted):
+    licence = prose(1, 150)
+    quotes = [licence[start : start + 40] for start in range(0, 120, 10)]
+    texts = dict(enumerate(quotes * times_quoted)) | {1000: licence}
+    for doc_id, step in ((1001, 40), (1002, 5)):
+        copy = edited(licence, range(step - 1, 147, step), doc_id)
+        texts[doc_id] = [f"a{doc_id}", *copy, f"b{doc_id}"]
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    remaining = {n: [f"a{n}", f"b{n}"] for n in (1001, 1002)}
+    assert {n: row.text.split() for n, row in found.items()} == texts | remaining
+    for doc_id, edits in ((1001, 3), (1002, 29)):
+        (passage,) = found[doc_id].passages
+        assert (passage.source_doc_id, passage.words, passage.edits) == (1000, 150, edits)
+
+
 def test_rules_under_which_a_passage_might_hold_no_seed_are_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageRules(min_words=20)

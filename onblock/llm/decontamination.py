@@ -7,11 +7,16 @@ each are verified with Myers's edit distance. No match within the budget is miss
 Thousands of items may share a piece, such as their instruction. So a hit's items are first screened
 in bulk: each word of an item that doesn't occur near the hit costs at least one edit.
 
+An item of few words but many letters, as in scripts without spaces, is one piece that allows no
+edit. It is sought letter by letter, since a text may join it to the words around it.
+
 Documents are never shuffled for the search. The benchmark is broadcast in blocks of checked size,
 and the corpus is read once per block.
 """
 
+import logging
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,13 +33,24 @@ from pyspark.sql import functions as F
 from onblock.llm.batches import Records, map_slices, strings
 from onblock.llm.documents import packed_row, whole_text
 from onblock.llm.edit_distance import best_match
-from onblock.llm.hashing import Words, letter_alphabet, sequence_hashes, split_words
+from onblock.llm.hashing import (
+    SPACE,
+    Words,
+    code_points,
+    letter_alphabet,
+    places_in,
+    sequence_hashes,
+    split_words,
+)
 from onblock.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MATCH_FIELDS = "item_id long, edits int, start int, end int"
 _SIEVE_BITS = 24
 _SIEVE_SHIFT = np.uint64(64 - _SIEVE_BITS)
 _SIGNATURE_BYTES = 64
+_LETTERS_PER_WIDE = 4
 _BITS_IN_BYTE = np.array([byte.bit_count() for byte in range(256)], np.uint8)
 
 
@@ -43,13 +59,16 @@ class MatchRules:
     """How near a match must be.
 
     An item of n words allows n * `error_percent` // 100 edits of whole words. Items of fewer than
-    `min_words` words are phrases that any text may hold, and prove nothing. `block_bytes` is the
-    benchmark text per broadcast; it changes no result.
+    `min_words` words must match exactly. If they also have fewer than `min_letters` letters, they
+    are phrases that any text may hold, and prove nothing; their number is logged. A wide character,
+    such as a Chinese one, counts as four letters. `block_bytes` is the benchmark text per
+    broadcast; it changes no result.
     """
 
     error_percent: int = 20
     min_words: int = 5
     block_bytes: int = 16 << 20
+    min_letters: int = 25
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_percent < 100 or self.min_words < 1:
@@ -68,12 +87,58 @@ def _signatures(hashes: np.ndarray, rows: np.ndarray | int, n_rows: int) -> np.n
     return signatures
 
 
+def _letters(text: str) -> tuple[str, np.ndarray]:
+    """A text's words with nothing between them, and where each letter stands in the text."""
+    letters = letter_alphabet().take(code_points(text))
+    places = np.flatnonzero(letters != SPACE)
+    return letters[places].tobytes().decode("utf-32-le"), places
+
+
+class _ExactIndex:
+    """Items of few words but enough letters, by the hash of their first letters."""
+
+    def __init__(self, items: list[tuple[int, str]], min_letters: int) -> None:
+        self._item_ids, self.skipped = defaultdict(list), 0
+        for item_id, text in items:
+            letters, _ = _letters(text)
+            widths = map(unicodedata.east_asian_width, letters)
+            weight = sum(_LETTERS_PER_WIDE if width == "W" else 1 for width in widths)
+            if letters and weight >= min_letters:
+                self._item_ids[letters].append(item_id)
+            else:
+                self.skipped += 1
+        self._head_length = min(map(len, self._item_ids), default=0)
+        self._lengths = defaultdict(set)
+        for letters in self._item_ids:
+            self._lengths[self._heads_in(letters)[0]].add(len(letters))
+        self._heads = np.array(sorted(self._lengths), np.uint64)
+
+    def _heads_in(self, letters: str) -> np.ndarray:
+        return sequence_hashes(code_points(letters).astype(np.uint64), self._head_length)
+
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
+        """For each item that a text holds: the text, the item's id, and its first span."""
+        for number, text in enumerate(texts if self._item_ids else []):
+            (letters, places), firsts = _letters(text), {}
+            heads = self._heads_in(letters)
+            for at in np.flatnonzero(places_in(self._heads, heads) >= 0):
+                for length in self._lengths[heads[at]]:
+                    if (piece := letters[at : at + length]) in self._item_ids:
+                        firsts.setdefault(piece, at)
+            for piece, at in firsts.items():
+                for item_id in self._item_ids[piece]:
+                    yield number, item_id, places[at], places[at + len(piece) - 1] + 1
+
+
 class _PieceIndex:
     """The pieces of a block of items, sorted by hash."""
 
     def __init__(self, items: pa.Table, rules: MatchRules) -> None:
-        words = split_words(strings(items["text"]), letter_alphabet())
+        texts = strings(items["text"])
+        words = split_words(texts, letter_alphabet())
         self.rules, self.item_ids = rules, items["item_id"].to_pylist()
+        short = np.flatnonzero(np.diff(words.bounds) < rules.min_words)
+        self.exact = _ExactIndex([(self.item_ids[n], texts[n]) for n in short], rules.min_letters)
         self._words, self._bounds = words.hashes, words.bounds
         pieces = np.fromiter(self._cut(), np.dtype((np.int64, 3)))
         item, offset, length = pieces.T
@@ -155,8 +220,12 @@ def _stretches(starts: set[int], size: int, slack: int) -> list[list[int]]:
 
 
 def _search(shared: Broadcast, batch: pa.RecordBatch) -> Records:
-    index, words = shared.value, split_words(strings(batch["text"]), letter_alphabet())
-    matches = []
+    index, texts = shared.value, strings(batch["text"])
+    words, keys = split_words(texts, letter_alphabet()), batch["text_key"]
+    matches = [
+        {"text_key": keys[text].as_py(), "item_id": item_id, "edits": 0, "start": start, "end": end}
+        for text, item_id, start, end in index.exact.matches(texts)
+    ]
     for text, item, starts in index.candidates(words):
         pattern, nearest = index.item(item), []
         budget = index.rules.budget(len(pattern))
@@ -168,7 +237,7 @@ def _search(shared: Broadcast, batch: pa.RecordBatch) -> Records:
         if edits <= budget:
             matches.append(
                 {
-                    "text_key": batch["text_key"][text].as_py(),
+                    "text_key": keys[text].as_py(),
                     "item_id": index.item_ids[item],
                     "edits": edits,
                     "start": words.starts[first],
@@ -184,7 +253,10 @@ def _index_blocks(benchmark: DataFrame, rules: MatchRules) -> Iterator[Broadcast
     blocks = math.ceil(size / rules.block_bytes)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield benchmark.sparkSession.sparkContext.broadcast(_PieceIndex(part.toArrow(), rules))
+        index = _PieceIndex(part.toArrow(), rules)
+        if index.exact.skipped:
+            log.warning("Skipped %d benchmark items as too short.", index.exact.skipped)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
 
 
 def _text_key() -> Column:

@@ -63,6 +63,28 @@ def test_spelling_nulls_repeats_and_length_dont_matter(spark):
     assert values(kept, "doc_id") == [2, 3, 4, 5, 6]
 
 
+def test_items_of_few_words_but_many_letters_match_exactly(spark, caplog):
+    # The questions, and the changed copy, are made up for the test.
+    chinese, english = "哪条河流经苏黎世，它又流向哪里", "Define electroencephalography briefly"
+    benchmark = table(spark, enumerate([f"{chinese}？", english, "Who is it?", "你好"]), ITEMS)
+    texts = [
+        f"{chinese}？",
+        f"老师问{chinese}我不知道。{chinese}",
+        f"Task: {english.upper()}.",
+        chinese.replace("河", "路"),
+        "Who is it? 你好",
+    ]
+    docs = documents(spark, enumerate(texts))
+    found = {
+        n: [(each.item_id, each.edits, texts[n][each.start : each.end]) for each in row.matches]
+        for n, row in by_id(find_contamination(docs, benchmark)).items()
+        if row.contaminated
+    }
+    assert found == {0: [(0, 0, chinese)], 1: [(0, 0, chinese)], 2: [(1, 0, english.upper())]}
+    assert "Skipped 2 benchmark items" in caplog.text
+    assert values(drop_contaminated(docs, benchmark), "doc_id") == [3, 4]
+
+
 def test_an_instruction_that_all_items_share_doesnt_make_them_all_candidates():
     instruction = prose(0, 8)
     items = [" ".join(instruction + prose(number, 25)) for number in range(1, 3001)]

@@ -61,7 +61,7 @@ def normalize_names(spark: SparkSession, source: Source) -> DataFrame:
 
 def gold_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Both dimensions, numbered from 1 in the order of their codes."""
-    reports = inputs.silver_reports(spark, source)
+    reports = inputs.silver_names(spark, source)
 
     def members(dimension: Dimension) -> tuple[Dimension, DataFrame]:
         codes = named_codes(reports, inputs.lookup(spark, source, dimension), dimension)

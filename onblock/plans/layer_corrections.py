@@ -19,6 +19,7 @@ from onblock.operators.cleaning import clean_reports
 from onblock.operators.months import MonthSet
 from onblock.operators.numbering import greatest_id
 from onblock.operators.reshape import union_all
+from onblock.operators.screening import screened_anti_join
 from onblock.operators.star import new_facts
 from onblock.operators.versions import VERSION_ORDER, has_key, latest_versions
 from onblock.plans.gold import stored_members
@@ -60,7 +61,7 @@ class _Scope:
     ) -> None:
         """Replace the rows that have one of the keys by fresh ones."""
         stored = layer.read(table).where(in_years(self.years))
-        nearby = keyed(stored.where(self.months.holds_row())).join(keys, keys.columns, "left_anti")
+        nearby = screened_anti_join(keyed(stored.where(self.months.holds_row())), keys)
         parts = (stored.where(self.months.lacks_row()), nearby, fresh)
         layer.replace_years(table, union_all(rows.to(stored.schema) for rows in parts), self.years)
 

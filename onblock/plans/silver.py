@@ -11,6 +11,7 @@ from onblock.operators.cleaning import (
     rejected_reports,
     standardize_text,
 )
+from onblock.operators.screening import screened_distinct
 from onblock.schemas import CLEANED_TABLE, DIMENSIONS, RAW_TABLE, REPORTS, Dimension
 from onblock.sources.folder import TableSource
 from onblock.sources.layers import Layer
@@ -32,7 +33,8 @@ def clean(bronze: TableSource, silver: Layer, strict: bool = False) -> int:
     Where bronze departs from the declared types, a further table tells what converting them cost.
     """
     raw = bronze.read(RAW_TABLE)
-    tables = {CLEANED_TABLE: clean_reports_strictly(raw) if strict else clean_reports(raw)}
+    cleaning = clean_reports_strictly if strict else clean_reports
+    tables = {CLEANED_TABLE: cleaning(raw, screened_distinct)}
     for dimension in DIMENSIONS:
         tables[dimension.cleaned_lookup] = standardize_text(bronze.read(dimension.lookup))
     if raw.schema.simpleString() != REPORTS.simpleString() or silver.has_table(LOSSES_TABLE):

@@ -15,6 +15,7 @@ ON_A_SCAN = r"(?:(?!.*Exchange).*\n)*?.*FileScan"
 
 QUERIES = [
     "silver_rejects",
+    "approx_route_coverage",
 ]
 
 

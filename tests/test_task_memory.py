@@ -18,6 +18,7 @@ QUERIES = [
     "approx_route_coverage",
     "delay_count_by_cause",
     "delay_minutes_by_cause",
+    "delayed_pct",
 ]
 
 

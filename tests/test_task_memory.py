@@ -19,6 +19,7 @@ QUERIES = [
     "delay_count_by_cause",
     "delay_minutes_by_cause",
     "delayed_pct",
+    "fact_surrogate_key",
 ]
 
 

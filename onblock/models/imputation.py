@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from onblock.functions.measures import ON_TIME_LIMIT_MINUTES, add_up, cause_flights
 from onblock.functions.text import standardized
 from onblock.models.training import fit, smoothed_ratio, unit_vectors
+from onblock.operators.cleaning import without_repeats
 from onblock.schemas import CAUSE_COUNTS, REPORT_KEY
 from onblock.sources.scratch import materialize
 
@@ -40,10 +41,9 @@ def _fit_typical_minutes(training: DataFrame) -> Column:
 def estimate_minutes(raw: DataFrame, first_test_year: int) -> DataFrame:
     """Estimates for the reports without minutes and, to judge them by, for the test years."""
     minutes, year = F.col("arr_delay"), F.col("year")
+    counted = raw.where(cause_flights().isNotNull() & (F.least(*CAUSE_COUNTS) >= 0))
     reports = materialize(
-        raw.where(cause_flights().isNotNull() & (F.least(*CAUSE_COUNTS) >= 0))
-        .distinct()
-        .select(
+        without_repeats(counted).select(
             *REPORT_KEY,
             *CAUSE_COUNTS,
             cause_flights().alias("cause_flights"),

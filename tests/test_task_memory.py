@@ -20,6 +20,7 @@ QUERIES = [
     "delay_minutes_by_cause",
     "delayed_pct",
     "fact_surrogate_key",
+    "impute_missing_minutes",
 ]
 
 

@@ -23,6 +23,7 @@ QUERIES = [
     "impute_missing_minutes",
     "yearly_delay_trend",
     "yearly_delay_trend_null_safe",
+    "on_time_classifier",
 ]
 
 

@@ -24,6 +24,7 @@ QUERIES = [
     "yearly_delay_trend",
     "yearly_delay_trend_null_safe",
     "on_time_classifier",
+    "silver_clean_strict",
 ]
 
 

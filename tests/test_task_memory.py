@@ -25,6 +25,7 @@ QUERIES = [
     "yearly_delay_trend_null_safe",
     "on_time_classifier",
     "silver_clean_strict",
+    "cause_correlation",
 ]
 
 

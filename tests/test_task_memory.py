@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from onblock.operators.skew import count_copies, merge_copies
 from onblock.registry import all_queries
+from onblock.sources.tables import SwapTable
 from tests.rows import values
 
 WHOLE_REPORTS = r"Aggregate\(keys=\[.*airport_name#.*weather_ct#.*\n"
@@ -26,6 +27,7 @@ QUERIES = [
     "on_time_classifier",
     "silver_clean_strict",
     "cause_correlation",
+    "layers_full_run",
 ]
 
 
@@ -54,3 +56,19 @@ def test_the_rows_of_a_hot_key_are_compared_by_many_tasks(spark, configure):
     assert values(merged.groupBy("copies").count(), "copies", "count") == [(2, 100_000)]
     tasks = merged.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(values(tasks, "count")) < 20_000
+
+
+def test_years_are_written_side_by_side_instead_of_sorted(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, open_files, write = spark.conf.get(setting), [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "int(1987 + id % 40) AS year")
+    table = SwapTable(spark, str(tmp_path / "years"), rows.schema, ["year"])
+    table.replace(rows)
+    assert values(table.read(), "id", "year") == values(rows, "id", "year")
+    assert min(open_files) > 40 and spark.conf.get(setting) == before

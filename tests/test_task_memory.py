@@ -28,6 +28,7 @@ QUERIES = [
     "silver_clean_strict",
     "cause_correlation",
     "layers_full_run",
+    "approx_delay_quantiles",
 ]
 
 

@@ -7,7 +7,7 @@ from onblock.functions.measures import is_usable, sums, total
 from onblock.functions.text import standardized
 from onblock.operators.cleaning import dated, fault, has_route, to_facts
 from onblock.operators.months import MonthSet
-from onblock.operators.skew import count_copies
+from onblock.operators.skew import count_copies, merge_copies
 from onblock.schemas import MEASURES, MONTH, REPORT_KEY
 from onblock.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
         .otherwise("fact")
     )
     return (
-        count_copies(raw)
+        merge_copies(raw, REPORT_KEY, count_copies)
         .withColumn("fate", fate)
         .groupBy(*MONTH)
         .agg(

@@ -30,6 +30,7 @@ QUERIES = [
     "layers_full_run",
     "approx_delay_quantiles",
     "avg_delay_per_delayed",
+    "layer_reconciliation",
 ]
 
 

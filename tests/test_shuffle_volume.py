@@ -62,3 +62,9 @@ def test_screening_is_exact_however_full_its_filter(spark, monkeypatch, filter_w
         keys = spark.range(400).select(F.expr("nullif(id * 2, 0)").cast(kind).alias("key"))
         found, wanted = screening.screened_anti_join(rows, keys), rows.join(keys, "key", "anti")
         assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))
+
+
+def test_a_load_shuffles_little_more_than_a_hash_per_report(spark, lakehouse, shuffled):
+    _load(spark, lakehouse)
+    assert stored_facts(lakehouse.gold).count() == ROWS
+    assert 0 < sum(shuffled) < 50 * ROWS

@@ -31,6 +31,7 @@ QUERIES = [
     "approx_delay_quantiles",
     "avg_delay_per_delayed",
     "layer_reconciliation",
+    "stratified_fact_sample",
 ]
 
 

@@ -32,6 +32,7 @@ QUERIES = [
     "avg_delay_per_delayed",
     "layer_reconciliation",
     "stratified_fact_sample",
+    "fact_year_reload",
 ]
 
 

@@ -1,6 +1,7 @@
 """No task that reads files keeps all their reports in a hash table."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from onblock.operators.skew import count_copies, merge_copies
 from onblock.registry import all_queries
-from onblock.sources.tables import SwapTable
+from onblock.sources.tables import SwapTable, _partitions_side_by_side
 from tests.rows import values
 
 WHOLE_REPORTS = r"Aggregate\(keys=\[.*airport_name#.*weather_ct#.*\n"
@@ -77,3 +78,13 @@ def test_years_are_written_side_by_side_instead_of_sorted(spark, tmp_path, monke
     table.replace(rows)
     assert values(table.read(), "id", "year") == values(rows, "id", "year")
     assert min(open_files) > 40 and spark.conf.get(setting) == before
+
+
+def test_a_write_that_ends_leaves_the_setting_to_one_still_under_way(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with ExitStack() as later_write:
+        with _partitions_side_by_side(spark):
+            later_write.enter_context(_partitions_side_by_side(spark))
+        assert int(spark.conf.get(setting)) > 40
+    assert spark.conf.get(setting) == before

@@ -110,5 +110,6 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = DEFAULT_SHARD_BY
     A shard's file lies under `shard=NUMBER`.
     """
     assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(folder)
+    by_shard = assigned.repartition("shard").sortWithinPartitions("shard")
+    by_shard.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(assigned.schema).parquet(folder)

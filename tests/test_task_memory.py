@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from onblock.operators.skew import count_copies, merge_copies
 from onblock.registry import all_queries
-from onblock.sources.tables import SwapTable, _partitions_side_by_side
+from onblock.sources.tables import SwapTable, partitions_side_by_side
 from tests.rows import values
 
 WHOLE_REPORTS = r"Aggregate\(keys=\[.*airport_name#.*weather_ct#.*\n"
@@ -84,7 +84,7 @@ def test_a_write_that_ends_leaves_the_setting_to_one_still_under_way(spark):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
     with ExitStack() as later_write:
-        with _partitions_side_by_side(spark):
-            later_write.enter_context(_partitions_side_by_side(spark))
+        with partitions_side_by_side(spark):
+            later_write.enter_context(partitions_side_by_side(spark))
         assert int(spark.conf.get(setting)) > 40
     assert spark.conf.get(setting) == before

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from onblock.operators import skew
 from onblock.operators.skew import count_copies, merge_copies
 from onblock.registry import all_queries
 from onblock.sources.tables import SwapTable, partitions_side_by_side
@@ -55,6 +56,41 @@ def test_reports_are_dealt_out_before_they_are_compared(spark, small_dir, monkey
     assert not any(re.search(WHOLE_REPORTS + ON_A_SCAN, plan) for plan in plans)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 50_000])
+def test_a_larger_table_is_compared_by_more_tasks_not_larger_ones(spark, configure, hot_rows):
+    configure({"spark.sql.shuffle.partitions": 2})
+    rows = spark.range(1_000_000).selectExpr(f"greatest(id, {hot_rows}) AS key", "id")
+    tasks = merge_copies(rows, ["key"]).select(F.spark_partition_id().alias("task"))
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 1_000_000 and max(sizes) < 250_000
+
+
+@pytest.mark.parametrize("row_count", [10**6, 10**8, 10**10])
+def test_a_task_holds_a_bounded_share_of_any_table(row_count):
+    assert 100_000 <= row_count / skew.tasks_for(row_count) <= 1_500_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_route_coverage",
+    ],
+)
+def test_reports_are_dealt_out_to_as_many_tasks_as_they_need(spark, small_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(_plan(writer._df))
+        write(writer, path)
+
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(skew, "tasks_for", lambda row_count: tasks)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(_plan(all_queries()[name](spark, small_dir)))
+    dealt_out = rf".*Exchange hashpartitioning\(year#.*, {tasks}\), REPARTITION_BY_NUM"
+    assert any(re.search(WHOLE_REPORTS + dealt_out, plan) for plan in plans)
+
+
 def test_the_rows_of_a_hot_key_are_compared_by_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(100_000).selectExpr("nullif(id * (id % 2), 0) AS key", "id")

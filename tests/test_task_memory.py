@@ -76,6 +76,7 @@ def test_a_task_holds_a_bounded_share_of_any_table(row_count):
         "approx_route_coverage",
         "delay_count_by_cause",
         "delay_minutes_by_cause",
+        "delayed_pct",
     ],
 )
 def test_reports_are_dealt_out_to_as_many_tasks_as_they_need(spark, small_dir, monkeypatch, name):

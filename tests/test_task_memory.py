@@ -86,6 +86,7 @@ def test_a_task_holds_a_bounded_share_of_any_table(row_count):
         "approx_delay_quantiles",
         "avg_delay_per_delayed",
         "stratified_fact_sample",
+        "fact_year_reload",
     ],
 )
 def test_reports_are_dealt_out_to_as_many_tasks_as_they_need(spark, small_dir, monkeypatch, name):

@@ -1,5 +1,7 @@
 """Aligning two texts takes few edit distances, however many runs they share. Words are numbers."""
 
+import tracemalloc
+
 import pytest
 
 from onblock.llm import edit_distance
@@ -34,3 +36,23 @@ def test_no_gap_is_compared_that_a_run_in_between_settles(compared):
     text = [word + 5000 if word % 5 == 4 else word for word in source]
     assert list(align_pair(text, source, TOLERANCE)) == [Alignment(0, 1003, 0, 1003, 200)]
     assert not compared
+
+
+def test_texts_that_repeat_a_line_are_aligned_without_holding_all_their_steps():
+    source = [5000 + n if n % 30 in (3, 13, 23) else n % 30 for n in range(3003)]
+    text = [n % 30 for n in range(3003)]
+    tracemalloc.start()
+    try:
+        found = list(align_pair(text, source, TOLERANCE))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [Alignment(0, 3003, 0, 3003, 300)]
+    assert peak < 10_000_000
+
+
+def test_no_gap_is_compared_that_lies_off_the_closest_way(compared):
+    text = [n % 7 for n in range(703)]
+    source = [(word + 3) % 7 if n == 350 else word for n, word in enumerate(text)]
+    assert list(align_pair(text, source, TOLERANCE)) == [Alignment(0, 703, 0, 703, 1)]
+    assert not compared

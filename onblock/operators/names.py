@@ -45,9 +45,14 @@ def with_standard_names(
 
 
 def reported_codes(reports: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per reported code, with its smallest reported name."""
+    """One row per reported code, with its smallest reported name.
+
+    To find a smallest text, Spark sorts all rows of a task. So it gets only the distinct spellings,
+    rebalanced, which also keeps the optimizer from dropping that step as needless.
+    """
     code, name = dimension.code, dimension.name
-    return reports.where(F.col(code).isNotNull()).groupBy(code).agg(F.min(name).alias(name))
+    spellings = reports.where(F.col(code).isNotNull()).select(code, name).distinct()
+    return spellings.hint("rebalance", code).groupBy(code).agg(F.min(name).alias(name))
 
 
 def named_codes(reports: DataFrame, lookup: DataFrame, dimension: Dimension) -> DataFrame:

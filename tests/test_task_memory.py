@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from onblock.operators import skew
+from onblock.operators.names import reported_codes
 from onblock.operators.skew import count_copies, merge_copies
 from onblock.registry import all_queries
+from onblock.schemas import AIRPORT
+from onblock.sources.scratch import materialize
 from onblock.sources.tables import SwapTable, partitions_side_by_side
 from tests.rows import values
 
@@ -113,6 +116,14 @@ def test_the_rows_of_a_hot_key_are_compared_by_many_tasks(spark, configure):
     assert max(values(tasks, "count")) < 20_000
 
 
+def test_codes_are_listed_without_sorting_the_reports(spark):
+    names = "if(id % 3 = 2, null, concat('N', 9 - id % 5)) AS airport_name"
+    reports = spark.range(300).selectExpr("string(nullif(id % 3, 0)) AS airport", names)
+    codes = reported_codes(materialize(reports), AIRPORT)
+    assert not re.search(r"Sort \[.*\n" + ON_A_SCAN, _plan(codes))
+    assert dict(codes.collect()) == {"1": "N5", "2": None}
+
+
 def test_years_are_written_side_by_side_instead_of_sorted(spark, tmp_path, monkeypatch):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before, open_files, write = spark.conf.get(setting), [], DataFrameWriter.parquet

@@ -1,10 +1,11 @@
 """Aligning two texts takes few edit distances, however many runs they share. Words are numbers."""
 
+import random
 import tracemalloc
 
 import pytest
 
-from onblock.llm import edit_distance
+from onblock.llm import edit_distance, pair_alignment
 from onblock.llm.chaining import Alignment
 from onblock.llm.pair_alignment import align_pair
 from onblock.llm.passages import PassageRules
@@ -56,3 +57,36 @@ def test_no_gap_is_compared_that_lies_off_the_closest_way(compared):
     source = [(word + 3) % 7 if n == 350 else word for n, word in enumerate(text)]
     assert list(align_pair(text, source, TOLERANCE)) == [Alignment(0, 703, 0, 703, 1)]
     assert not compared
+
+
+def test_repeated_lines_that_differ_a_little_too_much_are_given_up_early(monkeypatch):
+    visits, reachable = [], pair_alignment._reachable
+
+    def counted(*arguments):
+        for arrival in reachable(*arguments):
+            visits.append(arrival)
+            assert len(visits) < 20_000
+            yield arrival
+
+    monkeypatch.setattr(pair_alignment, "_reachable", counted)
+    text = [n % 30 for n in range(1500)]
+    source = [word + 5000 if word % 6 > 3 else word for word in text]
+    assert not list(align_pair(text, source, TOLERANCE))
+
+
+def test_bounding_the_search_and_forgetting_steps_change_no_alignment(monkeypatch):
+    pick, pairs = random.Random(3), []
+    for _ in range(60):
+        line = [pick.randrange(25) for _ in range(pick.randint(15, 70))]
+        other = list(line)
+        for _ in range(len(line) * pick.randint(15, 35) // 100):
+            at, (old, new) = pick.randrange(len(other)), pick.choice([(1, 1), (1, 0), (0, 1)])
+            other[at : at + old] = [pick.randrange(50)] * new
+        pairs.append((line * 4 + [99] * pick.randrange(20) + line, other * 5))
+    monkeypatch.setattr(pair_alignment, "_CHEAP_EFFORT", 10**9)
+    wanted = [list(align_pair(*pair, TOLERANCE)) for pair in pairs]
+    assert 10 < sum(map(bool, wanted)) < 60
+    monkeypatch.setattr(pair_alignment, "_CHEAP_EFFORT", 0)
+    for name in ("_RUNS_PER_BLOCK", "_MOST_PACKED_STEPS", "_MOST_UNPACKED_RUNS"):
+        monkeypatch.setattr(pair_alignment, name, 16)
+    assert [list(align_pair(*pair, TOLERANCE)) for pair in pairs] == wanted

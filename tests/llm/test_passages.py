@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from onblock.llm import passages as passage_removal
 from onblock.llm.chaining import Alignment, align_chain, chain_anchors
 from onblock.llm.passages import PassageRules, remove_repeated_passages
 from tests.llm import brute_force
@@ -176,6 +177,25 @@ def test_an_edited_copy_goes_though_earlier_texts_hold_all_its_parts(spark, time
         assert (passage.source_doc_id, passage.words, passage.edits) == (1000, 150, edits)
 
 
+def test_only_matched_texts_are_sent_to_be_cut_and_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, sent, map_slices = spark.conf.get(setting), [], passage_removal.map_slices
+
+    def recorded(rows, work, *arguments, **options):
+        if work is passage_removal._cut_passages:
+            sent.append((list(by_id(rows)), int(spark.conf.get(setting).rstrip("b"))))
+        return map_slices(rows, work, *arguments, **options)
+
+    monkeypatch.setattr(passage_removal, "map_slices", recorded)
+    docs = documents(spark, [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(3, 60))])
+    # These bytes that aren't UTF-8 are made up for the test.
+    broken = spark.sql("SELECT 4L AS doc_id, CAST(X'61FFE28220EDA080' AS STRING) AS text")
+    found = by_id(remove_repeated_passages(docs.select("doc_id", "text").union(broken)))
+    assert sent == [([2], 2 << 20)] and spark.conf.get(setting) == before
+    assert {n: row.removed_words for n, row in found.items()} == {1: 0, 2: 60, 3: 0, 4: 0}
+    assert found[4].text == bytes.fromhex("61FFE28220EDA080").decode(errors="replace")
+
+
 def test_rules_under_which_a_passage_might_hold_no_seed_are_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageRules(min_words=20)
